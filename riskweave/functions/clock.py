@@ -13,8 +13,6 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def moment(time: datetime) -> Column:
     """A zone-less literal."""
@@ -26,9 +24,12 @@ def run_time(fixed: datetime | None = None) -> Column:
     return F.localtimestamp() if fixed is None else moment(fixed)
 
 
-def micros(time: Column | str) -> Column:
-    """Microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", moment(_EPOCH), time)
+def micros(time: str) -> Column:
+    """Microseconds since 1970. ``timestamp_diff`` would shift the times that the session's time zone skips."""
+    date = F.col(time).cast("date")
+    # An interval is cast to its whole seconds.
+    since_midnight = ((F.col(time) - date.cast("timestamp_ntz")) * 1_000_000).cast("bigint")
+    return F.unix_date(date) * DAY + since_midnight
 
 
 def month_of(time: str) -> Column:

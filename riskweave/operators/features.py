@@ -109,20 +109,24 @@ def calendar_features() -> dict[str, Column]:
 
 def gaps() -> dict[str, Column]:
     """Minutes and whole 24-hour days since ``prev_txn_time``; 0 on an account's first transaction."""
-    gap = or_zero(F.timestamp_diff("MICROSECOND", "prev_txn_time", "credttm"))
+    gap = or_zero(micros("credttm") - micros("prev_txn_time"))
     return {"time_diff_minutes": gap / MINUTE, "days_since_last_txn": F.call_function("div", gap, F.lit(DAY))}
 
 
-def regulatory_flags(limits: Limits) -> dict[str, Column]:
-    """Large, hasty and long-awaited transactions, from the amount and the ``gaps``."""
+def gap_flags(limits: Limits) -> dict[str, Column]:
+    """Transactions that come very soon or very long after the previous one, from the ``gaps``."""
     has_previous = F.isnotnull("prev_txn_time")
     return {
-        "high_value_flag": flag(F.col("colltnamt") > limits.high_value_amount),
         "rapid_repeat_flag": flag(has_previous & (F.col("time_diff_minutes") < limits.rapid_repeat_minutes)),
         "dormant_flag": flag(has_previous & (F.col("days_since_last_txn") > limits.dormant_days)),
     }
 
 
+def regulatory_flags(limits: Limits) -> dict[str, Column]:
+    """The ``gap_flags``, and the flag for large amounts."""
+    return {"high_value_flag": flag(F.col("colltnamt") > limits.high_value_amount), **gap_flags(limits)}
+
+
 def with_gap_features(rows: DataFrame, limits: Limits) -> DataFrame:
     """Add ``gaps`` and ``regulatory_flags``."""
     return rows.withColumns(gaps()).withColumns(regulatory_flags(limits))

@@ -19,6 +19,7 @@ from riskweave.functions.parsing import combine_date_time
 from riskweave.operators import features, profiles
 from riskweave.operators.profiles import CHANNELS, DEVICE
 from riskweave.operators.sequences import Sequences, over_sequences
+from riskweave.sources.schemas import LOGIN_TIME
 from riskweave.sources.storage import materialize
 
 
@@ -55,7 +56,7 @@ def login_moments(logins: DataFrame) -> DataFrame:
     ``last_device`` is the moment's smallest known device and ``device_logins`` its use. The two scores are the
     greatest use among the moment's devices and addresses.
     """
-    timed = logins.withColumn("time", combine_date_time("frst_lgin_dte_day", "frst_lgin_tme_day"))
+    timed = logins.withColumn("time", combine_date_time(*LOGIN_TIME))
     seen = profiles.sightings(timed.dropna(subset=["usr_id", "time"]), "usr_id", "time")
     # Known values are never empty, so empty text can stand for the unknown ones in a key.
     visits = materialize(seen.fillna({"value": ""}).groupBy("usr_id", "kind", "value", "time").count())

@@ -18,7 +18,7 @@ from riskweave.functions.text import pseudonym, strip
 from riskweave.operators.cleaning import bind_mandates, first_of_each_transaction
 from riskweave.operators.columns import bind_columns, normalize_columns, present
 from riskweave.operators.profiles import CHANNELS
-from riskweave.sources.schemas import DEPOSITS, MANDATES, Feed
+from riskweave.sources.schemas import DEPOSITS, LOGIN_TIME, MANDATES, Feed
 
 # Card and identity secrets.
 SECRET_COLUMNS = ("cvv", "pin", "cardno", "aadhaarno", "expiry")
@@ -85,9 +85,8 @@ def private_mandates(raw: DataFrame) -> Screened:
 def private_logins(raw: DataFrame) -> DataFrame:
     """The distinct login records, with the time of the first login and with unknown devices and addresses marked."""
     rows = fill_sentinels(normalize_columns(raw))
-    halves = ["frst_lgin_dte_day", "frst_lgin_tme_day"]
-    if present(rows, halves) == halves:
-        rows = rows.withColumn("login_timestamp", combine_date_time(*halves))
+    if set(LOGIN_TIME) <= set(rows.columns):
+        rows = rows.withColumn("login_timestamp", combine_date_time(*LOGIN_TIME))
     return rows.distinct()
 
 

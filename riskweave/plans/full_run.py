@@ -15,6 +15,7 @@ from riskweave.operators.columns import bind_columns
 from riskweave.plans import alerts, features, identity, ingestion, models, tables, tuning
 from riskweave.session import side_by_side
 from riskweave.sources.schemas import ACCOUNT_LINKS, BANK_FEEDS
+from riskweave.sources.storage import scratch_scope
 from riskweave.sources.workspace import Workspace
 
 INPUTS = (*BANK_FEEDS, ACCOUNT_LINKS)
@@ -90,7 +91,8 @@ def full_analysis_run(
                 stage.job(spark, input_dir, workspace.output_dir, **{key: parameters[key] for key in stage.parameters})
 
     for phase in PHASES:
-        side_by_side(spark, *[partial(run, chain) for chain in phase])
+        with scratch_scope():
+            side_by_side(spark, *[partial(run, chain) for chain in phase])
     return reduce(DataFrame.union, side_by_side(spark, *[partial(_measure, workspace, stage) for stage in STAGES]))
 
 

@@ -55,10 +55,7 @@ def rejected_mandates(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def csv_export_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the clean mandates as sorted CSV, and return keys and free text as they read back from the files."""
-    workspace = Workspace(spark, input_dir, output_dir)
-    clean, folder = tables.mandates(workspace), workspace.path("clean_mandates_csv")
-    write_csv(clean, folder, order=["account_id", "credttm", "tblid"])
-    return select_present(read_csv(spark, folder, dict(clean.dtypes)), [*TRANSACTION, *FRAGILE_TEXT])
+    return select_present(export_mandates(Workspace(spark, input_dir, output_dir)), [*TRANSACTION, *FRAGILE_TEXT])
 
 
 def data_quality_report(
@@ -66,12 +63,12 @@ def data_quality_report(
 ) -> DataFrame:
     """Profile every column of the three clean tables: share of nulls, exact number of distinct values, and type."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return workspace.save(tables.QUALITY_REPORT, quality.quality_report(_clean_tables(workspace), at))
+    return workspace.save(tables.QUALITY_REPORT, quality.quality_report(tables.clean_datasets(workspace), at))
 
 
 def approx_quality_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the three clean tables cheaply, with estimated numbers of distinct values."""
-    return quality.approx_quality_report(_clean_tables(Workspace(spark, input_dir, output_dir)))
+    return quality.approx_quality_report(tables.clean_datasets(Workspace(spark, input_dir, output_dir)))
 
 
 def monthly_quality_drift(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,9 +76,8 @@ def monthly_quality_drift(spark: SparkSession, input_dir: str, output_dir: str |
     return quality.monthly_drift(tables.mandates(Workspace(spark, input_dir, output_dir)))
 
 
-def _clean_tables(workspace: Workspace) -> dict[str, DataFrame]:
-    return {
-        LOGINS.dataset: tables.logins(workspace),
-        MANDATES.dataset: tables.mandates(workspace),
-        DEPOSITS.dataset: tables.deposits(workspace),
-    }
+def export_mandates(workspace: Workspace) -> DataFrame:
+    """Write the clean mandates as sorted CSV, and return them as they read back from the files."""
+    clean, folder = tables.mandates(workspace), workspace.path("clean_mandates_csv")
+    write_csv(clean, folder, order=["account_id", "credttm", "tblid"], mode="overwrite")
+    return read_csv(workspace.spark, folder, dict(clean.dtypes))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from riskweave.config import Limits, Policy
-from riskweave.operators import cleaning, features, point_in_time, scoring
+from riskweave.operators import cleaning, features, identity, point_in_time, scoring
 from riskweave.operators.cleaning import TRANSACTION
 from riskweave.operators.columns import select_present
 from riskweave.session import side_by_side
@@ -48,6 +48,17 @@ def deposits(workspace: Workspace) -> DataFrame:
     return _saved_or(workspace, CLEAN_DEPOSITS, lambda: cleaning.clean_deposits(workspace.raw(DEPOSITS)))
 
 
+def clean_datasets(workspace: Workspace) -> dict[str, DataFrame]:
+    """The three clean tables, by their labels in reports."""
+    readers = {LOGINS: logins, MANDATES: mandates, DEPOSITS: deposits}
+    return {feed.dataset: read(workspace) for feed, read in readers.items()}
+
+
+def customers(workspace: Workspace) -> DataFrame:
+    """The accounts of the clean mandates, with their canonical customer ids."""
+    return identity.with_customer_id(identity.account_sizes(mandates(workspace)))
+
+
 def links(workspace: Workspace) -> DataFrame:
     """The clean links between login users and accounts."""
     return cleaning.clean_links(workspace.raw(ACCOUNT_LINKS))

@@ -16,11 +16,11 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
-    """Replace the folder's files. Read in name order, they hold the rows sorted by ``order``."""
+def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write a folder of files that, read in name order, hold the rows sorted by ``order``."""
     if order:
         rows = rows.orderBy(*[F.asc_nulls_last(name) for name in order])
-    writer = rows.write.mode("overwrite").options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer = rows.write.mode(mode).options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
     writer.csv(folder, emptyValue="")
 
 

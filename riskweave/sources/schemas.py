@@ -78,6 +78,8 @@ LOGINS = Feed(
     },
     required=("usr_id",),
 )
+# The date and the time of day that together say when a login record begins.
+LOGIN_TIME = ("frst_lgin_dte_day", "frst_lgin_tme_day")
 
 DEPOSITS = Feed(
     table="deposits",

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+_made_in_scope: ContextVar[list | None] = ContextVar("scratch tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -28,20 +33,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskweave-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute a table once, for several readers.
 
     The rows go to Parquet in the shared folder, so they outlive any executor, each reader scans only the columns
-    that it needs, and Spark knows their true size when it plans joins. They are removed when the application ends.
+    that it needs, and Spark knows their true size when it plans joins. They are removed at the end of the enclosing
+    ``scratch_scope``, or else when the application ends.
     """
-    spark = rows.sparkSession
+    spark = read_with or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    if (made := _made_in_scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append((file_system, path))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the tables that ``materialize`` has made inside. Results must have been saved by then."""
+    made: list = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location, on any file system that Spark can read."""
     file_system, path = _locate(spark, location)

@@ -39,13 +39,14 @@ class AppendTable:
         versions = self.versions(before)
         return self._assemble(versions) if versions else None
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write the given version, by default the next one. A version that is already complete stays as it is."""
+    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Write a version, by default the next, and return what its folder holds. A complete one stays as it is."""
         versions = self.versions()
         if version is None:
             version = max(versions, default=-1) + 1
         if version not in versions:
             self._stored_form(rows, version, versions).write.mode("overwrite").parquet(self._path(version))
+        return self.spark.read.schema(rows.schema).parquet(self._path(version))
 
     def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
         """The table, which is started with the given rows if it has no version yet."""
