@@ -6,11 +6,11 @@ import argparse
 import dataclasses
 import importlib
 import inspect
-import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from typing import Any
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -43,30 +43,32 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
         for parent in parents:
             level = level.setdefault(parent, {})
         level[leaf] = text
-    return _changed(job.__kwdefaults__ or {}, changes)
+    return _changed(job.__kwdefaults__ or {}, get_type_hints(job), changes)
 
 
-def _changed(defaults: dict[str, Any], changes: dict[str, Any]) -> dict[str, Any]:
+def _changed(defaults: dict[str, Any], types: dict[str, Any], changes: dict[str, Any]) -> dict[str, Any]:
     values = {}
     for name, change in changes.items():
         if name not in defaults or isinstance(change, dict) != dataclasses.is_dataclass(defaults[name]):
             raise ValueError(f"Can't set '{name}' like that; the options here are {defaults or 'none'}")
-        default = defaults[name]
         if isinstance(change, dict):
-            values[name] = dataclasses.replace(default, **_changed(vars(default), change))
-        elif isinstance(default, datetime):
-            values[name] = datetime.fromisoformat(change)
+            group = defaults[name]
+            values[name] = dataclasses.replace(group, **_changed(vars(group), get_type_hints(type(group)), change))
         else:
-            values[name] = _plain_value(change)
+            values[name] = _parsed(change, types[name])
     return values
 
 
-def _plain_value(text: str) -> Any:
-    try:
-        value = json.loads(text.lower() if text.lower() in ("true", "false") else text)
-    except json.JSONDecodeError:
-        return text
-    return tuple(value) if isinstance(value, list) else value
+def _parsed(text: str, kind: Any) -> Any:
+    if get_origin(kind) is tuple:
+        return tuple(_parsed(item, get_args(kind)[0]) for item in text.strip("[]").split(","))
+    if get_origin(kind) is UnionType:
+        return _parsed(text, get_args(kind)[0])
+    if kind is bool:
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"'{text}' is neither true nor false")
+        return text.lower() == "true"
+    return datetime.fromisoformat(text) if kind is datetime else kind(text)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -32,6 +32,8 @@ WORKLOAD = "workload_estimate"
 THRESHOLDS = "thresholds"
 PRODUCTION_ALERTS = "production_alerts"
 
+_NOTED_COLUMN = "high_value_flag"
+
 
 def logins(workspace: Workspace) -> DataFrame:
     """The clean logins."""
@@ -86,29 +88,41 @@ def transactions_and_login_moments(workspace: Workspace) -> list[DataFrame]:
     )
 
 
-def feature_table(workspace: Workspace, limits: Limits = Limits(), all_columns: bool = False) -> DataFrame:
-    """The transactions with their base and history features."""
+def save_features(workspace: Workspace, name: str, rows: DataFrame, limits: Limits) -> DataFrame:
+    """Save a feature table with a note of the limits under which its flags were set."""
+    return workspace.save(name, rows.withMetadata(_NOTED_COLUMN, {"limits": repr(limits)}))
 
-    def derive() -> DataFrame:
-        rows, scores = _transactions_and_scores(workspace, all_columns)
-        return features.all_features(rows, logins(workspace), deposits(workspace), scores, limits)
 
-    return _saved_or(workspace, HISTORY_FEATURES, derive)
+def has_features(workspace: Workspace, name: str, limits: Limits | None) -> bool:
+    """Whether a feature table was saved under the given limits; with None, under any."""
+    if not workspace.has(name):
+        return False
+    return limits is None or workspace.load(name).schema[_NOTED_COLUMN].metadata.get("limits") == repr(limits)
 
 
-def saved_features(workspace: Workspace, limits: Limits = Limits()) -> DataFrame:
-    """The feature table with all mandate columns, which is saved first if it hasn't been."""
-    return workspace.saved(HISTORY_FEATURES, lambda: feature_table(workspace, limits, all_columns=True))
+def feature_table(workspace: Workspace, limits: Limits | None = None, all_columns: bool = False) -> DataFrame:
+    """The transactions with their base and history features; without ``limits``, as saved or under the default ones."""
+    if has_features(workspace, HISTORY_FEATURES, limits):
+        return workspace.load(HISTORY_FEATURES)
+    rows, scores = _transactions_and_scores(workspace, all_columns)
+    return features.all_features(rows, logins(workspace), deposits(workspace), scores, limits or Limits())
 
 
-def scored_features(workspace: Workspace, policy: Policy = Policy()) -> DataFrame:
-    """The transactions with the features that the rules use, scored under a policy. It needs no deposits."""
+def saved_features(workspace: Workspace, limits: Limits | None = None) -> DataFrame:
+    """The ``feature_table`` with all mandate columns, which is saved first if it hasn't been."""
+    rows = feature_table(workspace, limits, all_columns=True)
+    if has_features(workspace, HISTORY_FEATURES, limits):
+        return rows
+    return save_features(workspace, HISTORY_FEATURES, rows, limits or Limits())
 
-    def derive() -> DataFrame:
-        rows, scores = _transactions_and_scores(workspace)
-        return features.with_consistency(features.rule_features(rows, policy.limits), scores, policy.limits)
 
-    return scoring.score(_saved_or(workspace, HISTORY_FEATURES, derive), policy)
+def scored_features(workspace: Workspace, policy: Policy = Policy()) -> DataFrame:
+    """The transactions with the features that the rules use, scored under a policy. It needs no deposits."""
+    if has_features(workspace, HISTORY_FEATURES, policy.limits):
+        return scoring.score(workspace.load(HISTORY_FEATURES), policy)
+    rows, scores = _transactions_and_scores(workspace)
+    rows = features.with_consistency(features.rule_features(rows, policy.limits), scores, policy.limits)
+    return scoring.score(rows, policy)
 
 
 def alerts(workspace: Workspace) -> DataFrame:
