@@ -1,7 +1,7 @@
 """Times and amounts from text.
 
 Spark's casts take too much for bank data: ``'12d'`` and ``'inf'`` are numbers to them and ``'2025'`` is a time. So
-each parser checks the shape of the text first, and casts only what passes.
+each parser checks the shape of the text first, and casts only what passes. Text in the usual form skips the clean-up.
 """
 
 from __future__ import annotations
@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskweave.functions.text import trim
+from riskweave.functions.text import as_text, trim
 
 # Marks that people write into amounts: the digit group separator and the rupee sign.
 CURRENCY_MARKS = (",", "₹")
 
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PLAIN_NUMBER = r"^\d{1,18}+(?:\.\d++)?\z"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _YEAR_FIRST = rf"^(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]{_TIME_OF_DAY})?\z"
 _MONTH_FIRST = rf"^(\d\d)/(\d\d)/(?!0000)(\d{{4}})((?:[ T]{_TIME_OF_DAY})?)\z"
@@ -27,9 +28,11 @@ def finite(number: Column) -> Column:
 
 def parse_time(text: Column | str) -> Column:
     """A real ``yyyy-MM-dd`` or ``MM/dd/yyyy`` date with an optional time of day, as wall-clock time; else null."""
-    value = trim(text)
-    iso = F.when(value.rlike(_YEAR_FIRST), value).when(
-        value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2$4")
+    written, value = as_text(text), trim(text)
+    iso = (
+        F.when(written.rlike(_YEAR_FIRST), written)
+        .when(value.rlike(_YEAR_FIRST), value)
+        .when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2$4"))
     )
     return iso.try_cast("timestamp_ntz")
 
@@ -49,17 +52,19 @@ def parse_number(text: Column | str) -> Column:
 
 def parse_amount(text: Column | str) -> Column:
     """A number that may be written as money, like ``'₹1,23,456.50'``; else null."""
-    return parse_number(_without_currency_marks(text))
+    written = as_text(text)
+    plain = F.when(written.rlike(_PLAIN_NUMBER), written.try_cast("double"))
+    return plain.otherwise(parse_number(_without_currency_marks(written)))
 
 
 def is_junk_amount(text: Column | str) -> Column:
     """True for text that is neither an amount nor a way of leaving it out (null, blank or ``'nan'``)."""
-    written = F.coalesce(F.lower(trim(_without_currency_marks(text))), F.lit(""))
-    return ~written.isin("", "nan") & parse_amount(text).isNull()
+    written = as_text(text)
+    is_junk = ~F.lower(trim(_without_currency_marks(written))).isin("", "nan") & parse_amount(written).isNull()
+    return F.when(~written.rlike(_PLAIN_NUMBER), is_junk).otherwise(False)
 
 
-def _without_currency_marks(text: Column | str) -> Column:
-    column = (F.col(text) if isinstance(text, str) else text).cast("string")
+def _without_currency_marks(column: Column) -> Column:
     for mark in CURRENCY_MARKS:
         column = F.replace(column, F.lit(mark))
     return column

@@ -15,10 +15,14 @@ WHITE_SPACE = (
 _NOT_IN_A_NAME = "[^a-z0-9_]"
 
 
+def as_text(column: Column | str) -> Column:
+    """A column, or the column of that name, as text."""
+    return (F.col(column) if isinstance(column, str) else column).cast("string")
+
+
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space at both ends. Spark's own ``trim`` leaves tabs and no-break spaces."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.btrim(column.cast("string"), F.lit(WHITE_SPACE))
+    return F.btrim(as_text(text), F.lit(WHITE_SPACE))
 
 
 def strip(text: Column | str) -> Column:

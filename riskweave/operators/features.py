@@ -15,7 +15,7 @@ from riskweave.config import Limits
 from riskweave.functions.clock import DAY, MINUTE, WEEK, micros
 from riskweave.functions.numeric import flag, or_zero, sanitized
 from riskweave.operators import profiles
-from riskweave.operators.columns import require_columns, resolve_account_column
+from riskweave.operators.columns import present, require_columns, resolve_account_column
 from riskweave.operators.sequences import Sequences, over_sequences
 from riskweave.operators.skew import busy_keys, lookup
 from riskweave.sources.schemas import MANDATES
@@ -93,6 +93,22 @@ def prior_activity(rows: DataFrame, accounts: Sequences, limits: Limits) -> Data
     return rows.withColumns({**filled, "cold_start_user": flag(F.greatest(*filled.values()) == 0)})
 
 
+def recent_activity(rows: DataFrame, accounts: Sequences, limits: Limits) -> DataFrame:
+    """Step: a cheaper stand-in for ``velocity`` and ``prior_activity`` where only the rules will see the result."""
+    rows = accounts.preceding(rows, F.col("credttm"), limits.velocity_count + 1, "_latest")
+    return rows.withColumns(from_latest_times("_latest", limits)).drop("_latest")
+
+
+def from_latest_times(latest: str, limits: Limits) -> dict[str, Column]:
+    """``prev_txn_time`` and ``txn_count_24h_prev`` from an array of the preceding times, the nearest first.
+
+    The count stops at one above the velocity limit, where the rule's answer is settled.
+    """
+    day_before = f"get({latest}, 0) - interval 24 hours"
+    in_day = [f"if(get({latest}, {back}) > {day_before}, 1L, 0L)" for back in range(limits.velocity_count + 1)]
+    return {"prev_txn_time": F.get(latest, 0), "txn_count_24h_prev": F.expr(" + ".join(in_day))}
+
+
 def deposit_holdings(deposits: DataFrame) -> Step:
     """A step that adds the sum, mean and number of the account's deposits, 0 where it has none."""
     summary = profiles.deposit_summary(resolve_account_column(deposits, ACCOUNT_NAMES))
@@ -168,29 +184,32 @@ def rule_features(
     also: Sequence[Step] = (),
 ) -> DataFrame:
     """Add what the rules need to know of the account's history, and run further steps in the same pass."""
-    steps = [amount_statistics, velocity, prior_activity, recurrence, *also]
+    steps = [recent_activity, amount_statistics, recurrence, *also]
     return with_gap_features(per_account(transactions, steps, limits, keys, tie), limits)
 
 
 def base_features(mandates: DataFrame, logins: DataFrame, deposits: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add the ``BASE_FEATURES`` to clean transactions. None of them is null, NaN or infinite."""
-    mandates = _transactions(mandates)
-    return _account_and_user_features(mandates, logins, deposits, limits).select(*mandates.columns, *BASE_FEATURES)
+    return _account_and_user_features(mandates, logins, deposits, limits).select("_input.*", *BASE_FEATURES)
 
 
 def history_features(base: DataFrame, scores: Mapping[str, int], limits: Limits = Limits()) -> DataFrame:
     """Add the ``HISTORY_FEATURES`` to base features, given the ``table_wide_scores``."""
-    rows = per_account(base, [prior_activity, recurrence], limits)
-    return with_consistency(rows, scores, limits).select(*base.columns, *HISTORY_FEATURES)
+    rows = per_account(_packed(base, *VELOCITY_SPANS), [prior_activity, recurrence], limits)
+    return with_consistency(rows, scores, limits).select("_input.*", *HISTORY_FEATURES)
 
 
 def all_features(
     mandates: DataFrame, logins: DataFrame, deposits: DataFrame, scores: Mapping[str, int], limits: Limits = Limits()
 ) -> DataFrame:
     """``base_features`` and ``history_features`` in a single pass over the accounts."""
-    mandates = _transactions(mandates)
     rows = _account_and_user_features(mandates, logins, deposits, limits, recurrence)
-    return with_consistency(rows, scores, limits).select(*mandates.columns, *BASE_FEATURES, *HISTORY_FEATURES)
+    return with_consistency(rows, scores, limits).select("_input.*", *BASE_FEATURES, *HISTORY_FEATURES)
+
+
+def _packed(rows: DataFrame, *needed: str) -> DataFrame:
+    """The few columns that steps read, and the whole row as ``_input``. Windows copy a struct in one piece."""
+    return rows.select(*present(rows, ["tblid", *MANDATES.required, *needed]), F.struct("*").alias("_input"))
 
 
 def _transactions(mandates: DataFrame) -> DataFrame:
@@ -200,10 +219,12 @@ def _transactions(mandates: DataFrame) -> DataFrame:
 
 
 def _account_and_user_features(
-    transactions: DataFrame, logins: DataFrame, deposits: DataFrame, limits: Limits, *more: Step
+    mandates: DataFrame, logins: DataFrame, deposits: DataFrame, limits: Limits, *more: Step
 ) -> DataFrame:
-    steps = [amount_statistics, velocity, prior_activity, *more, deposit_holdings(deposits)]
-    rows = with_gap_features(per_account(transactions, steps, limits), limits).withColumns(calendar_features())
+    transactions = _transactions(mandates)
+    steps = [velocity, prior_activity, amount_statistics, *more, deposit_holdings(deposits)]
+    rows = per_account(_packed(transactions, "usr_id"), steps, limits)
+    rows = with_gap_features(rows, limits).withColumns(calendar_features())
     return with_login_profile(rows, logins, busy_users(transactions))
 
 

@@ -69,6 +69,9 @@ def close_names(people: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFr
         .union(signed(by_thirds, _OWN_THIRDS, offers=True, seeks=False))
         .union(signed(by_thirds, _THIRDS_OF_SHORTER_NAMES, offers=False, seeks=True))
     )
+    # Most signatures belong to a single name. Dropping them by aggregation is much cheaper than joining them.
+    owners = signatures.groupBy("signature").agg((F.min(F.xxhash64("name")) < F.max(F.xxhash64("name"))).alias("many"))
+    signatures = materialize(lookup(signatures, owners.where("many"), ["signature"], "left_semi"))
     shorter = signatures.where("offers").select("signature", "dob", "name")
     longer = signatures.where("seeks").selectExpr("signature", "dob", "name as other")
     met = join_many(shorter, longer, ["signature", "dob"])

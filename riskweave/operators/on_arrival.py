@@ -2,13 +2,13 @@
 
 Rows arrive in ``tblid`` order, but a late row belongs earlier in time. Its predecessors are the latest rows in event
 time among those that arrived before it, which involves two orders at once. Pairing each row with all earlier ones
-would be quadratic. So an account's arrivals are put into short blocks, and a row looks in three places:
+would be quadratic, so they are found in two stages:
 
-* the earlier rows of its own block, directly;
-* the earlier blocks, which are the union of a few runs of 1, 2, 4... blocks, one for each set bit of its block number;
-* the history of earlier batches.
-
-Each run, like the history, has arrived completely before the rows that look into it, so there time alone decides.
+1. A row looks at the few rows just before it in time, and skips those that arrived later. As most rows come in order,
+   that nearly always finds enough.
+2. The other rows search all earlier arrivals. Those are the union of a few runs of 1, 2, 4... arrivals, one for each
+   set bit of the row's arrival number. A run has arrived completely before any row that looks into it, so inside a run
+   time alone decides. In the worst case, this costs a factor of log n.
 """
 
 from __future__ import annotations
@@ -20,32 +20,31 @@ from riskweave.config import Limits
 from riskweave.functions.numeric import flag, or_zero
 from riskweave.operators import features
 from riskweave.operators.point_in_time import moment_terms, zscore
-from riskweave.operators.sequences import Sequences, over_sequences
+from riskweave.operators.sequences import Sequences, over_sequences, with_position_in_group
 from riskweave.operators.skew import busy_keys, lookup
+from riskweave.session import side_by_side
 from riskweave.sources.storage import materialize
 
-BLOCK_ROWS = 64
+# How many later arrivals a row can skip in the first stage.
+SPARE_NEIGHBOURS = 6
+_EVENT = ("account_id", "tblid", "credttm")
 _RUN = ("account_id", "level", "run")
-_HISTORY_LEVEL = -1
-
 
-def rule_features(
-    new: DataFrame, history: DataFrame | None, limits: Limits = Limits(), block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Add the features that the rules use to stored new transactions, given all those of earlier batches.
 
-    ``txn_count_24h_prev`` is counted only as far as the velocity rule needs to decide: up to one above its limit.
-    """
+def rule_features(new: DataFrame, history: DataFrame | None, limits: Limits = Limits()) -> DataFrame:
+    """Add the features that the rules use to stored new transactions, given all those of earlier batches."""
+    count = limits.velocity_count + 1
     past = None if history is None else _past_of_accounts(history, new)
-    arrivals = materialize(_amounts_so_far(new, past, limits))
-    rows = _with_latest_times(arrivals, past, limits.velocity_count + 1, block_rows).selectExpr(
-        *new.columns,
-        "amount_zscore",
-        "recurring_amount_flag",
-        "get(latest, 0) as prev_txn_time",
-        "size(filter(latest, time -> time > get(latest, 0) - interval 24 hours)) as txn_count_24h_prev",
+    arrivals, nearby = side_by_side(
+        new.sparkSession,
+        lambda: materialize(_amounts_so_far(new, past, limits)),
+        lambda: materialize(_latest_among_neighbours(new, past, count)),
     )
-    return features.with_gap_features(rows, limits)
+    latest = nearby.where("is_new and is_certain").select("tblid", "latest")
+    if not nearby.where("is_new and not is_certain").isEmpty():
+        latest = latest.union(_latest_among_all(nearby, count))
+    rows = arrivals.join(latest, "tblid", "left").withColumns(features.from_latest_times("latest", limits))
+    return features.with_gap_features(rows.drop("latest"), limits)
 
 
 def _past_of_accounts(history: DataFrame, new: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def _past_of_accounts(history: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _amounts_so_far(new: DataFrame, past: DataFrame | None, limits: Limits) -> DataFrame:
-    """Add z-score and recurrence, the row's ``arrival`` number in its account, and that account's ``arrivals``."""
+    """Add z-score and recurrence of the amount among the account's past rows and its new ones up to this one."""
     amount = F.col("colltnamt")
     if past is None:
         past = new.limit(0)
@@ -70,14 +69,10 @@ def _amounts_so_far(new: DataFrame, past: DataFrame | None, limits: Limits) -> D
     repeats = past.groupBy("account_id", "colltnamt").agg(F.count("*").alias("past_repeats"))
 
     def derive(rows: DataFrame, accounts: Sequences) -> DataFrame:
-        rows = accounts.totals(rows, {"first_amount": F.min_by(amount, "tblid"), "arrivals": F.count("*")})
+        rows = accounts.totals(rows, {"first_amount": F.min_by(amount, "tblid")})
         shifted = amount - F.coalesce("past_mean", "first_amount")
         rows = accounts.running(accounts.attach(rows, moments), sums=moment_terms(shifted)).withColumns(
-            {
-                "arrival": F.col("_count") - 1,
-                "_count": F.col("_count") + or_zero("past_count"),
-                "_squares": F.col("_squares") + or_zero("past_squares"),
-            }
+            {"_count": F.col("_count") + or_zero("past_count"), "_squares": F.col("_squares") + or_zero("past_squares")}
         )
         rows = rows.withColumn("amount_zscore", zscore(shifted))
         return accounts.running(rows, sums={"repeats": F.lit(1)}, within=["colltnamt"])
@@ -85,50 +80,54 @@ def _amounts_so_far(new: DataFrame, past: DataFrame | None, limits: Limits) -> D
     pair = ["account_id", "colltnamt"]
     rows = lookup(over_sequences(new, ["account_id"], ["tblid"], derive), repeats, pair, busy=busy_keys(new, pair))
     recurring = flag(F.col("repeats") + or_zero("past_repeats") > limits.recurring_count)
-    return rows.select(*new.columns, "arrival", "arrivals", "amount_zscore", recurring.alias("recurring_amount_flag"))
-
-
-def _with_latest_times(arrivals: DataFrame, past: DataFrame | None, count: int, block_rows: int) -> DataFrame:
-    """Add ``latest``: the last ``count`` times, at or before the row's own, of rows that arrived before it."""
-    rows = arrivals.withColumn("block", F.expr(f"arrival div {block_rows}"))
-    earlier_in_block = Window.partitionBy("account_id", "block").orderBy("tblid").rowsBetween(Window.unboundedPreceding, -1)
-    nearby = rows.withColumn("nearby", F.collect_list("credttm").over(earlier_in_block))
-    candidates = "concat(filter(nearby, time -> time <= credttm), coalesce(further, array()))"
-    joined = nearby.join(_latest_in_runs(_runs(rows, past, count, block_rows), count), "tblid", "left")
-    return joined.withColumn("latest", F.expr(f"slice(sort_array({candidates}, false), 1, {count})"))
+    return rows.select(*new.columns, "amount_zscore", recurring.alias("recurring_amount_flag"))
 
 
-def _runs(rows: DataFrame, past: DataFrame | None, count: int, block_rows: int) -> DataFrame:
-    """Each row once for every run that it ``seeks`` in or is a member of.
+def _latest_among_neighbours(new: DataFrame, past: DataFrame | None, count: int) -> DataFrame:
+    """The new rows, and the past ones that could precede them, with the ``latest`` times that the first stage finds.
 
-    At a level, the blocks form runs of 2^level, and the rows of every second run seek in the run before.
+    The result ``is_certain`` if there are enough times, or if the neighbours reach back to the account's first row.
     """
-    last_block = f"(arrivals - 1) div {block_rows}"
-    levels = rows.where(f"{last_block} > 0").selectExpr("*", f"explode(sequence(0, length(bin({last_block})) - 1)) as level")
-    runs = levels.selectExpr(
-        "account_id", "level", "shiftright(block, level + 1) as run", "credttm", "int(getbit(block, level)) as seeks", "tblid"
+    events = new.select(*_EVENT, F.lit(True).alias("is_new"))
+    if past is not None:
+        newest_first = Window.partitionBy("account_id").orderBy(F.desc("credttm"), F.desc("tblid"))
+        older = past.where("credttm < first_new").withColumn("age", F.row_number().over(newest_first))
+        in_reach = past.where("credttm >= first_new").union(older.where(F.col("age") <= count).drop("age"))
+        events = materialize(events.union(in_reach.select(*_EVENT, F.lit(False))))
+    reach = count + SPARE_NEIGHBOURS
+    arrival = F.struct("is_new", "tblid", "credttm")
+    rows = over_sequences(
+        events,
+        ["account_id"],
+        ["credttm", "is_new", "tblid"],
+        lambda part, accounts: accounts.preceding(part, arrival, reach, "neighbours"),
     )
-    if past is None:
-        return runs
-    newest_first = Window.partitionBy("account_id").orderBy(F.desc("credttm"), F.desc("tblid"))
-    before_all = past.where("credttm < first_new").withColumn("age", F.row_number().over(newest_first))
-    in_reach = past.where("credttm >= first_new").union(before_all.where(F.col("age") <= count).drop("age"))
-    for members, seeks in ((in_reach, 0), (rows, 1)):
-        runs = runs.union(members.selectExpr("account_id", str(_HISTORY_LEVEL), "0L", "credttm", str(seeks), "tblid"))
-    return runs
-
-
-def _latest_in_runs(runs: DataFrame, count: int) -> DataFrame:
-    """Per seeking row, as ``further``, the times of the last ``count`` members before it in each of its runs."""
+    rows = rows.withColumn("latest", F.slice(F.filter("neighbours", lambda other: other < arrival)["credttm"], 1, count))
+    is_certain = (F.size("latest") == count) | F.isnull(F.get("neighbours", reach - 1))
+    return rows.select(*events.columns, "latest", is_certain.alias("is_certain"))
+
+
+def _latest_among_all(nearby: DataFrame, count: int) -> DataFrame:
+    """The second stage: the ``latest`` times of the rows that the first one left open, if they have any."""
+    events = nearby.select(*_EVENT, "is_new", F.expr("is_new and not is_certain").alias("is_open"))
+    events = lookup(events, events.where("is_open").select("account_id").distinct(), ["account_id"], "left_semi")
+    numbered = materialize(with_position_in_group(materialize(events), ["account_id"], ["is_new", "tblid"], "arrival"))
+    levels = numbered.agg(F.max("arrival")).first()[0].bit_length()
+    # At each level, the arrivals form runs of 2^level, and the rows of every second run look into the run before.
+    placed = numbered.selectExpr("*", f"explode(sequence(0, {levels - 1})) as level").selectExpr(
+        *_EVENT, "is_open", "level", "shiftright(arrival, level + 1) as run", "getbit(arrival, level) = 1 as seeks"
+    )
+    seekers = placed.where("is_open and seeks")
+    members = lookup(placed.where("not seeks"), seekers.select(*_RUN).distinct(), _RUN, "left_semi")
     ranked = over_sequences(
-        runs,
+        materialize(seekers.unionByName(members)),
         _RUN,
         ["credttm", "seeks", "tblid"],
-        lambda rows, groups: groups.running(rows, sums={"rank": 1 - F.col("seeks")}),
+        lambda rows, runs: runs.running(rows, sums={"rank": flag(~F.col("seeks"))}),
     )
     ranked = materialize(ranked)
-    wanted = ranked.where("seeks = 1 and rank > 0").selectExpr(
+    wanted = ranked.where("seeks and rank > 0").selectExpr(
         *_RUN, "tblid", f"explode(sequence(greatest(rank - {count - 1}, 1), rank)) as rank"
     )
-    found = lookup(wanted, ranked.where("seeks = 0").select(*_RUN, "rank", "credttm"), [*_RUN, "rank"], "inner")
-    return found.groupBy("tblid").agg(F.collect_list("credttm").alias("further"))
+    found = lookup(wanted, ranked.where("not seeks").select(*_RUN, "rank", "credttm"), [*_RUN, "rank"], "inner")
+    return found.groupBy("tblid").agg(F.slice(F.sort_array(F.collect_list("credttm"), asc=False), 1, count))

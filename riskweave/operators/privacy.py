@@ -106,5 +106,5 @@ def amount_violations(raw_mandates: DataFrame, raw_deposits: DataFrame) -> DataF
         return text.unpivot([], None, "column_name", "raw_value").withColumn("dataset", F.lit(feed.dataset))
 
     values = amounts(raw_mandates, MANDATES, MANDATE_AMOUNTS).union(amounts(raw_deposits, DEPOSITS, DEPOSIT_AMOUNTS))
-    junk = values.where(F.isnotnull("raw_value") & is_junk_amount("raw_value"))
+    junk = values.where(is_junk_amount("raw_value"))
     return junk.groupBy("dataset", "column_name", "raw_value").agg(F.count("*").alias("occurrences"))

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from riskweave.functions.numeric import or_zero
+from riskweave.functions.numeric import flag, or_zero
 from riskweave.operators import skew
 
 Columns = Mapping[str, Column]
 _SLICE = "_slice"
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Sequences:
@@ -53,6 +55,11 @@ class Sequences:
         """Add values of the group's previous row; they are null on its first."""
         return rows.withColumns({name: F.lag(value).over(self._window()) for name, value in values.items()})
 
+    def preceding(self, rows: DataFrame, value: Column, count: int, name: str) -> DataFrame:
+        """Add an array of the value on the ``count`` rows before, the nearest first, filled up with nulls."""
+        window = self._window()
+        return rows.withColumn(name, F.array(*[F.lag(value, back).over(window) for back in range(1, count + 1)]))
+
     def trailing(self, rows: DataFrame, spans: Mapping[str, int], weight: Column) -> DataFrame:
         """Add, for each span, the weight of the rows up to this one that lie less than the span before it.
 
@@ -108,12 +115,22 @@ class SlicedSequences(Sequences):
         return joined.withColumns(merged).drop(*earlier)
 
     def previous(self, rows: DataFrame, values: Columns) -> DataFrame:
-        row = F.struct(*_named(values))
-        last_rows = rows.groupBy(*self.partition).agg(F.max_by(row, F.struct(*self.order)).alias("_last"))
-        carried = last_rows.withColumn("_last", F.last("_last").over(self._earlier_slices()))
-        joined = super().previous(rows, {"_previous": row}).join(F.broadcast(carried), self.partition, "left")
-        found = F.coalesce("_previous", "_last")
-        return joined.withColumns({name: found[name] for name in values}).drop("_previous", "_last")
+        found = F.col("_previous")[0]
+        rows = self.preceding(rows, F.struct(*_named(values)), 1, "_previous")
+        return rows.withColumns({name: found[name] for name in values}).drop("_previous")
+
+    def preceding(self, rows: DataFrame, value: Column, count: int, name: str) -> DataFrame:
+        from_end = F.row_number().over(Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order)))
+        ends = rows.select(*self.partition, from_end.alias("_back"), value.alias("_value"))
+        tail = F.sort_array(F.collect_list(F.struct("_back", "_value")))["_value"]
+        tails = ends.where(F.col("_back") <= count).groupBy(*self.partition).agg(tail.alias("_tail"))
+        # No slice in this table is empty, so ``count`` earlier ones hold enough rows.
+        earlier = Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE)).rowsBetween(1, count)
+        carried = tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(earlier)))
+        local = super().preceding(rows.withColumn("_place", F.row_number().over(self._window())), value, count, name)
+        values = [f"if(_place > {back}, {name}[{back - 1}], get(_tail, {back} - _place))" for back in range(1, count + 1)]
+        joined = local.join(F.broadcast(carried), self.partition, "left")
+        return joined.withColumn(name, F.expr(f"array({', '.join(values)})")).drop("_place", "_tail")
 
     def trailing(self, rows: DataFrame, spans: Mapping[str, int], weight: Column) -> DataFrame:
         """Each row sends a marker ahead that takes its weight off again when the span is over.
@@ -127,7 +144,7 @@ class SlicedSequences(Sequences):
         ]
         expiries = rows.select(*self.keys, F.inline(F.array(*markers)), F.lit(True).alias("_marker"))
         blanks = {name: F.lit(None).cast(rows.schema[name].dataType) for name in self.order[1:]}
-        expiries = expiries.withColumns(blanks).withColumn(_SLICE, self.slicing.number)
+        expiries = self.slicing.assign(expiries.withColumns(blanks))
         both = rows.withColumns(dict.fromkeys(spans, weight)).unionByName(expiries, allowMissingColumns=True)
         summed = self.running(both, sums={name: F.col(name) for name in spans})
         return summed.where(F.col("_marker").isNull()).drop("_marker")
@@ -138,10 +155,21 @@ class SlicedSequences(Sequences):
 
 @dataclass(frozen=True)
 class Slicing:
-    """Which rows belong to busy groups, and the number of each row's slice, which rises with the sort order."""
+    """The busy groups, and the sorted ``cuts`` that divide them. A cut is the ``place`` of some row, as JSON."""
 
     is_busy: Column
-    number: Column
+    place: Column
+    cuts: Sequence[str]
+    cuts_type: ArrayType
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Number each row's slice by counting the cuts at or before it, in a binary search that Spark can compile."""
+        rows, branch = rows.withColumns({"_sought": self.place, _SLICE: F.lit(0)}), F.col(_SLICE)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = ",".join(self.cuts[(1 << bit) - 1 :: 2 << bit])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), self.cuts_type, _EXACT_JSON), branch)
+            rows = rows.withColumn(_SLICE, branch * 2 + flag(middle <= F.col("_sought")))
+        return rows.drop("_sought")
 
 
 def over_sequences(
@@ -156,7 +184,7 @@ def over_sequences(
     if not slicing:
         return derive(rows, Sequences(keys, order))
     ordinary = derive(rows.where(~slicing.is_busy), Sequences(keys, order))
-    busy = rows.where(slicing.is_busy).withColumn(_SLICE, slicing.number)
+    busy = slicing.assign(rows.where(slicing.is_busy))
     return ordinary.unionByName(derive(busy, SlicedSequences(keys, order, slicing)).drop(_SLICE))
 
 
@@ -168,7 +196,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str, weight: str
     step = F.col(weight) if weight else F.lit(1)
     sample = skew.task_sample(rows.select(*order), min_rows=2)
     slicing = sample and _slicing(sample, F.lit(0), order)
-    sliced = rows.withColumn(_SLICE, slicing.number if slicing else F.lit(0))
+    sliced = slicing.assign(rows) if slicing else rows.withColumn(_SLICE, F.lit(0))
     sizes = dict(sliced.groupBy(_SLICE).agg(F.sum(step)).collect())
     starts = [0]
     for number in range(max(sizes, default=0)):
@@ -185,32 +213,22 @@ def with_position_in_group(rows: DataFrame, keys: Sequence[str], order: Sequence
 
 
 def _slicing(sample: skew.TaskSample, group: Column, order: Sequence[str]) -> Slicing | None:
-    """Cut each busy group into slices of half a task, at evenly spaced rows of the sample."""
+    """Cut each busy group at evenly spaced rows of the sample; None if there is no busy group."""
     place = F.struct(group.alias("_group"), *order)
-    stride = max(1, sample.per_task // 2)
+    # Slices reach their tasks by hashing, which evens out only if each task gets several.
+    stride = max(1, sample.per_task // 4)
     cuts = (
         sample.rows.select(place.alias("place"))
         .groupBy("place._group")
         .agg(F.sort_array(F.collect_list("place")).alias("sampled"))
         .where(F.size("sampled") > sample.per_task)
-        .select("_group", F.filter("sampled", lambda _, index: (index + 1) % stride == 0).alias("cuts"))
+        .selectExpr("_group", f"filter(sampled, (place, index) -> (index + 1) % {stride} = 0) as cuts")
     )
-    options = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    found = sorted(cuts.select("_group", F.size("cuts"), F.to_json("cuts", options)).collect())
+    found = dict(cuts.select("_group", F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_JSON))).collect())
     if not found:
         return None
-    groups, counts, arrays = zip(*found)
-    all_cuts = "[" + ",".join(array[1:-1] for array in arrays) + "]"
-    sorted_cuts = F.from_json(F.lit(all_cuts), cuts.schema["cuts"].dataType, options)
-    return Slicing(group.isin(*groups), _count_at_or_below(sorted_cuts, sum(counts), place))
-
-
-def _count_at_or_below(sorted_values: Column, size: int, value: Column) -> Column:
-    """Binary search as one expression."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(sorted_values, at + step - 1) <= value, at + step).otherwise(at)
-    )
+    in_order = [cut for busy_group in sorted(found) for cut in found[busy_group]]
+    return Slicing(group.isin(*found), place, in_order, cuts.schema["cuts"].dataType)
 
 
 def _aggregates(sums: Columns | None, maxima: Columns | None) -> dict[str, Column]:

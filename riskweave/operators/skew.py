@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from riskweave.sources.storage import materialize
 
@@ -123,7 +124,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _one_of(count: Column, rows: DataFrame) -> Column:
     """A number below ``count``. It comes from the row's content, so it is the same when a lost task runs again."""
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    hashable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     return F.when(count > 1, F.pmod(F.xxhash64(*hashable), count).cast("int")).otherwise(0)
 
 

@@ -60,7 +60,7 @@ def suppress_auth(spark: SparkSession, input_dir: str, output_dir: str | None =
 def base_risk_score(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add up the weights of the fired rules, before any suppression."""
     points = scoring.rule_points(Weights()).alias("base_risk_score")
-    return tables.scored_features(Workspace(spark, input_dir, output_dir)).select("tblid", *scoring.RULES, points)
+    return tables.alerts(Workspace(spark, input_dir, output_dir)).select("tblid", *scoring.RULES, points)
 
 
 def net_risk_score(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,7 +130,7 @@ def anomaly_flag(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def _signal(workspace: Workspace, name: str) -> DataFrame:
     feature, _ = scoring.signals(Limits())[name]
-    return tables.scored_features(workspace).select("tblid", feature, name)
+    return scoring.with_signals(tables.feature_table(workspace)).select("tblid", feature, name)
 
 
 def _ledger(workspace: Workspace) -> DataFrame:

@@ -124,4 +124,4 @@ def strong_auth_flag(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def _account_features(workspace: Workspace, *names: str) -> DataFrame:
-    return features.rule_features(tables.transactions(workspace)).select("tblid", "account_id", *names)
+    return tables.feature_table(workspace).select("tblid", "account_id", *names)

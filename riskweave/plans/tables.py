@@ -116,18 +116,22 @@ def saved_features(workspace: Workspace, limits: Limits | None = None) -> DataFr
     return save_features(workspace, HISTORY_FEATURES, rows, limits or Limits())
 
 
-def scored_features(workspace: Workspace, policy: Policy = Policy()) -> DataFrame:
-    """The transactions with the features that the rules use, scored under a policy. It needs no deposits."""
-    if has_features(workspace, HISTORY_FEATURES, policy.limits):
-        return scoring.score(workspace.load(HISTORY_FEATURES), policy)
+def rule_features(workspace: Workspace, limits: Limits) -> DataFrame:
+    """The transactions with at least what the rules need under these limits. That takes no deposits."""
+    if has_features(workspace, HISTORY_FEATURES, limits):
+        return workspace.load(HISTORY_FEATURES)
     rows, scores = _transactions_and_scores(workspace)
-    rows = features.with_consistency(features.rule_features(rows, policy.limits), scores, policy.limits)
-    return scoring.score(rows, policy)
+    return features.with_consistency(features.rule_features(rows, limits), scores, limits)
+
+
+def new_alerts(workspace: Workspace, policy: Policy = Policy()) -> DataFrame:
+    """The alerts under a policy, whatever alerts are saved."""
+    return scoring.alert_columns(scoring.score(rule_features(workspace, policy.limits), policy))
 
 
 def alerts(workspace: Workspace) -> DataFrame:
     """The live alerts; under the default policy if none are saved."""
-    return _saved_or(workspace, ALERTS, lambda: scoring.alert_columns(scored_features(workspace)))
+    return _saved_or(workspace, ALERTS, lambda: new_alerts(workspace))
 
 
 def saved_alerts(workspace: Workspace) -> DataFrame:

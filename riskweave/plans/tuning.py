@@ -128,7 +128,9 @@ def rule_limit_sweep(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, policy: Policy = Policy()
 ) -> DataFrame:
     """Show how the alert volume responds when one rule's own limit is loosened or tightened."""
-    return tuning.rule_limit_sweep(tables.scored_features(Workspace(spark, input_dir, output_dir), policy), policy)
+    counted_further = replace(policy.limits, velocity_count=max(policy.limits.velocity_count, *tuning.TRIAL_LIMITS["rule_velocity"]))
+    rows = tables.rule_features(Workspace(spark, input_dir, output_dir), counted_further)
+    return tuning.rule_limit_sweep(scoring.score(rows, policy), policy)
 
 
 def labelled_threshold_precision(
