@@ -92,11 +92,17 @@ def column_evidence(rows: DataFrame, headers: DataFrame, accounts: DataFrame) ->
     def share(name: str) -> Column:
         return F.col(name) / F.col("filled")
 
-    is_counter = flag((F.col("trend") > 0.95) & (F.col("variation") > 0) & (F.col("variation") < 1e-4))
-    account = _support(share("known")) * _support(F.col("variation") * 100, 0.8) * (1 - 0.9 * is_counter)
+    # Row counters and serial numbers lie close together, and mostly rise with the row.
+    is_serial = flag((F.col("variation") > 0) & (F.col("variation") < 1e-4))
+    counter = is_serial * _support(F.col("trend"), 0.6)
+    account = _support(share("known")) * _support(F.col("variation") * 100, 0.8) * (1 - 0.9 * counter)
     event_time = _support(share("clock_times")) * _support(1 - share("machine_times"), 0.7)
     amount = _support(F.col("digit_spread") * 10, 0.3) * _support(F.col("digits") - 2, 0.3)
-    confidences = {"account": F.col("ids") * account, "time": F.col("times") * event_time, "amount": F.col("sums") * amount}
+    confidences = {
+        "account": F.col("ids") * account,
+        "time": F.col("times") * event_time,
+        "amount": F.col("sums") * amount,
+    }
     scored = columns.select(KEY, "col_no", *[(count / height).alias(role) for role, count in confidences.items()])
     return scored.unpivot([KEY, "col_no"], None, "role", "confidence")
 
@@ -107,8 +113,8 @@ def _support(evidence: Column, without: float = 0.5) -> Column:
 
 
 def _likely_headers(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Each file's first row among the fullest near the top. Banner lines have few cells, and records have gaps."""
-    top = rows.where(sheets.is_near_top()).join(files.select(KEY), KEY, "left_semi")
+    """The first of each file's fullest rows. Banner lines have few cells, and records have gaps."""
+    candidates = rows.where(F.isnotnull("row_no")).join(files.select(KEY), KEY, "left_semi")
     header = F.struct(F.col("row_no").alias("header_row"), F.col("cells").alias("header"))
     fullest = F.min_by(header, F.struct(-F.size(F.array_compact("cells")), "row_no"))
-    return top.groupBy(KEY, "dataset").agg(fullest.alias("found")).select(KEY, "dataset", "found.*")
+    return candidates.groupBy(KEY, "dataset").agg(fullest.alias("found")).select(KEY, "dataset", "found.*")
