@@ -77,8 +77,8 @@ def column_evidence(rows: DataFrame, headers: DataFrame, accounts: DataFrame) ->
         F.count("*").alias("filled"),
         F.count_if("is_id").alias("ids"),
         F.count("is_known").alias("known"),
-        F.regr_r2(number, "row_no").alias("trend"),
-        F.try_divide(F.stddev_pop(number), F.abs(F.avg(number))).alias("variation"),
+        F.stddev_pop(number).alias("spread"),
+        F.avg(F.length(value)).alias("length"),
         F.count(time).alias("times"),
         F.count_if(time != time.cast("date")).alias("clock_times"),
         F.count_if(time.isNotNull() & value.contains(".")).alias("machine_times"),
@@ -92,10 +92,9 @@ def column_evidence(rows: DataFrame, headers: DataFrame, accounts: DataFrame) ->
     def share(name: str) -> Column:
         return F.col(name) / F.col("filled")
 
-    # Row counters and serial numbers lie close together, and mostly rise with the row.
-    is_serial = flag((F.col("variation") > 0) & (F.col("variation") < 1e-4))
-    counter = is_serial * _support(F.col("trend"), 0.6)
-    account = _support(share("known")) * _support(F.col("variation") * 100, 0.8) * (1 - 0.9 * counter)
+    # Row counters and serial numbers lie close together, whereas account numbers are scattered, or all the same.
+    scatter = F.when(F.col("spread") > 0, F.log10(share("spread")) - 3).otherwise(1.0)
+    account = _support(share("known")) * _support(scatter, 0.3) * _support((F.col("length") - 9) / 3, 0.8)
     event_time = _support(share("clock_times")) * _support(1 - share("machine_times"), 0.7)
     amount = _support(F.col("digit_spread") * 10, 0.3) * _support(F.col("digits") - 2, 0.3)
     confidences = {

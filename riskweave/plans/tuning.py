@@ -144,10 +144,14 @@ def labelled_threshold_precision(
 def _tuned_config(workspace: Workspace, policy: Policy) -> str:
     """The location of the output folder's tuned thresholds, after tuning them if that has not been tried there."""
     location = workspace.spark, workspace.input_dir, workspace.output_dir
+    if not workspace.has(tables.WORKLOAD) and not workspace.has(tables.THRESHOLDS):
+        tables.saved_features(workspace, policy.limits)
+        score_alerts(*location, policy=policy)
     if not workspace.has(tables.THRESHOLDS):
-        if not workspace.has(tables.WORKLOAD):
-            tables.saved_features(workspace, policy.limits)
-            score_alerts(*location, policy=policy)
-        if best_threshold(*location).isEmpty():
-            raise ValueError("No pair of trial thresholds raises an alert, so there are no production thresholds")
+        found_pair = not best_threshold(*location).isEmpty()
+    else:
+        # A later tuning that finds no pair leaves the configuration in place, but out of date.
+        found_pair = not (workspace.has(tables.WORKLOAD) and workspace.load(tables.WORKLOAD).where("alerts > 0").isEmpty())
+    if not found_pair:
+        raise ValueError("No pair of trial thresholds raises an alert, so there are no production thresholds")
     return workspace.path(tables.THRESHOLDS)

@@ -60,7 +60,8 @@ def load(dataset: str, sheet: dict | None) -> tuple[str, dict[int, dict]]:
         return "MISSING_COLUMNS", {}
     raw_names = dict(zip(feed.clean_types, feed.types))
     records = {n: {raw_names[names[c]]: cell for c, cell in row.items() if c in names} for n, row in sheet.items()}
-    return "OK", {n: record for n, record in records.items() if n > header_row and record}
+    blanks = {raw_names[name]: None for name in names.values()}
+    return "OK", {n: blanks | record for n, record in records.items() if n > header_row and record}
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +101,9 @@ def test_records_are_cleaned_like_the_central_exports(spark, sample_dir, files,
     records = {dataset: [] for dataset in FEEDS}
     for file in files:
         for row_no, record in file["records"].items():
-            records[file["dataset"]].append(record | {"tblid": f"{file['workbook_id']:020d}{row_no:07d}"})
+            origin = f"{file['workbook_id']:020d}{row_no:07d}"
+            # In a file without a column of transaction ids, every record is a transaction of its own.
+            records[file["dataset"]].append({"transactionid": origin} | record | {"tblid": origin})
     for dataset, feed in FEEDS.items():
         awkward.write_table(tmp_path / f"{feed.table}.parquet", replace(feed, other_types={}), records[dataset])
 

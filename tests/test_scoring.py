@@ -139,6 +139,15 @@ def test_without_any_alert_there_is_no_configuration_and_no_production_run(spark
     assert not {"thresholds", "production_alerts"} & {path.name for path in (tmp_path / "out").iterdir()}
 
 
+def test_a_configuration_that_later_tuning_did_not_confirm_is_not_used(spark, quiet_week, tmp_path):
+    tune_thresholds(spark, quiet_week, f"{tmp_path}/out")
+    location = spark, input_of(tmp_path, [("A", "2025-01-01", 1)]), f"{tmp_path}/out"
+    score_alerts(*location)
+    tune_thresholds(*location)
+    with pytest.raises(ValueError, match="No pair of trial thresholds"):
+        production_alerts(*location)
+
+
 def test_production_takes_a_hand_written_configuration_and_refuses_a_bad_one(spark, quiet_week, tmp_path):
     config = tmp_path / "config.json"
     with pytest.raises(FileNotFoundError, match="no threshold configuration"):
