@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskweave.functions.text import standard_name
 from riskweave.sources.schemas import Feed
@@ -49,3 +50,9 @@ def present(rows: DataFrame, names: Sequence[str]) -> list[str]:
 def select_present(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep those of the named columns that the table has."""
     return rows.select(*present(rows, names))
+
+
+def with_text_columns(rows: DataFrame, *names: str) -> DataFrame:
+    """Add those of the optional text columns that the table lacks, as nulls."""
+    absent = {name: F.lit(None).cast("string") for name in names if name not in rows.columns}
+    return rows.withColumns(absent) if absent else rows

@@ -15,7 +15,7 @@ from riskweave.config import Limits
 from riskweave.functions.clock import DAY, MINUTE, WEEK, micros
 from riskweave.functions.numeric import flag, or_zero, sanitized
 from riskweave.operators import profiles
-from riskweave.operators.columns import present, require_columns, resolve_account_column
+from riskweave.operators.columns import present, require_columns, resolve_account_column, with_text_columns
 from riskweave.operators.sequences import Sequences, over_sequences
 from riskweave.operators.skew import busy_keys, lookup
 from riskweave.sources.schemas import MANDATES
@@ -111,7 +111,7 @@ def from_latest_times(latest: str, limits: Limits) -> dict[str, Column]:
 
 def deposit_holdings(deposits: DataFrame) -> Step:
     """A step that adds the sum, mean and number of the account's deposits, 0 where it has none."""
-    summary = profiles.deposit_summary(resolve_account_column(deposits, ACCOUNT_NAMES))
+    summary = profiles.deposit_summary(with_text_columns(resolve_account_column(deposits, ACCOUNT_NAMES), "account_id"))
     filled = {name: sanitized(F.col(name)) for name in ("total_fd_amount", "avg_fd_amount")}
     filled["fd_count"] = or_zero("fd_count")
     return lambda rows, accounts, limits: accounts.attach(rows, summary).withColumns(filled)
@@ -155,7 +155,7 @@ def busy_users(transactions: DataFrame) -> list[int]:
 
 def with_login_profile(rows: DataFrame, logins: DataFrame, busy: Sequence[int] | None = None) -> DataFrame:
     """Add the device and login counts of the transaction's user, 0 where there is none."""
-    return _by_user(rows, profiles.login_profile(logins), busy)
+    return _by_user(rows, profiles.login_profile(with_text_columns(logins, "usr_id")), busy)
 
 
 def with_user_consistency(

@@ -6,7 +6,7 @@ from dataclasses import asdict
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,31 +25,32 @@ FLAGS = ("is_weekend", "cold_start_user", "recurring_amount_flag")
 
 
 def model_inputs() -> Column:
-    """The classifier's feature vector. It has the rules' conditions among its terms, so it can mimic their score."""
+    """The array ``inputs`` for the classifier. The rules' conditions are among them, so it can mimic their score."""
     terms = [f"signum({name}) * log1p(abs({name}))" for name in MAGNITUDES]
     terms += [f"{wave}(transaction_hour * pi() / 12)" for wave in ("sin", "cos")]
-    terms += [*FLAGS, *[f"{feature} > {limit}" for name, (feature, limit) in signals(Limits()).items() if name in RULES]]
-    return array_to_vector(F.expr("array(" + ", ".join(f"double({term})" for term in terms) + ")"))
+    terms += [f"{feature} > {limit}" for name, (feature, limit) in signals(Limits()).items() if name in RULES]
+    return F.expr("array(" + ", ".join(f"float({term})" for term in (*terms, *FLAGS)) + ")").alias("inputs")
 
 
 def train_classifier(labelled: DataFrame) -> LogisticRegressionModel | None:
-    """Fit a logistic regression on stored features with a ``label``; None unless both labels occur.
+    """Fit a logistic regression on stored ``inputs`` with a ``label``; None unless both labels occur.
 
     The penalty acts like a fixed prior: it holds the weights back while labels are few and fades as they grow.
     """
     total, frauds = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if frauds in (0, total):
         return None
-    regression = LogisticRegression(regParam=30 / total, maxIter=50, tol=1e-5)
-    return regression.fit(labelled.select(model_inputs().alias("features"), "label"))
+    regression = LogisticRegression(regParam=30 / total, maxIter=50, tol=1e-4)
+    return regression.fit(labelled.select(array_to_vector(F.col("inputs")).alias("features"), "label"))
 
 
-def with_fraud_probability(features: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Add ``fraud_probability``; it is null without a model."""
-    if model is None:
-        return features.withColumn("fraud_probability", F.lit(None).cast("double"))
-    scored = model.transform(features.withColumn("features", model_inputs()))
-    return scored.select(*features.columns, vector_to_array("probability")[1].alias("fraud_probability"))
+def with_fraud_probability(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Replace ``inputs`` by ``fraud_probability``, null without a model. As a plain sum, it runs in generated code."""
+    margin = F.lit(None).cast("double")
+    if model is not None:
+        terms = [f"inputs[{index}] * {weight!r}d" for index, weight in enumerate(model.coefficients.toArray().tolist())]
+        margin = F.expr(" + ".join(terms)) + model.intercept
+    return rows.withColumn("fraud_probability", 1 / (1 + F.exp(-margin))).drop("inputs")
 
 
 def area_under_roc(labelled: DataFrame, score: str) -> DataFrame:

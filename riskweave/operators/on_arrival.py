@@ -48,10 +48,13 @@ def rule_features(new: DataFrame, history: DataFrame | None, limits: Limits = Li
 
 
 def _past_of_accounts(history: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier transactions of the accounts that have new ones, with the time of the first of those."""
+    """The earlier transactions of the accounts that have new ones, with the time of the first of those.
+
+    They are not stored: that would copy a busy account's whole history in every batch.
+    """
     accounts = new.groupBy("account_id").agg(F.min("credttm").alias("first_new"))
     earlier = history.select("account_id", "tblid", "credttm", "colltnamt")
-    return materialize(lookup(earlier, accounts, ["account_id"], "inner"))
+    return lookup(earlier, materialize(accounts), ["account_id"], "inner")
 
 
 def _amounts_so_far(new: DataFrame, past: DataFrame | None, limits: Limits) -> DataFrame:

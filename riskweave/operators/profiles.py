@@ -101,7 +101,7 @@ def frequent_devices_and_ips(logins: DataFrame, share: float = 1 / 500) -> DataF
     The sketch miscounts by less than a quarter of the share, and whatever it puts at three quarters is reported. So
     nothing above the share is missed, and nothing below half of it appears.
     """
-    reported, tracked = int(2 / share), int(20 / share)
+    reported, tracked = int(2 / share), int(12 / share)
     sketches = sightings(logins).dropna().groupBy("kind").agg(
         F.count("*").alias("total"), F.expr(f"approx_top_k(value, {reported}, {tracked})").alias("top")
     )

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.config import Policy
-from riskweave.functions.clock import month_of
+from riskweave.config import Limits, Policy
+from riskweave.functions.clock import DAY, HOUR, micros, month_of
 from riskweave.functions.numeric import or_zero
+from riskweave.functions.text import strip
 from riskweave.operators import scoring
+from riskweave.operators.features import per_account
+from riskweave.operators.feedback import decision_record
 from riskweave.operators.scoring import RULES, SUPPRESSORS, level_count
+from riskweave.operators.sequences import Sequences
 from riskweave.operators.tuning import alert_rate, noise_score
 
 WATCHED_FEATURES = ("colltnamt", "amount_zscore", "txn_count_24h_prev", "txn_count_7d_prev", "total_fd_amount")
@@ -31,9 +35,7 @@ def account_activity(alerts: DataFrame) -> DataFrame:
     )
 
 
-def account_profile(
-    activity: DataFrame, deposit_summary: DataFrame, account_users: DataFrame
-) -> DataFrame:
+def account_profile(activity: DataFrame, deposit_summary: DataFrame, account_users: DataFrame) -> DataFrame:
     """Add deposits and login users to one row per account. Each side is reduced first, so nothing multiplies."""
     users = account_users.groupBy("account_id").agg(
         F.count("*").alias("linked_users"), F.sum("total_logins").alias("total_logins")
@@ -43,6 +45,55 @@ def account_profile(
     return joined.withColumns({name: or_zero(name) for name in ("total_fd_amount", "linked_users", "total_logins")})
 
 
+def creditor_profile(labelled_alerts: DataFrame) -> DataFrame:
+    """Per creditor code: its volume, its alerts, and the share of fraud among its labelled transactions."""
+    creditors = labelled_alerts.groupBy(strip("utilcode").alias("creditor")).agg(
+        F.count("*").alias("total_txn"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.sum("colltnamt").alias("total_amount"),
+        level_count("HIGH"),
+        level_count("MEDIUM"),
+        F.count("label").alias("labelled"),
+        F.avg("label").alias("fraud_rate"),
+    )
+    return creditors.withColumn("alert_rate", alert_rate())
+
+
+def split_payments(transactions: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The payments with which an account's smaller ones of 24 hours come to exceed the high-value limit together.
+
+    No rule sees such a sum. Only the payment that crosses the limit is listed, not those made while it stays crossed.
+    """
+    limit, paise = round(limits.high_value_amount * 100), F.round(F.col("colltnamt") * 100).cast("bigint")
+
+    def add_up(rows: DataFrame, accounts: Sequences, _: Limits) -> DataFrame:
+        # Whole paise add up exactly, however long the account's history is.
+        return accounts.trailing(rows, {"paise_24h": DAY}, weight=paise)
+
+    smaller = transactions.where((F.col("colltnamt") > 0) & (F.col("colltnamt") <= limits.high_value_amount))
+    total = F.col("paise_24h")
+    crossing = per_account(smaller, [add_up]).where((total > limit) & (total - paise <= limit))
+    return crossing.withColumn("amount_24h", total / 100).drop("paise_24h")
+
+
+def review_turnaround(alerts: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per month and risk level: how many transactions were reviewed, how soon, and how often analysts disagreed."""
+    label = decision_record()["final_label"]
+    reviews = decisions.where(F.isnotnull("transactionid")).groupBy("transactionid").agg(
+        F.min("decided_at").alias("first_decided_at"),
+        ((F.count_if(label == "fraud") > 0) & (F.count_if(label == "genuine") > 0)).alias("is_contested"),
+    )
+    hours = (micros("first_decided_at") - micros("credttm")) / HOUR
+    reviewed = alerts.join(reviews, "transactionid", "left").withColumn("hours", hours)
+    return reviewed.groupBy(month_of("credttm").alias("month"), "risk_level").agg(
+        F.count("*").alias("transactions"),
+        F.count("is_contested").alias("reviewed"),
+        F.count_if("is_contested").alias("contested"),
+        F.count_if(F.col("hours") <= 24).alias("decided_within_24h"),
+        F.avg("hours").alias("mean_hours_to_decision"),
+    )
+
+
 def rule_combinations(alerts: DataFrame) -> DataFrame:
     """Per combination of fired rules: its transactions, accounts and money, and the levels that it leads to."""
     return alerts.groupBy(scoring.trigger_rules().alias("trigger_rules")).agg(

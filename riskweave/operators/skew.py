@@ -88,7 +88,9 @@ def lookup(
         busy = busy_keys(rows, keys)
     if not busy:
         return rows.join(table, list(keys), how)
-    salts = F.when(key_hash(keys).isin(list(busy)), task_count(rows.sparkSession)).otherwise(1)
+    # Equal keys hash alike only if their types are equal too.
+    hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
+    salts = F.when(hashed.isin(list(busy)), task_count(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", _one_of(salts, rows))
     return salted.join(table.withColumn("_salt", _each_of(salts)), [*keys, "_salt"], how).drop("_salt")
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from riskweave.config import Policy
 from riskweave.functions.text import serial_id
 from riskweave.operators import cleaning, features, scoring, sheets
-from riskweave.operators.sequences import with_position_in_group
-from riskweave.sources.schemas import BANK_FEEDS, DEPOSITS, LOGINS, MANDATES, Feed
+from riskweave.operators.sequences import with_position, with_position_in_group
+from riskweave.sources.schemas import ACCOUNT_LINKS, BANK_FEEDS, DEPOSITS, LOGINS, MANDATES, Feed
 from riskweave.sources.storage import materialize
 
 KEY = "workbook_id"
@@ -63,7 +63,7 @@ def clean_tables(rows: DataFrame, validation: DataFrame) -> dict[Feed, DataFrame
     deposits = cleaning.type_deposits(records(rows, validation, DEPOSITS))
     tables = {
         LOGINS: sheets.first_of_equal_records(logins, ORIGIN),
-        MANDATES: clean_mandates(rows, validation).drop("has_ids"),
+        MANDATES: clean_mandates(rows, validation),
         DEPOSITS: sheets.first_of_equal_records(deposits, ORIGIN),
     }
     return {feed: sheets.with_declared_types(table, feed) for feed, table in tables.items()}
@@ -82,6 +82,18 @@ def loaded_records(tables: dict[Feed, DataFrame]) -> DataFrame:
     )
 
 
+def as_raw_tables(tables: dict[Feed, DataFrame]) -> dict[Feed, DataFrame]:
+    """The stored ``clean_tables`` as inputs for the other jobs.
+
+    Mandates get row numbers in upload order, and their origin as id where their workbook has no transaction ids.
+    Uploads bring no link table, so a user is linked to the accounts for which they have sent mandates.
+    """
+    transaction_id = F.when(F.col("has_ids"), F.col("transactionid")).otherwise(F.concat_ws(":", *ORIGIN))
+    mandates = with_position(tables[MANDATES], ORIGIN, "tblid").withColumn("transactionid", transaction_id)
+    inputs = {feed: rows.drop(*ORIGIN, "has_ids") for feed, rows in (tables | {MANDATES: mandates}).items()}
+    return inputs | {ACCOUNT_LINKS: tables[MANDATES].select("usr_id", "account_id").dropna().distinct()}
+
+
 def score_each(rows: DataFrame, validation: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Score and number each mandate workbook as if it were the only data, all of them in one job."""
     transaction = ["account_id", "credttm", "colltnamt"]

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskweave.config import ForestSettings, Policy, ThresholdGrid, Thresholds
 from riskweave.operators.columns import bind_columns
 from riskweave.plans import alerts, features, identity, ingestion, models, tables, tuning
 from riskweave.session import side_by_side
+from riskweave.sources.csv_files import write_csv
 from riskweave.sources.schemas import ACCOUNT_LINKS, BANK_FEEDS
-from riskweave.sources.storage import scratch_scope
+from riskweave.sources.storage import fingerprint, scratch_scope
 from riskweave.sources.workspace import Workspace
 
 INPUTS = (*BANK_FEEDS, ACCOUNT_LINKS)
@@ -73,17 +72,20 @@ def full_analysis_run(
     trial: Thresholds = Thresholds(),
     grid: ThresholdGrid = ThresholdGrid(),
     settings: ForestSettings = ForestSettings(),
+    export_csv: bool = False,
 ) -> DataFrame:
     """Run every stage from ingestion to production alerts, and return the rows and alerts that each has saved.
 
     The results go to a subfolder named after the input files and the parameters. So a restart finds the finished
-    stages and skips them, while any change starts a fresh run and leaves the earlier one as it is.
+    stages and skips them, while any change starts a fresh run and leaves the earlier one as it is. With
+    ``export_csv``, every result is also written as CSV.
     """
     root = Workspace(spark, input_dir, output_dir)
     for feed in INPUTS:
         bind_columns(root.raw(feed), feed)
     parameters = {"policy": policy, "limits": policy.limits, "trial": trial, "grid": grid, "settings": settings}
-    workspace = Workspace(spark, input_dir, root.path(f"run-{_fingerprint(root, parameters)}"))
+    digest = fingerprint(spark, [root.input_path(feed) for feed in INPUTS], parameters)
+    workspace = Workspace(spark, input_dir, root.path(f"run-{digest}"))
 
     def run(chain: tuple[Stage, ...]) -> None:
         for stage in chain:
@@ -93,19 +95,22 @@ def full_analysis_run(
     for phase in PHASES:
         with scratch_scope():
             side_by_side(spark, *[partial(run, chain) for chain in phase])
+    if export_csv:
+        side_by_side(spark, *[partial(_export, workspace, stage) for stage in STAGES])
     return reduce(DataFrame.union, side_by_side(spark, *[partial(_measure, workspace, stage) for stage in STAGES]))
 
 
-def _fingerprint(workspace: Workspace, parameters: dict) -> str:
-    """A digest of the parameters and of the path, size and time of every input file. No file is opened for it."""
-    reader = workspace.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load([workspace.input_path(feed) for feed in INPUTS])
-    listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr((tuple(listing), parameters)).encode()).hexdigest()[:16]
+def _saved_rows(workspace: Workspace, stage: Stage) -> DataFrame:
+    is_json = stage.table == tables.THRESHOLDS
+    return workspace.spark.read.json(workspace.path(stage.table)) if is_json else workspace.load(stage.table)
+
+
+def _export(workspace: Workspace, stage: Stage) -> None:
+    if not workspace.has(f"csv/{stage.table}"):
+        write_csv(_saved_rows(workspace, stage), workspace.path(f"csv/{stage.table}"), mode="overwrite")
 
 
 def _measure(workspace: Workspace, stage: Stage) -> DataFrame:
-    is_json = stage.table == tables.THRESHOLDS
-    rows = workspace.spark.read.json(workspace.path(stage.table)) if is_json else workspace.load(stage.table)
+    rows = _saved_rows(workspace, stage)
     raised = "count_if(risk_level != 'LOW')" if "risk_level" in rows.columns else "bigint(null)"
     return rows.selectExpr(f"'{stage.name}' as stage", "count(*) as row_count", f"{raised} as alerts")

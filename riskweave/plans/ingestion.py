@@ -50,7 +50,7 @@ def ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -
 def rejected_mandates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every raw mandate that ingestion drops, with the reason, so that input and output reconcile."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return workspace.save("rejected_mandates", cleaning.rejected_mandates(workspace.raw(MANDATES)))
+    return workspace.build("rejected_mandates", lambda: cleaning.rejected_mandates(workspace.raw(MANDATES)))
 
 
 def csv_export_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ def detect_anomalies(
 ) -> DataFrame:
     """Score every transaction with an isolation forest, flag the oddest, and save both with the feature table."""
     workspace = Workspace(spark, input_dir, output_dir)
-    saved = workspace.save(tables.ANOMALIES, _flag_oddest(tables.saved_features(workspace), settings))
+    saved = workspace.build(tables.ANOMALIES, lambda: _flag_oddest(tables.saved_features(workspace), settings))
     return select_present(saved, [*TRANSACTION, *_ANOMALY])
 
 
@@ -111,20 +111,19 @@ def fraud_classifier(
     is_earlier = F.col("credttm") < moment(training_end)
     split = F.when(F.isnull("label"), "unlabelled").when(is_earlier, "train").otherwise("test")
     labelled = feedback.with_labels(scoring.score(tables.feature_table(workspace)), workspace.raw(DECISIONS))
-    rows = materialize(labelled.withColumn("split", split))
+    described = ["tblid", "transactionid", "split", "label"]
+    rows = materialize(labelled.withColumn("split", split).select(*described, "risk_score", learning.model_inputs()))
 
     model = learning.train_classifier(rows.where("split = 'train'"))
     if model is not None:
         model.write().overwrite().save(workspace.path("fraud_classifier"))
         model = LogisticRegressionModel.load(workspace.path("fraud_classifier"))
-    result = ["tblid", "transactionid", "split", "label", "fraud_probability"]
-    scored = learning.with_fraud_probability(rows, model).select(*result, "risk_score")
-    scored = workspace.save("fraud_probabilities", scored)
+    scored = workspace.save("fraud_probabilities", learning.with_fraud_probability(rows, model))
 
     measure = partial(learning.area_under_roc, scored.where("split = 'test'"))
     of_model, of_rules = side_by_side(spark, partial(measure, "fraud_probability"), partial(measure, "risk_score"))
     workspace.save("fraud_classifier_quality", of_model.union(of_rules))
-    return scored.select(*result)
+    return scored.select(*described, "fraud_probability")
 
 
 def learn_rule_weights(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.config import Policy
+from riskweave.config import Limits, Policy
 from riskweave.operators import features, feedback, identity, profiles, reports, scoring
 from riskweave.plans import tables
 from riskweave.plans.alerts import alerts_user_scope
@@ -28,6 +28,26 @@ def account_risk_profile(spark: SparkSession, input_dir: str, output_dir: str |
     return profile.select(*first, *profile.drop(*first, "number").columns)
 
 
+def creditor_risk_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show which creditors' debits raise the alerts and turn out to be fraud."""
+    workspace = Workspace(spark, input_dir, output_dir)
+    alerts = tables.alerts(workspace).join(tables.mandates(workspace).select("tblid", "utilcode"), "tblid")
+    return reports.creditor_profile(feedback.with_labels(alerts, workspace.raw(DECISIONS)))
+
+
+def split_payments(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Find large sums that pass the high-value rule because they are paid in several parts within 24 hours."""
+    return reports.split_payments(tables.transactions(Workspace(spark, input_dir, output_dir)).drop("usr_id"), limits)
+
+
+def review_turnaround(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show per month and risk level how much gets reviewed, how soon, and how often the decisions conflict."""
+    workspace = Workspace(spark, input_dir, output_dir)
+    return reports.review_turnaround(tables.alerts(workspace), workspace.raw(DECISIONS))
+
+
 def rule_combination_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which combinations of rules fire, and what levels they lead to."""
     return reports.rule_combinations(tables.alerts(Workspace(spark, input_dir, output_dir)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -88,9 +89,9 @@ def transactions_and_login_moments(workspace: Workspace) -> list[DataFrame]:
     )
 
 
-def save_features(workspace: Workspace, name: str, rows: DataFrame, limits: Limits) -> DataFrame:
+def save_features(workspace: Workspace, name: str, limits: Limits, make: Callable[[], DataFrame]) -> DataFrame:
     """Save a feature table with a note of the limits under which its flags were set."""
-    return workspace.save(name, rows.withMetadata(_NOTED_COLUMN, {"limits": repr(limits)}))
+    return workspace.build(name, lambda: make().withMetadata(_NOTED_COLUMN, {"limits": repr(limits)}))
 
 
 def has_features(workspace: Workspace, name: str, limits: Limits | None) -> bool:
@@ -110,10 +111,10 @@ def feature_table(workspace: Workspace, limits: Limits | None = None, all_column
 
 def saved_features(workspace: Workspace, limits: Limits | None = None) -> DataFrame:
     """The ``feature_table`` with all mandate columns, which is saved first if it hasn't been."""
-    rows = feature_table(workspace, limits, all_columns=True)
     if has_features(workspace, HISTORY_FEATURES, limits):
-        return rows
-    return save_features(workspace, HISTORY_FEATURES, rows, limits or Limits())
+        return workspace.load(HISTORY_FEATURES)
+    make = partial(feature_table, workspace, limits, all_columns=True)
+    return save_features(workspace, HISTORY_FEATURES, limits or Limits(), make)
 
 
 def rule_features(workspace: Workspace, limits: Limits) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.config import Policy
 from riskweave.operators import quality, schema_detection, uploads
 from riskweave.operators.skew import spread
+from riskweave.plans.full_run import INPUTS, full_analysis_run
 from riskweave.session import side_by_side
 from riskweave.sources import workbooks
-from riskweave.sources.schemas import WORKBOOKS
-from riskweave.sources.storage import materialize
+from riskweave.sources.schemas import WORKBOOKS, Feed
+from riskweave.sources.storage import fingerprint, materialize, scratch_scope
 from riskweave.sources.workspace import Workspace
 
 
@@ -43,21 +44,35 @@ def ingest_workbooks(
     The quality report of the three tables and the list of refused files are saved beside them.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    files = _files(workspace, xlsx_dir)
-    rows, validation = _parsed_and_validated(files)
-    rejected = validation.where("status != 'OK'").selectExpr(uploads.KEY, "status as reason", "missing_columns")
-    clean = uploads.clean_tables(rows, validation)
-    _, *saved = side_by_side(
-        spark,
-        partial(workspace.save, "rejected_workbooks", _with_file_name(rejected, files)),
-        *[partial(workspace.save, f"uploaded_{feed.table}", table) for feed, table in clean.items()],
-    )
-    loaded = dict(zip(clean, saved))
+    loaded = _load(workspace, xlsx_dir)
     report = quality.quality_report({feed.dataset: table.select(*feed.clean_types) for feed, table in loaded.items()})
     workspace.save("upload_quality_report", report)
     return uploads.loaded_records(loaded)
 
 
+def analyse_workbooks(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    xlsx_dir: str | None = None,
+    policy: Policy = Policy(),
+    export_csv: bool = False,
+) -> DataFrame:
+    """Take all uploads together from XLSX files to production alerts, and return what each stage has saved.
+
+    The loaded tables are kept in a subfolder named after the files, so this job resumes like ``full_analysis_run``.
+    """
+    root = Workspace(spark, input_dir, output_dir)
+    digest = fingerprint(spark, [xlsx_dir or root.input_path(WORKBOOKS)])
+    staging = Workspace(spark, input_dir, root.path(f"uploads-{digest}"))
+    missing = [feed for feed in INPUTS if not staging.has(f"{feed.table}.parquet")]
+    if missing:
+        raw = uploads.as_raw_tables(_load(staging, xlsx_dir))
+        side_by_side(spark, *[partial(staging.save, f"{feed.table}.parquet", raw[feed]) for feed in missing])
+    return full_analysis_run(spark, staging.output_dir, root.output_dir, policy=policy, export_csv=export_csv)
+
+
 def score_each_upload(
     spark: SparkSession,
     input_dir: str,
@@ -79,6 +94,21 @@ def detect_unknown_schemas(
     return schema_detection.detect_roles(*_parsed_and_validated(files))
 
 
+def _load(workspace: Workspace, xlsx_dir: str | None) -> dict[Feed, DataFrame]:
+    """Save and return the three clean tables, and save the list of refused files."""
+    files = _files(workspace, xlsx_dir)
+    with scratch_scope():
+        rows, validation = _parsed_and_validated(files)
+        rejected = validation.where("status != 'OK'").selectExpr(uploads.KEY, "status as reason", "missing_columns")
+        clean = uploads.clean_tables(rows, validation)
+        _, *saved = side_by_side(
+            workspace.spark,
+            partial(workspace.save, "rejected_workbooks", _with_file_name(rejected, files)),
+            *[partial(workspace.save, f"uploaded_{feed.table}", table) for feed, table in clean.items()],
+        )
+    return dict(zip(clean, saved))
+
+
 def _files(workspace: Workspace, xlsx_dir: str | None) -> DataFrame:
     return workbooks.workbook_folder(workspace.spark, xlsx_dir) if xlsx_dir else workspace.raw(WORKBOOKS)
 

@@ -11,15 +11,20 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    # Recording the Python call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code, but there is more of it than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str = "riskweave", master: str | None = None, **settings: str) -> SparkSession:
-    """Return a session for the risk jobs. Cluster settings stay as they are unless ``settings`` names them."""
+    """Return a session for the risk jobs. The cluster's settings apply, apart from the defaults and ``settings``."""
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    # Recording the Python call site of every column expression makes wide plans several times slower to build.
-    defaults = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return builder.config(map={**defaults, **settings}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **settings}).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
@@ -64,6 +66,11 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a job's earlier result, and leaves the marker even where the cluster has that off."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location, on any file system that Spark can read."""
     file_system, path = _locate(spark, location)
@@ -81,6 +88,13 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
 
 
+def fingerprint(spark: SparkSession, locations: Sequence[str], parameters: object = None) -> str:
+    """A digest of parameters, and of the path, size and time of every file at the locations. None is opened for it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(locations))
+    listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha256(repr((tuple(listing), parameters)).encode()).hexdigest()[:16]
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -45,7 +45,7 @@ class AppendTable:
         if version is None:
             version = max(versions, default=-1) + 1
         if version not in versions:
-            self._stored_form(rows, version, versions).write.mode("overwrite").parquet(self._path(version))
+            storage.replacing(self._stored_form(rows, version, versions)).parquet(self._path(version))
         return self.spark.read.schema(rows.schema).parquet(self._path(version))
 
     def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
@@ -81,7 +81,7 @@ class UpsertTable(AppendTable):
     more folders than that.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], snapshot_every: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], snapshot_every: int = 32):
         super().__init__(spark, folder)
         self.key = list(key)
         self.snapshot_every = snapshot_every

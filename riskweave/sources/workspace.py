@@ -43,15 +43,20 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result in place of any earlier one, and return it as read from its files."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        storage.replacing(rows).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def build(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """Like ``save``, for rows whose making leaves intermediate tables behind. Those are removed afterwards."""
+        with storage.scratch_scope():
+            return self.save(name, make())
+
     def load(self, name: str) -> DataFrame:
         """A saved result."""
         if not self.has(name):
             raise FileNotFoundError(f"No finished table at {self.path(name)}")
         return self.spark.read.parquet(self.path(name))
 
-    def saved(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def saved(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """The saved result of this name, which is built and saved first if there is none yet."""
-        return self.load(name) if self.has(name) else self.save(name, build())
+        return self.load(name) if self.has(name) else self.build(name, make)

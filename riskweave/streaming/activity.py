@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.config import Limits
-from riskweave.functions.clock import MINUTE, micros
+from riskweave.functions.clock import MINUTE, micros, moment
 from riskweave.operators import features
 from riskweave.operators.sequences import Sequences, over_sequences
-from riskweave.operators.skew import lookup
+from riskweave.operators.skew import busy_keys, lookup
 from riskweave.sources.storage import materialize
 from riskweave.sources.versioned import REMOVED, UpsertTable
 from riskweave.sources.workspace import Workspace
@@ -66,12 +68,15 @@ def velocity_changes(new: DataFrame, stored: DataFrame | None, limits: Limits =
         return derive(new.select(*_EVENT)).select(*_EVENT, *_VELOCITY)
 
     accounts = new.groupBy("account_id").agg(F.min("credttm").alias("first_new"))
-    history = lookup(stored, accounts, ["account_id"], "inner")
-    history = materialize(history.withColumn("is_settled", F.col("credttm") < F.col("first_new")))
-    reach = F.max(micros("credttm")) - max(features.VELOCITY_SPANS.values())
-    horizons = history.where("is_settled").groupBy("account_id").agg(reach.alias("horizon"))
-    context = lookup(history, horizons, ["account_id"]).where(F.isnull("horizon") | (micros("credttm") > F.col("horizon")))
-    context = context.select(*_EVENT, "is_settled", F.struct(*_VELOCITY).alias("before"))
+    busy, is_settled = busy_keys(stored, ["account_id"]), F.col("credttm") < F.col("first_new")
+    history = lookup(stored.select(*_EVENT), accounts, ["account_id"], "inner", busy)
+    horizon = F.max(F.when(is_settled, micros("credttm"))) - max(features.VELOCITY_SPANS.values())
+    horizons = materialize(history.groupBy("account_id", "first_new").agg(horizon.alias("horizon")))
+    context = (
+        lookup(stored, horizons, ["account_id"], "inner", busy)
+        .where(F.isnull("horizon") | (micros("credttm") > F.col("horizon")))
+        .select(*_EVENT, is_settled.alias("is_settled"), F.struct(*_VELOCITY).alias("before"))
+    )
     arrived = new.select(*_EVENT, F.lit(False).alias("is_settled"))
     rows = derive(materialize(context.unionByName(arrived, allowMissingColumns=True)))
     return rows.where(~F.col("is_settled") & ~F.struct(*_VELOCITY).eqNullSafe(F.col("before"))).select(*stored.columns)
@@ -87,6 +92,10 @@ def burst_changes(new: DataFrame, stored: DataFrame | None, limits: Limits = Lim
     pieces = instants.agg(F.count("*").alias("txn_count"), F.sum("colltnamt").alias("total_amount"))
     pieces = pieces.withColumn("is_new", F.lit(True))
     if stored is not None:
+        # A plain bound on the time lets the scan skip the files of old bursts.
+        earliest = new.agg(F.min("credttm")).first()[0] or datetime.max
+        margin = F.make_dt_interval(secs=F.lit(limits.rapid_repeat_minutes * 60))
+        stored = stored.where(F.col("burst_end") >= moment(earliest) - margin)
         time = micros("credttm")
         spans = new.groupBy("account_id").agg((F.min(time) - gap).alias("after"), (F.max(time) + gap).alias("until"))
         near = lookup(stored, spans, ["account_id"], "inner").where((end > F.col("after")) & (start < F.col("until")))

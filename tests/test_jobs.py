@@ -20,7 +20,7 @@ ROWS_WITHOUT_INPUT = {
     "suppressor_impact": 10,
     "shadow_summary": 1,
 }
-NEED_ALERTS = {"production_alerts", "full_analysis_run"}
+NEED_ALERTS = {"production_alerts", "full_analysis_run", "analyse_workbooks"}
 
 
 @pytest.fixture(scope="module")

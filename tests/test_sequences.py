@@ -81,6 +81,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, events, split_small_groups,
     assert_same(skew.lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+def test_a_salted_lookup_takes_keys_of_different_widths(spark, events, split_small_groups):
+    table = spark.createDataFrame([(50, "busy")], "time int, extra string")
+    assert_same(skew.lookup(events, table, ["time"]), events.join(table, "time", "left"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_join_in_blocks_equals_a_plain_join(events, split_small_groups, how):
     left = events.where("number < 100").union(events.where("number < 20").withColumn("key", F.lit("left only")))

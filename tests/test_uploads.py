@@ -100,6 +100,15 @@ def test_a_folder_of_files_serves_like_the_table(spark, tmp_path):
     assert rejected.select("file_name", "reason").collect() == [("march.XLSX", "UNREADABLE")]
 
 
+def test_uploads_go_all_the_way_to_production_alerts_and_csv(spark, awkward_dir, tmp_path):
+    summary = uploads.analyse_workbooks(spark, awkward_dir, str(tmp_path), export_csv=True).collect()
+    assert {("ingest_logins", 2, None), ("ingest_deposits", 3, None), ("production_alerts", 5, 3)} <= set(summary)
+    assert uploads.analyse_workbooks(spark, awkward_dir, str(tmp_path)).collect() == summary
+    [run] = tmp_path.glob("run-*")
+    exported = spark.read.csv(f"{run}/csv/production_alerts", header=True).select("transactionid", "total_fd_amount")
+    assert dict(exported.collect()) == {"W1": "1000.0", "W2": "1000.0", None: "0.0", "1:1": "0.0", "1:2": "0.0"}
+
+
 def test_each_upload_is_scored_like_a_table_of_its_own(spark, tmp_path, any_group_size):
     names = ["transactionid", "dbtr_accno", "credttm", "colltnamt"]
     parts = [awkward.tables()["mandates"], awkward.tables()["mandates"][:60]]
