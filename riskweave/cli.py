@@ -22,7 +22,7 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of ``plans`` and ``streaming`` that take a session and an input folder."""
+    """Every job by name: the public functions of ``plans`` and ``streaming`` that take a session and a folder."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -81,7 +81,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("input_dir", help="folder of the raw tables")
         command.add_argument("output_dir", nargs="?", help="folder in which jobs save their tables")
         command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a job option")
-        command.add_argument("--csv", metavar="FOLDER", help="export the result as CSV instead of showing its first rows")
+        command.add_argument(
+            "--csv", metavar="FOLDER", help="export the result as CSV instead of showing its first rows"
+        )
         command.add_argument("--parquet", metavar="FOLDER", help="export the result as Parquet")
     given = parser.parse_args(arguments)
     try:

@@ -88,14 +88,14 @@ def rejected_mandates(raw: DataFrame) -> DataFrame:
     text = ["transactionid", F.col("account_id").alias("dbtr_accno"), "credttm", "colltnamt"]
     copies = bind_mandates(raw).groupBy(*TRANSACTION).agg(F.count("*").alias("copies"))
     # As a struct, a missing transaction id joins like any other.
-    judged = type_mandates(copies.withColumn("raw", F.struct(*text))).select(
+    classified = type_mandates(copies.withColumn("raw", F.struct(*text))).select(
         "tblid", "raw", "copies", F.struct("transactionid").alias("key"), defect().alias("defect")
     )
-    judged = materialize(judged)
+    classified = materialize(classified)
     usable = F.isnull("defect")
-    survivors = judged.where(usable).groupBy("key").agg(F.min("tblid").alias("survivor"))
+    survivors = classified.where(usable).groupBy("key").agg(F.min("tblid").alias("survivor"))
     survives = usable & (F.col("tblid") == F.col("survivor"))
-    rejected = lookup(judged, survivors, ["key"]).select(
+    rejected = lookup(classified, survivors, ["key"]).select(
         "tblid",
         "raw.*",
         F.coalesce("defect", F.when(survives, "REPEATED_ROW").otherwise("REPEATED_ID")).alias("reason"),

@@ -105,7 +105,8 @@ def _latest_among_neighbours(new: DataFrame, past: DataFrame | None, count: int)
         ["credttm", "is_new", "tblid"],
         lambda part, accounts: accounts.preceding(part, arrival, reach, "neighbours"),
     )
-    rows = rows.withColumn("latest", F.slice(F.filter("neighbours", lambda other: other < arrival)["credttm"], 1, count))
+    came_earlier = F.filter("neighbours", lambda other: other < arrival)
+    rows = rows.withColumn("latest", F.slice(came_earlier["credttm"], 1, count))
     is_certain = (F.size("latest") == count) | F.isnull(F.get("neighbours", reach - 1))
     return rows.select(*events.columns, "latest", is_certain.alias("is_certain"))
 

@@ -137,7 +137,8 @@ def daily_workload(alerts: DataFrame) -> DataFrame:
     # Each day reports to itself and to the six days after it, so no window has to span the whole calendar.
     reported = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
     own = [F.max(F.when(F.col("age") == 0, F.col(name))).alias(name) for name in days.columns[1:]]
-    weeks = reported.groupBy(F.date_add("day", "age").alias("day")).agg(*own, F.sum("medium_alerts").alias("reviews_7d"))
+    reviews = F.sum("medium_alerts").alias("reviews_7d")
+    weeks = reported.groupBy(F.date_add("day", "age").alias("day")).agg(*own, reviews)
     rates = [alert_rate().alias("alert_rate"), noise_score().alias("noise_score")]
     return weeks.where(F.isnotnull("total_txn")).select(*days.columns, *rates, "reviews_7d")
 

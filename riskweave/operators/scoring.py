@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.config import Limits, Policy, Thresholds, Weights
+from riskweave.config import Limits, Policy, Weights
 from riskweave.functions.numeric import flag
 from riskweave.operators.cleaning import TRANSACTION
 from riskweave.operators.columns import select_present

@@ -128,7 +128,9 @@ class SlicedSequences(Sequences):
         earlier = Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE)).rowsBetween(1, count)
         carried = tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(earlier)))
         local = super().preceding(rows.withColumn("_place", F.row_number().over(self._window())), value, count, name)
-        values = [f"if(_place > {back}, {name}[{back - 1}], get(_tail, {back} - _place))" for back in range(1, count + 1)]
+        values = [
+            f"if(_place > {back}, {name}[{back - 1}], get(_tail, {back} - _place))" for back in range(1, count + 1)
+        ]
         joined = local.join(F.broadcast(carried), self.partition, "left")
         return joined.withColumn(name, F.expr(f"array({', '.join(values)})")).drop("_place", "_tail")
 

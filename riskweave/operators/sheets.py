@@ -52,10 +52,11 @@ def detect_header(rows: DataFrame, key: str) -> DataFrame:
 
 
 def check_headers(headers: DataFrame, account_names: Column, required: Column) -> DataFrame:
-    """Judge each sheet's ``header``, given as arrays the names that its account may have and the names it needs.
+    """Check each sheet's ``header``, given as arrays the names that its account may have and the names it needs.
 
     Adds the standard ``names`` of the cells, the ``account_column``, the ``fields`` (the names, with the account
-    called ``account_id``), the ``missing_columns`` and a ``status``: NO_HEADER, DUPLICATE_COLUMN, MISSING_COLUMNS or OK.
+    called ``account_id``), the ``missing_columns`` and a ``status``: NO_HEADER, DUPLICATE_COLUMN,
+    MISSING_COLUMNS or OK.
     """
     names, account = F.col("names"), F.col("account_column")
     named = F.array_compact(names)
@@ -75,7 +76,7 @@ def check_headers(headers: DataFrame, account_names: Column, required: Column) -
 
 
 def deposit_headers(rows: DataFrame, key: str) -> DataFrame:
-    """One row per deposit listing, with its header as ``check_headers`` judges it."""
+    """One row per deposit listing, with its header as ``check_headers`` describes it."""
     headers = rows.groupBy(key).agg(first_row_where(is_deposit_header()).alias("found")).select(key, "found.*")
     return check_headers(headers, F.lit(list(DEPOSITS.account_names)), F.lit(list(DEPOSITS.required)))
 
@@ -106,7 +107,9 @@ def values_below_header(rows: DataFrame, headers: DataFrame, key: str) -> DataFr
     return values.where("value != ''")
 
 
-def read_below_header(rows: DataFrame, headers: DataFrame, key: str, feed: Feed, carry: Sequence[str] = ()) -> DataFrame:
+def read_below_header(
+    rows: DataFrame, headers: DataFrame, key: str, feed: Feed, carry: Sequence[str] = ()
+) -> DataFrame:
     """The records of the sheets whose status is OK: the feed's columns as text, and ``OTHER_COLUMNS``.
 
     Empty cells and absent columns are null, and a row without a value under any name is no record. ``carry`` names

@@ -20,7 +20,7 @@ VALIDATION = (KEY, "dataset", "status", "header_row", "account_column", "missing
 
 
 def validate(rows: DataFrame) -> DataFrame:
-    """One row per workbook, judged as in ``sheets.check_headers`` unless it is UNKNOWN_DATASET or UNREADABLE.
+    """One row per workbook, checked as in ``sheets.check_headers`` unless it is UNKNOWN_DATASET or UNREADABLE.
 
     Deposit sheets may have a banner above their header. All others begin with it.
     """

@@ -5,6 +5,7 @@ WITH daily AS (
            count(DISTINCT account_id) FILTER (risk_level <> 'LOW') AS alerted_accounts
     FROM score_alerts GROUP BY ALL
 )
-SELECT *, (high_alerts + medium_alerts) / total_txn AS alert_rate, alert_rate + medium_alerts / total_txn AS noise_score,
+SELECT *, (high_alerts + medium_alerts) / total_txn AS alert_rate,
+       alert_rate + medium_alerts / total_txn AS noise_score,
        (sum(medium_alerts) OVER (ORDER BY day RANGE INTERVAL 6 DAY PRECEDING))::BIGINT AS reviews_7d
 FROM daily

@@ -1,5 +1,5 @@
--- uses: judged_amounts
-WITH amounts AS (SELECT DISTINCT raw_value, amount, is_junk FROM judged_amounts),
+-- uses: screened_amounts
+WITH amounts AS (SELECT DISTINCT raw_value, amount, is_junk FROM screened_amounts),
 screened AS (
     SELECT d.* EXCLUDE (linked_fino_a_c_no) REPLACE (a.amount AS fd_amount, b.amount AS lgr_bal, c.amount AS mab),
            nullif(regexp_replace(fd_closure_date, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '') AS closed,

@@ -1,5 +1,5 @@
--- uses: judged_amounts
-WITH amounts AS (SELECT DISTINCT raw_value, amount, is_junk FROM judged_amounts),
+-- uses: screened_amounts
+WITH amounts AS (SELECT DISTINCT raw_value, amount, is_junk FROM screened_amounts),
 screened AS (
     SELECT m.* EXCLUDE (cvv, pin, cardno, aadhaarno, expiry, dbtr_accno) REPLACE (
                a.amount AS colltnamt, b.amount AS maxamt,

@@ -5,7 +5,8 @@ WITH written AS (
     UNION ALL
     SELECT 'fd', column_name, raw_value FROM deposits UNPIVOT (raw_value FOR column_name IN (fd_amount, lgr_bal, mab))
 ), bare AS (
-    SELECT *, nullif(regexp_replace(translate(raw_value, ',₹', ''), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '') AS t
+    SELECT *,
+           nullif(regexp_replace(translate(raw_value, ',₹', ''), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '') AS t
     FROM written
 )
 SELECT dataset, column_name, raw_value,

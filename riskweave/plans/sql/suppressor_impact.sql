@@ -11,5 +11,6 @@ SELECT scope, suppressor, count(*) FILTER (relief > 0) AS fired,
        count(*) FILTER (risk_level = 'LOW' AND balance + relief >= 3) AS alerts_prevented,
        count(*) FILTER (risk_level <> 'HIGH' AND balance + relief >= 6) AS blocks_prevented,
        count(*) FILTER (risk_level = 'LOW' AND balance + relief >= 3 AND final_label = 'fraud') AS frauds_hidden
-FROM balanced UNPIVOT (relief FOR suppressor IN (suppress_device, suppress_ip, suppress_recurring, suppress_auth, "all"))
+FROM balanced
+UNPIVOT (relief FOR suppressor IN (suppress_device, suppress_ip, suppress_recurring, suppress_auth, "all"))
 GROUP BY ALL

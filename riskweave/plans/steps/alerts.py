@@ -113,7 +113,7 @@ def fallback_transaction_id(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def anomaly_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the numbers by which the isolation forest judges each transaction."""
+    """Give the numbers by which the isolation forest scores each transaction."""
     workspace = Workspace(spark, input_dir, output_dir)
     return tables.feature_table(workspace).select("tblid", *forest.feature_values(forest.ANOMALY_FEATURES))
 

@@ -128,8 +128,9 @@ def rule_limit_sweep(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, policy: Policy = Policy()
 ) -> DataFrame:
     """Show how the alert volume responds when one rule's own limit is loosened or tightened."""
-    counted_further = replace(policy.limits, velocity_count=max(policy.limits.velocity_count, *tuning.TRIAL_LIMITS["rule_velocity"]))
-    rows = tables.rule_features(Workspace(spark, input_dir, output_dir), counted_further)
+    # Velocity is counted only as far as its limit, so the features must be derived under the highest one.
+    highest = max(policy.limits.velocity_count, *tuning.TRIAL_LIMITS["rule_velocity"])
+    rows = tables.rule_features(Workspace(spark, input_dir, output_dir), replace(policy.limits, velocity_count=highest))
     return tuning.rule_limit_sweep(scoring.score(rows, policy), policy)
 
 
@@ -144,14 +145,15 @@ def labelled_threshold_precision(
 def _tuned_config(workspace: Workspace, policy: Policy) -> str:
     """The location of the output folder's tuned thresholds, after tuning them if that has not been tried there."""
     location = workspace.spark, workspace.input_dir, workspace.output_dir
-    if not workspace.has(tables.WORKLOAD) and not workspace.has(tables.THRESHOLDS):
-        tables.saved_features(workspace, policy.limits)
-        score_alerts(*location, policy=policy)
-    if not workspace.has(tables.THRESHOLDS):
-        found_pair = not best_threshold(*location).isEmpty()
-    else:
+    has_config, has_estimate = workspace.has(tables.THRESHOLDS), workspace.has(tables.WORKLOAD)
+    if has_config:
         # A later tuning that finds no pair leaves the configuration in place, but out of date.
-        found_pair = not (workspace.has(tables.WORKLOAD) and workspace.load(tables.WORKLOAD).where("alerts > 0").isEmpty())
-    if not found_pair:
+        lacks_pair = has_estimate and tuning.best_thresholds(workspace.load(tables.WORKLOAD)).isEmpty()
+    else:
+        if not has_estimate:
+            tables.saved_features(workspace, policy.limits)
+            score_alerts(*location, policy=policy)
+        lacks_pair = best_threshold(*location).isEmpty()
+    if lacks_pair:
         raise ValueError("No pair of trial thresholds raises an alert, so there are no production thresholds")
     return workspace.path(tables.THRESHOLDS)

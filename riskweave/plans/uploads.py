@@ -89,7 +89,7 @@ def score_each_upload(
 def detect_unknown_schemas(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, xlsx_dir: str | None = None
 ) -> DataFrame:
-    """Propose the account, time and amount columns of uploads with unknown headers, judging by their values."""
+    """Propose the account, time and amount columns of uploads with unknown headers, going by their values."""
     files = _files(Workspace(spark, input_dir, output_dir), xlsx_dir)
     return schema_detection.detect_roles(*_parsed_and_validated(files))
 

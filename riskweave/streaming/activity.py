@@ -25,7 +25,12 @@ _VELOCITY = (
 
 
 def stream_velocity_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, limits: Limits = Limits(), pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits: Limits = Limits(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the velocity and gap features of all transactions current. A late row corrects the rows after it."""
     workspace = Workspace(spark, input_dir, output_dir)
@@ -38,7 +43,12 @@ def stream_velocity_features(
 
 
 def stream_rapid_bursts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, limits: Limits = Limits(), pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits: Limits = Limits(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Group an account's rapid repeats into bursts, so that analysts get one case for each.
 

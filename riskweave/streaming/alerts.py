@@ -19,7 +19,12 @@ from riskweave.streaming.runner import Pace, run_stream, transaction_stream
 
 
 def stream_alerts_on_arrival(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, policy: Policy = Policy(), pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    policy: Policy = Policy(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Decide on each mandate as it arrives, from what has arrived by then, and never revise the decision."""
     workspace = Workspace(spark, input_dir, output_dir)
@@ -28,7 +33,12 @@ def stream_alerts_on_arrival(
 
 
 def stream_shadow_monitor(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, policy: Policy = Policy(), pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    policy: Policy = Policy(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep count, per hour of event time, of the alerts that each trial configuration would raise on arrival."""
     workspace = Workspace(spark, input_dir, output_dir)

@@ -7,7 +7,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.numeric import or_zero
 from riskweave.operators import cleaning, uploads
 from riskweave.operators.skew import lookup, spread
 from riskweave.session import side_by_side
@@ -67,8 +66,12 @@ def stream_workbook_intake(
         records = {table: uploads.records(rows, validation, feed) for feed, table in raw_tables.items()}
         loaded = side_by_side(spark, *[partial(table.write, new, version) for table, new in records.items()])
         counts = reduce(DataFrame.union, [new.select(uploads.KEY) for new in loaded]).groupBy(uploads.KEY).count()
-        entries = marked.join(validation.select(uploads.KEY, "status"), uploads.KEY, "left").fillna("DUPLICATE", "status")
-        log.write(entries.join(counts, uploads.KEY, "left").withColumn("records", or_zero("count")).drop("count"), version)
+        entries = (
+            marked.join(validation.select(uploads.KEY, "status"), uploads.KEY, "left")
+            .join(counts.withColumnRenamed("count", "records"), uploads.KEY, "left")
+            .fillna({"status": "DUPLICATE", "records": 0})
+        )
+        log.write(entries, version)
 
     digest = F.concat_ws(":", F.sha2("content", 256), "dataset")
     stream = read_stream(workspace, WORKBOOKS, pace).withColumn("digest", digest)

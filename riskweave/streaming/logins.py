@@ -20,7 +20,12 @@ _USE = ("usr_id", "kind", "value")
 
 
 def stream_login_profile(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, limits: Limits = Limits(), pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits: Limits = Limits(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each user's login counts and consistency scores current. A repeated record counts once, however late."""
     workspace = Workspace(spark, input_dir, output_dir)

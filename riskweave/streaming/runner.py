@@ -15,7 +15,7 @@ from riskweave.sources.storage import materialize, scratch_scope
 from riskweave.sources.versioned import AppendTable
 from riskweave.sources.workspace import Workspace
 
-# State grows with the history, so it must not live on the executors' heap. These apply unless the session says otherwise.
+# State grows with the history, so it is kept off the executors' heap unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -65,7 +65,8 @@ def transaction_stream(workspace: Workspace, pace: Pace) -> DataFrame:
 
 def usable_mandates(workspace: Workspace, pace: Pace) -> DataFrame:
     """The stream of typed mandates that have an account, a time and an amount, repeats included."""
-    return cleaning.drop_incomplete(cleaning.type_mandates(cleaning.bind_mandates(read_stream(workspace, MANDATES, pace))))
+    raw = cleaning.bind_mandates(read_stream(workspace, MANDATES, pace))
+    return cleaning.drop_incomplete(cleaning.type_mandates(raw))
 
 
 def run_stream(

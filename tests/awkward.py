@@ -107,7 +107,9 @@ def _mandates(rng: random.Random) -> list[dict]:
         if rng.random() < 0.2:
             time -= rng.choice(GAPS)
         written = rng.choice([str(time), time.isoformat(), time.strftime(" %m/%d/%Y %H:%M:%S.%f ")])
-        amount = rng.choices(["1,200", "1200.00", "0.1", "200000", "200000.01", rng.randrange(9_000)], [3, 3, 2, 1, 1, 12])
+        amount = rng.choices(
+            ["1,200", "1200.00", "0.1", "200000", "200000.01", rng.randrange(9_000)], [3, 3, 2, 1, 1, 12]
+        )
         rows.append(
             mandate(
                 number * 10 - 50,
@@ -166,7 +168,9 @@ def _deposits(rng: random.Random) -> list[dict]:
 
 def _links(rng: random.Random) -> list[dict]:
     chain = [{"account_id": ACCOUNTS[n], "usr_id": USERS[n + step]} for n in range(20, 40) for step in (0, 1)]
-    others = [{"account_id": _pick(rng, ACCOUNTS[:15]), "usr_id": _pick(rng, [*USERS[:15], "GHOST"])} for _ in range(40)]
+    others = [
+        {"account_id": _pick(rng, ACCOUNTS[:15]), "usr_id": _pick(rng, [*USERS[:15], "GHOST"])} for _ in range(40)
+    ]
     return _with_copies(rng, chain + others)
 
 

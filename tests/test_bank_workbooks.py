@@ -30,7 +30,8 @@ def read_sheet(content: bytes) -> dict[int, dict[int, str]] | None:
     strings = re.findall(r"<t[^>]*>([^<]*)</t>", parts.get("xl/sharedStrings.xml", ""))
     formats = re.findall(r'<xf numFmtId="(\d+)"', parts["xl/styles.xml"])
     sheet = {}
-    for letters, row, attributes, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{target}"], re.S):
+    cells = re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL)
+    for letters, row, attributes, body in cells:
         value, style = re.sub("<[^>]*>", "", body), re.search(r' s="(\d+)"', attributes)
         if ' t="s"' in attributes:
             value = strings[int(value)]
@@ -47,7 +48,9 @@ def load(dataset: str, sheet: dict | None) -> tuple[str, dict[int, dict]]:
     if dataset not in FEEDS or sheet is None:
         return "UNREADABLE" if dataset in FEEDS else "UNKNOWN_DATASET", {}
     feed = FEEDS[dataset]
-    marked = [n for n, row in sheet.items() if n < 30 and re.search("fd amount|fd a c no", "|".join(row.values()).lower())]
+    marked = [
+        n for n, row in sheet.items() if n < 30 and re.search("fd amount|fd a c no", "|".join(row.values()).lower())
+    ]
     header_row = min(marked, default=None) if dataset == "fd" else 0
     if header_row is None:
         return "NO_HEADER", {}
@@ -92,7 +95,9 @@ def test_intake(spark, sample_dir, files):
     firsts, expected = {}, []
     for file in files:
         first = firsts.setdefault((file["dataset"], file["content"]), file["workbook_id"])
-        entry = (file["status"], None, len(file["records"])) if first == file["workbook_id"] else ("DUPLICATE", first, 0)
+        entry = (
+            file["status"], None, len(file["records"])
+        ) if first == file["workbook_id"] else ("DUPLICATE", first, 0)
         expected.append((file["workbook_id"], file["dataset"], *entry))
     assert sorted(stream_workbook_intake(spark, sample_dir).collect()) == expected
 

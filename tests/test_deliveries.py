@@ -4,7 +4,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskweave import Policy, Thresholds
 from riskweave.plans import deliveries
@@ -21,7 +20,11 @@ def files_in(folder: Path) -> dict[Path, int]:
 def test_upserts_and_removals_match_a_dictionary_across_snapshots(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=3), [{}]
     for version in range(8):
-        changes = [(None, version, version == 4), (str(version), version, False), (str(version - 2), 0, version % 2 == 1)]
+        changes = [
+            (None, version, version == 4),
+            (str(version), version, False),
+            (str(version - 2), 0, version % 2 == 1),
+        ]
         table.write(spark.createDataFrame(changes, f"key string, value int, {REMOVED} boolean"))
         state = expected[-1] | {key: None if removed else value for key, value, removed in changes}
         expected.append({key: value for key, value in state.items() if value is not None})
@@ -33,7 +36,7 @@ def test_a_failed_merge_leaves_the_old_state(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"])
     table.write(spark.range(3))
     with pytest.raises(Exception, match="stopped for the test"):
-        table.write(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped for the test")).alias("id")))
+        table.write(spark.range(100).selectExpr("if(id < 99, id, raise_error('stopped for the test')) as id"))
     assert table.read().count() == 3
     assert table.merge(spark.range(5)).count() == 5
 
@@ -82,7 +85,11 @@ def test_decisions_may_come_in_any_order_and_overlap(spark, awkward_dir, tmp_pat
 
 def test_a_full_run_saves_every_stage_and_resumes(spark, small_dir, tmp_path):
     summary = rows_of(full_analysis_run(spark, small_dir, str(tmp_path)))
-    stand_ins = {"data_quality_report": "union_quality_reports", "alert_outcomes": "pending_ledger", "detect_anomalies": "ingest_mandates"}
+    stand_ins = {
+        "data_quality_report": "union_quality_reports",
+        "alert_outcomes": "pending_ledger",
+        "detect_anomalies": "ingest_mandates",
+    }
     assert len(summary) == 16
     for row in summary:
         rows = stated(stand_ins.get(row["stage"], row["stage"]), small_dir)

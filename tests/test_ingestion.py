@@ -49,7 +49,11 @@ def test_input_and_output_reconcile(spark, awkward_dir):
 
 
 def test_cleaning_twice_changes_nothing(spark, awkward_dir):
-    cleaners = {"mandates": cleaning.clean_mandates, "logins": cleaning.clean_logins, "deposits": cleaning.clean_deposits}
+    cleaners = {
+        "mandates": cleaning.clean_mandates,
+        "logins": cleaning.clean_logins,
+        "deposits": cleaning.clean_deposits,
+    }
     for table, clean in cleaners.items():
         once = clean(spark.read.parquet(f"{awkward_dir}/{table}.parquet"))
         assert_same(clean(once), once)
@@ -72,7 +76,9 @@ def test_the_export_is_standard_csv_in_order(spark, awkward_dir, tmp_path):
     for part in sorted((tmp_path / "clean_mandates_csv").glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             exported += [(int(row["tblid"]), row["dbtr_nm"]) for row in csv.DictReader(file)]
-    clean = sorted(stated("ingest_mandates", awkward_dir), key=lambda row: (row["account_id"], row["credttm"], row["tblid"]))
+    clean = sorted(
+        stated("ingest_mandates", awkward_dir), key=lambda row: (row["account_id"], row["credttm"], row["tblid"])
+    )
     assert exported == [(row["tblid"], row["dbtr_nm"] or "") for row in clean]
 
 
@@ -107,7 +113,9 @@ def test_strict_cleaning_fails_on_junk_before_writing(spark, awkward_dir, tmp_pa
 
 
 def test_profiles_count_empty_text_as_a_value_and_nan_as_null(spark):
-    rows = spark.createDataFrame([("", float("nan"), None), (None, 0.0, None), ("", -0.0, None), ("a", 1.0, None)], "t string, x double, n int")
+    rows = spark.createDataFrame(
+        [("", float("nan"), None), (None, 0.0, None), ("", -0.0, None), ("a", 1.0, None)], "t string, x double, n int"
+    )
     expected = [("n", 100.0, 0), ("t", 25.0, 2), ("x", 25.0, 2)]
     for report in (quality.quality_report, quality.approx_quality_report):
         assert sorted(row[1:4] for row in report({"table": rows}).collect()) == expected

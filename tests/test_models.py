@@ -29,7 +29,9 @@ def points(spark):
     rng = np.random.default_rng(0)
     rows = [(n, float(rng.normal(1_000, 100)), float(rng.normal(50, 5)), 7) for n in range(3, 1_000)]
     rows += [(0, 9_000.0, 50.0, 7), (1, 1_000.0, 900.0, 7), (2, None, float("nan"), 7)]
-    return spark.createDataFrame(rows, "tblid long, colltnamt double, total_fd_amount double, ip_consistency_score long")
+    return spark.createDataFrame(
+        rows, "tblid long, colltnamt double, total_fd_amount double, ip_consistency_score long"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +99,9 @@ def test_scores_follow_from_the_node_table(points, model):
 
 def test_planted_outliers_are_flagged_and_explained(points, model):
     flagged = forest.flag_oddest(points, model, 0.05).where("anomaly_flag = 1")
-    reasons = dict(forest.explain(flagged, model, ["tblid"]).where("reason_rank = 1").select("tblid", "feature").collect())
+    reasons = dict(
+        forest.explain(flagged, model, ["tblid"]).where("reason_rank = 1").select("tblid", "feature").collect()
+    )
     assert len(reasons) == 50
     assert (reasons[0], reasons[1]) == ("colltnamt", "total_fd_amount")
 

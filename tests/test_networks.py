@@ -57,7 +57,9 @@ def test_distances_have_no_limit_and_ties_go_to_the_smallest_source(spark, any_g
     edges = chain("long", 42) + chain("short", 20) + chain("both", 16) + chain("none", 5) + tangle()
     sources = ["long0", "short0", "both0", "both16", "s7", "s3", "r1", "alone"]
     starts = spark.createDataFrame([(node, node) for node in sources], ["node", "source"])
-    expected = [{"node": node, "hops": hops, "source": source} for node, (hops, source) in nearest(edges, sources).items()]
+    expected = [
+        {"node": node, "hops": hops, "source": source} for node, (hops, source) in nearest(edges, sources).items()
+    ]
     assert_same(graph.nearest_source(spark.createDataFrame(edges, ["a", "b"]), starts), expected)
 
 
@@ -66,7 +68,9 @@ def test_fraud_distance(spark, request, tables):
     input_dir = request.getfixturevalue(tables)
     links = [row for row in stated("clean_links", input_dir) if None not in row.values()]
     edges = [(row["account_id"], ("user", row["usr_id"])) for row in links]
-    edges += [(("user", row["usr_id"]), ("device", row["lst_lgin_dev_id"])) for row in stated("user_device_usage", input_dir)]
+    edges += [
+        (("user", row["usr_id"]), ("device", row["lst_lgin_dev_id"])) for row in stated("user_device_usage", input_dir)
+    ]
     frauds = {row["account_id"] for row in stated("stream_feedback_join", input_dir) if row["final_label"] == "fraud"}
     found = nearest(edges, frauds)
     accounts = {row["account_id"] for row in stated("ingest_mandates", input_dir)}

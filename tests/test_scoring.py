@@ -1,17 +1,26 @@
 """Features, scores and tuning on made-up transactions whose results were worked out by hand."""
 
+import math
+
 import pytest
 
 from riskweave import Limits, Policy, ThresholdGrid, Thresholds, Weights
 from riskweave.operators import feedback, profiles, scoring, tuning
+from riskweave.operators.features import BASE_FEATURES
 from riskweave.plans.alerts import alert_outcomes, alerts_point_in_time, score_alerts
 from riskweave.plans.features import base_features, history_features
 from riskweave.plans.identity import identity_map_positional
-from riskweave.plans.tuning import production_alerts, shadow_run, shadow_summary, threshold_sweep, tune_thresholds
-from riskweave.plans.tuning import workload_estimate
+from riskweave.plans.tuning import (
+    production_alerts,
+    shadow_run,
+    shadow_summary,
+    threshold_sweep,
+    tune_thresholds,
+    workload_estimate,
+)
 from riskweave.sources.threshold_files import parse_configs, read_thresholds
 from tests.awkward import mandate, tables, write_tables
-from tests.support import assert_same, only, rows_of, stated
+from tests.support import assert_same, rows_of, stated
 
 
 def column(table, name: str) -> list:
@@ -36,7 +45,9 @@ def quiet_week(tmp_path_factory) -> str:
         ("A5", "2025-07-23 15:21:24", 66199),
     ]
     origins = zip(["d1", "d1", None, None, None, None, "d2", "d3"], ["ip1"] * 4 + ["ip2", None, "ip3", "ip4"])
-    logins = [{"usr_id": f"U{n}", "lst_lgin_dev_id": d, "lst_lgin_ip": ip} for n, (d, ip) in enumerate(origins, start=1)]
+    logins = [
+        {"usr_id": f"U{n}", "lst_lgin_dev_id": d, "lst_lgin_ip": ip} for n, (d, ip) in enumerate(origins, start=1)
+    ]
     return input_of(tmp_path_factory.mktemp("quiet"), transactions, logins=logins)
 
 
@@ -82,7 +93,9 @@ def test_both_sides_of_every_limit(spark, tmp_path, any_group_size):
     ]
     location = spark, input_of(tmp_path, cases), str(tmp_path / "out")
     features = history_features(*location)
-    found = column(features, "txn_count_24h"), column(features, "txn_count_7d"), column(score_alerts(*location), "risk_score")
+    scores = column(score_alerts(*location), "risk_score")
+    assert scores == column(score_alerts(*location[:2]), "risk_score")
+    found = column(features, "txn_count_24h"), column(features, "txn_count_7d"), scores
     assert list(zip(*found)) == [case[3:] for case in cases]
 
 
@@ -97,20 +110,25 @@ def test_amount_statistics_at_their_edges(spark, tmp_path):
     folder = input_of(tmp_path, [(key, "2025-01-01", amount) for key, values in amounts.items() for amount in values])
     rows = rows_of(base_features(spark, folder).orderBy("tblid"))
     last = {row["account_id"]: row for row in rows}
-    assert (last["SPIKE"]["amount_zscore"], last["NEARLY"]["amount_zscore"]) == pytest.approx((3.0151, 2.8460), abs=1e-4)
+    assert last["SPIKE"]["amount_zscore"] == pytest.approx(3.0151, abs=1e-4)
+    assert last["NEARLY"]["amount_zscore"] == pytest.approx(2.8460, abs=1e-4)
     assert last["ZERO MEAN"]["amount_ratio"] == 1
     assert last["EQUAL"]["user_std_amt"] == last["EQUAL"]["amount_deviation"] == 0
-    assert all(value is not None and (not isinstance(value, float) or abs(value) < float("inf")) for row in rows for value in row.values())
+    assert all(math.isfinite(row[name]) for row in rows for name in BASE_FEATURES)
 
 
 def test_device_scores_take_off_up_to_two_points_and_absent_features_count_as_zero(spark):
-    features = spark.createDataFrame([(n, 1, n) for n in (3, 4, 5, 6)], ["tblid", "high_value_flag", "device_consistency_score"])
+    features = spark.createDataFrame(
+        [(n, 1, n) for n in (3, 4, 5, 6)], ["tblid", "high_value_flag", "device_consistency_score"]
+    )
     features = features.withColumn("strong_auth_flag", profiles.strong_auth_flag(Limits()))
     assert column(scoring.score(features), "risk_score") == [3, 2, 2, 1]
 
 
 def test_limits_weights_and_thresholds_are_parameters(spark, quiet_week):
-    policy = Policy(Limits(high_value_amount=10_000, rapid_repeat_minutes=3), Weights(rule_high_value=7), Thresholds(7, 1))
+    policy = Policy(
+        Limits(high_value_amount=10_000, rapid_repeat_minutes=3), Weights(rule_high_value=7), Thresholds(7, 1)
+    )
     levels = column(score_alerts(spark, quiet_week, policy=policy), "risk_level")
     assert levels == ["LOW", "LOW", "LOW", "LOW", "MEDIUM", "HIGH", "LOW", "HIGH"]
 
@@ -118,14 +136,19 @@ def test_limits_weights_and_thresholds_are_parameters(spark, quiet_week):
 def test_changed_limits_also_apply_where_features_were_saved_before(spark, quiet_week, tmp_path):
     history_features(spark, quiet_week, str(tmp_path))
     policy = Policy(Limits(high_value_amount=10_000, rapid_repeat_minutes=3, recurring_count=2, strong_auth_logins=1))
-    assert_same(score_alerts(spark, quiet_week, str(tmp_path), policy=policy), score_alerts(spark, quiet_week, policy=policy))
+    assert_same(
+        score_alerts(spark, quiet_week, str(tmp_path), policy=policy), score_alerts(spark, quiet_week, policy=policy)
+    )
 
 
 def test_trials_read_the_saved_alerts_and_never_block(spark, quiet_week, tmp_path):
     location = spark, quiet_week, str(tmp_path)
     live = rows_of(score_alerts(*location, policy=Policy(weights=Weights(rule_rapid_repeat=4))))
     shadow = shadow_run(*location, trial=Thresholds(4, 1))
-    assert set(shadow.select("shadow_risk_level", "shadow_action").collect()) == {("HIGH", "LOG_ONLY"), ("LOW", "ALLOW")}
+    assert set(shadow.select("shadow_risk_level", "shadow_action").collect()) == {
+        ("HIGH", "LOG_ONLY"),
+        ("LOW", "ALLOW"),
+    }
     threshold_sweep(*location, grid=ThresholdGrid(highs=(4,), mediums=(1, 4)))
     assert workload_estimate(*location).collect() == [(4, 1, 8, 3, 3, 0, 0.375, 0, 0.375)]
     assert_same(spark.read.parquet(f"{tmp_path}/alerts"), live)
@@ -161,7 +184,15 @@ def test_production_takes_a_hand_written_configuration_and_refuses_a_bad_one(spa
 
 def test_configurations_must_be_strict_json(spark):
     good = '{"high_threshold": 6, "medium_threshold": 3}'
-    malformed = [good + " x", good + good, f"{good},{good}", good + "]", good + "}", f"[{good}]", good.replace('"', "'")]
+    malformed = [
+        good + " x",
+        good + good,
+        f"{good},{good}",
+        good + "]",
+        good + "}",
+        f"[{good}]",
+        good.replace('"', "'"),
+    ]
     malformed += [good.replace("6", "NaN"), good.replace("6", "06"), good.replace("}", ",}"), "null", "", "6"]
     incomplete = [good.replace("6", value) for value in ('"6"', "true", "null", "[6]", '{"a": 6}', "1e400", '"NaN"')]
     expected = {text: (None, None, "MALFORMED") for text in malformed}

@@ -57,7 +57,9 @@ def test_no_window_gets_much_more_than_its_share_even_at_one_instant(events, spl
     def name_window(rows, groups):
         return rows.withColumn("window", F.concat_ws("/", *groups.partition))
 
-    windows = Counter(row["window"] for row in rows_of(over_sequences(events, ["key"], ["time", "number"], name_window)))
+    windows = Counter(
+        row["window"] for row in rows_of(over_sequences(events, ["key"], ["time", "number"], name_window))
+    )
     assert max(windows.values()) <= 1_200 / 8
 
 
@@ -96,7 +98,13 @@ def test_a_join_in_blocks_equals_a_plain_join(events, split_small_groups, how):
 @pytest.mark.parametrize("share", [0, 0.05, 0.5, 1])
 @pytest.mark.parametrize(
     "values",
-    [[4.0], [1.0, 2.0], [7.0] * 50, [-1e9, *(1 + number * 1e-15 for number in range(500)), 1e9], [0.0] * 5 + [1.0] * 95],
+    [
+        [4.0],
+        [1.0, 2.0],
+        [7.0] * 50,
+        [-1e9, *(1 + number * 1e-15 for number in range(500)), 1e9],
+        [0.0] * 5 + [1.0] * 95,
+    ],
     ids=["one", "two", "equal", "crowded", "tied"],
 )
 def test_exact_percentile(spark, values, share):

@@ -45,7 +45,9 @@ def test_frequent_devices_and_addresses(spark, input_dir):
 def test_frequent_devices_among_more_than_the_sketch_can_hold(spark):
     device = "case when id % 500 = 0 then 'frequent' when id % 1001 = 1 then 'too rare' else string(id) end"
     logins = spark.range(300_000).selectExpr(f"{device} as lst_lgin_dev_id")
-    assert_frequent(frequent_devices_and_ips(logins), Counter(("device", row["lst_lgin_dev_id"]) for row in rows_of(logins)))
+    assert_frequent(
+        frequent_devices_and_ips(logins), Counter(("device", row["lst_lgin_dev_id"]) for row in rows_of(logins))
+    )
 
 
 def test_percentiles(spark, input_dir):

@@ -88,9 +88,13 @@ def test_steps_over_listings(run):
 
 def test_steps_over_files(run, awkward_dir):
     clean = stated("ingest_mandates", awkward_dir)
-    assert_same(run("read_csv"), [{name: None if value == "" else value for name, value in row.items()} for row in clean])
+    assert_same(
+        run("read_csv"), [{name: None if value == "" else value for name, value in row.items()} for row in clean]
+    )
     assert run("write_csv").first()[:2] == (len(clean), pytest.approx(sum(row["colltnamt"] for row in clean)))
-    assert_same([json.loads(row[0]) for row in run("write_thresholds").collect()], stated("tune_thresholds", awkward_dir))
+    assert_same(
+        [json.loads(row[0]) for row in run("write_thresholds").collect()], stated("tune_thresholds", awkward_dir)
+    )
 
 
 def test_profiles_of_the_clean_mandates(run, awkward_dir):
@@ -100,6 +104,10 @@ def test_profiles_of_the_clean_mandates(run, awkward_dir):
 
 
 def test_steps_of_the_scores(run):
-    assert all(row[-1] == 3 * (row[1] + row[2] + row[4]) + 2 * (row[3] + row[5]) for row in run("base_risk_score").collect())
+    assert all(
+        row[-1] == 3 * (row[1] + row[2] + row[4]) + 2 * (row[3] + row[5]) for row in run("base_risk_score").collect()
+    )
     assert all(int(row[0].removeprefix("ALERT_")) == int(row[2]) for row in run("fallback_transaction_id").collect())
-    assert {tblid: int(score < 0) for tblid, score in run("anomaly_score").collect()} == dict(run("anomaly_flag").collect())
+    assert {tblid: int(score < 0) for tblid, score in run("anomaly_score").collect()} == dict(
+        run("anomaly_flag").collect()
+    )

@@ -99,7 +99,10 @@ def test_each_workbook_is_loaded_once(spark, tmp_path):
         *[(status, None, 0) for status in refused],
         ("DUPLICATE", 11, 0),
     ]
-    loaded = [AppendTable(spark, f"{tmp_path}/out/intake_{name}").read().count() for name in ("mandates", "logins", "deposits")]
+    loaded = [
+        AppendTable(spark, f"{tmp_path}/out/intake_{name}").read().count()
+        for name in ("mandates", "logins", "deposits")
+    ]
     assert loaded == [7, 3, 4]
 
 
@@ -112,6 +115,8 @@ def test_predecessors_are_found_in_any_order_of_arrival(spark, time):
     for number in range(40, 300):
         earlier = sorted(other for other in times[:number] if other <= times[number])
         in_day = sum((earlier[-1] - other).days < 1 for other in earlier)
-        expected.append({"tblid": number, "prev_txn_time": max(earlier, default=None), "txn_count_24h_prev": min(in_day, 4)})
+        expected.append(
+            {"tblid": number, "prev_txn_time": max(earlier, default=None), "txn_count_24h_prev": min(in_day, 4)}
+        )
     found = on_arrival.rule_features(materialize(rows.where("tblid >= 40")), rows.where("tblid < 40"), block_rows=7)
     assert_same(found.select(*expected[0]), expected)

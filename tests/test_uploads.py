@@ -50,7 +50,11 @@ def test_unreadable_files_give_no_cells_and_are_listed(spark, tmp_path):
     other_zip = io.BytesIO()
     zipfile.ZipFile(other_zip, "w").close()
     good_row = "<row><c><v>1</v></c></row>"
-    broken = [package(good_row + "<row><c>"), package(good_row + '<row><c t="s"><v>9</v></c></row>'), other_zip.getvalue()]
+    broken = [
+        package(good_row + "<row><c>"),
+        package(good_row + '<row><c t="s"><v>9</v></c></row>'),
+        other_zip.getvalue(),
+    ]
     broken.append(package('<row><c r="ZZZZZZZZ1"><v>1</v></c></row>'))
     folder = input_of(tmp_path, [("fd", content) for content in broken])
     assert uploads.read_workbooks(spark, folder, f"{tmp_path}/out").isEmpty()
@@ -85,7 +89,10 @@ def test_ingestion_keeps_the_first_of_repeats_across_files(spark, awkward_dir, t
         (4, 5, "fd", "007", None, None, 500.0),
         (4, 6, "fd", "008", None, None, None),
     ]
-    sizes = {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("rejected_workbooks", "upload_quality_report")}
+    sizes = {
+        name: spark.read.parquet(f"{tmp_path}/{name}").count()
+        for name in ("rejected_workbooks", "upload_quality_report")
+    }
     assert sizes == {"rejected_workbooks": 8, "upload_quality_report": 93}
 
 
@@ -112,9 +119,13 @@ def test_uploads_go_all_the_way_to_production_alerts_and_csv(spark, awkward_dir,
 def test_each_upload_is_scored_like_a_table_of_its_own(spark, tmp_path, any_group_size):
     names = ["transactionid", "dbtr_accno", "credttm", "colltnamt"]
     parts = [awkward.tables()["mandates"], awkward.tables()["mandates"][:60]]
-    scored = uploads.score_each_upload(spark, input_of(tmp_path, [("mandate", sheet_of(part, names)) for part in parts]))
+    scored = uploads.score_each_upload(
+        spark, input_of(tmp_path, [("mandate", sheet_of(part, names)) for part in parts])
+    )
     for number, part in enumerate(parts):
-        table = [row | {"tblid": n, "transactionid": row["transactionid"] or None} for n, row in enumerate(part, start=1)]
+        table = [
+            row | {"tblid": n, "transactionid": row["transactionid"] or None} for n, row in enumerate(part, start=1)
+        ]
         expected = stated("explained_alerts", awkward.write_tables(tmp_path / str(number), {"mandates": table}))
         found = scored.where(f"workbook_id = {number}").drop("workbook_id").withColumnRenamed("row_no", "tblid")
         assert_same(found, only(expected, *found.columns))
@@ -131,12 +142,20 @@ def test_unknown_headers_are_recognised_by_their_values(spark, tmp_path):
         records = []
         for row_no in range(25):
             time = NOON + timedelta(seconds=rng.randrange(10**7))
-            roles = {"account": f"{rng.randrange(10**12):012d}", "time": time, "amount": f"₹{rng.randrange(500, 90_000):,}"}
+            roles = {
+                "account": f"{rng.randrange(10**12):012d}",
+                "time": time,
+                "amount": f"₹{rng.randrange(500, 90_000):,}",
+            }
             look_alikes = {"counter": 2 * 10**10 + row_no, "due": str(time.date()), "received": f"{time}.123"}
             look_alikes |= {"branch": rng.randrange(7_000, 7_040), "mobile": rng.choice([None, None, "5550000123"])}
             records.append(roles | look_alikes)
         names = rng.sample(list(records[0]), k=len(records[0]))
-        rows = [["Export"], [f"Column {n}" for n in range(len(names))], *[[row[name] for name in names] for row in records]]
+        rows = [
+            ["Export"],
+            [f"Column {n}" for n in range(len(names))],
+            *[[row[name] for name in names] for row in records],
+        ]
         files.append((rng.choice(["mandate", "fd", None]), workbook(rows)))
         expected |= {(number, 1, role, names.index(role), "values") for role in ("account", "time", "amount")}
     found = uploads.detect_unknown_schemas(spark, input_of(tmp_path, files))

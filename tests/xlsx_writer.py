@@ -35,15 +35,21 @@ def workbook(rows: list[list], shared_strings: bool = True) -> bytes:
 
 
 def package(sheet_data: str, strings: str = "", custom_formats: tuple[str, ...] = (), options: str = "") -> bytes:
-    """A workbook from raw XML. Style 1 is a date, the custom formats follow it, and the first tab is the second part."""
+    """A workbook from raw XML. Style 1 is a date, custom formats follow it, and the first tab is sheet2.xml."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = [f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)]
+        items = [
+            f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        ]
         return f'<Relationships xmlns="{_PACKAGE}">{"".join(items)}</Relationships>'
 
+    def sheet(rows: str) -> str:
+        return f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+
     numbered = list(enumerate(custom_formats, start=164))
     formats = "".join(f'<numFmt numFmtId="{number}" formatCode={quoteattr(code)}/>' for number, code in numbered)
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 22, *dict(numbered)))
+    style_tables = f"<numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs>"
     tabs = '<sheet name="Data" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>'
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
@@ -54,9 +60,9 @@ def package(sheet_data: str, strings: str = "", custom_formats: tuple[str, ...]
             ("styles", "styles.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData><row><c><v>7</v></c></row></sheetData></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{sheet_data}</sheetData></worksheet>',
-        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+        "xl/worksheets/sheet1.xml": sheet("<row><c><v>7</v></c></row>"),
+        "xl/worksheets/sheet2.xml": sheet(sheet_data),
+        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}">{style_tables}</styleSheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{strings}</sst>',
     }
     content = io.BytesIO()
