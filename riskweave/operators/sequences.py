@@ -8,8 +8,10 @@ The cuts follow the whole sort order, so even a mass of rows at one instant is s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -135,19 +137,19 @@ class SlicedSequences(Sequences):
         return joined.withColumn(name, F.expr(f"array({', '.join(values)})")).drop("_place", "_tail")
 
     def trailing(self, rows: DataFrame, spans: Mapping[str, int], weight: Column) -> DataFrame:
-        """Each row sends a marker ahead that takes its weight off again when the span is over.
+        """Each instant sends a marker ahead that takes its weight off again when the span is over.
 
         A marker has only a time, and nulls sort first, so it comes before the rows of the same instant.
         """
-        time = self.order[0]
+        time, gone = self.order[0], -F.col("_weight")
         markers = [
-            F.struct((F.col(time) + span).alias(time), *[(weight * -int(n == name)).alias(n) for n in spans])
+            F.struct((F.col(time) + span).alias(time), *[(gone * int(other == name)).alias(other) for other in spans])
             for name, span in spans.items()
         ]
-        expiries = rows.select(*self.keys, F.inline(F.array(*markers)), F.lit(True).alias("_marker"))
-        blanks = {name: F.lit(None).cast(rows.schema[name].dataType) for name in self.order[1:]}
-        expiries = self.slicing.assign(expiries.withColumns(blanks))
+        instants = rows.where(weight != 0).groupBy(*self.keys, time).agg(F.sum(weight).alias("_weight"))
+        expiries = instants.select(*self.keys, F.inline(F.array(*markers)), F.lit(True).alias("_marker"))
         both = rows.withColumns(dict.fromkeys(spans, weight)).unionByName(expiries, allowMissingColumns=True)
+        both = self.slicing.repeated_after(time, spans.values()).assign(both)
         summed = self.running(both, sums={name: F.col(name) for name in spans})
         return summed.where(F.col("_marker").isNull()).drop("_marker")
 
@@ -173,6 +175,14 @@ class Slicing:
             rows = rows.withColumn(_SLICE, branch * 2 + flag(middle <= F.col("_sought")))
         return rows.drop("_sought")
 
+    def repeated_after(self, time: str, delays: Collection[int]) -> Slicing:
+        """A finer slicing with each cut again after each delay, so that it also spreads delayed copies of the rows."""
+        cuts = [json.loads(cut) for cut in self.cuts]
+        delayed = [{"_group": cut["_group"], time: cut[time] + delay} for cut in cuts for delay in delays]
+        # The sort is stable. At equal times, a delayed cut must come first, since its other fields are null.
+        merged = sorted(delayed + cuts, key=itemgetter("_group", time))
+        return replace(self, cuts=[json.dumps(cut) for cut in merged])
+
 
 def over_sequences(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], derive: Callable[[DataFrame, Sequences], DataFrame]

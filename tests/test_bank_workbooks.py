@@ -115,7 +115,10 @@ def test_records_are_cleaned_like_the_central_exports(spark, sample_dir, files,
     loaded = uploads.ingest_workbooks(spark, sample_dir)
     found = {
         "ingest_mandates": loaded.where("dataset = 'mandate'").selectExpr(
-            "printf('%020d%07d', workbook_id, row_no) as tblid", "entity_id as account_id", "credttm", "amount as colltnamt"
+            "printf('%020d%07d', workbook_id, row_no) as tblid",
+            "entity_id as account_id",
+            "credttm",
+            "amount as colltnamt",
         ),
         "ingest_logins": loaded.where("dataset = 'login'").selectExpr("entity_id as usr_id"),
         "ingest_deposits": loaded.where("dataset = 'fd'").selectExpr("entity_id as account_id", "amount as fd_amount"),

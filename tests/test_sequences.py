@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators import skew
 from riskweave.operators.quantiles import exact_percentile
-from riskweave.operators.sequences import over_sequences, with_position
+from riskweave.operators.sequences import SlicedSequences, over_sequences, with_position
 from tests.support import assert_same, rows_of
 
 
@@ -63,6 +63,22 @@ def test_no_window_gets_much_more_than_its_share_even_at_one_instant(events, spl
     assert max(windows.values()) <= 1_200 / 8
 
 
+@pytest.mark.parametrize("time", ["0L", "id"], ids=["one instant", "one burst"])
+def test_rows_that_all_expire_together_do_not_crowd_one_window(spark, split_small_groups, monkeypatch, time):
+    sizes, running = [], SlicedSequences.running
+
+    def measured(groups, rows, **aggregates):
+        sizes.extend(row["count"] for row in rows.groupBy(*groups.partition).count().collect())
+        return running(groups, rows, **aggregates)
+
+    monkeypatch.setattr(SlicedSequences, "running", measured)
+    rows = spark.range(1_200).selectExpr("'busy' as key", f"{time} as time", "id")
+    spans = {"day": 10**6, "week": 7 * 10**6}
+    counted = over_sequences(rows, ["key"], ["time", "id"], lambda part, groups: groups.trailing(part, spans, F.lit(1)))
+    assert counted.where("day = id + 1 and week = id + 1").count() == 1_200
+    assert max(sizes) <= 1_200 / 8
+
+
 def test_positions_follow_the_whole_sort_order(events):
     ordered = sorted(rows_of(events), key=lambda row: (row["key"], row["time"], row["number"]))
     before = np.cumsum([0, *[row["value"] for row in ordered]])
