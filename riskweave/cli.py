@@ -81,10 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("input_dir", help="folder of the raw tables")
         command.add_argument("output_dir", nargs="?", help="folder in which jobs save their tables")
         command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a job option")
-        command.add_argument(
-            "--csv", metavar="FOLDER", help="export the result as CSV instead of showing its first rows"
-        )
-        command.add_argument("--parquet", metavar="FOLDER", help="export the result as Parquet")
+        command.add_argument("--csv", metavar="FOLDER", help="export the result to FOLDER/JOB instead of showing it")
     given = parser.parse_args(arguments)
     try:
         options = job_options(jobs[given.job], given.set)
@@ -93,8 +90,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = jobs[given.job](build_session(f"riskweave {given.job}"), given.input_dir, given.output_dir, **options)
     if given.csv:
-        write_csv(result, given.csv)
-    if given.parquet:
-        result.write.parquet(given.parquet)
-    if not (given.csv or given.parquet):
+        write_csv(result, f"{given.csv}/{given.job}")
+    else:
         result.show()

@@ -42,9 +42,9 @@ def bind_columns(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def present(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    """Those of the names that the table has, in the order given."""
+    """Those of the names that the table has, each once, in the order given."""
     available = set(rows.columns)
-    return [name for name in names if name in available]
+    return [name for name in dict.fromkeys(names) if name in available]
 
 
 def select_present(rows: DataFrame, names: Sequence[str]) -> DataFrame:

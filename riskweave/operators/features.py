@@ -1,12 +1,12 @@
 """Behaviour features of each transaction, from its account's history, its deposits and its user's logins.
 
-An account's transactions are ordered by time, then by row number. All steps over that order share one shuffle. The
-functions that take a table look for busy accounts in it first, so that table should be a stored one.
+An account's transactions are ordered by time, then by row number. All steps over that order share one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,42 +18,93 @@ from riskweave.operators import profiles
 from riskweave.operators.columns import present, require_columns, resolve_account_column, with_text_columns
 from riskweave.operators.sequences import Sequences, over_sequences
 from riskweave.operators.skew import busy_keys, lookup
+from riskweave.session import side_by_side
 from riskweave.sources.schemas import MANDATES
+from riskweave.sources.storage import materialize
 
 # The names under which either kind of clean table carries the account, the preferred one first.
 ACCOUNT_NAMES = ("account_id", "account_hash", "dbtr_accno", "linked_fino_account", "account_no")
 VELOCITY_SPANS = {"txn_count_24h": DAY, "txn_count_7d": WEEK}
 
-BASE_FEATURES = (
-    *("transaction_hour", "day_of_week", "is_weekend", "txn_count_24h", "txn_count_7d"),
-    *("user_mean_amt", "user_std_amt", "amount_deviation", "amount_zscore", "amount_ratio"),
-    *("high_value_flag", "time_diff_minutes", "rapid_repeat_flag", "days_since_last_txn", "dormant_flag"),
-    *("total_fd_amount", "avg_fd_amount", "fd_count", "device_count", "total_logins"),
-)
-HISTORY_FEATURES = (
-    *("prev_txn_time", "txn_count_24h_prev", "txn_count_7d_prev", "cold_start_user"),
-    *("device_consistency_score", "ip_consistency_score", "recurring_amount_flag", "strong_auth_flag"),
-)
+BASE_FEATURES = """
+    transaction_hour day_of_week is_weekend txn_count_24h txn_count_7d
+    user_mean_amt user_std_amt amount_deviation amount_zscore amount_ratio
+    high_value_flag time_diff_minutes rapid_repeat_flag days_since_last_txn dormant_flag
+    total_fd_amount avg_fd_amount fd_count device_count total_logins
+""".split()
+HISTORY_FEATURES = """
+    prev_txn_time txn_count_24h_prev txn_count_7d_prev cold_start_user
+    device_consistency_score ip_consistency_score recurring_amount_flag strong_auth_flag
+""".split()
+# The base features that take a join on the user.
+USER_FEATURES = ("device_count", "total_logins")
 
 Step = Callable[[DataFrame, Sequences, Limits], DataFrame]
 
 
-def per_account(
-    transactions: DataFrame,
-    steps: Sequence[Step],
-    limits: Limits = Limits(),
-    keys: Sequence[str] = ("account_id",),
-    tie: str = "tblid",
-) -> DataFrame:
-    """Run steps over each account's transactions in time order. ``tie`` orders those of the same instant."""
+@dataclass(frozen=True)
+class Histories:
+    """Clean transactions, seen as the histories of their accounts.
 
-    def derive(rows: DataFrame, accounts: Sequences) -> DataFrame:
-        for step in steps:
-            rows = step(rows, accounts, limits)
-        return rows
+    Attributes:
+        rows: The transactions. They are searched for busy keys unless those are given, so they should be stored.
+        keys: The columns that identify an account.
+        tie: The column that orders the transactions of one instant.
+        is_even: Whether it is known that no account is busy.
+        known_busy_users: The busy keys of ``usr_id``, if they are known.
+    """
 
-    timed = transactions.withColumn("_micros", micros("credttm"))
-    return over_sequences(timed, keys, ["_micros", tie], derive).drop("_micros")
+    rows: DataFrame
+    keys: tuple[str, ...] = ("account_id",)
+    tie: str = "tblid"
+    is_even: bool = False
+    known_busy_users: Sequence[int] | None = None
+
+    @classmethod
+    def of_stored(cls, mandates: DataFrame) -> Histories:
+        """From a stored table of either kind of clean mandates, as far as they have an account."""
+        rows = require_columns(resolve_account_column(mandates, ACCOUNT_NAMES), MANDATES.required, MANDATES.table)
+        return cls(rows.dropna(subset=list(MANDATES.required)))
+
+    @classmethod
+    def of_derived(cls, rows: DataFrame, origin: DataFrame) -> Histories:
+        """From transactions that are still to be de-duplicated from the rows of ``origin``.
+
+        Busy keys show in the origin too. Splitting an account takes several scans, so only then are the rows stored.
+        """
+        accounts, users = side_by_side(
+            rows.sparkSession,
+            lambda: busy_keys(origin, ["account_id"]),
+            lambda: busy_keys(origin, ["usr_id"]) if "usr_id" in rows.columns else [],
+        )
+        return cls(materialize(rows) if accounts else rows, is_even=not accounts, known_busy_users=users)
+
+    def run(self, steps: Sequence[Step], limits: Limits = Limits()) -> DataFrame:
+        """The rows with what the steps add along each account's transactions in time order."""
+
+        def derive(rows: DataFrame, accounts: Sequences) -> DataFrame:
+            for step in steps:
+                rows = step(rows, accounts, limits)
+            return rows.drop("_micros")
+
+        timed, order = self.rows.withColumn("_micros", micros("credttm")), ["_micros", self.tie]
+        if self.is_even:
+            return derive(timed, Sequences(self.keys, order))
+        return over_sequences(timed, self.keys, order, derive)
+
+    def with_user_numbers(self, derived: DataFrame, per_user: DataFrame) -> DataFrame:
+        """Add the numbers of each row's user to a table derived from these rows; 0 where there are none."""
+        numbers = per_user.drop("usr_id").dtypes
+        if "usr_id" not in derived.columns:
+            return derived.withColumns({name: F.lit(0).cast(kind) for name, kind in numbers})
+        busy = busy_keys(self.rows, ["usr_id"]) if self.known_busy_users is None else self.known_busy_users
+        joined = lookup(derived, per_user, ["usr_id"], busy=busy)
+        return joined.withColumns({name: or_zero(name) for name, _ in numbers})
+
+    def packed(self, *needed: str) -> Histories:
+        """With only the columns that steps read, and the whole row as ``_input``, which windows copy in one piece."""
+        read = present(self.rows, [*self.keys, self.tie, "credttm", "colltnamt", *needed])
+        return replace(self, rows=self.rows.select(*read, F.struct("*").alias("_input")))
 
 
 def amount_statistics(rows: DataFrame, accounts: Sequences, limits: Limits) -> DataFrame:
@@ -148,23 +199,6 @@ def with_gap_features(rows: DataFrame, limits: Limits) -> DataFrame:
     return rows.withColumns(gaps()).withColumns(regulatory_flags(limits))
 
 
-def busy_users(transactions: DataFrame) -> list[int]:
-    """The busy keys of ``usr_id``, to be found before the features make the table costly to scan."""
-    return busy_keys(transactions, ["usr_id"]) if "usr_id" in transactions.columns else []
-
-
-def with_login_profile(rows: DataFrame, logins: DataFrame, busy: Sequence[int] | None = None) -> DataFrame:
-    """Add the device and login counts of the transaction's user, 0 where there is none."""
-    return _by_user(rows, profiles.login_profile(with_text_columns(logins, "usr_id")), busy)
-
-
-def with_user_consistency(
-    rows: DataFrame, logins: DataFrame, limits: Limits, busy: Sequence[int] | None = None
-) -> DataFrame:
-    """Add the consistency scores of the transaction's own user, 0 where there is none."""
-    return _by_user(rows, profiles.user_consistency(logins, limits), busy)
-
-
 def table_wide_scores(logins: DataFrame) -> dict[str, int]:
     """The two consistency scores of the whole login table, by name."""
     return profiles.table_wide_consistency(logins).collect()[0].asDict()
@@ -176,60 +210,33 @@ def with_consistency(rows: DataFrame, scores: Mapping[str, int], limits: Limits)
     return rows.withColumn("strong_auth_flag", profiles.strong_auth_flag(limits))
 
 
-def rule_features(
-    transactions: DataFrame,
-    limits: Limits = Limits(),
-    keys: Sequence[str] = ("account_id",),
-    tie: str = "tblid",
-    also: Sequence[Step] = (),
-) -> DataFrame:
+def rule_features(histories: Histories, limits: Limits = Limits(), also: Sequence[Step] = ()) -> DataFrame:
     """Add what the rules need to know of the account's history, and run further steps in the same pass."""
-    steps = [recent_activity, amount_statistics, recurrence, *also]
-    return with_gap_features(per_account(transactions, steps, limits, keys, tie), limits)
+    return with_gap_features(histories.run([recent_activity, amount_statistics, recurrence, *also], limits), limits)
 
 
-def base_features(mandates: DataFrame, logins: DataFrame, deposits: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Add the ``BASE_FEATURES`` to clean transactions. None of them is null, NaN or infinite."""
-    return _account_and_user_features(mandates, logins, deposits, limits).select("_input.*", *BASE_FEATURES)
+def base_features(histories: Histories, logins: DataFrame, deposits: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Add the ``BASE_FEATURES``. None of them is null, NaN or infinite."""
+    return _account_and_user_features(histories, logins, deposits, limits).select("_input.*", *BASE_FEATURES)
 
 
 def history_features(base: DataFrame, scores: Mapping[str, int], limits: Limits = Limits()) -> DataFrame:
-    """Add the ``HISTORY_FEATURES`` to base features, given the ``table_wide_scores``."""
-    rows = per_account(_packed(base, *VELOCITY_SPANS), [prior_activity, recurrence], limits)
+    """Add the ``HISTORY_FEATURES`` to stored base features, given the ``table_wide_scores``."""
+    rows = Histories(base).packed(*VELOCITY_SPANS).run([prior_activity, recurrence], limits)
     return with_consistency(rows, scores, limits).select("_input.*", *HISTORY_FEATURES)
 
 
 def all_features(
-    mandates: DataFrame, logins: DataFrame, deposits: DataFrame, scores: Mapping[str, int], limits: Limits = Limits()
+    histories: Histories, logins: DataFrame, deposits: DataFrame, scores: Mapping[str, int], limits: Limits = Limits()
 ) -> DataFrame:
     """``base_features`` and ``history_features`` in a single pass over the accounts."""
-    rows = _account_and_user_features(mandates, logins, deposits, limits, recurrence)
+    rows = _account_and_user_features(histories, logins, deposits, limits, recurrence)
     return with_consistency(rows, scores, limits).select("_input.*", *BASE_FEATURES, *HISTORY_FEATURES)
 
 
-def _packed(rows: DataFrame, *needed: str) -> DataFrame:
-    """The few columns that steps read, and the whole row as ``_input``. Windows copy a struct in one piece."""
-    return rows.select(*present(rows, ["tblid", *MANDATES.required, *needed]), F.struct("*").alias("_input"))
-
-
-def _transactions(mandates: DataFrame) -> DataFrame:
-    """Clean mandates of either kind, as far as they can be placed in an account's history."""
-    rows = require_columns(resolve_account_column(mandates, ACCOUNT_NAMES), MANDATES.required, MANDATES.table)
-    return rows.dropna(subset=list(MANDATES.required))
-
-
 def _account_and_user_features(
-    mandates: DataFrame, logins: DataFrame, deposits: DataFrame, limits: Limits, *more: Step
+    histories: Histories, logins: DataFrame, deposits: DataFrame, limits: Limits, *more: Step
 ) -> DataFrame:
-    transactions = _transactions(mandates)
     steps = [velocity, prior_activity, amount_statistics, *more, deposit_holdings(deposits)]
-    rows = per_account(_packed(transactions, "usr_id"), steps, limits)
-    rows = with_gap_features(rows, limits).withColumns(calendar_features())
-    return with_login_profile(rows, logins, busy_users(transactions))
-
-
-def _by_user(rows: DataFrame, per_user: DataFrame, busy: Sequence[int] | None) -> DataFrame:
-    numbers = per_user.drop("usr_id").dtypes
-    if "usr_id" not in rows.columns:
-        return rows.withColumns({name: F.lit(0).cast(kind) for name, kind in numbers})
-    return lookup(rows, per_user, ["usr_id"], busy=busy).withColumns({name: or_zero(name) for name, _ in numbers})
+    rows = with_gap_features(histories.packed("usr_id").run(steps, limits), limits).withColumns(calendar_features())
+    return histories.with_user_numbers(rows, profiles.login_profile(with_text_columns(logins, "usr_id")))

@@ -16,11 +16,11 @@ from riskweave.operators.sequences import with_position
 from riskweave.sources.storage import materialize
 
 # Features that span orders of magnitude. They enter the classifier on a logarithmic scale.
-MAGNITUDES = (
-    *("colltnamt", "amount_zscore", "amount_ratio", "user_mean_amt", "user_std_amt", "total_fd_amount"),
-    *("txn_count_24h", "txn_count_7d", "txn_count_24h_prev", "txn_count_7d_prev"),
-    *("time_diff_minutes", "days_since_last_txn", "device_count", "total_logins"),
-)
+MAGNITUDES = """
+    colltnamt amount_zscore amount_ratio user_mean_amt user_std_amt total_fd_amount
+    txn_count_24h txn_count_7d txn_count_24h_prev txn_count_7d_prev
+    time_diff_minutes days_since_last_txn device_count total_logins
+""".split()
 FLAGS = ("is_weekend", "cold_start_user", "recurring_amount_flag")
 
 

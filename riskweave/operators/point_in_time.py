@@ -103,7 +103,7 @@ def consistency_so_far(transactions: DataFrame, moments: DataFrame) -> DataFrame
 def rule_features(transactions: DataFrame, moments: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add what the rules and suppressors need, as it stood at each transaction's time."""
     known = materialize(consistency_so_far(transactions, moments))
-    rows = features.per_account(known, [features.recent_activity, amounts_so_far], limits)
+    rows = features.Histories(known).run([features.recent_activity, amounts_so_far], limits)
     return features.with_gap_features(rows, limits).withColumn("strong_auth_flag", profiles.strong_auth_flag(limits))
 
 

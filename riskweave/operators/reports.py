@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,13 @@ from riskweave.functions.clock import DAY, HOUR, micros, month_of
 from riskweave.functions.numeric import or_zero
 from riskweave.functions.text import strip
 from riskweave.operators import scoring
-from riskweave.operators.features import per_account
+from riskweave.operators.features import Histories
 from riskweave.operators.feedback import decision_record
 from riskweave.operators.scoring import RULES, SUPPRESSORS, level_count
 from riskweave.operators.sequences import Sequences
 from riskweave.operators.tuning import alert_rate, noise_score
 
-WATCHED_FEATURES = ("colltnamt", "amount_zscore", "txn_count_24h_prev", "txn_count_7d_prev", "total_fd_amount")
+DRIFT_FEATURES = ("colltnamt", "amount_zscore", "txn_count_24h_prev", "txn_count_7d_prev", "total_fd_amount")
 
 
 def account_activity(alerts: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def creditor_profile(labelled_alerts: DataFrame) -> DataFrame:
     return creditors.withColumn("alert_rate", alert_rate())
 
 
-def split_payments(transactions: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def split_payments(histories: Histories, limits: Limits = Limits()) -> DataFrame:
     """The payments with which an account's smaller ones of 24 hours come to exceed the high-value limit together.
 
     No rule sees such a sum. Only the payment that crosses the limit is listed, not those made while it stays crossed.
@@ -70,9 +71,9 @@ def split_payments(transactions: DataFrame, limits: Limits = Limits()) -> DataFr
         # Whole paise add up exactly, however long the account's history is.
         return accounts.trailing(rows, {"paise_24h": DAY}, weight=paise)
 
-    smaller = transactions.where((F.col("colltnamt") > 0) & (F.col("colltnamt") <= limits.high_value_amount))
+    smaller = histories.rows.where((F.col("colltnamt") > 0) & (F.col("colltnamt") <= limits.high_value_amount))
     total = F.col("paise_24h")
-    crossing = per_account(smaller, [add_up]).where((total > limit) & (total - paise <= limit))
+    crossing = replace(histories, rows=smaller).run([add_up]).where((total > limit) & (total - paise <= limit))
     return crossing.withColumn("amount_24h", total / 100).drop("paise_24h")
 
 
@@ -178,7 +179,7 @@ def rule_precision(labelled_alerts: DataFrame) -> DataFrame:
 
 def feature_percentiles(
     features: DataFrame,
-    names: Sequence[str] = WATCHED_FEATURES,
+    names: Sequence[str] = DRIFT_FEATURES,
     percents: Sequence[int] = (5, 50, 95, 99),
     accuracy: int = 5_000,
 ) -> DataFrame:

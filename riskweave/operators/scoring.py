@@ -39,6 +39,9 @@ def signals(limits: Limits) -> dict[str, tuple[str, float]]:
     }
 
 
+WATCHED_FEATURES = tuple(feature for feature, _ in signals(Limits()).values())
+
+
 def with_signals(features: DataFrame, limits: Limits = Limits(), names: Sequence[str] = SIGNALS) -> DataFrame:
     """Add a 0/1 column per named rule and suppressor. A feature that the table lacks counts as 0."""
     available = set(features.columns)

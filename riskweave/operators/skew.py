@@ -1,9 +1,9 @@
 """Finding keys that hold too many rows for one task, and joining on them.
 
 A pooled account, a kiosk device or the null user can hold a large share of a table. A key is *busy* when it has more
-rows than an average shuffle partition. Busy keys are found from a sample whose size depends on the number of shuffle
-partitions and not on the table, so there are never more of them than partitions. The sample only decides how the
-work is spread; it has no influence on any result.
+rows than one task should get. Busy keys are found from a sample whose size depends on the number of tasks and not on
+the table, so there are never more of them than tasks. The sample only decides how the work is spread; it has no
+influence on any result.
 
 The functions here scan their input an extra time, so give them stored tables or cheap projections of those.
 """
@@ -51,10 +51,15 @@ class TaskSample:
 
 
 def task_sample(rows: DataFrame, min_rows: int | None = None) -> TaskSample | None:
-    """Sample about ``SAMPLES_PER_TASK`` rows per task; None if the table has no more than ``min_rows`` rows."""
+    """Sample about ``SAMPLES_PER_TASK`` rows per task; None if the table has no more than ``min_rows`` rows.
+
+    A task should get no more than one core's share of the table. In a large table, it should also get no more than an
+    average shuffle partition; in a moderate one, partitions can be far smaller than what is worth splitting.
+    """
     spark = rows.sparkSession
-    total = rows.count()
-    task_rows = max(min_rows or min_busy_rows(spark), total // task_count(spark))
+    total, min_rows = rows.count(), min_rows or min_busy_rows(spark)
+    partition_rows = max(total // task_count(spark), 40 * min_rows)
+    task_rows = max(min_rows, min(partition_rows, total // min(spark.sparkContext.defaultParallelism, MAX_TASKS)))
     if total <= task_rows:
         return None
     per_task = min(task_rows, SAMPLES_PER_TASK)
@@ -114,8 +119,10 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     left = lookup(left, grids, keys).withColumn("_row", _one_of(height, left)).withColumn("_column", _each_of(width))
     right = lookup(right, grids, keys).withColumn("_column", _one_of(width, right)).withColumn("_row", _each_of(height))
     right = right.drop("_height", "_width").withColumn("_matched", F.lit(True))
-    joined = left.join(right, [*keys, "_row", "_column"], how).where(F.col("_matched") | (width == 1))
-    return joined.drop("_height", "_width", "_row", "_column", "_matched")
+    # Blocks are small going in and large coming out, so Spark must not merge them by the size of their input.
+    block, tasks = [*keys, "_row", "_column"], task_count(left.sparkSession)
+    joined = left.repartition(tasks, *block).join(right.repartition(tasks, *block), block, how)
+    return joined.where(F.col("_matched") | (width == 1)).drop("_height", "_width", "_row", "_column", "_matched")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

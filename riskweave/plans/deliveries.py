@@ -57,7 +57,7 @@ def refresh_alerts(
     scores = tables.table_wide_scores(workspace)
 
     def alerts_of(mandates: DataFrame) -> DataFrame:
-        rows = features.rule_features(materialize(mandates.select(*TRANSACTION)), policy.limits)
+        rows = features.rule_features(features.Histories(materialize(mandates.select(*TRANSACTION))), policy.limits)
         return scoring.alert_columns(scoring.score(features.with_consistency(rows, scores, policy.limits), policy))
 
     table = UpsertTable(spark, workspace.path("alert_store"), ["transactionid"])

@@ -107,7 +107,7 @@ def _saved_rows(workspace: Workspace, stage: Stage) -> DataFrame:
 
 def _export(workspace: Workspace, stage: Stage) -> None:
     if not workspace.has(f"csv/{stage.table}"):
-        write_csv(_saved_rows(workspace, stage), workspace.path(f"csv/{stage.table}"), mode="overwrite")
+        write_csv(_saved_rows(workspace, stage), workspace.path(f"csv/{stage.table}"))
 
 
 def _measure(workspace: Workspace, stage: Stage) -> DataFrame:

@@ -17,6 +17,7 @@ from riskweave.functions.clock import moment
 from riskweave.operators import feedback, forest, learning, scoring
 from riskweave.operators.cleaning import TRANSACTION
 from riskweave.operators.columns import present, select_present
+from riskweave.operators.features import BASE_FEATURES, HISTORY_FEATURES
 from riskweave.plans import tables
 from riskweave.plans.alerts import alerts_user_scope
 from riskweave.session import side_by_side
@@ -36,7 +37,7 @@ def isolation_forest_fit(
     """Fit the isolation forest on the feature table, save it, and return its nodes."""
     workspace = Workspace(spark, input_dir, output_dir)
     folder = workspace.path("isolation_forest")
-    save_forest(forest.fit(_forest_inputs(tables.feature_table(workspace)), settings), folder)
+    save_forest(forest.fit(_forest_inputs(workspace), settings), folder)
     return load_forest(spark, folder).nodes
 
 
@@ -64,7 +65,7 @@ def score_with_saved_forest(
     """
     workspace = Workspace(spark, input_dir, output_dir)
     period = F.when(F.col("credttm") < moment(training_end), "fit").otherwise("new")
-    rows = _forest_inputs(tables.feature_table(workspace)).withColumn("period", period)
+    rows = _forest_inputs(workspace).withColumn("period", period)
     if model_dir is None:
         model_dir, past = workspace.path("calibrated_forest"), rows.where("period = 'fit'")
         save_forest(forest.calibrate(forest.fit(past, settings), past, settings.contamination), model_dir)
@@ -83,8 +84,9 @@ def hybrid_alerts(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Set rule alerts and model anomalies side by side, to find odd transactions that the rules let through."""
-    scored = scoring.score(tables.feature_table(Workspace(spark, input_dir, output_dir), policy.limits), policy)
-    flagged = _flag_oddest(_forest_inputs(scored, *scoring.DECISION), settings)
+    needed = [*forest.ANOMALY_FEATURES, *scoring.WATCHED_FEATURES]
+    scored = scoring.score(tables.feature_table(Workspace(spark, input_dir, output_dir), policy.limits, needed), policy)
+    flagged = _flag_oddest(materialize(scored.drop(*scoring.SIGNALS)), settings)
     by_rules, by_model = F.col("risk_level") != "LOW", F.col("anomaly_flag") == 1
     raised_by = F.when(by_rules & by_model, "BOTH").when(by_rules, "RULES").when(by_model, "MODEL").otherwise("NONE")
     return select_present(flagged, [*TRANSACTION, *scoring.DECISION, *_ANOMALY]).withColumn("raised_by", raised_by)
@@ -94,7 +96,7 @@ def explain_anomalies(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Tell analysts which features made each flagged transaction look odd, the most telling one first."""
-    rows = _forest_inputs(tables.feature_table(Workspace(spark, input_dir, output_dir)))
+    rows = _forest_inputs(Workspace(spark, input_dir, output_dir))
     model = forest.fit(rows, settings)
     anomalies = forest.flag_oddest(rows, model, settings.contamination).where("anomaly_flag = 1")
     return forest.explain(anomalies, model, keep=present(anomalies, [*TRANSACTION, "anomaly_score"]))
@@ -110,7 +112,8 @@ def fraud_classifier(
     workspace = Workspace(spark, input_dir, output_dir)
     is_earlier = F.col("credttm") < moment(training_end)
     split = F.when(F.isnull("label"), "unlabelled").when(is_earlier, "train").otherwise("test")
-    labelled = feedback.with_labels(scoring.score(tables.feature_table(workspace)), workspace.raw(DECISIONS))
+    features = tables.feature_table(workspace, only=[*BASE_FEATURES, *HISTORY_FEATURES])
+    labelled = feedback.with_labels(scoring.score(features), workspace.raw(DECISIONS))
     described = ["tblid", "transactionid", "split", "label"]
     rows = materialize(labelled.withColumn("split", split).select(*described, "risk_score", learning.model_inputs()))
 
@@ -135,8 +138,8 @@ def learn_rule_weights(
     return learning.rule_weights(feedback.with_labels(alerts, decisions), policy.weights)
 
 
-def _forest_inputs(features: DataFrame, *more: str) -> DataFrame:
-    return materialize(select_present(features, list(dict.fromkeys([*TRANSACTION, *forest.ANOMALY_FEATURES, *more]))))
+def _forest_inputs(workspace: Workspace) -> DataFrame:
+    return materialize(tables.feature_table(workspace, only=forest.ANOMALY_FEATURES))
 
 
 def _flag_oddest(rows: DataFrame, settings: ForestSettings) -> DataFrame:

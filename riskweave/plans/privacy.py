@@ -80,7 +80,7 @@ def alerts_pseudonymized(
         lambda: features.table_wide_scores(privacy.private_logins(workspace.raw(LOGINS))),
     )
     holdings = features.deposit_holdings(privacy.private_deposits(workspace.raw(DEPOSITS)).clean)
-    rows = features.rule_features(transactions, policy.limits, also=[holdings])
+    rows = features.rule_features(features.Histories(transactions), policy.limits, also=[holdings])
     scored = scoring.score(features.with_consistency(rows, scores, policy.limits), policy)
     alerts = scoring.alert_columns(scored, "total_fd_amount").withColumnRenamed("account_id", "account_hash")
     return workspace.save("private_alerts", alerts)

@@ -39,7 +39,7 @@ def split_payments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, limits: Limits = Limits()
 ) -> DataFrame:
     """Find large sums that pass the high-value rule because they are paid in several parts within 24 hours."""
-    return reports.split_payments(tables.transactions(Workspace(spark, input_dir, output_dir)).drop("usr_id"), limits)
+    return reports.split_payments(tables.histories(Workspace(spark, input_dir, output_dir)), limits)
 
 
 def review_turnaround(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,4 +93,5 @@ def rule_precision(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def approx_feature_percentiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate monthly percentiles of the scoring features, to set rule limits and to notice drift."""
-    return reports.feature_percentiles(tables.feature_table(Workspace(spark, input_dir, output_dir)))
+    workspace = Workspace(spark, input_dir, output_dir)
+    return reports.feature_percentiles(tables.feature_table(workspace, only=reports.DRIFT_FEATURES))

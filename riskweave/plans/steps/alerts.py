@@ -115,7 +115,8 @@ def fallback_transaction_id(spark: SparkSession, input_dir: str, output_dir: str
 def anomaly_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the numbers by which the isolation forest scores each transaction."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return tables.feature_table(workspace).select("tblid", *forest.feature_values(forest.ANOMALY_FEATURES))
+    rows = tables.feature_table(workspace, only=forest.ANOMALY_FEATURES)
+    return rows.select("tblid", *forest.feature_values(forest.ANOMALY_FEATURES))
 
 
 def anomaly_score(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,7 +131,7 @@ def anomaly_flag(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def _signal(workspace: Workspace, name: str) -> DataFrame:
     feature, _ = scoring.signals(Limits())[name]
-    return scoring.with_signals(tables.feature_table(workspace)).select("tblid", feature, name)
+    return scoring.with_signals(tables.feature_table(workspace, only=[feature])).select("tblid", feature, name)
 
 
 def _ledger(workspace: Workspace) -> DataFrame:

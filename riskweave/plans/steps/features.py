@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.config import Limits
-from riskweave.operators import features
+from riskweave.operators import features, profiles
 from riskweave.plans import tables
+from riskweave.sources.schemas import MANDATES
 from riskweave.sources.workspace import Workspace
 
 
@@ -100,14 +101,15 @@ def recurring_amount_flag(spark: SparkSession, input_dir: str, output_dir: str |
 def attach_deposits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach the sum, mean and number of the account's deposits."""
     workspace = Workspace(spark, input_dir, output_dir)
-    rows = tables.transactions(workspace).select("tblid", "account_id", "credttm")
-    return features.per_account(rows, [features.deposit_holdings(tables.deposits(workspace))])
+    histories = tables.histories(workspace, ["tblid", *MANDATES.required])
+    return histories.run([features.deposit_holdings(tables.deposits(workspace))])
 
 
 def attach_login_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach the device and login counts of the transaction's user."""
     workspace = Workspace(spark, input_dir, output_dir)
-    rows = features.with_login_profile(tables.transactions(workspace), tables.logins(workspace))
+    histories = tables.histories(workspace, tables.TRANSACTION_AND_USER)
+    rows = histories.with_user_numbers(histories.rows, profiles.login_profile(tables.logins(workspace)))
     return rows.select("tblid", "device_count", "total_logins")
 
 
@@ -124,4 +126,4 @@ def strong_auth_flag(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def _account_features(workspace: Workspace, *names: str) -> DataFrame:
-    return tables.feature_table(workspace).select("tblid", "account_id", *names)
+    return tables.feature_table(workspace, only=names).select("tblid", "account_id", *names)

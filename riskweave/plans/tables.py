@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from riskweave.config import Limits, Policy
 from riskweave.operators import cleaning, features, identity, point_in_time, scoring
 from riskweave.operators.cleaning import TRANSACTION
-from riskweave.operators.columns import select_present
+from riskweave.operators.columns import bind_columns, select_present, with_text_columns
+from riskweave.operators.features import Histories
 from riskweave.session import side_by_side
 from riskweave.sources.schemas import ACCOUNT_LINKS, DEPOSITS, LOGINS, MANDATES
 from riskweave.sources.storage import materialize
@@ -33,6 +34,7 @@ WORKLOAD = "workload_estimate"
 THRESHOLDS = "thresholds"
 PRODUCTION_ALERTS = "production_alerts"
 
+TRANSACTION_AND_USER = (*TRANSACTION, "usr_id")
 _NOTED_COLUMN = "high_value_flag"
 
 
@@ -67,12 +69,13 @@ def links(workspace: Workspace) -> DataFrame:
     return cleaning.clean_links(workspace.raw(ACCOUNT_LINKS))
 
 
-def transactions(workspace: Workspace, all_columns: bool = False) -> DataFrame:
-    """The clean mandates as a stored table, which is cheap to scan again. By default only what scoring needs."""
-    rows = mandates(workspace)
-    if not all_columns:
-        rows = select_present(rows, [*TRANSACTION, "usr_id"])
-    return rows if workspace.has(CLEAN_MANDATES) else materialize(rows)
+def histories(workspace: Workspace, columns: Sequence[str] | None = TRANSACTION) -> Histories:
+    """The clean mandates as account histories, with those of the columns that they have; with None, all."""
+    rows = mandates(workspace) if columns is None else select_present(mandates(workspace), columns)
+    if workspace.has(CLEAN_MANDATES):
+        return Histories.of_stored(rows)
+    origin = cleaning.normalize_ids(bind_columns(workspace.raw(MANDATES), MANDATES), ["account_id", "usr_id"])
+    return Histories.of_derived(rows, origin)
 
 
 def table_wide_scores(workspace: Workspace) -> dict[str, int]:
@@ -82,9 +85,10 @@ def table_wide_scores(workspace: Workspace) -> dict[str, int]:
 
 def transactions_and_login_moments(workspace: Workspace) -> list[DataFrame]:
     """The two stored tables from which features that look only backwards are derived."""
+    transactions = select_present(with_text_columns(mandates(workspace), "usr_id"), TRANSACTION_AND_USER)
     return side_by_side(
         workspace.spark,
-        lambda: transactions(workspace),
+        lambda: transactions if workspace.has(CLEAN_MANDATES) else materialize(transactions),
         lambda: materialize(point_in_time.login_moments(logins(workspace))),
     )
 
@@ -101,19 +105,25 @@ def has_features(workspace: Workspace, name: str, limits: Limits | None) -> bool
     return limits is None or workspace.load(name).schema[_NOTED_COLUMN].metadata.get("limits") == repr(limits)
 
 
-def feature_table(workspace: Workspace, limits: Limits | None = None, all_columns: bool = False) -> DataFrame:
-    """The transactions with their base and history features; without ``limits``, as saved or under the default ones."""
+def feature_table(workspace: Workspace, limits: Limits | None = None, only: Sequence[str] | None = None) -> DataFrame:
+    """The mandates with their base and history features; without ``limits``, as saved or under the default ones.
+
+    With ``only``, just the transaction's key columns and the named features are derived and returned.
+    """
     if has_features(workspace, HISTORY_FEATURES, limits):
-        return workspace.load(HISTORY_FEATURES)
-    rows, scores = _transactions_and_scores(workspace, all_columns)
-    return features.all_features(rows, logins(workspace), deposits(workspace), scores, limits or Limits())
+        rows = workspace.load(HISTORY_FEATURES)
+    else:
+        columns = only and (TRANSACTION_AND_USER if set(only) & set(features.USER_FEATURES) else TRANSACTION)
+        accounts, scores = _histories_and_scores(workspace, columns)
+        rows = features.all_features(accounts, logins(workspace), deposits(workspace), scores, limits or Limits())
+    return rows if only is None else select_present(rows, [*TRANSACTION, *only])
 
 
 def saved_features(workspace: Workspace, limits: Limits | None = None) -> DataFrame:
     """The ``feature_table`` with all mandate columns, which is saved first if it hasn't been."""
     if has_features(workspace, HISTORY_FEATURES, limits):
         return workspace.load(HISTORY_FEATURES)
-    make = partial(feature_table, workspace, limits, all_columns=True)
+    make = partial(feature_table, workspace, limits)
     return save_features(workspace, HISTORY_FEATURES, limits or Limits(), make)
 
 
@@ -121,8 +131,8 @@ def rule_features(workspace: Workspace, limits: Limits) -> DataFrame:
     """The transactions with at least what the rules need under these limits. That takes no deposits."""
     if has_features(workspace, HISTORY_FEATURES, limits):
         return workspace.load(HISTORY_FEATURES)
-    rows, scores = _transactions_and_scores(workspace)
-    return features.with_consistency(features.rule_features(rows, limits), scores, limits)
+    accounts, scores = _histories_and_scores(workspace)
+    return features.with_consistency(features.rule_features(accounts, limits), scores, limits)
 
 
 def new_alerts(workspace: Workspace, policy: Policy = Policy()) -> DataFrame:
@@ -140,10 +150,8 @@ def saved_alerts(workspace: Workspace) -> DataFrame:
     return workspace.saved(ALERTS, lambda: alerts(workspace))
 
 
-def _transactions_and_scores(workspace: Workspace, all_columns: bool = False) -> list:
-    return side_by_side(
-        workspace.spark, lambda: transactions(workspace, all_columns), lambda: table_wide_scores(workspace)
-    )
+def _histories_and_scores(workspace: Workspace, columns: Sequence[str] | None = TRANSACTION) -> list:
+    return side_by_side(workspace.spark, lambda: histories(workspace, columns), lambda: table_wide_scores(workspace))
 
 
 def _saved_or(workspace: Workspace, name: str, derive: Callable[[], DataFrame]) -> DataFrame:

@@ -91,7 +91,7 @@ def production_alerts(
     if config_path is None:
         config_path = _tuned_config(workspace, policy)
     thresholds = threshold_files.read_thresholds(spark, config_path)
-    rows = tables.feature_table(workspace, policy.limits, all_columns=True)
+    rows = tables.feature_table(workspace, policy.limits)
     scored = scoring.score(rows, replace(policy, thresholds=thresholds))
     applied = {"high_threshold": F.lit(thresholds.high), "medium_threshold": F.lit(thresholds.medium)}
     saved = workspace.save(tables.PRODUCTION_ALERTS, scored.withColumns(applied))

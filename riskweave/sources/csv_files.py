@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.sources.storage import write_table
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -16,12 +18,11 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = (), mode: str = "errorifexists") -> None:
-    """Write a folder of files that, read in name order, hold the rows sorted by ``order``."""
+def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+    """Write files in place of an earlier export. Read in name order, they hold the rows sorted by ``order``."""
     if order:
         rows = rows.orderBy(*[F.asc_nulls_last(name) for name in order])
-    writer = rows.write.mode(mode).options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(folder, emptyValue="")
+    write_table(rows, folder, "csv", **_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 def read_csv(spark: SparkSession, location: str, types: Mapping[str, str]) -> DataFrame:

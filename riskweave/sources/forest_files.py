@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.forest import Forest
-from riskweave.sources.storage import is_complete, replacing
+from riskweave.sources.storage import is_complete, write_table
 
 
 def save_forest(forest: Forest, folder: str) -> None:
@@ -14,13 +14,13 @@ def save_forest(forest: Forest, folder: str) -> None:
 
     The description goes last, and inside the node table's folder, so it can never describe other nodes than its own.
     """
-    replacing(forest.nodes).parquet(folder)
+    write_table(forest.nodes, folder)
     description = forest.nodes.sparkSession.range(0, 1, 1, 1).select(
         F.lit(list(forest.features)).alias("features"),
         F.lit(forest.sample_size).alias("sample_size"),
         F.lit(forest.cutoff).cast("double").alias("cutoff"),
     )
-    replacing(description).parquet(_description_folder(folder))
+    write_table(description, _description_folder(folder))
 
 
 def load_forest(spark: SparkSession, folder: str) -> Forest:

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -66,9 +66,16 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a job's earlier result, and leaves the marker even where the cluster has that off."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def write_table(rows: DataFrame, folder: str, file_format: str = "parquet", **options: str) -> None:
+    """Write a result in place of an earlier one. A folder that holds anything else is left alone."""
+    file_system, path = _locate(rows.sparkSession, folder)
+    if file_system.exists(path):
+        _, written_by_spark = _locate(rows.sparkSession, f"{folder}/{{part-*,_*,.*.crc}}")
+        if len(file_system.globStatus(written_by_spark)) != len(file_system.listStatus(path)):
+            raise FileExistsError(f"{folder} holds something other than an earlier result, so it is not replaced")
+    # The marker is needed even where the cluster has it switched off.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(folder, file_format, "overwrite", **options)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

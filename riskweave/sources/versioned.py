@@ -45,7 +45,7 @@ class AppendTable:
         if version is None:
             version = max(versions, default=-1) + 1
         if version not in versions:
-            storage.replacing(self._stored_form(rows, version, versions)).parquet(self._path(version))
+            storage.write_table(self._stored_form(rows, version, versions), self._path(version))
         return self.spark.read.schema(rows.schema).parquet(self._path(version))
 
     def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:

@@ -22,6 +22,7 @@ class Workspace:
         self.spark = spark
         self.input_dir = str(input_dir).rstrip("/")
         self.output_dir = str(output_dir).rstrip("/") if output_dir else storage.new_folder(spark, "output")
+        self._raw: dict[Feed, DataFrame] = {}
 
     def input_path(self, feed: Feed) -> str:
         """The location of a raw table. Parquet wins where there are both formats."""
@@ -29,9 +30,12 @@ class Workspace:
         return csv if storage.exists(self.spark, csv) and not storage.exists(self.spark, parquet) else parquet
 
     def raw(self, feed: Feed) -> DataFrame:
-        """A raw table as it was delivered."""
-        path = self.input_path(feed)
-        return read_csv(self.spark, path, feed.types) if path.endswith(".csv") else self.spark.read.parquet(path)
+        """A raw table as it was delivered. Its files are listed once, so all parts of a job see the same ones."""
+        if feed not in self._raw:
+            path = self.input_path(feed)
+            is_csv = path.endswith(".csv")
+            self._raw[feed] = read_csv(self.spark, path, feed.types) if is_csv else self.spark.read.parquet(path)
+        return self._raw[feed]
 
     def path(self, name: str) -> str:
         """The location of a result."""
@@ -43,7 +47,7 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result in place of any earlier one, and return it as read from its files."""
-        storage.replacing(rows).parquet(self.path(name))
+        storage.write_table(rows, self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def build(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:

@@ -18,10 +18,9 @@ from riskweave.sources.workspace import Workspace
 from riskweave.streaming.runner import Pace, run_stream, transaction_stream
 
 _EVENT = ("tblid", "account_id", "credttm")
-_VELOCITY = (
-    *("txn_count_24h", "txn_count_7d", "txn_count_24h_prev", "txn_count_7d_prev"),
-    *("time_diff_minutes", "rapid_repeat_flag", "dormant_flag"),
-)
+_VELOCITY = """
+    txn_count_24h txn_count_7d txn_count_24h_prev txn_count_7d_prev time_diff_minutes rapid_repeat_flag dormant_flag
+""".split()
 
 
 def stream_velocity_features(
@@ -71,7 +70,7 @@ def velocity_changes(new: DataFrame, stored: DataFrame | None, limits: Limits =
     """
 
     def derive(events: DataFrame) -> DataFrame:
-        rows = features.per_account(events, [features.velocity, features.prior_activity], limits)
+        rows = features.Histories(events).run([features.velocity, features.prior_activity], limits)
         return rows.withColumns(features.gaps()).withColumns(features.gap_flags(limits))
 
     if stored is None:

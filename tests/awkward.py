@@ -43,6 +43,7 @@ GAPS = [
 BAD_TIMES = [None, "", "2025-02-30", "2025-01-01 24:00:00", "0000-01-01", "31/12/2024", "2025", "2025-01-01+05:30"]
 ODD_AMOUNTS = [None, " ", "nan", "inf", "12d", "1e999", "1.2.3", "0", "-0", "-40", "₹1,23,456.50", "2.5E+05", ".5"]
 ODD_TEXT = [None, "", " padded ", 'a "quoted", text', "back\\slash\\", "two\nlines", "dos\r\nline\r", "नाम", "#", '"']
+ODD_TEXT += ["lone\rreturn", '""', "next\x85line", "\0"]
 
 
 def write_table(path: Path, feed: Feed, rows: list[dict]) -> None:

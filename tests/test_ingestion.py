@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from riskweave.operators import cleaning, quality
+from riskweave.operators import cleaning, features, quality
 from riskweave.operators.columns import normalize_columns
 from riskweave.plans import ingestion, privacy
 from riskweave.plans.alerts import score_alerts
@@ -70,6 +70,22 @@ def test_outputs_are_sorted_and_a_rerun_replaces_them(spark, small_dir, awkward_
         assert keys and keys == sorted(keys)
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, awkward_dir, tmp_path):
+    (tmp_path / "clean_logins").mkdir()
+    (tmp_path / "clean_logins" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        ingestion.ingest_logins(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "clean_logins" / "notes.txt").exists()
+
+
+def test_features_take_the_hash_as_the_account_and_do_without_logins_or_deposits(spark, awkward_dir):
+    histories = features.Histories.of_stored(privacy.privacy_clean_mandates(spark, awkward_dir))
+    rows = features.base_features(histories, spark.range(1), spark.range(1).toDF("fd_amount"))
+    assert rows.where("fd_count = 0 and total_logins = 0").count() == len(stated("alerts_pseudonymized", awkward_dir))
+    with pytest.raises(ValueError, match="required columns: account_id, credttm, colltnamt"):
+        features.Histories.of_stored(spark.range(1))
+
+
 def test_the_export_is_standard_csv_in_order(spark, awkward_dir, tmp_path):
     ingestion.csv_export_round_trip(spark, awkward_dir, str(tmp_path))
     exported = []

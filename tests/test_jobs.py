@@ -39,8 +39,10 @@ def test_empty_tables(spark, empty_dir, name):
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
-def test_all_account_features_share_one_shuffle(spark, small_dir):
-    assert physical_plan(JOBS["net_risk_score"](spark, small_dir)).count("Exchange") == 1
+def test_scoring_shuffles_once_to_remove_repeats_and_once_for_all_account_features(spark, small_dir):
+    plan = physical_plan(JOBS["net_risk_score"](spark, small_dir))
+    assert re.findall(r"Exchange \w+\((\w+)#", plan) == ["account_id", "transactionid"]
+    assert plan.count("Exchange") == 2
 
 
 def test_repeats_are_thinned_before_the_shuffle_and_unused_columns_are_not_read(spark, small_dir):
@@ -61,5 +63,5 @@ def test_options_change_single_fields():
 
 def test_the_command_line_runs_a_job_and_exports_it(spark, small_dir, tmp_path):
     cli.main(["threshold_sweep", small_dir, f"{tmp_path}/out", "--set", "grid.highs=[5]", "--csv", f"{tmp_path}/csv"])
-    rows = [row for part in (tmp_path / "csv").glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    rows = [row for part in tmp_path.glob("csv/*/*.csv") for row in csv.DictReader(part.read_text().splitlines())]
     assert sorted(row["medium_threshold"] for row in rows) == ["2", "3", "4"]

@@ -118,5 +118,5 @@ def test_predecessors_are_found_in_any_order_of_arrival(spark, time):
         expected.append(
             {"tblid": number, "prev_txn_time": max(earlier, default=None), "txn_count_24h_prev": min(in_day, 4)}
         )
-    found = on_arrival.rule_features(materialize(rows.where("tblid >= 40")), rows.where("tblid < 40"), block_rows=7)
+    found = on_arrival.rule_features(materialize(rows.where("tblid >= 40")), rows.where("tblid < 40"))
     assert_same(found.select(*expected[0]), expected)
