@@ -7,9 +7,10 @@ found to be few. That ends the long tail of passes that chains of nodes would ot
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,31 +53,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that can be reached from one of the sources: the fewest ``hops``, and that ``source``.
 
-    ``sources`` has one row per node to start from, with its name as ``source``. The smallest name wins a tie. The
-    search advances one hop per pass and drops the edges that it has used. After 4, 8, 16... hops, the components of
-    what is left are found, and the small ones are finished in parallel.
+    ``sources`` has one row per node to start from, with its name as ``source``. The smallest name wins a tie.
+
+    The search advances one hop per pass and drops the edges that it has used, which soon consumes the well-connected
+    bulk of a graph. Once little is left, or progress has slowed to a crawl along chains, it goes on piece by piece.
     """
     limit = piece_limit(edges.sparkSession)
-    edges, frontier = materialize(edges), materialize(sources.select("node", "source"))
-    settled = []
-    for hops in count():
-        settled.append(frontier.withColumn("hops", F.lit(hops)))
-        tagged = materialize(_tag_ends(edges, frontier, "source"))
-        remaining = tagged.count()
-        if hops > 0 and remaining <= limit:
-            settled.append(_finish_search(tagged.withColumn("piece", F.lit(0)), hops))
+    start = F.struct(F.lit(0).alias("hops"), "source").alias("route")
+    edges, settled, sizes = materialize(edges), [materialize(sources.select("node", start))], []
+    while not settled[-1].isEmpty():
+        tagged = materialize(_tag_ends(edges, settled[-1], "route"))
+        sizes.append(tagged.count())
+        leaving = tagged.where(F.isnull("a_route") != F.isnull("b_route"))
+        far_end = F.when(F.isnull("a_route"), F.col("a")).otherwise(F.col("b")).alias("node")
+        reached = leaving.groupBy(far_end).agg(F.min(F.coalesce("a_route", "b_route")).alias("route"))
+        settled.append(materialize(reached.withColumn("route", F.col("route").withField("hops", F.lit(len(settled))))))
+        edges = tagged.where("a_route is null and b_route is null").select("a", "b")
+        if sizes[-1] <= limit:
+            settled.append(_routes_within_pieces(edges.withColumn("piece", F.lit(0)), settled.pop()))
             break
-        if hops >= 4 and hops.bit_count() == 1:
-            tagged = _with_pieces(tagged, limit, pieces=remaining // limit + 1)
-            settled.append(_finish_search(tagged.where(F.isnotnull("piece")), hops))
-            tagged = tagged.where(F.isnull("piece"))
-        leaving = tagged.where(F.isnull("a_source") != F.isnull("b_source"))
-        far_end = F.when(F.isnull("a_source"), F.col("a")).otherwise(F.col("b")).alias("node")
-        frontier = materialize(leaving.groupBy(far_end).agg(F.min(F.coalesce("a_source", "b_source")).alias("source")))
-        if frontier.isEmpty():
+        if _is_crawling(sizes):
+            settled.append(_routes_across_pieces(_with_pieces(edges, limit, sizes[-1]), settled.pop()))
             break
-        edges = tagged.where("a_source is null and b_source is null").select("a", "b")
-    return reduce(DataFrame.unionByName, settled)
+    return reduce(DataFrame.unionByName, settled).select("node", "route.*")
+
+
+def _is_crawling(sizes: Sequence[int]) -> bool:
+    """Whether the last two passes used up little of the graph, and hardly more than the two before."""
+    if len(sizes) < 5:
+        return False
+    recently, before = sizes[-3] - sizes[-1], sizes[-5] - sizes[-3]
+    return recently < 0.1 * sizes[-1] and recently < 1.5 * before
 
 
 def _tag_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -88,18 +95,39 @@ def _tag_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return tagged
 
 
-def _with_pieces(edges: DataFrame, limit: int, pieces: int) -> DataFrame:
-    """Deal the components of at most ``limit`` edges out to numbered pieces. Larger ones get no ``piece``."""
-    labels = connected_components(edges.select("a", "b")).withColumnRenamed("node", "a")
-    labelled = materialize(lookup(edges, labels, ["a"], "inner"))
+def _with_pieces(edges: DataFrame, limit: int, size: int) -> DataFrame:
+    """Deal the edges out to pieces of about ``limit`` edges, keeping long stretches of each chain together.
+
+    Leaving out a few edges at random breaks chains into stretches. The edges of a stretch that is still too large are
+    dealt out one by one. Every edge gets a ``piece``, so this affects only the number of passes.
+    """
+    own_hash = F.xxhash64("a", "b")
+    stretches = connected_components(edges.where(F.pmod(own_hash, limit // 4) != 0)).withColumnRenamed("node", "a")
+    labelled = materialize(lookup(edges, stretches, ["a"]))
     small = labelled.groupBy("component").count().where(F.col("count") <= limit)
-    dealt = small.select("component", F.pmod(F.xxhash64("component"), pieces).alias("piece"))
-    return materialize(lookup(labelled, dealt, ["component"]).drop("component"))
+    piece = F.pmod(F.when(F.isnull("count"), own_hash).otherwise(F.xxhash64("component")), 2 * size // limit + 1)
+    return materialize(lookup(labelled, small, ["component"]).select("a", "b", piece.alias("piece")))
+
+
+def _routes_across_pieces(edges: DataFrame, routes: DataFrame) -> DataFrame:
+    """Search every piece from its improved nodes, until no route improves. A pass takes a route across a stretch."""
+    improved = routes
+    while not improved.isEmpty():
+        offers = _routes_within_pieces(edges, improved).withColumnRenamed("route", "offer")
+        compared = routes.unionByName(offers, allowMissingColumns=True).groupBy("node")
+        compared = materialize(
+            compared.agg(F.min("route").alias("before"), F.min(F.least("route", "offer")).alias("route"))
+        )
+        routes, improved = compared.drop("before"), compared.where("not route <=> before").drop("before")
+    return routes
 
 
-def _finish_search(pieces: DataFrame, hops_so_far: int) -> DataFrame:
-    found = pieces.groupBy("piece").applyInArrow(_search, "node string, source string, hops int")
-    return found.withColumn("hops", F.col("hops") + hops_so_far)
+def _routes_within_pieces(edges: DataFrame, routes: DataFrame) -> DataFrame:
+    """The given routes, and per piece the best way of extending them to each of its other nodes."""
+    tagged = _tag_ends(edges, routes, "route")
+    return routes.union(
+        tagged.groupBy("piece").applyInArrow(_search, "node string, route struct<hops:int,source:string>")
+    )
 
 
 def _neighbours(edges: pa.Table) -> dict[str, list[str]]:
@@ -123,17 +151,17 @@ def _label(edges: pa.Table) -> pa.Table:
 
 
 def _search(edges: pa.Table) -> pa.Table:
-    neighbours = _neighbours(edges)
-    ends = (zip(edges[end].to_pylist(), edges[f"{end}_source"].to_pylist()) for end in "ab")
-    frontier = {node: source for tags in ends for node, source in tags if source is not None}
-    seen, found, hops = set(frontier), [], 0
-    while frontier:
-        reached, hops = {}, hops + 1
-        for node, source in frontier.items():
+    ends = (zip(edges[end].to_pylist(), edges[f"{end}_route"].to_pylist()) for end in "ab")
+    given = {node: (route["hops"], route["source"]) for tags in ends for node, route in tags if route}
+    neighbours = _neighbours(edges) if given else {}
+    best, waiting = {}, sorted((*route, node) for node, route in given.items())
+    while waiting:
+        hops, source, node = heapq.heappop(waiting)
+        if node not in best:
+            best[node] = hops, source
             for other in neighbours[node]:
-                if other not in seen:
-                    reached[other] = min(source, reached.get(other, source))
-        found.extend({"node": node, "source": source, "hops": hops} for node, source in reached.items())
-        seen.update(reached)
-        frontier = reached
-    return pa.Table.from_pylist(found, pa.schema({"node": pa.string(), "source": pa.string(), "hops": pa.int32()}))
+                if other not in best:
+                    heapq.heappush(waiting, (hops + 1, source, other))
+    found = {node: route for node, route in best.items() if route != given.get(node)}
+    route_type = pa.struct({"hops": pa.int32(), "source": pa.string()})
+    return pa.table({"node": pa.array(list(found), pa.string()), "route": pa.array(list(found.values()), route_type)})

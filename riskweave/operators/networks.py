@@ -9,6 +9,7 @@ from riskweave.operators.graph import connected_components, nearest_source
 from riskweave.operators.identity import CUSTOMER_NUMBER
 from riskweave.operators.profiles import DEVICE
 from riskweave.operators.skew import lookup
+from riskweave.session import side_by_side
 from riskweave.sources.storage import materialize
 
 
@@ -21,7 +22,8 @@ def customer_clusters(identifiers: DataFrame, links: DataFrame, customer_numbers
     edges = links.dropna().select(account, _node("user", "usr_id").alias("b"))
     edges = edges.union(customer_numbers.select(account, _node("cif", CUSTOMER_NUMBER)))
     nodes = identifiers.select("kind", "identifier", F.concat_ws(":", "kind", "identifier").alias("node"))
-    labelled = nodes.join(connected_components(edges), "node", "left")
+    stored, labels = side_by_side(edges.sparkSession, lambda: materialize(nodes), lambda: connected_components(edges))
+    labelled = stored.join(labels, "node", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"),

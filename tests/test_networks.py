@@ -54,7 +54,7 @@ def test_components_of_long_chains_and_stars(spark, any_group_size):
 
 
 def test_distances_have_no_limit_and_ties_go_to_the_smallest_source(spark, any_group_size):
-    edges = chain("long", 42) + chain("short", 20) + chain("both", 16) + chain("none", 5) + tangle()
+    edges = chain("long", 90) + chain("short", 20) + chain("both", 16) + chain("none", 5) + tangle()
     sources = ["long0", "short0", "both0", "both16", "s7", "s3", "r1", "alone"]
     starts = spark.createDataFrame([(node, node) for node in sources], ["node", "source"])
     expected = [
