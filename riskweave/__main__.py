@@ -1,4 +1,4 @@
-"""``python -m riskweave``, and the file to hand to ``spark-submit``."""
+"""``python -m riskweave``."""
 
 from riskweave.cli import main
 

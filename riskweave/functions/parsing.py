@@ -16,6 +16,7 @@ CURRENCY_MARKS = (",", "₹")
 
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _PLAIN_NUMBER = r"^\d{1,18}+(?:\.\d++)?\z"
+_LEFT_OUT = r"(?iU)^\s*+(?:nan)?\s*+\z"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _YEAR_FIRST = rf"^(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]{_TIME_OF_DAY})?\z"
 _MONTH_FIRST = rf"^(\d\d)/(\d\d)/(?!0000)(\d{{4}})((?:[ T]{_TIME_OF_DAY})?)\z"
@@ -60,7 +61,8 @@ def parse_amount(text: Column | str) -> Column:
 def is_junk_amount(text: Column | str) -> Column:
     """True for text that is neither an amount nor a way of leaving it out (null, blank or ``'nan'``)."""
     written = as_text(text)
-    is_junk = ~F.lower(trim(_without_currency_marks(written))).isin("", "nan") & parse_amount(written).isNull()
+    bare = _without_currency_marks(written)
+    is_junk = ~bare.rlike(_LEFT_OUT) & parse_number(bare).isNull()
     return F.when(~written.rlike(_PLAIN_NUMBER), is_junk).otherwise(False)
 
 

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.config import Policy, ThresholdGrid, Thresholds
+from riskweave.config import Limits, Policy, ThresholdGrid, Thresholds
 from riskweave.functions.clock import month_of
 from riskweave.functions.numeric import flag
 from riskweave.operators import scoring
@@ -137,28 +137,32 @@ def rule_limit_sweep(
     scored_features: DataFrame, policy: Policy = Policy(), trial_limits: Mapping[str, Sequence[int]] = TRIAL_LIMITS
 ) -> DataFrame:
     """Per rule and trial limit, the alerts that there would be with only that limit changed."""
-    balance = scoring.rule_points(policy.weights) - scoring.suppressor_points()
-    high, medium = policy.thresholds.high, policy.thresholds.medium
-    flags, levels, trials = {}, {}, []
-    for rule, values in trial_limits.items():
-        for value in values:
-            limits = replace(policy.limits, **{RULE_LIMITS[rule]: value})
-            feature, above = scoring.signals(limits)[rule]
-            fired, level = f"_fired_{len(trials)}", f"_level_{len(trials)}"
-            flags[fired] = flag(regulatory_flags(limits).get(feature, F.col(feature)) > above)
-            lost = (F.col(rule) - F.col(fired)) * getattr(policy.weights, rule)
-            levels[level] = scoring.risk_level(scoring.net_score(F.col("_balance"), lost), high, medium)
-            trials.append(
-                {
-                    "rule_name": f"'{rule}'",
-                    "trial_limit": str(value),
-                    "fired": f"count_if({fired} = 1)",
-                    "high_alerts": f"count_if({level} = 'HIGH')",
-                    "medium_alerts": f"count_if({level} = 'MEDIUM')",
-                    "level_changes": f"count_if({level} != risk_level)",
-                }
-            )
-    return _run_trials(scored_features.withColumns({"_balance": balance, **flags}).withColumns(levels), trials)
+    cases = [(rule, value) for rule, values in trial_limits.items() for value in values]
+    flags = [_fires(rule, replace(policy.limits, **{RULE_LIMITS[rule]: value})) for rule, value in cases]
+    balance = (scoring.rule_points(policy.weights) - scoring.suppressor_points()).alias("balance")
+    # Transactions that agree in every flag are alike in all trials, and there are only a few thousand such patterns.
+    named_flags = [fires.alias(f"fires_{number}") for number, fires in enumerate(flags)]
+    patterns = scored_features.groupBy(balance, "risk_level", *scoring.RULES, *named_flags).count()
+
+    def transactions(condition: str) -> str:
+        return f"coalesce(sum(if({condition}, count, 0)), 0)"
+
+    levels, trials = {}, []
+    for number, (rule, value) in enumerate(cases):
+        lost = (F.col(rule) - F.col(f"fires_{number}")) * getattr(policy.weights, rule)
+        score = scoring.net_score(F.col("balance"), lost)
+        levels[f"level_{number}"] = scoring.risk_level(score, policy.thresholds.high, policy.thresholds.medium)
+        trials.append(
+            {
+                "rule_name": f"'{rule}'",
+                "trial_limit": str(value),
+                "fired": transactions(f"fires_{number} = 1"),
+                "high_alerts": transactions(f"level_{number} = 'HIGH'"),
+                "medium_alerts": transactions(f"level_{number} = 'MEDIUM'"),
+                "level_changes": transactions(f"level_{number} != risk_level"),
+            }
+        )
+    return _run_trials(patterns.withColumns(levels), trials)
 
 
 def levels_by_score(configs: DataFrame, top_score: int) -> DataFrame:
@@ -186,6 +190,12 @@ def compare_configs(alerts: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
+def _fires(rule: str, limits: Limits) -> Column:
+    """A rule's flag under other limits, from the measurements and not from the stored flags."""
+    feature, above = scoring.signals(limits)[rule]
+    return flag(regulatory_flags(limits).get(feature, F.col(feature)) > above)
+
+
 def _preference(high_alerts: Column, medium_alerts: Column) -> Column:
     """Sort key of a pair, the best first; null if it raises no alert. Whole numbers keep ties exact."""
     alerts = high_alerts + medium_alerts
