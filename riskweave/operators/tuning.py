@@ -16,6 +16,7 @@ from riskweave.functions.clock import month_of
 from riskweave.functions.numeric import flag
 from riskweave.operators import scoring
 from riskweave.operators.features import regulatory_flags
+from riskweave.operators.skew import lookup
 from riskweave.sources.storage import materialize
 
 PAIR = ("high_threshold", "medium_threshold")
@@ -182,7 +183,7 @@ def compare_configs(alerts: DataFrame, configs: DataFrame) -> DataFrame:
     )
     per_account = materialize(per_account)
     top_score = per_account.agg(F.max("risk_score")).first()[0] or 0
-    moves = per_account.join(levels_by_score(configs, top_score), "risk_score")
+    moves = lookup(per_account, levels_by_score(configs, top_score), ["risk_score"], "inner")
     return moves.groupBy("config_id", "risk_level", "shadow_risk_level").agg(
         F.sum("transactions").alias("transactions"),
         F.count_distinct("account_id").alias("accounts"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.config import Policy
 from riskweave.functions.clock import hour_of
 from riskweave.operators import features, on_arrival, scoring, tuning
+from riskweave.operators.skew import busy_keys, lookup
 from riskweave.plans import tables
 from riskweave.sources.schemas import THRESHOLD_CONFIGS
 from riskweave.sources.threshold_files import usable_configs
@@ -52,9 +53,11 @@ def stream_shadow_monitor(
 
     def update(new: DataFrame, version: int) -> None:
         counted = score(new, version).groupBy(hour_of("credttm").alias("hour_start"), "risk_score").count()
-        changed_hours = score_counts.write(counted, version).select("hour_start").distinct()
+        added = score_counts.write(counted, version)
+        changed_hours = added.select("hour_start").distinct()
         counts = score_counts.read(before=version + 1).join(changed_hours, "hour_start", "left_semi")
-        hours = counts.join(levels, "risk_score").groupBy("config_id", "hour_start").agg(
+        leveled = lookup(counts, levels, ["risk_score"], "inner", busy_keys(added, ["risk_score"]))
+        hours = leveled.groupBy("config_id", "hour_start").agg(
             F.sum("count").alias("total_txn"), at("HIGH").alias("high_alerts"), at("MEDIUM").alias("medium_alerts")
         )
         summary.write(hours.withColumn("alert_rate", tuning.alert_rate()), version)

@@ -13,6 +13,8 @@ from riskweave.sources.versioned import UpsertTable
 from riskweave.sources.workspace import Workspace
 from riskweave.streaming.runner import Pace, read_stream, run_stream, usable_mandates
 
+SALTS = 1_024
+
 
 def stream_feedback_join(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
@@ -30,14 +32,14 @@ def reviewed_transactions(mandates: DataFrame, decisions: DataFrame) -> DataFram
     A stream-stream join would have to keep every row of both sides for ever. Here both are aggregated into one small
     entry per transaction id, in which whichever side comes first waits for the other.
     """
-    # Repeats are dropped per input split first, so that the copies of one decision don't all go to one task.
+    # Repeats are dropped per salt first, so that the copies of one decision don't all go to one task.
     decisions = decisions.select(
         "transactionid",
         "decision_id",
         decision_record().alias("decision"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), SALTS).alias("salt"),
     )
-    decisions = decisions.dropDuplicates(["decision_id", "split"]).dropDuplicates(["decision_id"])
+    decisions = decisions.dropDuplicates(["decision_id", "salt"]).dropDuplicates(["decision_id"])
     transactions = mandates.select("transactionid", F.struct(*TRANSACTION).alias("transaction"))
     both = transactions.unionByName(decisions, allowMissingColumns=True).where(F.isnotnull("transactionid"))
     entries = both.groupBy("transactionid").agg(
