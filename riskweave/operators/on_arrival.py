@@ -22,7 +22,6 @@ from riskweave.operators import features
 from riskweave.operators.point_in_time import moment_terms, zscore
 from riskweave.operators.sequences import Sequences, over_sequences, with_position_in_group
 from riskweave.operators.skew import busy_keys, lookup
-from riskweave.session import side_by_side
 from riskweave.sources.storage import materialize
 
 # How many later arrivals a row can skip in the first stage.
@@ -35,16 +34,13 @@ def rule_features(new: DataFrame, history: DataFrame | None, limits: Limits = Li
     """Add the features that the rules use to stored new transactions, given all those of earlier batches."""
     count = limits.velocity_count + 1
     past = None if history is None else _past_of_accounts(history, new)
-    arrivals, nearby = side_by_side(
-        new.sparkSession,
-        lambda: materialize(_amounts_so_far(new, past, limits)),
-        lambda: materialize(_latest_among_neighbours(new, past, count)),
-    )
-    latest = nearby.where("is_new and is_certain").select("tblid", "latest")
-    if not nearby.where("is_new and not is_certain").isEmpty():
-        latest = latest.union(_latest_among_all(nearby, count))
-    rows = arrivals.join(latest, "tblid", "left").withColumns(features.from_latest_times("latest", limits))
-    return features.with_gap_features(rows.drop("latest"), limits)
+    arrivals = materialize(_amounts_so_far(new, past, limits))
+    nearby = materialize(_latest_among_neighbours(arrivals, past, count))
+    rows, left_open = nearby.where("is_new and is_certain"), nearby.where("is_new and not is_certain")
+    if not left_open.isEmpty():
+        rows = rows.unionByName(left_open.drop("latest").join(_latest_among_all(nearby, count), "tblid", "left"))
+    rows = rows.withColumns(features.from_latest_times("latest", limits)).drop("latest", "is_new", "is_certain")
+    return features.with_gap_features(rows, limits)
 
 
 def _past_of_accounts(history: DataFrame, new: DataFrame) -> DataFrame:
@@ -91,12 +87,13 @@ def _latest_among_neighbours(new: DataFrame, past: DataFrame | None, count: int)
 
     The result ``is_certain`` if there are enough times, or if the neighbours reach back to the account's first row.
     """
-    events = new.select(*_EVENT, F.lit(True).alias("is_new"))
+    events = new.withColumn("is_new", F.lit(True))
     if past is not None:
         newest_first = Window.partitionBy("account_id").orderBy(F.desc("credttm"), F.desc("tblid"))
         older = past.where("credttm < first_new").withColumn("age", F.row_number().over(newest_first))
         in_reach = past.where("credttm >= first_new").union(older.where(F.col("age") <= count).drop("age"))
-        events = materialize(events.union(in_reach.select(*_EVENT, F.lit(False))))
+        earlier = in_reach.select(*_EVENT, F.lit(False).alias("is_new"))
+        events = events.unionByName(materialize(earlier), allowMissingColumns=True)
     reach = count + SPARE_NEIGHBOURS
     arrival = F.struct("is_new", "tblid", "credttm")
     rows = over_sequences(
@@ -134,4 +131,6 @@ def _latest_among_all(nearby: DataFrame, count: int) -> DataFrame:
         *_RUN, "tblid", f"explode(sequence(greatest(rank - {count - 1}, 1), rank)) as rank"
     )
     found = lookup(wanted, ranked.where("not seeks").select(*_RUN, "rank", "credttm"), [*_RUN, "rank"], "inner")
-    return found.groupBy("tblid").agg(F.slice(F.sort_array(F.collect_list("credttm"), asc=False), 1, count))
+    # A row finds at most ``count`` times on each level, which bounds this list.
+    latest = F.slice(F.sort_array(F.collect_list("credttm"), asc=False), 1, count)
+    return found.groupBy("tblid").agg(latest.alias("latest"))

@@ -197,7 +197,8 @@ def over_sequences(
         return derive(rows, Sequences(keys, order))
     ordinary = derive(rows.where(~slicing.is_busy), Sequences(keys, order))
     busy = slicing.assign(rows.where(slicing.is_busy))
-    return ordinary.unionByName(derive(busy, SlicedSequences(keys, order, slicing)).drop(_SLICE))
+    # The slices' tasks are the less even ones, so they start first.
+    return derive(busy, SlicedSequences(keys, order, slicing)).select(*ordinary.columns).union(ordinary)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, weight: str | None = None) -> DataFrame:

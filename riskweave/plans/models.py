@@ -86,7 +86,8 @@ def hybrid_alerts(
     """Set rule alerts and model anomalies side by side, to find odd transactions that the rules let through."""
     needed = [*forest.ANOMALY_FEATURES, *scoring.WATCHED_FEATURES]
     scored = scoring.score(tables.feature_table(Workspace(spark, input_dir, output_dir), policy.limits, needed), policy)
-    flagged = _flag_oddest(materialize(scored.drop(*scoring.SIGNALS)), settings)
+    kept = select_present(scored, [*TRANSACTION, *forest.ANOMALY_FEATURES, *scoring.DECISION])
+    flagged = _flag_oddest(materialize(kept), settings)
     by_rules, by_model = F.col("risk_level") != "LOW", F.col("anomaly_flag") == 1
     raised_by = F.when(by_rules & by_model, "BOTH").when(by_rules, "RULES").when(by_model, "MODEL").otherwise("NONE")
     return select_present(flagged, [*TRANSACTION, *scoring.DECISION, *_ANOMALY]).withColumn("raised_by", raised_by)

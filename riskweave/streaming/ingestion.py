@@ -26,24 +26,29 @@ def stream_ingest_mandates(
     clean = AppendTable(spark, workspace.path("streamed_mandates"))
     quarantine = AppendTable(spark, workspace.path("streamed_mandates_quarantine"))
 
-    raw = cleaning.bind_mandates(read_stream(workspace, MANDATES, pace))
+    source = read_stream(workspace, MANDATES, pace)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
+    raw = cleaning.bind_mandates(source.withColumn("_place", place))
+    columns = raw.drop("_place").columns
     typed = cleaning.type_mandates(raw.withColumn("_text", F.struct(*MANDATES.required)))
     rows = typed.withColumn("reason", cleaning.defect())
-    # Only row numbers go into the state store. The wide rows travel beside it, and meet them in the batch.
-    firsts = first_arrivals(rows.where(F.isnull("reason")), "transactionid", ["tblid"]).toDF("_first")
+    # Only the place of each first row goes into the state store. The wide rows travel beside it.
+    firsts = first_arrivals(rows.where(F.isnull("reason")), "transactionid", ["tblid", "_place"])
 
     def append(batch: DataFrame, version: int) -> None:
-        usable = cleaning.dedupe_by_key(batch.where("_first is null and reason is null"), ["tblid"], ["tblid"])
-        accepted = usable.join(batch.selectExpr("_first as tblid").dropna(), "tblid", "left_semi")
+        usable, first_places = batch.where("_first is null and reason is null"), batch.selectExpr("_first as _place")
+        # There are usually few repeats, so removing those spares the wide rows a shuffle.
+        repeats = materialize(usable.select("_place").join(first_places.dropna(), "_place", "left_anti"))
+        accepted = usable.join(repeats, "_place", "left_anti")
         refused = batch.where(F.isnotnull("reason"))
         refused = refused.withColumns({name: F.col("_text")[name] for name in MANDATES.required})
         side_by_side(
             spark,
-            partial(clean.write, accepted.select(*raw.columns), version),
-            partial(quarantine.write, refused.select(*raw.columns, "reason"), version),
+            partial(clean.write, accepted.select(*columns), version),
+            partial(quarantine.write, refused.select(*columns, "reason"), version),
         )
 
-    stream = rows.unionByName(firsts, allowMissingColumns=True)
+    stream = rows.unionByName(firsts.selectExpr("_place as _first"), allowMissingColumns=True)
     return run_stream(stream, clean, append, pace).select(*cleaning.TRANSACTION, "usr_id")
 
 
