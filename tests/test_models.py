@@ -53,7 +53,8 @@ def independent_path_lengths(values: np.ndarray) -> np.ndarray:
             lengths[rows] += depth + typical_path(len(sample))
             return
         axis = rng.choice(varying)
-        cut = rng.uniform(sample[:, axis].min(), sample[:, axis].max())
+        low, high = sample[:, axis].min(), sample[:, axis].max()
+        cut = min(rng.uniform(low, high), np.nextafter(high, low))
         for side in (np.less_equal, np.greater):
             descend(sample[side(sample[:, axis], cut)], rows[side(values[rows, axis], cut)], depth + 1)
 
