@@ -44,7 +44,8 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     """
     spark = read_with or rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    # Without dictionaries the write is faster, and equal shares of the bytes hold more nearly equal numbers of rows.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     file_system, path = _locate(spark, folder)
     if (made := _made_in_scope.get()) is None:
         file_system.deleteOnExit(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -18,7 +19,16 @@ ship_with_tasks(__name__)
 
 # What reading raises for bytes that are not a whole, well-formed, unencrypted workbook.
 UNREADABLE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
 )
 # The built-in number formats that show a date.
 _DATE_FORMAT_IDS = ("14", "15", "16", "17", "22")

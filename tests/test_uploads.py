@@ -1,5 +1,6 @@
 """Reading, validating, loading and scoring workbooks. All files here, the broken ones too, are made up."""
 
+import contextlib
 import io
 import random
 import zipfile
@@ -7,7 +8,7 @@ from datetime import datetime, timedelta
 
 from riskweave.plans import uploads
 from riskweave.plans.listings import ingest_deposit_reports
-from riskweave.sources.xlsx import first_sheet_rows
+from riskweave.sources.xlsx import UNREADABLE, first_sheet_rows
 from tests import awkward
 from tests.support import assert_same, only, rows_of, stated
 from tests.xlsx_writer import package, workbook
@@ -61,6 +62,25 @@ def test_unreadable_files_give_no_cells_and_are_listed(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/unreadable_workbooks").count() == len(broken)
 
 
+def test_damaged_files_raise_only_what_counts_as_unreadable():
+    rng, intact = random.Random(6), workbook([["name", 1.5, NOON], ["other"]])
+    with zipfile.ZipFile(io.BytesIO(intact)) as archive:
+        parts = {name: archive.read(name) for name in archive.namelist()}
+
+    def damaged(content: bytes, letters: bytes) -> bytes:
+        place = rng.randrange(len(content))
+        return content[:place] + bytes([rng.choice(letters)]) + content[place + 1 :]
+
+    for _ in range(5_000):
+        repacked, victim = io.BytesIO(), rng.choice(list(parts))
+        with zipfile.ZipFile(repacked, "w") as archive:
+            for name, xml in parts.items():
+                archive.writestr(name, damaged(xml, b"x0-9 ") if name == victim else xml)
+        for content in (repacked.getvalue(), damaged(intact, bytes([0, 1, 12, 14, 99, 255]))):
+            with contextlib.suppress(*UNREADABLE):
+                list(first_sheet_rows(content))
+
+
 def test_validation(spark, awkward_dir):
     assert [row[2:] for row in sorted(uploads.validate_workbooks(spark, awkward_dir).collect())] == [
         ("OK", 0, "dbtr_accno", ""),
