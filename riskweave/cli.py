@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -88,6 +89,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("riskweave").setLevel(logging.INFO)
     result = jobs[given.job](build_session(f"riskweave {given.job}"), given.input_dir, given.output_dir, **options)
     if given.csv:
         write_csv(result, f"{given.csv}/{given.job}")

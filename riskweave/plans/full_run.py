@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from riskweave.sources.schemas import ACCOUNT_LINKS, BANK_FEEDS
 from riskweave.sources.storage import fingerprint, scratch_scope
 from riskweave.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 INPUTS = (*BANK_FEEDS, ACCOUNT_LINKS)
 
 
@@ -89,7 +92,10 @@ def full_analysis_run(
 
     def run(chain: tuple[Stage, ...]) -> None:
         for stage in chain:
-            if not workspace.has(stage.table):
+            if workspace.has(stage.table):
+                log.info("%s: already finished in %s", stage.name, workspace.output_dir)
+            else:
+                log.info("%s: writing to %s", stage.name, workspace.output_dir)
                 stage.job(spark, input_dir, workspace.output_dir, **{key: parameters[key] for key in stage.parameters})
 
     for phase in PHASES:

@@ -85,6 +85,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def last_change(spark: SparkSession, pattern: str) -> int:
+    """When one of the files or folders that match a pattern last changed, in milliseconds; 0 if there is none."""
+    file_system, path = _locate(spark, pattern)
+    return max((match.getModificationTime() for match in file_system.globStatus(path) or ()), default=0)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end. Spark leaves its marker last."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

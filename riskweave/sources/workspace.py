@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.sources import storage
 from riskweave.sources.csv_files import read_csv
-from riskweave.sources.schemas import Feed
+from riskweave.sources.schemas import BANK_FEEDS, Feed
+
+log = logging.getLogger(__name__)
 
 
 class Workspace:
@@ -56,9 +59,13 @@ class Workspace:
             return self.save(name, make())
 
     def load(self, name: str) -> DataFrame:
-        """A saved result."""
+        """A saved result. It is used even if the bank tables have changed since, but not without a warning."""
         if not self.has(name):
             raise FileNotFoundError(f"No finished table at {self.path(name)}")
+        bank_tables = f"{self.input_dir}/{{{','.join(feed.table for feed in BANK_FEEDS)}}}.*"
+        marker = f"{self.path(name)}/{storage.SUCCESS_MARKER}"
+        if storage.last_change(self.spark, marker) < storage.last_change(self.spark, bank_tables):
+            log.warning("%s is older than the raw tables; rerun the job that saves it", self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def saved(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:

@@ -151,6 +151,21 @@ def test_a_saved_forest_scores_other_data_under_its_own_cutoff(spark, small_dir,
     assert {row["cutoff"] for row in rows_of(others)} == {row["cutoff"] for row in rows}
 
 
+def test_without_rows_to_learn_from_every_transaction_stays_unscored(spark, small_dir):
+    too_early = datetime(2000, 1, 1)
+    scored = models.score_with_saved_forest(spark, small_dir, training_end=too_early)
+    assert scored.drop("tblid", "credttm").distinct().collect() == [("new", None, None, None, None)]
+    classified = models.fraud_classifier(spark, small_dir, training_end=too_early)
+    assert classified.select("fraud_probability").distinct().collect() == [(None,)]
+
+
+def test_of_eight_amounts_only_the_far_one_is_flagged(spark):
+    amounts = [5660, 5660, 5660, 5100, 5100, 13500, 2092, 66199]
+    rows = spark.createDataFrame(list(enumerate(amounts)), ["tblid", "colltnamt"])
+    flagged = forest.flag_oddest(rows, forest.fit(rows), 0.05).where("anomaly_flag = 1")
+    assert flagged.select("colltnamt").collect() == [(66199,)]
+
+
 def test_the_classifier_beats_the_rules_on_held_out_labels(spark, sample_dir, tmp_path):
     rows = rows_of(models.fraud_classifier(spark, sample_dir, str(tmp_path)))
     assert set(Counter(row["split"] for row in rows)) == {"train", "test", "unlabelled"}

@@ -6,8 +6,11 @@ from unittest.mock import Mock
 import pytest
 
 from riskweave.plans.features import base_features
+from riskweave.plans.ingestion import ingest_logins
+from riskweave.plans.profiles import login_profile
 from riskweave.session import side_by_side
 from riskweave.sources import storage
+from tests import awkward
 
 
 def session_without_setting(master: str) -> Mock:
@@ -33,6 +36,16 @@ def test_a_scope_removes_its_own_tables_from_any_thread_and_no_others(spark):
     assert set(shared.iterdir()) == before and outside.count() == 3
 
 
+def test_building_on_a_table_that_is_older_than_the_input_draws_a_warning(spark, tmp_path, caplog):
+    location = spark, awkward.write_tables(tmp_path, {}), f"{tmp_path}/out"
+    ingest_logins(*location)
+    login_profile(*location)
+    assert not caplog.records
+    awkward.write_tables(tmp_path, {"logins": [{"usr_id": "U1"}]})
+    assert login_profile(*location).isEmpty()
+    assert "clean_logins is older than the raw tables" in caplog.text
+
+
 def test_the_copy_made_for_a_busy_account_is_gone_once_the_features_are_saved(
     spark, awkward_dir, tmp_path, split_small_groups
 ):
