@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,14 +18,21 @@ _made_in_scope: ContextVar[list | None] = ContextVar("scratch tables", default=N
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach.
+
+    Only a local session may do without the setting. It gets a folder of its own in Spark's warehouse, which is removed
+    when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskweave-"))
+    # Spark makes a new, uniquely named folder below the one that it is given.
+    context.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir"))
+    file_system, path = _locate(spark, context.getCheckpointDir())
+    file_system.deleteOnExit(path)
     return context.getCheckpointDir()
 
 
@@ -35,23 +41,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskweave-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
-    """Compute a table once, for several readers.
-
-    The rows go to Parquet in the shared folder, so they outlive any executor, each reader scans only the columns
-    that it needs, and Spark knows their true size when it plans joins. They are removed at the end of the enclosing
-    ``scratch_scope``, or else when the application ends.
-    """
-    spark = read_with or rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that goes at the end of the enclosing ``scratch_scope``, or else of the application."""
     folder = new_folder(spark, "scratch")
-    # Without dictionaries the write is faster, and equal shares of the bytes hold more nearly equal numbers of rows.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
     if (made := _made_in_scope.get()) is None:
         file_system.deleteOnExit(path)
     else:
         made.append((file_system, path))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Compute a table once, for several readers.
+
+    The rows go to Parquet in a ``scratch_folder``, so they outlive any executor, each reader scans only the columns
+    that it needs, and Spark knows their true size when it plans joins.
+    """
+    return ScratchTable(rows, read_with).rows
+
+
+class ScratchTable:
+    """A materialized table that can be freed early, as the passes of an iteration should be."""
+
+    def __init__(self, rows: DataFrame, read_with: SparkSession | None = None, partition_by: Sequence[str] = ()):
+        spark = read_with or rows.sparkSession
+        self._folder = scratch_folder(spark)
+        # Without dictionaries the write is faster, and equal shares of the bytes hold more nearly equal numbers of rows.
+        writer = rows.write.option("parquet.enable.dictionary", "false")
+        writer.parquet(self._folder, mode="append", partitionBy=list(partition_by) or None)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+
+    def free(self) -> None:
+        """Remove the files. Whatever was derived from ``rows`` must have been stored by now."""
+        file_system, path = _locate(self.rows.sparkSession, self._folder)
+        file_system.delete(path, True)
 
 
 @contextmanager
