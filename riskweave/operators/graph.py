@@ -1,8 +1,7 @@
-"""Connected components and distances in an undirected graph, given as a table of edges (a, b) between text nodes.
+"""Connected components and distances in an undirected graph, given as a table of edges (a, b).
 
-Both shrink the graph with joins and aggregations, and store it after each pass, so lineage stays short and a lost
-executor costs one pass at most. A leftover piece goes to a single task only once its edges have been counted and
-found to be few. That ends the long tail of passes that chains of nodes would otherwise take.
+Both work the same way at every size. The graph is stored after each pass and the pass before is freed, so lineage and
+scratch space stay small, and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -10,150 +9,149 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.operators.skew import busy_keys, lookup, min_busy_rows
+from riskweave.operators.skew import key_hash, lookup, min_busy_rows, task_count
 from riskweave.session import ship_with_tasks
-from riskweave.sources.storage import materialize
+from riskweave.sources.storage import ScratchTable
 
 ship_with_tasks(__name__)
 
+# The most edges that a cluster of nodes may have and still be searched by one task.
+MAX_CLUSTER_EDGES = 200_000
 
-def piece_limit(spark: SparkSession) -> int:
-    """The number of edges that one task may finish on its own."""
-    return 8 * min_busy_rows(spark)
 
+class _Pass(NamedTuple):
+    """What each ``node`` merged ``into``, with its ``degree``; and the hashes of the nodes with too many edges."""
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per ``node`` that has an edge to another, with a ``component`` label that is one of its nodes.
+    merges: ScratchTable
+    hubs: list[int]
 
-    In each pass, every node merges into whichever of itself and its neighbours has the lowest hash. The hash changes
-    from pass to pass, so even a chain loses about half its nodes each time (randomised contraction).
-    """
-    edges, merges = materialize(edges.where("a != b")), []
-    while not merges or edges.count() > piece_limit(edges.sparkSession):
-        lowest = F.least(*[F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("node")) for end in "ab"])
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-        merges.append(materialize(offers.groupBy("node").agg(F.min("lowest")["node"].alias("into"))))
-        merged = _tag_ends(edges, merges[-1], "into").where("a_into != b_into")
-        ends = F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b")
-        edges = materialize(merged.select(*ends).distinct())
-
-    labels = edges.withColumn("piece", F.lit(0)).groupBy("piece").applyInArrow(_label, "node string, component string")
-    for merge in reversed(merges):
-        followed = lookup(merge, labels.withColumnRenamed("node", "into"), ["into"])
-        labels = materialize(followed.select("node", F.coalesce("component", "into").alias("component")))
-    return labels
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row per ``node`` that has an edge to another, with a ``component`` label that is one of its nodes."""
+    passes = _contract(edges)
+    steps = [done.merges.rows.select("node", "into", F.col("into").alias("component")) for done in passes]
+    labels = ScratchTable(_last_labels(steps, passes))
+    _free(*[done.merges for done in passes])
+    return labels.rows
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` that can be reached from one of the sources: the fewest ``hops``, and that ``source``.
+    """For each text ``node`` that can be reached from one of the sources: the fewest ``hops``, and that ``source``.
 
     ``sources`` has one row per node to start from, with its name as ``source``. The smallest name wins a tie.
 
-    The search advances one hop per pass and drops the edges that it has used, which soon consumes the well-connected
-    bulk of a graph. Once little is left, or progress has slowed to a crawl along chains, it goes on piece by piece.
+    The graph is dealt out to pieces that keep neighbourhoods together. In each pass, all pieces are searched in
+    parallel from the nodes whose route has just improved, so a route crosses a whole stretch of a chain at once.
     """
-    limit = piece_limit(edges.sparkSession)
+    pieces = _deal_to_pieces(edges)
+    members = ScratchTable(pieces.rows.select("piece", F.explode(F.array("a", "b")).alias("node")).distinct())
     start = F.struct(F.lit(0).alias("hops"), "source").alias("route")
-    edges, settled, sizes = materialize(edges), [materialize(sources.select("node", start))], []
-    while not settled[-1].isEmpty():
-        tagged = materialize(_tag_ends(edges, settled[-1], "route"))
-        sizes.append(tagged.count())
-        leaving = tagged.where(F.isnull("a_route") != F.isnull("b_route"))
-        far_end = F.when(F.isnull("a_route"), F.col("a")).otherwise(F.col("b")).alias("node")
-        reached = leaving.groupBy(far_end).agg(F.min(F.coalesce("a_route", "b_route")).alias("route"))
-        settled.append(materialize(reached.withColumn("route", F.col("route").withField("hops", F.lit(len(settled))))))
-        edges = tagged.where("a_route is null and b_route is null").select("a", "b")
-        if sizes[-1] <= limit:
-            settled.append(_routes_within_pieces(edges.withColumn("piece", F.lit(0)), settled.pop()))
-            break
-        if _is_crawling(sizes):
-            settled.append(_routes_across_pieces(_with_pieces(edges, limit, sizes[-1]), settled.pop()))
-            break
-    return reduce(DataFrame.unionByName, settled).select("node", "route.*")
-
-
-def _is_crawling(sizes: Sequence[int]) -> bool:
-    """Whether the last two passes used up little of the graph, and hardly more than the two before."""
-    if len(sizes) < 5:
-        return False
-    recently, before = sizes[-3] - sizes[-1], sizes[-5] - sizes[-3]
-    return recently < 0.1 * sizes[-1] and recently < 1.5 * before
-
-
-def _tag_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    routes = ScratchTable(sources.select("node", start, F.lit(True).alias("improved")))
+    while not routes.rows.where("improved").isEmpty():
+        news = routes.rows.where("improved").join(members.rows, "node").selectExpr("piece as woken", "node", "route")
+        searches = pieces.rows.groupBy("piece").cogroup(news.groupBy("woken"))
+        offers = searches.applyInArrow(_search, "node string, offer struct<hops:int,source:string>")
+        compared = routes.rows.unionByName(offers, allowMissingColumns=True).groupBy("node")
+        best = F.min(F.least("route", "offer"))
+        improved = ~best.eqNullSafe(F.min("route"))
+        before, routes = routes, ScratchTable(compared.agg(improved.alias("improved"), best.alias("route")))
+        _free(before)
+    _free(pieces, members)
+    return routes.rows.select("node", "route.*")
+
+
+def _contract(edges: DataFrame, max_passes: int | None = None) -> list[_Pass]:
+    """Merge neighbours until no edge is left. That takes O(log n) passes, even for a chain (randomised contraction)."""
+    spark, passes = edges.sparkSession, []
+    graph = ScratchTable(edges.select("a", "b").where("a != b"))
+    while ((size := graph.rows.count()) or not passes) and len(passes) != max_passes:
+        ends = graph.rows.selectExpr("stack(2, a, b, b, a) as (node, other)")
+        merges = ScratchTable(ends.groupBy("node").agg(_choice(len(passes)).alias("into"), F.count("*").alias("degree")))
+        busy = max(min_busy_rows(spark), size // task_count(spark))
+        hubs = merges.rows.where(F.col("degree") > busy).select(key_hash(["node"])).collect() if size > busy else []
+        passes.append(_Pass(merges, [hub for hub, in hubs]))
+        merged = _tag_ends(graph.rows, merges.rows, "into", passes[-1].hubs).where("a_into != b_into")
+        pair = F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b")
+        before, graph = graph, ScratchTable(merged.select(*pair).distinct())
+        _free(before)
+    _free(graph)
+    return passes
+
+
+def _choice(number: int) -> Column:
+    """What a node merges into: whichever of itself and its neighbours has the lowest hash, a new one in each pass.
+
+    The first pass goes by the nodes' own order, and in every second one a leaf joins its neighbour. Both end stars.
+    """
+    if number == 0:
+        return F.min(F.least("node", "other"))
+    own, other = (F.xxhash64(end, F.lit(number)) for end in ("node", "other"))
+    lowest = F.min_by(F.when(own < other, F.col("node")).otherwise(F.col("other")), F.least(own, other))
+    return F.when(F.count("*") == 1, F.min("other")).otherwise(lowest) if number % 2 == 0 else lowest
+
+
+def _last_labels(steps: Sequence[DataFrame], passes: Sequence[_Pass]) -> DataFrame:
+    """Follow each node through its merges, to the last ``component`` on the way that isn't null."""
+    labels = steps[-1].select("node", "component")
+    for step, done in reversed(list(zip(steps[:-1], passes))):
+        followed = lookup(step, labels.toDF("into", "later"), ["into"], busy=done.hubs)
+        labels = followed.select("node", F.coalesce("later", "component").alias("component"))
+    return labels
+
+
+def _deal_to_pieces(edges: DataFrame) -> ScratchTable:
+    """Give each edge a ``piece``. This decides only how many passes a search takes, never its result.
+
+    A node's cluster is the last one in its contraction that has no more than a core's share of the edges. An edge
+    follows the cluster of one of its ends, and the edges between hubs are dealt out one by one.
+    """
+    graph = ScratchTable(edges.select("a", "b").where("a != b"))
+    size, cores = graph.rows.count(), edges.sparkSession.sparkContext.defaultParallelism
+    limit = min(MAX_CLUSTER_EDGES, size // max(cores, 2) + 1)
+    passes = _contract(graph.rows, limit.bit_length())
+    # A cluster weighs as much as the ends of its edges.
+    clusters, steps = [], []
+    weights = passes[0].merges.rows.selectExpr("node", "degree as weight")
+    for done in passes:
+        merges = done.merges.rows.select("node", "into")
+        clusters.append(ScratchTable(merges.join(weights, "node").groupBy("into").agg(F.sum("weight").alias("weight"))))
+        weights = clusters[-1].rows.toDF("node", "weight")
+        light = clusters[-1].rows.where(F.col("weight") <= 2 * limit).selectExpr("into", "into as component")
+        steps.append(lookup(merges, light, ["into"], busy=done.hubs))
+    labels = ScratchTable(_last_labels(steps, passes))
+    tagged = _tag_ends(graph.rows, labels.rows, "component", passes[0].hubs)
+    home = F.coalesce("a_component", "b_component", F.concat("a", "b"))
+    pieces = ScratchTable(tagged.select("a", "b", F.pmod(F.xxhash64(home), size // limit + 2).alias("piece")))
+    _free(graph, labels, *clusters, *[done.merges for done in passes])
+    return pieces
+
+
+def _tag_ends(edges: DataFrame, nodes: DataFrame, column: str, hubs: Sequence[int]) -> DataFrame:
     """Add a column of the nodes to both ends of each edge, as ``a_<column>`` and ``b_<column>``."""
-    tagged = edges
     for end in "ab":
         tags = nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}"))
-        tagged = lookup(tagged, tags, [end], busy=busy_keys(edges, [end]))
-    return tagged
+        edges = lookup(edges, tags, [end], busy=hubs)
+    return edges
 
 
-def _with_pieces(edges: DataFrame, limit: int, size: int) -> DataFrame:
-    """Deal the edges out to pieces of about ``limit`` edges, keeping long stretches of each chain together.
+def _free(*tables: ScratchTable) -> None:
+    for table in tables:
+        table.free()
 
-    Leaving out a few edges at random breaks chains into stretches. The edges of a stretch that is still too large are
-    dealt out one by one. Every edge gets a ``piece``, so this affects only the number of passes.
-    """
-    own_hash = F.xxhash64("a", "b")
-    stretches = connected_components(edges.where(F.pmod(own_hash, limit // 4) != 0)).withColumnRenamed("node", "a")
-    labelled = materialize(lookup(edges, stretches, ["a"]))
-    small = labelled.groupBy("component").count().where(F.col("count") <= limit)
-    piece = F.pmod(F.when(F.isnull("count"), own_hash).otherwise(F.xxhash64("component")), 2 * size // limit + 1)
-    return materialize(lookup(labelled, small, ["component"]).select("a", "b", piece.alias("piece")))
-
-
-def _routes_across_pieces(edges: DataFrame, routes: DataFrame) -> DataFrame:
-    """Search every piece from its improved nodes, until no route improves. A pass takes a route across a stretch."""
-    improved = routes
-    while not improved.isEmpty():
-        offers = _routes_within_pieces(edges, improved).withColumnRenamed("route", "offer")
-        compared = routes.unionByName(offers, allowMissingColumns=True).groupBy("node")
-        compared = materialize(
-            compared.agg(F.min("route").alias("before"), F.min(F.least("route", "offer")).alias("route"))
-        )
-        routes, improved = compared.drop("before"), compared.where("not route <=> before").drop("before")
-    return routes
-
-
-def _routes_within_pieces(edges: DataFrame, routes: DataFrame) -> DataFrame:
-    """The given routes, and per piece the best way of extending them to each of its other nodes."""
-    tagged = _tag_ends(edges, routes, "route")
-    return routes.union(
-        tagged.groupBy("piece").applyInArrow(_search, "node string, route struct<hops:int,source:string>")
-    )
-
-
-def _neighbours(edges: pa.Table) -> dict[str, list[str]]:
+
+def _search(edges: pa.Table, news: pa.Table) -> pa.Table:
+    """The best way of extending the new routes to each other node of one piece."""
+    given = {row["node"]: (row["route"]["hops"], row["route"]["source"]) for row in news.to_pylist()}
     neighbours = defaultdict(list)
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
+    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()) if given else ():
         neighbours[a].append(b)
         neighbours[b].append(a)
-    return neighbours
-
-
-def _label(edges: pa.Table) -> pa.Table:
-    neighbours, labels = _neighbours(edges), {}
-    for start in sorted(neighbours):
-        waiting = [start]
-        while waiting:
-            node = waiting.pop()
-            if node not in labels:
-                labels[node] = start
-                waiting.extend(neighbours[node])
-    return pa.table({"node": list(labels), "component": list(labels.values())})
-
-
-def _search(edges: pa.Table) -> pa.Table:
-    ends = (zip(edges[end].to_pylist(), edges[f"{end}_route"].to_pylist()) for end in "ab")
-    given = {node: (route["hops"], route["source"]) for tags in ends for node, route in tags if route}
-    neighbours = _neighbours(edges) if given else {}
     best, waiting = {}, sorted((*route, node) for node, route in given.items())
     while waiting:
         hops, source, node = heapq.heappop(waiting)
@@ -164,4 +162,4 @@ def _search(edges: pa.Table) -> pa.Table:
                     heapq.heappush(waiting, (hops + 1, source, other))
     found = {node: route for node, route in best.items() if route != given.get(node)}
     route_type = pa.struct({"hops": pa.int32(), "source": pa.string()})
-    return pa.table({"node": pa.array(list(found), pa.string()), "route": pa.array(list(found.values()), route_type)})
+    return pa.table({"node": pa.array(list(found), pa.string()), "offer": pa.array(list(found.values()), route_type)})
