@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.llm.documents import SPACE
+from riskweave.llm.language_model import score_documents
+from riskweave.llm.near_duplicates import Similarity, near_duplicate_groups
+from riskweave.llm.neighbours import nearest_neighbours
 from riskweave.llm.packing import pack_pieces
+from riskweave.llm.piece_model import PieceModel
 from riskweave.llm.quality import clean_lines
 from riskweave.llm.repeated_lines import remove_repeated_lines
+from riskweave.llm.sentence_pieces import decode, encode_documents
+from riskweave.llm.substrings import remove_repeated_passages
 from riskweave.llm.token_matrices import write_token_matrices
 from riskweave.llm.tokenizing import Encoding, token_pieces, tokenizer_path
+from riskweave.llm.toxicity import fit_lexicon, score_toxicity
 from riskweave.sources.storage import new_folder
 
 WINDOW = 2048
+TOXIC_FROM = 0.3
 
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -49,3 +58,45 @@ def token_matrices(
     encoding = Encoding(tokenizer_path("byte_bpe_50k.json", tokenizer_dir), 50256, "<u2", literal_specials=True)
     folder = f"{output_dir or new_folder(spark, 'output')}/token_matrices"
     return write_token_matrices(read_documents(spark, input_dir), folder, encoding, WINDOW)
+
+
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document, its group of near copies: chains of texts that share at least 80% of their word pairs."""
+    return near_duplicate_groups(read_documents(spark, input_dir), Similarity(shingle=2))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in repeated 35-word windows, and a digest of the others."""
+    cleaned = remove_repeated_passages(read_documents(spark, input_dir))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"{SPACE}{{2,}}|[\\x09-\\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, input_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its SentencePiece ids and the text that they decode to."""
+    model = PieceModel.load(tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
+    encoded = encode_documents(read_documents(spark, input_dir), model)
+    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded": decode(F.col("ids"), model)})
+
+
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document, its probability and perplexity under a model of four fifths of the corpus."""
+    return score_documents(read_documents(spark, input_dir), held_out=_in_fold(1, of=5))
+
+
+def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 20 largest inner products, among all embeddings, for each one whose id is divisible by 20."""
+    return nearest_neighbours(spark.read.parquet(f"{input_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document, its toxicity under a lexicon that was fitted without a held-out quarter of the labels."""
+    docs, held_out = read_documents(spark, input_dir), _in_fold(2, of=4)
+    lexicon = fit_lexicon(docs, spark.read.parquet(f"{input_dir}/labels.parquet").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", predicted, "terms")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the document is in a fold. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,16 @@ def store(rows: DataFrame) -> DataFrame:
         return storage.materialize(rows)
 
 
+def store_result(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``store``, for rows whose making leaves intermediate tables behind. Those are removed afterwards."""
+    folder = storage.scratch_folder(spark)
+    with storage.scratch_scope():
+        rows = make()
+        with session_settings(spark, _WHILE_STORING):
+            rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def store_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Like ``store``, but later joins and groupings on ``key`` read the table in place, without a shuffle."""
     spark, name = rows.sparkSession, f"riskweave_scratch_{uuid.uuid4().hex}"
