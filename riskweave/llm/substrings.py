@@ -105,12 +105,14 @@ def _phrases(distinct: DataFrame, passages: Passages) -> DataFrame:
             words = arrays.split_words(batch["text"])
             hashes, counts = words.hashes(), np.maximum(np.diff(words.offsets) - window + 1, 0)
             places, owners = arrays.ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(batch)), counts)
-            anchors = _sliding_minima(arrays.gram_hashes(arrays.mix(hashes), passages.anchor_words), reach)[places]
+            grams = arrays.gram_hashes(arrays.mix(hashes), passages.anchor_words)
+            anchors = _sliding_minima(grams, reach)[places]
             runs = np.union1d(arrays.run_starts(anchors), arrays.run_starts(owners))
             # Only periodic text keeps an anchor for longer than its reach. It is cut, so that phrases stay short.
             firsts = np.flatnonzero(arrays.ranges(0, np.diff(runs, append=len(places))) % reach == 0)
             extra = np.diff(firsts, append=len(places)) - 1
             windows, start, owner = arrays.gram_hashes(hashes, window), places[firsts], owners[firsts]
+            returns = np.cumsum(grams[places + reach - 1] == anchors)
             content = arrays.mix(windows[start] + extra.view(np.uint64)) + windows[start + extra]
             yield pa.record_batch(
                 {
@@ -120,11 +122,12 @@ def _phrases(distinct: DataFrame, passages: Passages) -> DataFrame:
                     "length": (window + extra).astype(np.int32),
                     "anchor": anchors[firsts].view(np.int64),
                     "content": content.view(np.int64),
+                    "is_periodic": returns[firsts + extra] > returns[firsts],
                 }
             )
 
-    key_type = distinct.schema["key"].dataType.simpleString()
-    return distinct.mapInArrow(cut, f"key {key_type}, copies long, start int, length int, anchor long, content long")
+    fields = "copies long, start int, length int, anchor long, content long, is_periodic boolean"
+    return distinct.mapInArrow(cut, f"key {distinct.schema['key'].dataType.simpleString()}, {fields}")
 
 
 def _sliding_minima(values: np.ndarray, size: int) -> np.ndarray:
@@ -136,8 +139,10 @@ def _sliding_minima(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _with_shared_anchor(phrases: DataFrame) -> DataFrame:
-    repeated = phrases.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1").select("anchor")
-    return lookup(phrases, store(repeated), ["anchor"], "left_semi")
+    """A periodic phrase has its anchor more than once, so it may repeat within itself."""
+    total = F.sum(F.col("copies") + F.col("is_periodic").cast("long"))
+    repeated = phrases.groupBy("anchor").agg(total.alias("total")).where("total > 1").select("anchor")
+    return lookup(phrases.drop("is_periodic"), store(repeated), ["anchor"], "left_semi")
 
 
 def _with_words(entries: DataFrame, distinct: DataFrame) -> DataFrame:
