@@ -39,21 +39,28 @@ EXCEPTIONS = ("dumb luck", "idiot proof", "knee jerk", "pond scum", "soap scum",
 
 # Added to a text's number of words, so that one term in a very short text doesn't make an extreme density.
 _PADDING_WORDS = 20
-_STEM_LETTERS = (4, 5)
-_MIN_PRECISION = 0.6
+_STEM_LETTERS = range(4, 9)
+_MIN_WEIGHT = 0.35
 _VOTES_PER_TEXT = 3
-# How strongly the fit is drawn to the intercept and the slope that it starts from.
-_PRIOR_PRECISION = np.diag([1.0, 0.002])
+# One match may be chance, and a few are not. Beyond this weight, only the density says more.
+_FULL_EVIDENCE = 2.0
+# How strongly the fit is drawn to the three coefficients that it starts from.
+_PRIOR_PRECISION = np.diag([0.5, 0.002, 0.5])
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with weights from 0 to 1, exception phrases, and the logistic curve over the root of a text's density."""
+    """Terms with weights from 0 to 1, exception phrases, and a logistic curve.
+
+    The curve rises by ``slope`` with the root of the matched weight per word, and by ``evidence`` with the first two
+    units of matched weight.
+    """
 
     weights: dict[str, float] = field(default_factory=STARTER_TERMS.copy)
     exceptions: tuple[str, ...] = EXCEPTIONS
     intercept: float = -3.5
     slope: float = 45.0
+    evidence: float = 0.0
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -63,7 +70,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     rows don't matter. Null and empty texts get the lowest score. Other columns are ignored. An empty table gives none.
     """
     measured = _measure(texts(docs), lexicon, "doc_id long")
-    score = 1 / (1 + F.exp(-(lexicon.intercept + lexicon.slope * F.sqrt("density"))))
+    level, mass = _curve_inputs()
+    score = 1 / (1 + F.exp(-(lexicon.intercept + lexicon.slope * level + lexicon.evidence * mass)))
     return measured.select("doc_id", score.alias("score"), "density", "terms")
 
 
@@ -94,45 +102,53 @@ def fit_lexicon(
         return _calibrated(replace(start, weights=start.weights | learned), examples)
 
 
+def _curve_inputs() -> tuple[Column, Column]:
+    return F.sqrt(F.least("density", F.lit(1.0))), F.least("weight", F.lit(_FULL_EVIDENCE))
+
+
 def _measure(rows: DataFrame, lexicon: Lexicon, carried: str) -> DataFrame:
-    """Replace ``text`` with its ``density`` and its distinct ``terms``, the heaviest first."""
+    """Replace ``text`` with its matched ``weight``, the ``density`` of that, and its distinct ``terms``, the heaviest first."""
     shipped = rows.sparkSession.sparkContext.broadcast((lexicon.weights, lexicon.exceptions))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = TermMatcher(*shipped.value)
         for batch in text_slices(batches):
-            densities, terms = [], []
+            weights, sizes, terms = [], [], []
             for folded in map(fold, batch["text"].to_pylist()):
                 hits = matcher.hits(folded)
-                densities.append(sum(weight for weight, _ in hits) / (folded.count(" ") + 1 + _PADDING_WORDS))
+                weights.append(math.fsum(weight for weight, _ in hits))
+                sizes.append(folded.count(" ") + 1 + _PADDING_WORDS)
                 terms.append([term for _, term in sorted(set(hits), reverse=True)])
-            measured = batch.drop_columns("text").append_column("density", pa.array(densities, pa.float64()))
-            yield measured.append_column("terms", pa.array(terms, pa.list_(pa.string())))
+            others = batch.drop_columns("text")
+            columns = [*others.columns, weights, np.divide(weights, sizes), pa.array(terms, pa.list_(pa.string()))]
+            yield pa.record_batch(columns, [*others.column_names, "weight", "density", "terms"])
 
-    return rows.mapInArrow(measure, f"{carried}, density double, terms array<string>")
+    return rows.mapInArrow(measure, f"{carried}, weight double, density double, terms array<string>")
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """For each word and stem, the numbers of ``clean`` and ``toxic`` texts that have it."""
+    """For each word, the numbers of ``clean`` and ``toxic`` texts that have it; for each stem, those of its words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 8 << 20):
             counters = Counter(), Counter()
             for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
-                words = set(fold(text).split())
-                stems = {f"{word[:size]}*" for size in _STEM_LETTERS for word in words if len(word) >= size}
-                counters[toxic].update(words | stems)
+                counters[toxic].update(set(fold(text).split()))
             for toxic, counter in enumerate(counters):
                 counts = np.fromiter(counter.values(), np.int64, len(counter))
                 terms = pa.array(list(counter), pa.string())
                 yield pa.record_batch({"term": terms, "clean": counts * (1 - toxic), "toxic": counts * toxic})
 
-    counted = examples.mapInArrow(count, "term string, clean long, toxic long").groupBy("term")
-    return counted.agg(*[F.sum(name).alias(name) for name in ("clean", "toxic")]).where("clean + toxic > 2")
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("clean", "toxic")])
+
+    words = summed(examples.mapInArrow(count, "term string, clean long, toxic long"))
+    stems = [F.when(F.length("term") >= size, F.concat(F.left("term", F.lit(size)), F.lit("*"))) for size in _STEM_LETTERS]
+    return summed(words.withColumn("term", F.explode(F.array("term", *stems))).dropna()).where("clean + toxic > 2")
 
 
 def _telling_terms(counts: DataFrame, max_terms: int) -> list:
-    """The terms that are mostly in toxic texts, more clearly so than chance would make any of that many terms."""
+    """The terms that lean strongly to toxic texts, more clearly so than chance would make any of that many terms."""
     tested, in_toxic, in_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not in_toxic or not in_clean:
         return []
@@ -144,16 +160,17 @@ def _telling_terms(counts: DataFrame, max_terms: int) -> list:
     strength = surprise("toxic", usual) + surprise("clean", 1 - usual)
     weight = ((F.col("toxic") + usual) / (total + 1) - usual) / (1 - usual)
     rated = counts.select("term", strength.alias("strength"), weight.alias("weight"))
-    telling = rated.where((F.col("strength") >= math.log(tested)) & (F.col("weight") >= _MIN_PRECISION))
+    telling = rated.where((F.col("strength") >= math.log(tested)) & (F.col("weight") >= _MIN_WEIGHT))
     return telling.orderBy(F.desc("strength"), "term").limit(max_terms).collect()
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
-    """Fit the logistic curve by Newton's method, on a histogram with at most a thousand levels."""
-    level = F.round(F.sqrt(F.least("density", F.lit(1.0))), 3).alias("level")
-    histogram = _measure(examples, lexicon, "toxic int").groupBy(level).agg(F.count("*"), F.sum("toxic")).collect()
-    levels, totals, toxic = np.array(sorted(histogram), float).T
-    inputs, prior = np.column_stack([np.ones(len(levels)), levels]), np.array([lexicon.intercept, lexicon.slope])
+    """Fit the logistic curve by Newton's method, on a histogram of its rounded inputs."""
+    level, mass = _curve_inputs()
+    cells = _measure(examples, lexicon, "toxic int").groupBy(F.round(level, 3), F.round(mass, 1))
+    *columns, totals, toxic = np.array(sorted(cells.agg(F.count("*"), F.sum("toxic")).collect()), float).T
+    inputs = np.column_stack([np.ones(len(totals)), *columns])
+    prior = np.array([lexicon.intercept, lexicon.slope, lexicon.evidence])
 
     def loss(curve: np.ndarray) -> float:
         penalty = (curve - prior) @ _PRIOR_PRECISION @ (curve - prior) / 2
@@ -165,4 +182,5 @@ def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
         gradient = inputs.T @ (totals * chance - toxic) + _PRIOR_PRECISION @ (curve - prior)
         step = np.linalg.solve((inputs.T * totals * chance * (1 - chance)) @ inputs + _PRIOR_PRECISION, gradient)
         curve = min((curve - step / 2**halvings for halvings in range(12)), key=loss)
-    return replace(lexicon, intercept=float(curve[0]), slope=max(float(curve[1]), 0.0))
+    intercept, slope, evidence = curve.tolist()
+    return replace(lexicon, intercept=intercept, slope=slope, evidence=evidence)
