@@ -36,8 +36,9 @@ HISTORY_FEATURES = """
     prev_txn_time txn_count_24h_prev txn_count_7d_prev cold_start_user
     device_consistency_score ip_consistency_score recurring_amount_flag strong_auth_flag
 """.split()
-# The base features that take a join on the user.
+# The base features that take a join on the user, and those that take the deposits.
 USER_FEATURES = ("device_count", "total_logins")
+DEPOSIT_FEATURES = ("total_fd_amount", "avg_fd_amount", "fd_count")
 
 Step = Callable[[DataFrame, Sequences, Limits], DataFrame]
 
@@ -145,19 +146,18 @@ def prior_activity(rows: DataFrame, accounts: Sequences, limits: Limits) -> Data
 
 
 def recent_activity(rows: DataFrame, accounts: Sequences, limits: Limits) -> DataFrame:
-    """Step: a cheaper stand-in for ``velocity`` and ``prior_activity`` where only the rules will see the result."""
+    """Step: decide the velocity rule directly, which is cheaper than ``velocity`` where no one needs the counts."""
     rows = accounts.preceding(rows, F.col("credttm"), limits.velocity_count + 1, "_latest")
     return rows.withColumns(from_latest_times("_latest", limits)).drop("_latest")
 
 
 def from_latest_times(latest: str, limits: Limits) -> dict[str, Column]:
-    """``prev_txn_time`` and ``txn_count_24h_prev`` from an array of the preceding times, the nearest first.
+    """``prev_txn_time`` and ``rule_velocity`` from an array of the preceding times, the nearest first.
 
-    The count stops at one above the velocity limit, where the rule's answer is settled.
+    The day up to the previous transaction has more than n of them exactly if it holds the n-th before that one.
     """
-    day_before = f"get({latest}, 0) - interval 24 hours"
-    in_day = [f"if(get({latest}, {back}) > {day_before}, 1L, 0L)" for back in range(limits.velocity_count + 1)]
-    return {"prev_txn_time": F.get(latest, 0), "txn_count_24h_prev": F.expr(" + ".join(in_day))}
+    in_day = F.expr(f"get({latest}, {limits.velocity_count}) > get({latest}, 0) - interval 24 hours")
+    return {"prev_txn_time": F.get(latest, 0), "rule_velocity": flag(in_day)}
 
 
 def deposit_holdings(deposits: DataFrame) -> Step:
@@ -227,16 +227,22 @@ def history_features(base: DataFrame, scores: Mapping[str, int], limits: Limits
 
 
 def all_features(
-    histories: Histories, logins: DataFrame, deposits: DataFrame, scores: Mapping[str, int], limits: Limits = Limits()
+    histories: Histories,
+    logins: DataFrame,
+    deposits: DataFrame | None,
+    scores: Mapping[str, int],
+    limits: Limits = Limits(),
 ) -> DataFrame:
-    """``base_features`` and ``history_features`` in a single pass over the accounts."""
-    rows = _account_and_user_features(histories, logins, deposits, limits, recurrence)
-    return with_consistency(rows, scores, limits).select("_input.*", *BASE_FEATURES, *HISTORY_FEATURES)
+    """``base_features`` and ``history_features`` in one pass over the accounts; without deposits, all the others."""
+    rows = with_consistency(_account_and_user_features(histories, logins, deposits, limits, recurrence), scores, limits)
+    return rows.select("_input.*", *present(rows, [*BASE_FEATURES, *HISTORY_FEATURES]))
 
 
 def _account_and_user_features(
-    histories: Histories, logins: DataFrame, deposits: DataFrame, limits: Limits, *more: Step
+    histories: Histories, logins: DataFrame, deposits: DataFrame | None, limits: Limits, *more: Step
 ) -> DataFrame:
-    steps = [velocity, prior_activity, amount_statistics, *more, deposit_holdings(deposits)]
+    steps = [velocity, prior_activity, amount_statistics, *more]
+    if deposits is not None:
+        steps.append(deposit_holdings(deposits))
     rows = with_gap_features(histories.packed("usr_id").run(steps, limits), limits).withColumns(calendar_features())
     return histories.with_user_numbers(rows, profiles.login_profile(with_text_columns(logins, "usr_id")))

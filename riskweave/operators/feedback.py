@@ -28,7 +28,7 @@ def open_ledger(alerts: DataFrame, at: datetime | None = None) -> DataFrame:
         serial_id("ALERT", "_position").alias("alert_id"),
         "tblid",
         transaction.alias("transactionid"),
-        trigger_rules().alias("trigger_rules"),
+        trigger_rules(alerts).alias("trigger_rules"),
         "risk_score",
         run_time(at).alias("created_at"),
         *[F.lit(value).alias(name) for name, value in PENDING.items()],

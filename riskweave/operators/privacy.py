@@ -10,7 +10,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.parsing import combine_date_time, is_junk_amount, parse_amount, parse_time
@@ -67,10 +67,15 @@ def fill_sentinels(logins: DataFrame) -> DataFrame:
     return logins.withColumns(filled)
 
 
+def has_junk(amounts: Sequence[str]) -> Column:
+    """Whether one of the amount columns holds junk."""
+    return reduce(or_, map(is_junk_amount, amounts))
+
+
 def screen_amounts(rows: DataFrame, amounts: Sequence[str]) -> Screened:
     """Parse the amount columns, and set aside the rows in which one of them is junk."""
     amounts = present(rows, amounts)
-    junk = reduce(or_, map(is_junk_amount, amounts))
+    junk = has_junk(amounts)
     return Screened(rows.where(~junk).withColumns({name: parse_amount(name) for name in amounts}), rows.where(junk))
 
 

@@ -97,7 +97,7 @@ def review_turnaround(alerts: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def rule_combinations(alerts: DataFrame) -> DataFrame:
     """Per combination of fired rules: its transactions, accounts and money, and the levels that it leads to."""
-    return alerts.groupBy(scoring.trigger_rules().alias("trigger_rules")).agg(
+    return alerts.groupBy(scoring.trigger_rules(alerts).alias("trigger_rules")).agg(
         F.count("*").alias("transactions"),
         F.count_distinct("account_id").alias("accounts"),
         F.sum("colltnamt").alias("total_amount"),
@@ -147,7 +147,7 @@ def daily_workload(alerts: DataFrame) -> DataFrame:
 def review_queue(alerts: DataFrame, length: int = 10) -> DataFrame:
     """Each day's most urgent accounts, each represented by its worst alert: highest score, then largest amount."""
     urgency = F.struct(-F.col("risk_score"), -F.col("colltnamt"), "tblid")
-    alert = F.struct("tblid", "colltnamt", "risk_score", "action", scoring.trigger_rules().alias("trigger_rules"))
+    alert = F.struct("tblid", "colltnamt", "risk_score", "action", scoring.trigger_rules(alerts).alias("trigger_rules"))
     cases = (
         alerts.where("risk_level != 'LOW'")
         .groupBy(F.col("credttm").cast("date").alias("day"), "account_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskweave.config import Limits, Policy, Weights
 from riskweave.functions.numeric import flag
 from riskweave.operators.cleaning import TRANSACTION
-from riskweave.operators.columns import select_present
+from riskweave.operators.columns import present, select_present
 
 RULES = ("rule_high_value", "rule_rapid_repeat", "rule_dormant", "rule_amount_spike", "rule_velocity")
 SUPPRESSORS = ("suppress_device", "suppress_ip", "suppress_recurring", "suppress_auth")
@@ -43,12 +43,15 @@ WATCHED_FEATURES = tuple(feature for feature, _ in signals(Limits()).values())
 
 
 def with_signals(features: DataFrame, limits: Limits = Limits(), names: Sequence[str] = SIGNALS) -> DataFrame:
-    """Add a 0/1 column per named rule and suppressor. A feature that the table lacks counts as 0."""
+    """Add a 0/1 column per named rule and suppressor.
+
+    Where the table lacks the feature, a signal that it has already stays, and otherwise the feature counts as 0.
+    """
     available = set(features.columns)
     fired = {
         name: flag((F.col(feature) if feature in available else F.lit(0)) > limit)
         for name, (feature, limit) in signals(limits).items()
-        if name in names
+        if name in names and (feature in available or name not in available)
     }
     return features.withColumns(fired)
 
@@ -103,9 +106,9 @@ def alert_columns(scored: DataFrame, *evidence: str) -> DataFrame:
     return select_present(scored, [*TRANSACTION, *evidence, *ASSESSMENT])
 
 
-def trigger_rules() -> Column:
-    """The names of the fired rules, joined with commas; empty text if none fired."""
-    return F.concat_ws(",", *[F.when(F.col(rule) == 1, rule) for rule in RULES])
+def trigger_rules(alerts: DataFrame) -> Column:
+    """The names of the fired rules among those that the alerts have, joined with commas; empty text if none fired."""
+    return F.concat_ws(",", *[F.when(F.col(rule) == 1, rule) for rule in present(alerts, RULES)])
 
 
 def level_count(level: str, column: str = "risk_level") -> Column:

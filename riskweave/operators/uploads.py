@@ -101,7 +101,8 @@ def score_each(rows: DataFrame, validation: DataFrame, policy: Policy = Policy()
     mandates = materialize(mandates.select(*ORIGIN, "has_ids", "transactionid", *transaction))
     histories = features.Histories(mandates, keys=(KEY, "account_id"), tie="row_no")
     scored = scoring.score(features.rule_features(histories, policy.limits), policy)
-    explained = scored.select(*mandates.columns, scoring.trigger_rules().alias("trigger_rules"), *scoring.DECISION)
+    fired = scoring.trigger_rules(scored).alias("trigger_rules")
+    explained = scored.select(*mandates.columns, fired, *scoring.DECISION)
     numbered = with_position_in_group(materialize(explained), [KEY], ["account_id", "credttm", "row_no"], "position")
     transaction_id = F.when(F.col("has_ids"), F.col("transactionid")).otherwise(F.col("position").cast("string"))
     return numbered.select(

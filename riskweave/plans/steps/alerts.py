@@ -92,8 +92,8 @@ def shadow_action(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def trigger_rules(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Name the rules that fired on each transaction."""
-    workspace = Workspace(spark, input_dir, output_dir)
-    return tables.alerts(workspace).select("tblid", scoring.trigger_rules().alias("trigger_rules"))
+    alerts = tables.alerts(Workspace(spark, input_dir, output_dir))
+    return alerts.select("tblid", scoring.trigger_rules(alerts).alias("trigger_rules"))
 
 
 def alert_id(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -31,10 +31,16 @@ def parse_amount(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return rows.withColumn("colltnamt", parsing.parse_amount("written"))
 
 
-def parse_amount_strict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the amounts of those raw mandates in which none is junk."""
-    rows = privacy.screen_amounts(_raw_mandates(Workspace(spark, input_dir, output_dir)), privacy.MANDATE_AMOUNTS).clean
-    return columns.select_present(rows, ["tblid", *privacy.MANDATE_AMOUNTS])
+def parse_amount_strict(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Parse every raw mandate's amounts, and mark the rows in which one is junk. With ``strict``, junk fails the job."""
+    rows = _raw_mandates(Workspace(spark, input_dir, output_dir))
+    amounts = columns.present(rows, privacy.MANDATE_AMOUNTS)
+    if strict:
+        privacy.screen_amounts(rows, amounts).require_no_junk(MANDATES.table)
+    parsed = [parsing.parse_amount(name).alias(name) for name in amounts]
+    return rows.select("tblid", *parsed, privacy.has_junk(amounts).alias("has_junk"))
 
 
 def coerce_numeric(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -58,13 +58,17 @@ def read_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None)
 
 
 def write_thresholds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the best thresholds as JSON, and return the text of the configuration in force."""
+    """Save the best thresholds as JSON and return the saved text; no rows if no pair raises an alert."""
     workspace = Workspace(spark, input_dir, output_dir)
-    best_threshold(spark, input_dir, workspace.output_dir)
+    if best_threshold(spark, input_dir, workspace.output_dir).isEmpty():
+        return spark.createDataFrame([], "config_json string")
     return spark.read.text(workspace.path(tables.THRESHOLDS)).toDF("config_json")
 
 
 def read_thresholds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the best thresholds as JSON, and return them as production will load them."""
-    saved = write_thresholds(spark, input_dir, output_dir)
-    return threshold_files.parse_configs(saved).select(*tuning.PAIR)
+    """Save the best thresholds as JSON and load them as production does; no rows if no pair raises an alert."""
+    workspace, loaded = Workspace(spark, input_dir, output_dir), []
+    if not best_threshold(spark, input_dir, workspace.output_dir).isEmpty():
+        thresholds = threshold_files.read_thresholds(spark, workspace.path(tables.THRESHOLDS))
+        loaded.append((thresholds.high, thresholds.medium))
+    return spark.createDataFrame(loaded, ", ".join(f"{name} int" for name in tuning.PAIR))

@@ -115,7 +115,8 @@ def feature_table(workspace: Workspace, limits: Limits | None = None, only: Sequ
     else:
         columns = only and (TRANSACTION_AND_USER if set(only) & set(features.USER_FEATURES) else TRANSACTION)
         accounts, scores = _histories_and_scores(workspace, columns)
-        rows = features.all_features(accounts, logins(workspace), deposits(workspace), scores, limits or Limits())
+        held = deposits(workspace) if only is None or set(only) & set(features.DEPOSIT_FEATURES) else None
+        rows = features.all_features(accounts, logins(workspace), held, scores, limits or Limits())
     return rows if only is None else select_present(rows, [*TRANSACTION, *only])
 
 

@@ -128,9 +128,8 @@ def rule_limit_sweep(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, policy: Policy = Policy()
 ) -> DataFrame:
     """Show how the alert volume responds when one rule's own limit is loosened or tightened."""
-    # Velocity is counted only as far as its limit, so the features must be derived under the highest one.
-    highest = max(policy.limits.velocity_count, *tuning.TRIAL_LIMITS["rule_velocity"])
-    rows = tables.rule_features(Workspace(spark, input_dir, output_dir), replace(policy.limits, velocity_count=highest))
+    needed = [*scoring.WATCHED_FEATURES, "prev_txn_time", *features.gaps()]
+    rows = tables.feature_table(Workspace(spark, input_dir, output_dir), policy.limits, needed)
     return tuning.rule_limit_sweep(scoring.score(rows, policy), policy)
 
 

@@ -138,8 +138,20 @@ def test_anomalies_agree_with_an_independent_forest_and_across_jobs(spark, sampl
     causes = set(hybrid.select(F.col("risk_level") != "LOW", "anomaly_flag", "raised_by").collect())
     assert causes == {(True, 1, "BOTH"), (True, 0, "RULES"), (False, 1, "MODEL"), (False, 0, "NONE")}
 
-    shares = dict(models.explain_anomalies(spark, sample_dir).groupBy("tblid").sum("share").collect())
-    assert shares == pytest.approx(dict.fromkeys(table["tblid"][table["anomaly_flag"] == 1], 1.0))
+
+def test_contributions_add_up_to_the_shortening_of_the_path(spark, small_dir, tmp_path):
+    models.detect_anomalies(spark, small_dir, str(tmp_path))
+    flagged = rows_of(spark.read.parquet(f"{tmp_path}/anomaly_scores").where("anomaly_flag = 1"))
+    typical = forest.expected_path_length(256)
+    shortening = {row["tblid"]: typical * (1 + np.log2(-row["raw_score"])) for row in flagged}
+    reasons = pd.DataFrame(rows_of(models.explain_anomalies(spark, small_dir, str(tmp_path))))
+    assert len(reasons) == len(flagged) * len(forest.ANOMALY_FEATURES) and reasons["contribution"].min() < 0
+    assert dict(reasons.groupby("tblid")["contribution"].sum()) == pytest.approx(shortening)
+
+
+def test_flagging_scores_each_row_once(points):
+    plan = forest.flag_oddest(points, forest.fit(points), 0.05)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
 
 
 def test_a_saved_forest_scores_other_data_under_its_own_cutoff(spark, small_dir, awkward_dir, tmp_path):

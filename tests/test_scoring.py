@@ -1,4 +1,4 @@
-"""Features, scores and tuning on made-up transactions whose results were worked out by hand."""
+"""Features, scores and tuning on small sets of transactions with known results. All identifiers are made up."""
 
 import math
 

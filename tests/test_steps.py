@@ -1,5 +1,6 @@
 """Each single step shows just what the larger job computes."""
 
+import hashlib
 import json
 from collections import Counter
 
@@ -51,19 +52,48 @@ def test_columns_of_a_larger_result(run, awkward_dir, name):
     assert_same(found, only(expected, *found.columns))
 
 
-@pytest.mark.parametrize(
-    "name, source",
-    [
-        ("drop_incomplete", "ingest_mandates"),
-        ("parse_amount_strict", "privacy_clean_mandates"),
-        ("normalize_status", "privacy_clean_mandates"),
-        ("pseudonymize_account", "privacy_clean_mandates"),
-        ("fill_sentinels", "privacy_clean_logins"),
-    ],
-)
-def test_early_steps_hold_every_row_that_survives_the_later_ones(run, awkward_dir, name, source):
-    found = run(name)
-    assert {tuple(row.values()) for row in only(stated(source, awkward_dir), *found.columns)} <= set(found.collect())
+def test_exactly_the_incomplete_rows_are_dropped(run, awkward_dir):
+    typed, found = stated("typed_mandates", awkward_dir), run("drop_incomplete")
+    complete = [row for row in typed if None not in (row["account_id"], row["credttm"], row["colltnamt"])]
+    assert len(complete) < len(typed)
+    assert_same(found, only(complete, *found.columns))
+
+
+def test_strict_parsing_accounts_for_every_row_or_fails(spark, run, awkward_dir):
+    screened = {row["raw_value"]: row for row in stated("screened_amounts", awkward_dir)}
+    screened[None], expected = {"amount": None, "is_junk": False}, []
+    for row in awkward.tables()["mandates"]:
+        parsed = {name: screened[row.get(name)] for name in ("colltnamt", "maxamt")}
+        amounts = {name: value["amount"] for name, value in parsed.items()}
+        expected.append({"tblid": row["tblid"], **amounts, "has_junk": any(one["is_junk"] for one in parsed.values())})
+    assert_same(run("parse_amount_strict"), expected)
+    with pytest.raises(ValueError, match=f"junk amounts in {sum(row['has_junk'] for row in expected)} rows"):
+        JOBS["parse_amount_strict"](spark, awkward_dir, strict=True)
+
+
+def test_privacy_steps_change_every_row_as_they_should(run):
+    def changed(column: str, change) -> Counter:
+        stripped = ((row["tblid"], (row.get(column) or "").strip()) for row in awkward.tables()["mandates"])
+        return Counter((tblid, change(text) if text else None) for tblid, text in stripped)
+
+    assert Counter(run("normalize_status").collect()) == changed("mnd_status", str.upper)
+    hashes = changed("dbtr_accno", lambda account: hashlib.sha256(account.encode()).hexdigest())
+    assert Counter(run("pseudonymize_account").collect()) == hashes
+    assert Counter(run("fill_sentinels").select("lst_lgin_dev_id", "lst_lgin_ip").collect()) == Counter(
+        (row.get("lst_lgin_dev_id") or "unknown_device", row.get("lst_lgin_ip") or "unknown_ip")
+        for row in awkward.tables()["logins"]
+    )
+
+
+def test_the_export_order(run):
+    keys = run("sort_table").select("account_id", "credttm", "tblid").collect()
+    assert len(keys) > 100 and keys == sorted(keys)
+
+
+def test_without_a_pair_of_thresholds_nothing_is_written_or_read(spark, tmp_path):
+    folder = awkward.write_tables(tmp_path, {"mandates": [awkward.mandate(1, "A", "2025-01-01", 1)]})
+    for name in ("write_thresholds", "read_thresholds"):
+        assert JOBS[name](spark, folder, f"{tmp_path}/out").collect() == []
 
 
 @pytest.mark.parametrize("name", ["link_login_identity", "link_deposit_identity"])

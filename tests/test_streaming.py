@@ -108,15 +108,13 @@ def test_each_workbook_is_loaded_once(spark, tmp_path):
 
 @pytest.mark.parametrize("time", ["id", "-id", "pmod(hash(id), 150)"], ids=["in order", "reversed", "shuffled"])
 def test_predecessors_are_found_in_any_order_of_arrival(spark, time):
-    credttm = f"timestamp_ntz'2025-01-01' + interval 9 hours * {time}"
+    credttm = f"timestamp_ntz'2025-01-01' + interval 1 hour * (7 * {time} + pmod(id, 5))"
     rows = spark.range(300).selectExpr("id", "string(id)", "'A'", credttm, "1d").toDF(*cleaning.TRANSACTION)
     times = [row["credttm"] for row in rows_of(rows.orderBy("tblid"))]
     expected = []
     for number in range(40, 300):
         earlier = sorted(other for other in times[:number] if other <= times[number])
         in_day = sum((earlier[-1] - other).days < 1 for other in earlier)
-        expected.append(
-            {"tblid": number, "prev_txn_time": max(earlier, default=None), "txn_count_24h_prev": min(in_day, 4)}
-        )
+        expected.append({"tblid": number, "prev_txn_time": max(earlier, default=None), "rule_velocity": int(in_day > 3)})
     found = on_arrival.rule_features(materialize(rows.where("tblid >= 40")), rows.where("tblid < 40"))
     assert_same(found.select(*expected[0]), expected)
