@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.parsing import parse_amount, parse_number, parse_time
 from riskweave.functions.text import strip
-from riskweave.operators.columns import bind_columns, present
+from riskweave.operators.columns import bind_columns, present, require_columns
 from riskweave.operators.skew import lookup
 from riskweave.sources.schemas import ACCOUNT_LINKS, DEPOSITS, LOGINS, MANDATES
 from riskweave.sources.storage import materialize
@@ -52,9 +52,8 @@ def sort_table(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def bind_mandates(raw: DataFrame) -> DataFrame:
-    """Raw mandates under their standard names. A table without row numbers gets them from the order of its files."""
-    rows = bind_columns(raw, MANDATES)
-    return rows if "tblid" in rows.columns else rows.withColumn("tblid", F.monotonically_increasing_id())
+    """Raw mandates under their standard names. They need row numbers, which a ``Workspace`` adds where files lack them."""
+    return require_columns(bind_columns(raw, MANDATES), ["tblid"], MANDATES.table)
 
 
 def type_mandates(mandates: DataFrame) -> DataFrame:

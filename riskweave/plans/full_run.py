@@ -85,7 +85,7 @@ def full_analysis_run(
     """
     root = Workspace(spark, input_dir, output_dir)
     for feed in INPUTS:
-        bind_columns(root.raw(feed), feed)
+        bind_columns(root.delivered(feed), feed)
     parameters = {"policy": policy, "limits": policy.limits, "trial": trial, "grid": grid, "settings": settings}
     digest = fingerprint(spark, [root.input_path(feed) for feed in INPUTS], parameters)
     workspace = Workspace(spark, input_dir, root.path(f"run-{digest}"))
@@ -114,6 +114,7 @@ def _saved_rows(workspace: Workspace, stage: Stage) -> DataFrame:
 def _export(workspace: Workspace, stage: Stage) -> None:
     if not workspace.has(f"csv/{stage.table}"):
         write_csv(_saved_rows(workspace, stage), workspace.path(f"csv/{stage.table}"))
+        workspace.stamp(f"csv/{stage.table}")
 
 
 def _measure(workspace: Workspace, stage: Stage) -> DataFrame:

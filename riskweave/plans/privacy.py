@@ -24,7 +24,7 @@ def privacy_clean_mandates(
 ) -> DataFrame:
     """Clean the mandates, drop their card and identity secrets and hash the account number."""
     workspace = Workspace(spark, input_dir, output_dir)
-    screened = privacy.private_mandates(workspace.raw(MANDATES))
+    screened = privacy.private_mandates(workspace.delivered(MANDATES))
     ordered = screened._replace(clean=sort_table(screened.clean, ["account_hash", "credttm"]))
     return _save_screened(workspace, MANDATES.table, ordered, strict)
 
@@ -32,7 +32,7 @@ def privacy_clean_mandates(
 def privacy_clean_logins(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the logins, build their time and mark missing devices and addresses."""
     workspace = Workspace(spark, input_dir, output_dir)
-    clean = privacy.private_logins(workspace.raw(LOGINS))
+    clean = privacy.private_logins(workspace.delivered(LOGINS))
     return workspace.save("private_logins", sort_table(clean, ["usr_id", "login_timestamp"]))
 
 
@@ -41,7 +41,7 @@ def privacy_clean_deposits(
 ) -> DataFrame:
     """Clean the deposits and hash the account number in such a way that they still join to the mandates."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return _save_screened(workspace, DEPOSITS.table, privacy.private_deposits(workspace.raw(DEPOSITS)), strict)
+    return _save_screened(workspace, DEPOSITS.table, privacy.private_deposits(workspace.delivered(DEPOSITS)), strict)
 
 
 def privacy_validation_summary(
@@ -50,8 +50,8 @@ def privacy_validation_summary(
     """Clean all three tables for wider use, and report their shapes and the missing values in the mandates."""
     workspace = Workspace(spark, input_dir, output_dir)
     if strict:
-        privacy.private_mandates(workspace.raw(MANDATES)).require_no_junk(MANDATES.table)
-        privacy.private_deposits(workspace.raw(DEPOSITS)).require_no_junk(DEPOSITS.table)
+        privacy.private_mandates(workspace.delivered(MANDATES)).require_no_junk(MANDATES.table)
+        privacy.private_deposits(workspace.delivered(DEPOSITS)).require_no_junk(DEPOSITS.table)
     jobs = {
         LOGINS.dataset: privacy_clean_logins,
         MANDATES.dataset: privacy_clean_mandates,
@@ -65,7 +65,7 @@ def privacy_validation_summary(
 def strict_amount_violations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the amount texts that strict parsing refuses, with how often each occurs."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return privacy.amount_violations(workspace.raw(MANDATES), workspace.raw(DEPOSITS))
+    return privacy.amount_violations(workspace.delivered(MANDATES), workspace.delivered(DEPOSITS))
 
 
 def alerts_pseudonymized(
@@ -73,13 +73,13 @@ def alerts_pseudonymized(
 ) -> DataFrame:
     """Score the privacy-cleaned tables, so that the alerts name an account only by its hash."""
     workspace = Workspace(spark, input_dir, output_dir)
-    mandates = privacy.private_mandates(workspace.raw(MANDATES)).clean.withColumnRenamed("account_hash", "account_id")
+    mandates = privacy.private_mandates(workspace.delivered(MANDATES)).clean.withColumnRenamed("account_hash", "account_id")
     transactions, scores = side_by_side(
         spark,
         lambda: materialize(select_present(mandates, TRANSACTION).dropna(subset="account_id")),
-        lambda: features.table_wide_scores(privacy.private_logins(workspace.raw(LOGINS))),
+        lambda: features.table_wide_scores(privacy.private_logins(workspace.delivered(LOGINS))),
     )
-    holdings = features.deposit_holdings(privacy.private_deposits(workspace.raw(DEPOSITS)).clean)
+    holdings = features.deposit_holdings(privacy.private_deposits(workspace.delivered(DEPOSITS)).clean)
     rows = features.rule_features(features.Histories(transactions), policy.limits, also=[holdings])
     scored = scoring.score(features.with_consistency(rows, scores, policy.limits), policy)
     alerts = scoring.alert_columns(scored, "total_fd_amount").withColumnRenamed("account_id", "account_hash")

@@ -71,6 +71,7 @@ def best_threshold(spark: SparkSession, input_dir: str, output_dir: str | None =
     best = tuning.best_thresholds(workspace.load(tables.WORKLOAD))
     if not best.isEmpty():
         threshold_files.write_thresholds(best, workspace.path(tables.THRESHOLDS))
+        workspace.stamp(tables.THRESHOLDS)
     return best
 
 
@@ -85,7 +86,7 @@ def production_alerts(
     """Produce the final alerts at the configured thresholds, with every mandate column and feature beside them.
 
     The thresholds come from the JSON at ``config_path``. Without one, those tuned in the output folder apply, and
-    tuning runs first if it never has there. The job fails, and saves no alerts, unless it finds both thresholds.
+    tuning runs first unless it has on this input. The job fails, and saves no alerts, unless it finds both thresholds.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     if config_path is None:

@@ -25,10 +25,10 @@ def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     write_table(rows, folder, "csv", **_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
-def read_csv(spark: SparkSession, location: str, types: Mapping[str, str]) -> DataFrame:
+def read_csv(spark: SparkSession, location: str, types: Mapping[str, str], multi_line: bool = True) -> DataFrame:
     """Read columns by header name. Those in ``types`` are cast; the rest stay text, so leading zeros survive.
 
-    A record may span lines, so each file is read by one task and the work scales with the number of files.
+    With ``multi_line``, a record may span lines, so each file is read by one task. Without it, large files are split.
     """
-    text = spark.read.options(**_DIALECT).csv(location, multiLine=True)
+    text = spark.read.options(**_DIALECT).csv(location, multiLine=multi_line)
     return text.withColumns({name: F.col(name).cast(kind) for name, kind in types.items() if name in text.columns})

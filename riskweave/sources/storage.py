@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
+# The path, size and time in Hadoop's description of a file.
+_LISTED_FILE = re.compile(r"path=([^{]*?); isDirectory=false; length=(\d+);[^{]*? modification_time=(\d+)")
 
 _made_in_scope: ContextVar[list | None] = ContextVar("scratch tables", default=None)
 
@@ -110,10 +112,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def last_change(spark: SparkSession, pattern: str) -> int:
-    """When one of the files or folders that match a pattern last changed, in milliseconds; 0 if there is none."""
-    file_system, path = _locate(spark, pattern)
-    return max((match.getModificationTime() for match in file_system.globStatus(path) or ()), default=0)
+def mark(spark: SparkSession, location: str) -> None:
+    """Leave an empty file at the location."""
+    file_system, path = _locate(spark, location)
+    file_system.create(path).close()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -127,11 +129,21 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
 
 
-def fingerprint(spark: SparkSession, locations: Sequence[str], parameters: object = None) -> str:
-    """A digest of parameters, and of the path, size and time of every file at the locations. None is opened for it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(locations))
-    listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr((tuple(listing), parameters)).encode()).hexdigest()[:16]
+def fingerprint(spark: SparkSession, patterns: Sequence[str], parameters: object = None) -> str:
+    """A digest of parameters, and of the path, size and time of every file at or below what the patterns match.
+
+    No file is opened. Each level of folders is listed in one call, like Spark's own listing before it reads a table.
+    """
+    files = []
+    for pattern in patterns:
+        has_folders = True
+        while has_folders:
+            file_system, path = _locate(spark, pattern)
+            matches = file_system.globStatus(path)
+            listing = spark._jvm.java.util.Arrays.deepToString(matches) if matches else ""
+            files += _LISTED_FILE.findall(listing)
+            has_folders, pattern = "isDirectory=true" in listing, f"{pattern}/*"
+    return hashlib.sha256(repr((sorted(files), parameters)).encode()).hexdigest()[:16]
 
 
 def _locate(spark: SparkSession, location: str):

@@ -4,21 +4,31 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextvars import Context
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskweave.functions.text import standard_name
+from riskweave.operators.sequences import with_position
 from riskweave.sources import storage
 from riskweave.sources.csv_files import read_csv
-from riskweave.sources.schemas import BANK_FEEDS, Feed
+from riskweave.sources.schemas import ACCOUNT_LINKS, BANK_FEEDS, MANDATES, Feed
 
 log = logging.getLogger(__name__)
 
+# Set this to false for CSV exports without line breaks inside values, so that large files can be split.
+MULTI_LINE_SETTING = "spark.riskweave.csv.multiLine"
+
 
 class Workspace:
     """An input folder and an output folder.
 
     A raw table is ``<input_dir>/<table>.parquet`` or ``<table>.csv``, as one file or a folder of files. A result is
     the Parquet folder ``<output_dir>/<name>``. Without an output folder, a new one in the shared folder is used.
+
+    Each result is stamped with the fingerprint that the bank's tables had when its job began. Once they change, it no
+    longer counts as saved, so a rerun gives what a fresh folder would.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
@@ -26,18 +36,38 @@ class Workspace:
         self.input_dir = str(input_dir).rstrip("/")
         self.output_dir = str(output_dir).rstrip("/") if output_dir else storage.new_folder(spark, "output")
         self._raw: dict[Feed, DataFrame] = {}
+        names = ",".join(feed.table for feed in (*BANK_FEEDS, ACCOUNT_LINKS))
+        self._stamp = "_INPUT_" + storage.fingerprint(spark, [f"{self.input_dir}/{{{names}}}.{{parquet,csv}}"])
 
     def input_path(self, feed: Feed) -> str:
         """The location of a raw table. Parquet wins where there are both formats."""
         parquet, csv = (f"{self.input_dir}/{feed.table}.{ending}" for ending in ("parquet", "csv"))
         return csv if storage.exists(self.spark, csv) and not storage.exists(self.spark, parquet) else parquet
 
+    def delivered(self, feed: Feed) -> DataFrame:
+        """A raw table straight from its files, of which no copy is made anywhere.
+
+        Mandates without row numbers get them here, by the path of their file and their position in it.
+        """
+        path = self.input_path(feed)
+        if path.endswith(".csv"):
+            multi_line = self.spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+            rows = read_csv(self.spark, path, feed.types, multi_line)
+            block, line = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        else:
+            rows, block, line = self.spark.read.parquet(path), F.lit(0), F.col("_metadata.row_index")
+        if feed != MANDATES or "tblid" in map(standard_name, rows.columns):
+            return rows
+        place = {"_file": F.col("_metadata.file_path"), "_block": block, "_line": line}
+        return with_position(rows.withColumns(place), list(place), "tblid").drop(*place)
+
     def raw(self, feed: Feed) -> DataFrame:
-        """A raw table as it was delivered. Its files are listed once, so all parts of a job see the same ones."""
+        """A ``delivered`` table for a job that may scan it often. Its files are listed once, and CSV is parsed once."""
         if feed not in self._raw:
-            path = self.input_path(feed)
-            is_csv = path.endswith(".csv")
-            self._raw[feed] = read_csv(self.spark, path, feed.types) if is_csv else self.spark.read.parquet(path)
+            rows = self.delivered(feed)
+            # The copy must outlive whichever scratch scope happens to ask for it first.
+            is_csv = self.input_path(feed).endswith(".csv")
+            self._raw[feed] = Context().run(storage.materialize, rows) if is_csv else rows
         return self._raw[feed]
 
     def path(self, name: str) -> str:
@@ -45,12 +75,22 @@ class Workspace:
         return f"{self.output_dir}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether a result has been saved. A half-written one doesn't count."""
-        return storage.is_complete(self.spark, self.path(name))
+        """Whether a result has been saved from the present input. A half-written one doesn't count."""
+        if not storage.is_complete(self.spark, self.path(name)):
+            return False
+        is_current = storage.exists(self.spark, f"{self.path(name)}/{self._stamp}")
+        if not is_current:
+            log.info("%s was made from other input, and is not used", self.path(name))
+        return is_current
+
+    def stamp(self, name: str) -> None:
+        """Note that a result which has just been written comes from the present input."""
+        storage.mark(self.spark, f"{self.path(name)}/{self._stamp}")
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result in place of any earlier one, and return it as read from its files."""
         storage.write_table(rows, self.path(name))
+        self.stamp(name)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def build(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -59,15 +99,11 @@ class Workspace:
             return self.save(name, make())
 
     def load(self, name: str) -> DataFrame:
-        """A saved result. It is used even if the bank tables have changed since, but not without a warning."""
+        """A result that has been saved from the present input."""
         if not self.has(name):
-            raise FileNotFoundError(f"No finished table at {self.path(name)}")
-        bank_tables = f"{self.input_dir}/{{{','.join(feed.table for feed in BANK_FEEDS)}}}.*"
-        marker = f"{self.path(name)}/{storage.SUCCESS_MARKER}"
-        if storage.last_change(self.spark, marker) < storage.last_change(self.spark, bank_tables):
-            log.warning("%s is older than the raw tables; rerun the job that saves it", self.path(name))
+            raise FileNotFoundError(f"No finished table from the present input at {self.path(name)}")
         return self.spark.read.parquet(self.path(name))
 
     def saved(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        """The saved result of this name, which is built and saved first if there is none yet."""
+        """The saved result of this name, which is built and saved first if there is no current one."""
         return self.load(name) if self.has(name) else self.build(name, make)

@@ -5,12 +5,16 @@ from unittest.mock import Mock
 
 import pytest
 
+from riskweave.cli import find_jobs
+from riskweave.plans.deliveries import upsert_mandate_delivery
 from riskweave.plans.features import base_features
-from riskweave.plans.ingestion import ingest_logins
-from riskweave.plans.profiles import login_profile
 from riskweave.session import side_by_side
 from riskweave.sources import storage
+from riskweave.sources.csv_files import read_csv
+from riskweave.sources.schemas import MANDATES
+from riskweave.sources.workspace import MULTI_LINE_SETTING, Workspace
 from tests import awkward
+from tests.support import assert_same, stated
 
 
 def session_without_setting(master: str) -> Mock:
@@ -36,14 +40,46 @@ def test_a_scope_removes_its_own_tables_from_any_thread_and_no_others(spark):
     assert set(shared.iterdir()) == before and outside.count() == 3
 
 
-def test_building_on_a_table_that_is_older_than_the_input_draws_a_warning(spark, tmp_path, caplog):
-    location = spark, awkward.write_tables(tmp_path, {}), f"{tmp_path}/out"
-    ingest_logins(*location)
-    login_profile(*location)
-    assert not caplog.records
-    awkward.write_tables(tmp_path, {"logins": [{"usr_id": "U1"}]})
-    assert login_profile(*location).isEmpty()
-    assert "clean_logins is older than the raw tables" in caplog.text
+def test_a_rerun_follows_the_input_and_reuses_what_is_still_current(spark, awkward_dir, tmp_path):
+    names = "production_alerts", "detect_anomalies", "score_alerts", "history_features", "shadow_summary"
+    jobs, location = [find_jobs()[name] for name in names], (spark, str(tmp_path), f"{tmp_path}/out")
+    awkward.write_tables(tmp_path, awkward.tables() | {"mandates": awkward.tables()["mandates"][:200]})
+    for job in jobs:
+        job(*location)
+    awkward.write_tables(tmp_path, awkward.tables())
+    for name, job in zip(names, jobs):
+        assert_same(job(*location), job(spark, awkward_dir) if name == "detect_anomalies" else stated(name, awkward_dir))
+    saved = set((tmp_path / "out" / "base_features").iterdir())
+    find_jobs()["history_features"](*location)
+    assert set((tmp_path / "out" / "base_features").iterdir()) == saved
+
+
+def test_the_fingerprint_sees_a_change_deep_in_a_folder_but_not_a_read(spark, tmp_path):
+    file = tmp_path / "table" / "day=1" / "part 0; copy"
+    file.parent.mkdir(parents=True)
+    digests = []
+    for change in (lambda: None, lambda: file.write_text("a"), lambda: file.write_text("ab"), file.read_text):
+        change()
+        digests.append(storage.fingerprint(spark, [f"{tmp_path}/table", f"{tmp_path}/absent"]))
+    assert len(set(digests)) == 3 and digests[2] == digests[3]
+
+
+@pytest.mark.parametrize("multi_line", ["true", "false"])
+def test_rows_are_numbered_by_file_and_position_even_if_the_later_file_is_larger(spark, tmp_path, multi_line):
+    (tmp_path / "mandates.csv").mkdir()
+    for name, amount, size, received in (("a", 111, 2, "2025-01-01"), ("b", 999, 300, "2025-12-24")):
+        lines = [f"T{number},A,2025-01-01,{amount},{received}" for number in range(size)]
+        header = "transactionid,Account Id,credttm,colltnamt,requestreceivedtime"
+        (tmp_path / "mandates.csv" / f"{name}.csv").write_text("\n".join([header, *lines]))
+    session = spark.newSession()
+    session.conf.set(MULTI_LINE_SETTING, multi_line)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    merged = upsert_mandate_delivery(session, str(tmp_path)).select("tblid", "transactionid", "colltnamt")
+    later = [(number + 2, f"T{number}", 999) for number in range(2, 300)]
+    assert sorted(merged.collect()) == [(0, "T0", 111), (1, "T1", 111), *later]
+    parts = read_csv(session, f"{tmp_path}/mandates.csv", {}, multi_line == "true").rdd.getNumPartitions()
+    assert (parts > 2) == (multi_line == "false")
+    assert all(file.endswith(".parquet") for file in Workspace(session, tmp_path).raw(MANDATES).inputFiles())
 
 
 def test_the_copy_made_for_a_busy_account_is_gone_once_the_features_are_saved(
