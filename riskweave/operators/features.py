@@ -20,7 +20,6 @@ from riskweave.operators.sequences import Sequences, over_sequences
 from riskweave.operators.skew import busy_keys, lookup
 from riskweave.session import side_by_side
 from riskweave.sources.schemas import MANDATES
-from riskweave.sources.storage import materialize
 
 # The names under which either kind of clean table carries the account, the preferred one first.
 ACCOUNT_NAMES = ("account_id", "account_hash", "dbtr_accno", "linked_fino_account", "account_no")
@@ -51,14 +50,14 @@ class Histories:
         rows: The transactions. They are searched for busy keys unless those are given, so they should be stored.
         keys: The columns that identify an account.
         tie: The column that orders the transactions of one instant.
-        is_even: Whether it is known that no account is busy.
+        known_busy_accounts: The busy keys among the accounts, if they are known.
         known_busy_users: The busy keys of ``usr_id``, if they are known.
     """
 
     rows: DataFrame
     keys: tuple[str, ...] = ("account_id",)
     tie: str = "tblid"
-    is_even: bool = False
+    known_busy_accounts: Sequence[int] | None = None
     known_busy_users: Sequence[int] | None = None
 
     @classmethod
@@ -71,14 +70,14 @@ class Histories:
     def of_derived(cls, rows: DataFrame, origin: DataFrame) -> Histories:
         """From transactions that are still to be de-duplicated from the rows of ``origin``.
 
-        Busy keys show in the origin too. Splitting an account takes several scans, so only then are the rows stored.
+        Busy keys show in the origin too, so the rows need not be stored to find them.
         """
         accounts, users = side_by_side(
             rows.sparkSession,
             lambda: busy_keys(origin, ["account_id"]),
             lambda: busy_keys(origin, ["usr_id"]) if "usr_id" in rows.columns else [],
         )
-        return cls(materialize(rows) if accounts else rows, is_even=not accounts, known_busy_users=users)
+        return cls(rows, known_busy_accounts=accounts, known_busy_users=users)
 
     def run(self, steps: Sequence[Step], limits: Limits = Limits()) -> DataFrame:
         """The rows with what the steps add along each account's transactions in time order."""
@@ -89,9 +88,7 @@ class Histories:
             return rows.drop("_micros")
 
         timed, order = self.rows.withColumn("_micros", micros("credttm")), ["_micros", self.tie]
-        if self.is_even:
-            return derive(timed, Sequences(self.keys, order))
-        return over_sequences(timed, self.keys, order, derive)
+        return over_sequences(timed, self.keys, order, derive, self.known_busy_accounts, present(timed, ["_input"]))
 
     def with_user_numbers(self, derived: DataFrame, per_user: DataFrame) -> DataFrame:
         """Add the numbers of each row's user to a table derived from these rows; 0 where there are none."""

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from riskweave.functions.numeric import flag, or_zero
 from riskweave.operators import skew
+from riskweave.sources.storage import materialize
 
 Columns = Mapping[str, Column]
 _SLICE = "_slice"
@@ -80,24 +81,27 @@ class Sequences:
 class SlicedSequences(Sequences):
     """The same steps over busy groups.
 
-    The tables that are broadcast have a row per busy group or per slice, and ``skew.MAX_TASKS`` bounds both.
+    What a step carries between slices is stored, so that later steps don't compute it again. The tables that are
+    broadcast have a row per busy group or per slice, and ``skew.MAX_TASKS`` bounds both.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], slicing: Slicing):
+    def __init__(self, keys: Sequence[str], order: Sequence[str], slicing: Slicing, is_busy: Column):
         super().__init__(keys, order)
         self.slicing = slicing
+        self.is_busy = is_busy
         self.partition = [*keys, _SLICE]
 
     def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        return super().attach(rows, F.broadcast(table.where(self.slicing.is_busy)))
+        return super().attach(rows, F.broadcast(table.where(self.is_busy)))
 
     def totals(self, rows: DataFrame, aggregates: Columns) -> DataFrame:
-        return rows.join(F.broadcast(rows.groupBy(*self.keys).agg(*_named(aggregates))), self.keys, "left")
+        totals = materialize(rows.groupBy(*self.keys).agg(*_named(aggregates)))
+        return rows.join(F.broadcast(_one_per(totals, self.keys)), self.keys, "left")
 
     def count_equal(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         across_slices = F.sum("count").over(Window.partitionBy(*self.keys, column))
         counts = rows.groupBy(*self.partition, column).count().withColumn(name, across_slices).drop("count")
-        return rows.join(counts, [*self.partition, column], "left")
+        return rows.join(materialize(counts), [*self.partition, column], "left")
 
     def running(
         self, rows: DataFrame, sums: Columns | None = None, maxima: Columns | None = None, within: Sequence[str] = ()
@@ -107,7 +111,7 @@ class SlicedSequences(Sequences):
         per_slice = rows.groupBy(*partition).agg(*_named(_aggregates(sums, maxima)))
         again = _aggregates({name: F.col(name) for name in sums}, {name: F.col(name) for name in maxima})
         earlier = {f"_earlier_{name}": total.over(self._earlier_slices(within)) for name, total in again.items()}
-        carried = per_slice.select(*partition, *_named(earlier))
+        carried = _one_per(materialize(per_slice.select(*partition, *_named(earlier))), partition)
         # Subdivided groups have no bound on their number, so Spark chooses that join by size.
         joined = super().running(rows, sums, maxima, within).join(
             carried if within else F.broadcast(carried), partition, "left"
@@ -128,12 +132,12 @@ class SlicedSequences(Sequences):
         tails = ends.where(F.col("_back") <= count).groupBy(*self.partition).agg(tail.alias("_tail"))
         # No slice in this table is empty, so ``count`` earlier ones hold enough rows.
         earlier = Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE)).rowsBetween(1, count)
-        carried = tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(earlier)))
+        carried = materialize(tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(earlier))))
         local = super().preceding(rows.withColumn("_place", F.row_number().over(self._window())), value, count, name)
         values = [
             f"if(_place > {back}, {name}[{back - 1}], get(_tail, {back} - _place))" for back in range(1, count + 1)
         ]
-        joined = local.join(F.broadcast(carried), self.partition, "left")
+        joined = local.join(F.broadcast(_one_per(carried, self.partition)), self.partition, "left")
         return joined.withColumn(name, F.expr(f"array({', '.join(values)})")).drop("_place", "_tail")
 
     def trailing(self, rows: DataFrame, spans: Mapping[str, int], weight: Column) -> DataFrame:
@@ -159,9 +163,8 @@ class SlicedSequences(Sequences):
 
 @dataclass(frozen=True)
 class Slicing:
-    """The busy groups, and the sorted ``cuts`` that divide them. A cut is the ``place`` of some row, as JSON."""
+    """The sorted ``cuts`` that divide the busy groups. A cut is the ``place`` of some row, as JSON."""
 
-    is_busy: Column
     place: Column
     cuts: Sequence[str]
     cuts_type: ArrayType
@@ -185,20 +188,35 @@ class Slicing:
 
 
 def over_sequences(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], derive: Callable[[DataFrame, Sequences], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    derive: Callable[[DataFrame, Sequences], DataFrame],
+    busy: Sequence[int] | None = None,
+    unread: Sequence[str] = (),
 ) -> DataFrame:
     """Let ``derive`` add columns to the rows, with the steps of the ``Sequences`` that it is given.
 
-    Key and order columns must have no nulls, and together they must identify a row.
+    Key and order columns must have no nulls, and together they must identify a row. Pass ``busy`` if the busy keys are
+    known, and name as ``unread`` the bulky columns that ``derive`` doesn't need.
+
+    The sliced steps scan their rows more than once. So the busy groups' rows, and only those, are stored without the
+    unread columns, which rejoin them at the end.
     """
-    sample = skew.task_sample(rows.select(*keys, *order))
-    slicing = sample and _slicing(sample, skew.key_hash(keys), order)
-    if not slicing:
+    if busy is None:
+        busy = skew.busy_keys(rows, keys)
+    if not busy:
         return derive(rows, Sequences(keys, order))
-    ordinary = derive(rows.where(~slicing.is_busy), Sequences(keys, order))
-    busy = slicing.assign(rows.where(slicing.is_busy))
+    is_busy = skew.key_hash(keys).isin(list(busy))
+    narrow = materialize(rows.where(is_busy).drop(*unread))
+    sample = skew.task_sample(narrow.select(*keys, *order), min_rows=2)
+    slicing = _slicing(narrow, sample, skew.key_hash(keys), order)
+    sliced = derive(slicing.assign(narrow), SlicedSequences(keys, order, slicing, is_busy))
+    if unread:
+        sliced = sliced.join(rows.where(is_busy).select(*keys, *order, *unread), [*keys, *order])
+    ordinary = derive(rows.where(~is_busy), Sequences(keys, order))
     # The slices' tasks are the less even ones, so they start first.
-    return derive(busy, SlicedSequences(keys, order, slicing)).select(*ordinary.columns).union(ordinary)
+    return sliced.select(*ordinary.columns).union(ordinary)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, weight: str | None = None) -> DataFrame:
@@ -208,8 +226,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str, weight: str
     """
     step = F.col(weight) if weight else F.lit(1)
     sample = skew.task_sample(rows.select(*order), min_rows=2)
-    slicing = sample and _slicing(sample, F.lit(0), order)
-    sliced = slicing.assign(rows) if slicing else rows.withColumn(_SLICE, F.lit(0))
+    sliced = _slicing(rows, sample, F.lit(0), order).assign(rows)
     sizes = dict(sliced.groupBy(_SLICE).agg(F.sum(step)).collect())
     starts = [0]
     for number in range(max(sizes, default=0)):
@@ -225,23 +242,23 @@ def with_position_in_group(rows: DataFrame, keys: Sequence[str], order: Sequence
     return counted.withColumn(name, F.col(name) - 1)
 
 
-def _slicing(sample: skew.TaskSample, group: Column, order: Sequence[str]) -> Slicing | None:
-    """Cut each busy group at evenly spaced rows of the sample; None if there is no busy group."""
-    place = F.struct(group.alias("_group"), *order)
-    # Slices reach their tasks by hashing, which evens out only if each task gets several.
-    stride = max(1, sample.per_task // 4)
-    cuts = (
-        sample.rows.select(place.alias("place"))
-        .groupBy("place._group")
-        .agg(F.sort_array(F.collect_list("place")).alias("sampled"))
-        .where(F.size("sampled") > sample.per_task)
-        .selectExpr("_group", f"filter(sampled, (place, index) -> (index + 1) % {stride} = 0) as cuts")
-    )
-    found = dict(cuts.select("_group", F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_JSON))).collect())
-    if not found:
-        return None
-    in_order = [cut for busy_group in sorted(found) for cut in found[busy_group]]
-    return Slicing(group.isin(*found), place, in_order, cuts.schema["cuts"].dataType)
+def _slicing(rows: DataFrame, sample: skew.TaskSample | None, group: Column, order: Sequence[str]) -> Slicing:
+    """Cut each group at evenly spaced rows of the sample. Without a sample, there are too few rows for any cut."""
+    place, found = F.struct(group.alias("_group"), *order), {}
+    if sample:
+        # Slices reach their tasks by hashing, which evens out only if each task gets several.
+        stride = max(1, sample.per_task // 4)
+        sampled = F.sort_array(F.collect_list("place"))
+        cuts = F.filter(sampled, lambda _, index: (index + 1) % stride == 0)
+        groups = sample.rows.select(place.alias("place")).groupBy("place._group")
+        found = dict(groups.agg(F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON))).collect())
+    in_order = [cut for number in sorted(found) for cut in found[number]]
+    return Slicing(place, in_order, ArrayType(rows.select(place).schema[0].dataType))
+
+
+def _one_per(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Show Spark that a table has one row per key, so that it leaves the join out of plans that don't use its columns."""
+    return stored.dropDuplicates(list(keys))
 
 
 def _aggregates(sums: Columns | None, maxima: Columns | None) -> dict[str, Column]:

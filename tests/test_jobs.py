@@ -3,10 +3,15 @@
 import csv
 import re
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskweave import Policy, ThresholdGrid, Thresholds, cli
+from riskweave.plans import tables
+from riskweave.sources.storage import shared_folder
+from riskweave.sources.workspace import Workspace
 from tests import awkward
 
 JOBS = cli.find_jobs()
@@ -50,6 +55,19 @@ def test_repeats_are_thinned_before_the_shuffle_and_unused_columns_are_not_read(
     assert re.search("WindowGroupLimit.*Partial", plan) and "dbtr_nm" not in plan and "usr_id" not in plan
 
 
+def test_a_busy_account_costs_a_narrow_copy_of_its_own_rows_only(spark, awkward_dir, split_small_groups):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    table = tables.feature_table(Workspace(spark, awkward_dir))
+    scans = re.findall(r"FileScan parquet \[[^\]]*credttm[^\]]*\]", physical_plan(table))
+    assert len([scan for scan in scans if "dbtr_nm" in scan]) == 2
+    assert len(re.findall(r"FileScan parquet \[[^\]]*(?:credttm|_micros)#", physical_plan(table))) <= 4
+    rows = table.collect()
+    assert re.search(r"ReusedExchange \[tblid", physical_plan(table))
+    copies = [pq.read_table(folder) for folder in set(shared.iterdir()) - before]
+    assert copies and all(copy.num_columns < 8 and copy.num_rows < len(rows) / 2 for copy in copies)
+
+
 def test_options_change_single_fields():
     changes = ["policy.thresholds.high=2", "policy.thresholds.medium=1", "grid.highs=[8, 9]"]
     expected = {"policy": Policy(thresholds=Thresholds(2, 1)), "grid": ThresholdGrid(highs=(8, 9))}
