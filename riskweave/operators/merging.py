@@ -20,6 +20,7 @@ from riskweave.operators.identity import CUSTOMER_PREFIX
 from riskweave.operators.sequences import with_position
 from riskweave.operators.skew import lookup
 from riskweave.sources.storage import materialize
+from riskweave.sources.versioned import REMOVED
 
 
 def split_by_receipt(raw_mandates: DataFrame, since: datetime) -> tuple[DataFrame, DataFrame]:
@@ -71,14 +72,20 @@ def unmatched_decisions(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     return lookup(decisions, ledger.select("transactionid"), ["transactionid"], "left_anti")
 
 
-def reviewed_alerts(ledger: DataFrame, all_decisions: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The ledger rows whose review has changed through the ``delivered`` decisions.
+def ledger_changes(stored: DataFrame | None, outcomes: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows to upsert or remove, by ``tblid``, so that the ledger holds the current outcomes with their reviews.
 
-    A review is derived from ``all_decisions`` ever received on its transaction, so neither the order of deliveries
-    nor repeats among them matter.
+    A review is derived from all ``decisions`` ever received on its transaction. So neither the order of deliveries nor
+    repeats among them matter, and a decision that came before its alert applies as soon as that arrives. A row keeps
+    the time at which it was first stored.
     """
-    touched = delivered.select("transactionid").distinct()
-    reviews = feedback.latest_decisions(lookup(all_decisions, touched, ["transactionid"], "left_semi"))
-    fields = reviews.drop("transactionid").columns
-    before = ledger.withColumn("_before", F.struct(*fields)).drop(*fields)
-    return before.join(reviews, "transactionid").where(F.col("_before") != F.struct(*fields)).select(*ledger.columns)
+    reviews = feedback.latest_decisions(decisions)
+    reviewed = outcomes.drop(*feedback.PENDING).join(reviews, "transactionid", "left")
+    current = reviewed.fillna({"decisions": 0, **feedback.PENDING}).select(*outcomes.columns, "decisions", "decided_at")
+    if stored is None:
+        return current
+    compared = current.drop("created_at").columns
+    held = stored.select("tblid", F.struct(*compared).alias("_held"), F.col("created_at").alias("_first_stored"))
+    both = current.withColumn("_now", F.struct(*compared)).join(held, "tblid", "full").where("not _now <=> _held")
+    both = both.withColumn("created_at", F.coalesce("_first_stored", "created_at"))
+    return both.select(*current.columns, F.isnull("_now").alias(REMOVED))

@@ -6,7 +6,9 @@ the output folder has none yet. Every merge is one atomic version of its table,
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from riskweave.operators.cleaning import TRANSACTION, clean_mandates
 from riskweave.plans import tables
 from riskweave.session import side_by_side
 from riskweave.sources.schemas import DECISIONS, MANDATES
-from riskweave.sources.storage import materialize
+from riskweave.sources.storage import materialize, scratch_scope
 from riskweave.sources.versioned import AppendTable, UpsertTable
 from riskweave.sources.workspace import Workspace
 
 DELIVERY_START = datetime(2025, 12, 1)
+_ALERT = ("alert_id", "tblid", "transactionid", "trigger_rules", "risk_score")
+_LEDGER = (*_ALERT, "decisions", "decided_at", *feedback.PENDING)
 
 
 def upsert_mandate_delivery(
@@ -54,12 +58,7 @@ def refresh_alerts(
     """
     workspace = Workspace(spark, input_dir, output_dir)
     history, delivery = merging.split_by_receipt(workspace.raw(MANDATES), since)
-    scores = tables.table_wide_scores(workspace)
-
-    def alerts_of(mandates: DataFrame) -> DataFrame:
-        rows = features.rule_features(features.Histories(materialize(mandates.select(*TRANSACTION))), policy.limits)
-        return scoring.alert_columns(scoring.score(features.with_consistency(rows, scores, policy.limits), policy))
-
+    alerts_of = _scorer(workspace, policy)
     table = UpsertTable(spark, workspace.path("alert_store"), ["transactionid"])
     before = table.read_or_start(lambda: alerts_of(clean_mandates(history)))
     after = table.merge(materialize(alerts_of(merging.changed_histories(before, clean_mandates(delivery)))))
@@ -87,29 +86,73 @@ def upsert_identity_map(
 
 
 def merge_analyst_decisions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the analysts' latest decisions into the stored ledger, and set aside those that match no alert.
+    """Merge the current alerts and the analysts' latest decisions into the stored ledger.
 
-    Decisions are added to a log before the ledger is touched. If the job stops in between, the ledger is as it was,
-    and the next run completes the merge.
+    Decisions that match no alert are set aside, and apply once their alert arrives.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    delivered = workspace.raw(DECISIONS)
-    log = AppendTable(spark, workspace.path("decision_log"))
-    table = UpsertTable(spark, workspace.path("ledger"), ["alert_id"])
-
-    def unreviewed_ledger() -> DataFrame:
-        outcomes = workspace.saved(tables.OUTCOMES, lambda: feedback.open_ledger(tables.saved_alerts(workspace)))
-        return outcomes.selectExpr("*", "0L as decisions", "cast(null as timestamp_ntz) as decided_at")
-
-    ledger, decisions = side_by_side(
-        spark,
-        lambda: table.read_or_start(unreviewed_ledger),
-        lambda: log.merge(materialize(merging.new_decisions(log.read(), delivered))),
-    )
-    merged, _ = side_by_side(
-        spark,
-        lambda: table.merge(materialize(merging.reviewed_alerts(ledger, decisions, delivered))),
-        lambda: workspace.save("unmatched_decisions", merging.unmatched_decisions(ledger, decisions)),
+    with scratch_scope():
+        alerts, decisions = side_by_side(spark, partial(tables.saved_alerts, workspace), partial(_log, workspace))
+        return update_ledger(workspace, alerts, decisions).select(*_LEDGER)
+
+
+def refresh_ledger(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: datetime = DELIVERY_START,
+    policy: Policy = Policy(),
+) -> DataFrame:
+    """Take a delivery's alerts into the stored ledger, keeping earlier reviews and applying the decisions that waited.
+
+    Returns the ledger beside each row's previous id and score, marked NEW, RESCORED or UNCHANGED.
+    """
+    workspace = Workspace(spark, input_dir, output_dir)
+    raw, alerts_of = workspace.raw(MANDATES), _scorer(workspace, policy)
+    with scratch_scope():
+        decisions, before = _log(workspace), _ledger_table(workspace).read()
+        if before is None:
+            history, _ = merging.split_by_receipt(raw, since)
+            before = update_ledger(workspace, materialize(alerts_of(clean_mandates(history))), decisions)
+        after = update_ledger(workspace, materialize(alerts_of(clean_mandates(raw))), decisions)
+
+    remembered = ("alert_id", "risk_score", "trigger_rules")
+    previous = before.select("tblid", *[F.col(name).alias(f"previous_{name}") for name in remembered])
+    differs = F.expr("risk_score != previous_risk_score or trigger_rules != previous_trigger_rules")
+    change = F.when(F.isnull("previous_alert_id"), "NEW").when(differs, "RESCORED").otherwise("UNCHANGED")
+    compared = after.join(previous, "tblid", "left")
+    return compared.select(*_LEDGER, "previous_alert_id", "previous_risk_score", change.alias("change"))
+
+
+def update_ledger(workspace: Workspace, alerts: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Make the stored ledger hold exactly the stored ``alerts``, in one atomic version, and return it."""
+    table, outcomes = _ledger_table(workspace), feedback.open_ledger(alerts)
+    ledger, _ = side_by_side(
+        workspace.spark,
+        lambda: table.merge(materialize(merging.ledger_changes(table.read(), outcomes, decisions))),
+        lambda: workspace.save("unmatched_decisions", merging.unmatched_decisions(outcomes, decisions)),
     )
-    alert = ["alert_id", "tblid", "transactionid", "trigger_rules", "risk_score"]
-    return merged.select(*alert, "decisions", "decided_at", *feedback.PENDING)
+    return ledger
+
+
+def _ledger_table(workspace: Workspace) -> UpsertTable:
+    # An alert id is a position, which shifts when rows are added, so it can't be the key.
+    return UpsertTable(workspace.spark, workspace.path("ledger"), ["tblid"])
+
+
+def _log(workspace: Workspace) -> DataFrame:
+    """All decisions ever delivered. They are logged before the ledger is touched, so a stop in between loses none."""
+    log = AppendTable(workspace.spark, workspace.path("decision_log"))
+    return log.merge(materialize(merging.new_decisions(log.read(), workspace.raw(DECISIONS))))
+
+
+def _scorer(workspace: Workspace, policy: Policy) -> Callable[[DataFrame], DataFrame]:
+    """A function from clean mandates to their alerts, under all the logins."""
+    scores = tables.table_wide_scores(workspace)
+
+    def alerts_of(mandates: DataFrame) -> DataFrame:
+        rows = features.rule_features(features.Histories(materialize(mandates.select(*TRANSACTION))), policy.limits)
+        return scoring.alert_columns(scoring.score(features.with_consistency(rows, scores, policy.limits), policy))
+
+    return alerts_of

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from riskweave import Policy, Thresholds
+from riskweave.operators import feedback
 from riskweave.plans import deliveries
 from riskweave.plans.full_run import full_analysis_run
 from riskweave.sources.versioned import REMOVED, UpsertTable
@@ -48,10 +49,11 @@ def test_a_failed_merge_leaves_the_old_state(spark, tmp_path):
         (deliveries.refresh_alerts, "alert_store", "change = 'UNCHANGED'"),
         (deliveries.upsert_identity_map, "customer_store", "not is_new"),
         (deliveries.merge_analyst_decisions, "ledger", "true"),
+        (deliveries.refresh_ledger, "ledger", "change = 'UNCHANGED'"),
     ],
 )
 def test_the_same_delivery_again_changes_nothing(spark, awkward_dir, tmp_path, job, store, unchanged):
-    about_the_merge = ("change", "is_new", "previous_risk_score", "previous_risk_level")
+    about_the_merge = ("change", "is_new", "previous_risk_score", "previous_risk_level", "previous_alert_id")
     first = rows_of(job(spark, awkward_dir, str(tmp_path)).drop(*about_the_merge))
     stored = files_in(tmp_path / store)
     assert_same(job(spark, awkward_dir, str(tmp_path)).where(unchanged).drop(*about_the_merge), first)
@@ -83,6 +85,34 @@ def test_decisions_may_come_in_any_order_and_overlap(spark, awkward_dir, tmp_pat
     assert unmatched == sorted({row["decision_id"] for row in decisions if row["transactionid"] not in known})
 
 
+def test_the_ledger_takes_in_new_alerts_and_the_decisions_that_waited_for_them(spark, tmp_path):
+    def merged(mandates: list[dict], decided: dict[str, str]) -> list[tuple]:
+        decisions = [
+            {"decision_id": number, "transactionid": transaction, "final_label": label}
+            for number, (transaction, label) in enumerate(decided.items())
+        ]
+        folder = awkward.write_tables(tmp_path, {"mandates": mandates, "analyst_decisions": decisions})
+        ledger = deliveries.merge_analyst_decisions(spark, folder, f"{tmp_path}/out")
+        return sorted(ledger.select("alert_id", "tblid", "final_label").collect())
+
+    known = [awkward.mandate(5, "M", "2025-01-01", 1), awkward.mandate(6, "Z", "2025-01-01", 1)]
+    first = merged(known, {"T5": "genuine", "T6": "fraud", "T7": "fraud"})
+    assert first == [("ALERT_000000", 5, "genuine"), ("ALERT_000001", 6, "fraud")]
+    # One new account sorts first, and one new row replaces a stored one.
+    more = [awkward.mandate(7, "A", "2025-01-01", 1), awkward.mandate(2, "Z", "2025-01-01", 1, transactionid="T6")]
+    second = merged(known + more, {})
+    assert second == [("ALERT_000000", 7, "fraud"), ("ALERT_000001", 5, "genuine"), ("ALERT_000002", 2, "fraud")]
+    assert spark.read.parquet(f"{tmp_path}/out/unmatched_decisions").isEmpty()
+
+
+def test_a_ledger_skips_the_rules_that_its_alerts_lack(spark):
+    alerts = spark.sql(
+        "select 1 tblid, 'A' account_id, localtimestamp() credttm, 5 risk_score, 1 rule_velocity, 1 rule_high_value"
+    )
+    assert feedback.open_ledger(alerts).first().trigger_rules == "rule_high_value,rule_velocity"
+    assert feedback.open_ledger(alerts.drop("rule_velocity", "rule_high_value")).first().trigger_rules == ""
+
+
 def test_a_full_run_saves_every_stage_and_resumes(spark, small_dir, tmp_path):
     summary = rows_of(full_analysis_run(spark, small_dir, str(tmp_path)))
     stand_ins = {
