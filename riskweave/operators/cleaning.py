@@ -52,8 +52,12 @@ def sort_table(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def bind_mandates(raw: DataFrame) -> DataFrame:
-    """Raw mandates under their standard names. They need row numbers, which a ``Workspace`` adds where files lack them."""
-    return require_columns(bind_columns(raw, MANDATES), ["tblid"], MANDATES.table)
+    """Raw mandates under their standard names.
+
+    A ``Workspace`` numbers the rows of files that lack ``tblid``. Any other table is numbered in its present order.
+    """
+    rows = bind_columns(raw, MANDATES)
+    return rows if "tblid" in rows.columns else rows.withColumn("tblid", F.monotonically_increasing_id())
 
 
 def type_mandates(mandates: DataFrame) -> DataFrame:

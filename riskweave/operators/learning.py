@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskweave.config import Limits, Weights
 from riskweave.operators.scoring import RULES, SUPPRESSORS, signals
-from riskweave.operators.sequences import with_position
+from riskweave.operators.sequences import Sequences, over_sequences, with_position
 from riskweave.sources.storage import materialize
 
 # Features that span orders of magnitude. They enter the classifier on a logarithmic scale.
@@ -68,6 +69,38 @@ def area_under_roc(labelled: DataFrame, score: str) -> DataFrame:
     )
 
 
+def recall_costs(labelled: DataFrame, detectors: Sequence[str]) -> DataFrame:
+    """Per score column and tenth of the frauds: the highest ``cutoff`` that catches them, and the alerts that it takes.
+
+    Higher scores are more suspicious, and tied rows alert together. There are no rows unless both labels occur.
+    """
+    scores = labelled.select("label", *[F.col(name).cast("double") for name in detectors])
+    per_score = scores.unpivot("label", None, "detector", "cutoff").dropna().groupBy("detector", "cutoff")
+    per_score = per_score.agg(F.sum("label").alias("hits"), F.sum(1 - F.col("label")).alias("misses"))
+    per_score = materialize(per_score.withColumn("rank", -F.col("cutoff")))
+
+    def derive(rows: DataFrame, curves: Sequences) -> DataFrame:
+        rows = curves.running(rows, sums={"true_positives": F.col("hits"), "false_positives": F.col("misses")})
+        wins = F.sum(F.col("misses") * (F.col("true_positives") - F.col("hits") / 2))
+        return curves.totals(rows, {"frauds": F.sum("hits"), "genuine": F.sum("misses"), "wins": wins})
+
+    curves = over_sequences(per_score, ["detector"], ["rank"], derive).where("hits > 0 and genuine > 0")
+    targets = curves.withColumn("recall_percent", F.explode(F.lit(list(range(10, 101, 10)))))
+    needed = F.col("recall_percent") * F.col("frauds")
+    is_first = (100 * F.col("true_positives") >= needed) & (100 * (F.col("true_positives") - F.col("hits")) < needed)
+    return targets.where(is_first).selectExpr(
+        "detector",
+        "recall_percent",
+        "frauds + genuine as labelled",
+        "frauds",
+        "cutoff",
+        "true_positives",
+        "false_positives",
+        "true_positives / (true_positives + false_positives) as alert_precision",
+        "wins / (double(frauds) * genuine) as roc_auc",
+    )
+
+
 def rule_weights(labelled_alerts: DataFrame, current: Weights = Weights(), penalty: float = 0.0005) -> DataFrame:
     """Each flag's weight in a ridge logistic regression, beside its current one; no rows unless both labels occur.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.parsing import combine_date_time, is_junk_amount, parse_amount, parse_time
 from riskweave.functions.text import pseudonym, strip
-from riskweave.operators.cleaning import bind_mandates, first_of_each_transaction
+from riskweave.operators.cleaning import bind_mandates, clean_links, first_of_each_transaction
 from riskweave.operators.columns import bind_columns, normalize_columns, present
 from riskweave.operators.profiles import CHANNELS
 from riskweave.sources.schemas import DEPOSITS, LOGIN_TIME, MANDATES, Feed
@@ -102,6 +102,11 @@ def private_deposits(raw: DataFrame) -> Screened:
     return Screened(typed.distinct(), quarantine)
 
 
+def private_links(raw: DataFrame) -> DataFrame:
+    """The distinct pairs of a login user and an account hash."""
+    return clean_links(raw).select("usr_id", pseudonym("account_id").alias("account_hash"))
+
+
 def amount_violations(raw_mandates: DataFrame, raw_deposits: DataFrame) -> DataFrame:
     """Each junk amount as it was written, with its table, its column and how often it occurs."""
 

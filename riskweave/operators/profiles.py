@@ -125,4 +125,4 @@ def recurring_amounts(mandates: DataFrame, limits: Limits = Limits()) -> DataFra
 
 
 def _with_user(logins: DataFrame) -> DataFrame:
-    return logins.where(F.isnotnull("usr_id"))
+    return logins.where(F.col("usr_id") != "")

@@ -95,9 +95,9 @@ def header_columns(headers: DataFrame, key: str) -> DataFrame:
     )
 
 
-def rows_below_header(rows: DataFrame, headers: DataFrame, key: str) -> DataFrame:
-    """The rows below each ``header_row``, with the other columns of ``headers``."""
-    return lookup(rows.select(key, "row_no", "cells"), headers, [key], "inner").where("row_no > header_row")
+def rows_below_header(rows: DataFrame, headers: DataFrame, key: str, busy: Sequence[int] | None = None) -> DataFrame:
+    """The rows below each ``header_row``, with the other columns of ``headers``. Pass the ``busy`` sheets if known."""
+    return lookup(rows.select(key, "row_no", "cells"), headers, [key], "inner", busy).where("row_no > header_row")
 
 
 def values_below_header(rows: DataFrame, headers: DataFrame, key: str) -> DataFrame:
@@ -108,16 +108,22 @@ def values_below_header(rows: DataFrame, headers: DataFrame, key: str) -> DataFr
 
 
 def read_below_header(
-    rows: DataFrame, headers: DataFrame, key: str, feed: Feed, carry: Sequence[str] = ()
+    rows: DataFrame,
+    headers: DataFrame,
+    key: str,
+    feed: Feed,
+    carry: Sequence[str] = (),
+    hidden: Sequence[str] = (),
+    busy: Sequence[int] | None = None,
 ) -> DataFrame:
     """The records of the sheets whose status is OK: the feed's columns as text, and ``OTHER_COLUMNS``.
 
     Empty cells and absent columns are null, and a row without a value under any name is no record. ``carry`` names
-    columns of ``headers`` to keep.
+    columns of ``headers`` to keep, and ``hidden`` the names to leave out of ``OTHER_COLUMNS``.
     """
     declared = list(feed.clean_types)
     places = F.transform(F.lit(declared), lambda name: (F.array_position("fields", name) - 1).cast("int"))
-    others = F.array_sort(F.array_except(F.array_compact("fields"), F.lit(declared)))
+    others = F.array_sort(F.array_except(F.array_compact("fields"), F.lit([*declared, *hidden])))
     layouts = headers.where("status = 'OK'").select(
         key, *carry, "header_row", "fields", places.alias("places"), others.alias("others")
     )
@@ -126,7 +132,7 @@ def read_below_header(
         map_from_arrays(others, transform(others, name -> get(cells, int(array_position(fields, name)) - 1))),
         (name, cell) -> cell != '')"""
     return (
-        rows_below_header(rows, layouts, key)
+        rows_below_header(rows, layouts, key, busy)
         .where(has_value)
         .selectExpr(
             key,

@@ -40,21 +40,35 @@ def validate(rows: DataFrame) -> DataFrame:
     return checked.withColumn("status", status)
 
 
-def records(rows: DataFrame, validation: DataFrame, feed: Feed, carry: Sequence[str] = ()) -> DataFrame:
-    """The records, as text, of one feed's valid workbooks."""
-    return sheets.read_below_header(rows, validation.where(F.col("dataset") == feed.dataset), KEY, feed, carry)
+def refusals(validation: DataFrame) -> DataFrame:
+    """The workbooks that can't be loaded, with the reason but without any of their cells."""
+    return validation.where("status != 'OK'").selectExpr(KEY, "status as reason", "missing_columns")
 
 
-def clean_mandates(rows: DataFrame, validation: DataFrame, each_alone: bool = False) -> DataFrame:
-    """The first usable record of each transaction, over all workbooks or in each alone.
+def records(
+    rows: DataFrame, validation: DataFrame, feed: Feed, carry: Sequence[str] = (), hidden: Sequence[str] = ()
+) -> DataFrame:
+    """The records, as text, of one feed's valid workbooks. No sheet is busy: the format allows only a million rows."""
+    headers = validation.where(F.col("dataset") == feed.dataset).withColumn("has_ids", _has_ids())
+    return sheets.read_below_header(rows, headers, KEY, feed, carry, hidden, busy=())
+
+
+def first_of_each_transaction(
+    typed: DataFrame, complete: Sequence[str] = MANDATES.required, each_alone: bool = False
+) -> DataFrame:
+    """The first complete record of each transaction, over all workbooks or in each alone.
 
     ``has_ids`` says whether the workbook has a column of transaction ids. If not, none of its records is a repeat.
     """
-    validation = validation.withColumn("has_ids", F.array_position("fields", "transactionid") > 0)
-    typed = cleaning.type_mandates(records(rows, validation, MANDATES, carry=["has_ids"]))
     keyed = typed.withColumn("_own_key", F.when(~F.col("has_ids"), F.struct(*ORIGIN)))
     key = ["transactionid", "_own_key", *([KEY] if each_alone else [])]
-    return cleaning.dedupe_by_key(keyed, key, ORIGIN, complete=MANDATES.required).drop("_own_key")
+    return cleaning.dedupe_by_key(keyed, key, ORIGIN, complete).drop("_own_key")
+
+
+def clean_mandates(rows: DataFrame, validation: DataFrame, each_alone: bool = False) -> DataFrame:
+    """The typed ``first_of_each_transaction`` in the mandate workbooks."""
+    typed = cleaning.type_mandates(records(rows, validation, MANDATES, carry=["has_ids"]))
+    return first_of_each_transaction(typed, each_alone=each_alone)
 
 
 def clean_tables(rows: DataFrame, validation: DataFrame) -> dict[Feed, DataFrame]:
@@ -115,6 +129,10 @@ def score_each(rows: DataFrame, validation: DataFrame, policy: Policy = Policy()
     )
 
 
+def _has_ids() -> Column:
+    return F.array_position("fields", "transactionid") > 0
+
+
 def _by_dataset(names_of: Callable[[Feed], Sequence[str]]) -> Column:
     """For each row, the names that the feed of its ``dataset`` has."""
     choices = [

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,20 +32,21 @@ class Stage(NamedTuple):
     parameters: tuple[str, ...] = ()
 
 
+Chain = Sequence[Stage]
+
 INGESTION = (
     (Stage("ingest_logins", ingestion.ingest_logins, tables.CLEAN_LOGINS),),
     (Stage("ingest_mandates", ingestion.ingest_mandates, tables.CLEAN_MANDATES),),
     (Stage("ingest_deposits", ingestion.ingest_deposits, tables.CLEAN_DEPOSITS),),
 )
-SCORING = (
-    (Stage("data_quality_report", ingestion.data_quality_report, tables.QUALITY_REPORT),),
-    (Stage("identity_map", identity.identity_map, tables.IDENTITY_MAP),),
-    (
-        Stage("base_features", features.base_features, tables.BASE_FEATURES, ("limits",)),
-        Stage("history_features", features.history_features, tables.HISTORY_FEATURES, ("limits",)),
-        Stage("score_alerts", alerts.score_alerts, tables.ALERTS, ("policy",)),
-    ),
+QUALITY = (Stage("data_quality_report", ingestion.data_quality_report, tables.QUALITY_REPORT),)
+IDENTITY = (Stage("identity_map", identity.identity_map, tables.IDENTITY_MAP),)
+ALERTING = (
+    Stage("base_features", features.base_features, tables.BASE_FEATURES, ("limits",)),
+    Stage("history_features", features.history_features, tables.HISTORY_FEATURES, ("limits",)),
+    Stage("score_alerts", alerts.score_alerts, tables.ALERTS, ("policy",)),
 )
+SCORING = (QUALITY, IDENTITY, ALERTING)
 EVALUATION = (
     (Stage("detect_anomalies", models.detect_anomalies, tables.ANOMALIES, ("settings",)),),
     (Stage("alert_outcomes", alerts.alert_outcomes, tables.OUTCOMES),),
@@ -83,27 +84,38 @@ def full_analysis_run(
     stages and skips them, while any change starts a fresh run and leaves the earlier one as it is. With
     ``export_csv``, every result is also written as CSV.
     """
-    root = Workspace(spark, input_dir, output_dir)
+    parameters = {"policy": policy, "trial": trial, "grid": grid, "settings": settings}
+    workspace = run_folder(Workspace(spark, input_dir, output_dir), "run", parameters)
+    run_phases(workspace, PHASES, parameters)
+    if export_csv:
+        side_by_side(spark, *[partial(_export, workspace, stage) for stage in STAGES])
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(_measure, workspace, stage) for stage in STAGES]))
+
+
+def run_folder(root: Workspace, kind: str, parameters: Mapping[str, Any]) -> Workspace:
+    """Check that all inputs can be loaded, and name a subfolder after their files and the parameters."""
     for feed in INPUTS:
         bind_columns(root.delivered(feed), feed)
-    parameters = {"policy": policy, "limits": policy.limits, "trial": trial, "grid": grid, "settings": settings}
-    digest = fingerprint(spark, [root.input_path(feed) for feed in INPUTS], parameters)
-    workspace = Workspace(spark, input_dir, root.path(f"run-{digest}"))
+    digest = fingerprint(root.spark, [root.input_path(feed) for feed in INPUTS], parameters)
+    return Workspace(root.spark, root.input_dir, root.path(f"{kind}-{digest}"))
+
+
+def run_phases(workspace: Workspace, phases: Sequence[Sequence[Chain]], parameters: Mapping[str, Any]) -> None:
+    """Run the stages that haven't saved their table in the workspace yet."""
+    spark, options = workspace.spark, {**parameters, "limits": parameters["policy"].limits}
 
-    def run(chain: tuple[Stage, ...]) -> None:
+    def run(chain: Chain) -> None:
         for stage in chain:
             if workspace.has(stage.table):
                 log.info("%s: already finished in %s", stage.name, workspace.output_dir)
             else:
                 log.info("%s: writing to %s", stage.name, workspace.output_dir)
-                stage.job(spark, input_dir, workspace.output_dir, **{key: parameters[key] for key in stage.parameters})
+                taken = {key: options[key] for key in stage.parameters}
+                stage.job(spark, workspace.input_dir, workspace.output_dir, **taken)
 
-    for phase in PHASES:
+    for phase in phases:
         with scratch_scope():
             side_by_side(spark, *[partial(run, chain) for chain in phase])
-    if export_csv:
-        side_by_side(spark, *[partial(_export, workspace, stage) for stage in STAGES])
-    return reduce(DataFrame.union, side_by_side(spark, *[partial(_measure, workspace, stage) for stage in STAGES]))
 
 
 def _saved_rows(workspace: Workspace, stage: Stage) -> DataFrame:

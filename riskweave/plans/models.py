@@ -29,6 +29,7 @@ from riskweave.sources.workspace import Workspace
 # Models learn from the transactions before this time, and are applied to the later ones too.
 TRAINING_END = datetime(2025, 7, 1)
 _ANOMALY = ("anomaly_score", "anomaly_flag")
+_PROBABILITIES = "fraud_probabilities"
 
 
 def isolation_forest_fit(
@@ -122,7 +123,7 @@ def fraud_classifier(
     if model is not None:
         model.write().overwrite().save(workspace.path("fraud_classifier"))
         model = LogisticRegressionModel.load(workspace.path("fraud_classifier"))
-    scored = workspace.save("fraud_probabilities", learning.with_fraud_probability(rows, model))
+    scored = workspace.save(_PROBABILITIES, learning.with_fraud_probability(rows, model))
 
     measure = partial(learning.area_under_roc, scored.where("split = 'test'"))
     of_model, of_rules = side_by_side(spark, partial(measure, "fraud_probability"), partial(measure, "risk_score"))
@@ -130,6 +131,25 @@ def fraud_classifier(
     return scored.select(*described, "fraud_probability")
 
 
+def compare_detectors(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, training_end: datetime = TRAINING_END
+) -> DataFrame:
+    """Show how many false alarms the rules, the forest and the classifier each cost to catch the same share of fraud.
+
+    All three are judged on the labelled transactions from ``training_end`` on, which neither model has seen.
+    """
+    workspace = Workspace(spark, input_dir, output_dir)
+    tables.saved_features(workspace)
+    jobs = (fraud_classifier, score_with_saved_forest)
+    runs = [partial(job, spark, input_dir, workspace.output_dir, training_end=training_end) for job in jobs]
+    _, anomalies = side_by_side(spark, *runs)
+    tested = workspace.load(_PROBABILITIES).where("split = 'test' and fraud_probability is not null")
+    scores = tested.join(anomalies, "tblid").selectExpr(
+        "label", "risk_score as rules", "-raw_score as forest", "fraud_probability as classifier"
+    )
+    return learning.recall_costs(scores, scores.columns[1:])
+
+
 def learn_rule_weights(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, policy: Policy = Policy()
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskweave.config import Limits, Policy
 from riskweave.operators import cleaning, features, identity, point_in_time, scoring
@@ -13,13 +14,14 @@ from riskweave.operators.cleaning import TRANSACTION
 from riskweave.operators.columns import bind_columns, select_present, with_text_columns
 from riskweave.operators.features import Histories
 from riskweave.session import side_by_side
-from riskweave.sources.schemas import ACCOUNT_LINKS, DEPOSITS, LOGINS, MANDATES
+from riskweave.sources.schemas import ACCOUNT_LINKS, BANK_FEEDS, DEPOSITS, LOGINS, MANDATES, Feed
 from riskweave.sources.storage import materialize
 from riskweave.sources.workspace import Workspace
 
 CLEAN_LOGINS = "clean_logins"
 CLEAN_MANDATES = "clean_mandates"
 CLEAN_DEPOSITS = "clean_deposits"
+CLEAN_LINKS = "clean_links"
 QUALITY_REPORT = "quality_report"
 IDENTITY_MAP = "identity_map"
 BASE_FEATURES = "base_features"
@@ -36,27 +38,32 @@ PRODUCTION_ALERTS = "production_alerts"
 
 TRANSACTION_AND_USER = (*TRANSACTION, "usr_id")
 _NOTED_COLUMN = "high_value_flag"
+_CLEANING = {
+    LOGINS: (CLEAN_LOGINS, cleaning.clean_logins),
+    MANDATES: (CLEAN_MANDATES, cleaning.clean_mandates),
+    DEPOSITS: (CLEAN_DEPOSITS, cleaning.clean_deposits),
+    ACCOUNT_LINKS: (CLEAN_LINKS, cleaning.clean_links),
+}
 
 
 def logins(workspace: Workspace) -> DataFrame:
     """The clean logins."""
-    return _saved_or(workspace, CLEAN_LOGINS, lambda: cleaning.clean_logins(workspace.raw(LOGINS)))
+    return _clean(workspace, LOGINS)
 
 
 def mandates(workspace: Workspace) -> DataFrame:
     """The clean mandates."""
-    return _saved_or(workspace, CLEAN_MANDATES, lambda: cleaning.clean_mandates(workspace.raw(MANDATES)))
+    return _by_account(_clean(workspace, MANDATES))
 
 
 def deposits(workspace: Workspace) -> DataFrame:
     """The clean deposits."""
-    return _saved_or(workspace, CLEAN_DEPOSITS, lambda: cleaning.clean_deposits(workspace.raw(DEPOSITS)))
+    return _by_account(_clean(workspace, DEPOSITS))
 
 
 def clean_datasets(workspace: Workspace) -> dict[str, DataFrame]:
-    """The three clean tables, by their labels in reports."""
-    readers = {LOGINS: logins, MANDATES: mandates, DEPOSITS: deposits}
-    return {feed.dataset: read(workspace) for feed, read in readers.items()}
+    """The three clean tables just as they are saved, by their labels in reports."""
+    return {feed.dataset: _clean(workspace, feed) for feed in BANK_FEEDS}
 
 
 def customers(workspace: Workspace) -> DataFrame:
@@ -66,7 +73,7 @@ def customers(workspace: Workspace) -> DataFrame:
 
 def links(workspace: Workspace) -> DataFrame:
     """The clean links between login users and accounts."""
-    return cleaning.clean_links(workspace.raw(ACCOUNT_LINKS))
+    return _by_account(_clean(workspace, ACCOUNT_LINKS))
 
 
 def histories(workspace: Workspace, columns: Sequence[str] | None = TRANSACTION) -> Histories:
@@ -151,6 +158,18 @@ def saved_alerts(workspace: Workspace) -> DataFrame:
     return workspace.saved(ALERTS, lambda: alerts(workspace))
 
 
+def _clean(workspace: Workspace, feed: Feed) -> DataFrame:
+    name, clean = _CLEANING[feed]
+    return _saved_or(workspace, name, lambda: clean(workspace.raw(feed)))
+
+
+def _by_account(clean: DataFrame) -> DataFrame:
+    """In a privacy-cleaned table, the hash serves as the account, and rows without one go no further."""
+    if "account_id" in clean.columns:
+        return clean
+    return clean.dropna(subset="account_hash").withColumn("account_id", F.col("account_hash"))
+
+
 def _histories_and_scores(workspace: Workspace, columns: Sequence[str] | None = TRANSACTION) -> list:
     return side_by_side(workspace.spark, lambda: histories(workspace, columns), lambda: table_wide_scores(workspace))
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.config import Policy
-from riskweave.operators import quality, schema_detection, uploads
+from riskweave.operators import private_uploads, quality, schema_detection, uploads
 from riskweave.operators.skew import spread
 from riskweave.plans.full_run import INPUTS, full_analysis_run
 from riskweave.session import side_by_side
@@ -16,6 +16,8 @@ from riskweave.sources.schemas import WORKBOOKS, Feed
 from riskweave.sources.storage import fingerprint, materialize, scratch_scope
 from riskweave.sources.workspace import Workspace
 
+PRIVATE_SUMMARY = "private_upload_summary"
+
 
 def read_workbooks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, xlsx_dir: str | None = None
@@ -50,6 +52,21 @@ def ingest_workbooks(
     return uploads.loaded_records(loaded)
 
 
+def privacy_clean_workbooks(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    xlsx_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load the valid uploads into clean tables without secrets or clear account numbers, and list their records.
+
+    Records with junk amounts are saved to a quarantine. With ``strict``, they fail the job before it saves anything.
+    """
+    return private_uploads.loaded_records(load_privately(Workspace(spark, input_dir, output_dir), xlsx_dir, strict))
+
+
 def analyse_workbooks(
     spark: SparkSession,
     input_dir: str,
@@ -94,12 +111,45 @@ def detect_unknown_schemas(
     return schema_detection.detect_roles(*_parsed_and_validated(files))
 
 
+def private_table(feed: Feed) -> str:
+    """The name under which ``load_privately`` saves a feed's clean table."""
+    return f"private_uploaded_{feed.table}"
+
+
+def load_privately(workspace: Workspace, xlsx_dir: str | None, strict: bool) -> dict[Feed, DataFrame]:
+    """Save and return the three privacy-cleaned tables. The ``PRIVATE_SUMMARY`` is saved last.
+
+    The files are parsed twice, for their headers and for their records, because their cells must not be stored.
+    """
+    spark, files = workspace.spark, _files(workspace, xlsx_dir)
+
+    def records(validation: DataFrame, feed: Feed) -> DataFrame:
+        rows = _sheet_rows(files.where(files["dataset"] == feed.dataset))
+        return materialize(private_uploads.safe_records(rows, validation, feed))
+
+    with scratch_scope():
+        validation = materialize(private_uploads.validate(_sheet_rows(files)))
+        logins, mandates, deposits = side_by_side(spark, *[partial(records, validation, feed) for feed in BANK_FEEDS])
+        screened = {MANDATES: private_uploads.clean_mandates(mandates), DEPOSITS: private_uploads.clean_deposits(deposits)}
+        results = {"rejected_workbooks": _with_file_name(uploads.refusals(validation), files)}
+        results[private_table(LOGINS)] = private_uploads.clean_logins(logins)
+        for feed, table in screened.items():
+            if strict:
+                table.require_no_junk(feed.table)
+            results |= {private_table(feed): table.clean, f"{private_table(feed)}_quarantine": table.quarantine}
+        saved = dict(zip(results, side_by_side(spark, *[partial(workspace.save, *one) for one in results.items()])))
+    clean = {feed: saved[private_table(feed)] for feed in BANK_FEEDS}
+    summary = quality.validation_summary({feed.dataset: rows for feed, rows in clean.items()}, [MANDATES.dataset])
+    workspace.save(PRIVATE_SUMMARY, summary)
+    return clean
+
+
 def _load(workspace: Workspace, xlsx_dir: str | None) -> dict[Feed, DataFrame]:
     """Save and return the three clean tables, and save the list of refused files."""
     files = _files(workspace, xlsx_dir)
     with scratch_scope():
         rows, validation = _parsed_and_validated(files)
-        rejected = validation.where("status != 'OK'").selectExpr(uploads.KEY, "status as reason", "missing_columns")
+        rejected = uploads.refusals(validation)
         clean = uploads.clean_tables(rows, validation)
         _, *saved = side_by_side(
             workspace.spark,

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskweave.functions.text import standard_name
-from riskweave.plans import uploads
+from riskweave.plans import private_run, uploads
 from riskweave.sources.schemas import BANK_FEEDS
 from riskweave.streaming.ingestion import stream_workbook_intake
 from tests import awkward
@@ -102,7 +102,9 @@ def test_intake(spark, sample_dir, files):
     assert sorted(stream_workbook_intake(spark, sample_dir).collect()) == expected
 
 
-def test_records_are_cleaned_like_the_central_exports(spark, sample_dir, files, tmp_path):
+@pytest.fixture
+def records_dir(files, tmp_path) -> str:
+    """The records of the uploads, as if they were the central exports."""
     records = {dataset: [] for dataset in FEEDS}
     for file in files:
         for row_no, record in file["records"].items():
@@ -111,7 +113,10 @@ def test_records_are_cleaned_like_the_central_exports(spark, sample_dir, files,
             records[file["dataset"]].append({"transactionid": origin} | record | {"tblid": origin})
     for dataset, feed in FEEDS.items():
         awkward.write_table(tmp_path / f"{feed.table}.parquet", replace(feed, other_types={}), records[dataset])
+    return str(tmp_path)
 
+
+def test_records_are_cleaned_like_the_central_exports(spark, sample_dir, records_dir):
     loaded = uploads.ingest_workbooks(spark, sample_dir)
     found = {
         "ingest_mandates": loaded.where("dataset = 'mandate'").selectExpr(
@@ -124,4 +129,25 @@ def test_records_are_cleaned_like_the_central_exports(spark, sample_dir, files,
         "ingest_deposits": loaded.where("dataset = 'fd'").selectExpr("entity_id as account_id", "amount as fd_amount"),
     }
     for name, rows in found.items():
-        assert_same(rows, only(stated(name, str(tmp_path)), *rows.columns))
+        assert_same(rows, only(stated(name, records_dir), *rows.columns))
+
+
+def test_the_privacy_path_treats_records_like_the_central_exports(spark, sample_dir, records_dir):
+    origin = "printf('%020d%07d', workbook_id, row_no) as tblid"
+    loaded = uploads.privacy_clean_workbooks(spark, sample_dir)
+    found = {
+        "privacy_clean_mandates": loaded.where("dataset = 'mandate'").selectExpr(
+            origin, "account_hash", "usr_id", "event_time as credttm", "amount as colltnamt", "mnd_status"
+        ),
+        "privacy_clean_logins": loaded.where("dataset = 'login'").selectExpr(
+            "usr_id", "event_time as login_timestamp", "lst_lgin_dev_id", "lst_lgin_ip"
+        ),
+        "privacy_clean_deposits": loaded.where("dataset = 'fd'").selectExpr(
+            "account_hash", "event_time as fd_closure_date", "amount as fd_amount"
+        ),
+        "alerts_pseudonymized": private_run.privacy_workbook_alerts(spark, sample_dir).selectExpr(
+            origin, "account_hash", "total_fd_amount", "risk_score"
+        ),
+    }
+    for name, rows in found.items():
+        assert_same(rows, only(stated(name, records_dir), *rows.columns))

@@ -25,7 +25,13 @@ ROWS_WITHOUT_INPUT = {
     "suppressor_impact": 10,
     "shadow_summary": 1,
 }
-NEED_ALERTS = {"production_alerts", "full_analysis_run", "analyse_workbooks"}
+NEED_ALERTS = {
+    "production_alerts",
+    "full_analysis_run",
+    "analyse_workbooks",
+    "privacy_analysis_run",
+    "privacy_workbook_alerts",
+}
 
 
 @pytest.fixture(scope="module")
