@@ -143,7 +143,7 @@ class _Pairs:
 
 
 def _count_pairs(corpus: CodedCorpus, shards: int) -> DataFrame:
-    """The training counts, over the whole corpus, of each block's pairs. One of the blocks with a pair has ``owned`` it.
+    """How often each block's pairs occur in all training text. Each pair is ``owned`` by one of its blocks.
 
     Pairs are too many to shuffle as a row each, so a block sends one list to each shard of the hash range.
     """
@@ -154,8 +154,9 @@ def _count_pairs(corpus: CodedCorpus, shards: int) -> DataFrame:
         counts = np.bincount(pairs.of_token[_is_trained(block)], minlength=len(hashes)).astype(np.int32)
         shard = ((hashes >> 32) * shards >> 32).astype(np.int32)
         starts = arrays.run_starts(shard)
-        lists = (pa.ListArray.from_arrays(np.append(starts, len(shard)), one) for one in (hashes.view(np.int64), counts))
-        return pa.table([np.full(len(starts), block.number), shard[starts], *lists], ["block", "shard", "pairs", "counts"])
+        sender, offsets = np.full(len(starts), block.number), np.append(starts, len(shard))
+        lists = (pa.ListArray.from_arrays(offsets, one) for one in (hashes.view(np.int64), counts))
+        return pa.table([sender, shard[starts], *lists], ["block", "shard", "pairs", "counts"])
 
     def reply(asked: pa.Table) -> pa.Table:
         pairs = asked["pairs"].combine_chunks()
@@ -185,7 +186,7 @@ def _repeated_pairs(block: Block, replies: pa.Table) -> pa.Table:
 def _sample(words: DataFrame, dishes: DataFrame, totals: _Totals, model: PitmanYor) -> DataFrame:
     """Per ``word``: its ``count``, and its state after each averaged sweep and after the one before them.
 
-    A state is the weight of new tables in the word's restaurant (``openings``), and the word's probability in the parent
+    A state is the weight of new tables in the word's restaurant (``openings``), and its probability in the parent
     (``parents``). That is enough to repeat the draw of any dish, so the dishes' tables need not be kept.
     """
     busy = {side: busy_keys(dishes, [side]) for side in ("context", "word")}

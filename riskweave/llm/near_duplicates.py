@@ -105,7 +105,8 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _group_texts(docs: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
     """For the ``key`` of each text with words: its ``component_id``, and the ``kept_key`` of the text with that id."""
     copies = sketched.where("n_shingles > 0").groupBy("key")
-    nodes = copies.agg(F.min("doc_id").alias("doc_id"), *[F.first(name).alias(name) for name in ("n_shingles", "bands")])
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "bands")]
+    nodes = copies.agg(F.min("doc_id").alias("doc_id"), *alike)
     # The numbers are stored before anything refers to them, so they can't change when a task runs again.
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
     members = _neighbourhoods(nodes)
@@ -117,8 +118,7 @@ def _group_texts(docs: DataFrame, sketched: DataFrame, similarity: Similarity) -
     if not tiles.isEmpty() and not (further := store(_links(tiles, sets, similarity))).isEmpty():
         labels = connected_components(labels.toDF("a", "b").union(further))
 
-    labelled = nodes.join(labels, "node", "left").select("key", "doc_id", _label().alias("component"))
-    labelled = store(labelled)
+    labelled = store(nodes.join(labels, "node", "left").select("key", "doc_id", _label().alias("component")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))
     firsts = labelled.groupBy("component").agg(first["doc_id"].alias("component_id"), first["key"].alias("kept_key"))
     return lookup(labelled, store(firsts), ["component"]).select("key", "component_id", "kept_key")
@@ -207,7 +207,8 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
             threshold = similarity.min_percent / 100
             others = others[sketch.may_reach(registers[row], sizes[row], registers[others], sizes[others], threshold)]
         if len(others):
-            own, theirs = shingles[starts[row] : starts[row + 1]], shingles[arrays.ranges(starts[others], sizes[others])]
+            own = shingles[starts[row] : starts[row + 1]]
+            theirs = shingles[arrays.ranges(starts[others], sizes[others])]
             is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
             shared = np.add.reduceat(is_shared, arrays.offsets_of(sizes[others])[:-1], dtype=np.int64)
             linked = others[100 * shared >= similarity.min_percent * (sizes[row] + sizes[others] - shared)]

@@ -59,7 +59,7 @@ class HashForest:
         return self._strings(np.pad(queries / np.abs(queries).max(axis=1, keepdims=True), ((0, 0), (0, 1))))
 
     def candidates(self, strings: np.ndarray, wanted: int) -> np.ndarray:
-        """Descend to the longest prefix that any tree matches, then ascend all trees in step until enough rows are met."""
+        """Descend to the longest prefix that any tree matches, then ascend all trees in step for enough rows."""
         low = high = np.searchsorted(self.sorted, strings)
         beside = self.sorted.take([low - 1, low], mode="clip")
         dropped, met = min(int((beside ^ strings).min()).bit_length(), _BITS), np.zeros(self.size, bool)
@@ -82,7 +82,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, search: ForestSearc
     ``vectors`` has ``vec_id`` and ``embedding``; other columns serve only ``is_query``. The score is the exact inner
     product in double precision, and ties go to the smaller id. Rows take no part if the id is null, or the vector is
     null, empty, zero, or has a null or non-finite component. Of the rows that share an id, the smallest vector counts.
-    Vectors meet only those of their own length. With too few candidates a query gets all, and an empty table gives none.
+    Vectors meet only those of their own length. With few candidates a query gets all; an empty table gives none.
     """
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
@@ -137,7 +137,8 @@ def _search_tile(tile: pa.Table, search: ForestSearch) -> pa.Table:
     truth = {probe: best(probe, np.arange(len(ids)))[0] for probe in probes}
     wanted, needed = 8 * (search.neighbours + 1), search.target_recall * sum(map(len, truth.values()))
     while wanted < len(ids):
-        if sum(np.isin(rows, forest.candidates(strings[probe], wanted)).sum() for probe, rows in truth.items()) >= needed:
+        hits = (np.isin(rows, forest.candidates(strings[probe], wanted)).sum() for probe, rows in truth.items())
+        if sum(hits) >= needed:
             break
         wanted += wanted // 2
 

@@ -27,7 +27,7 @@ _UNKNOWN_PENALTY = 10.0
 
 @dataclass(frozen=True)
 class PieceModel:
-    """``pieces`` has ``piece`` as bytes with plain spaces, ``id`` and ``cost``; ``surfaces`` is what each id stands for."""
+    """``pieces`` has ``piece`` as bytes with plain spaces, ``id`` and ``cost``; ``surfaces`` has each id's bytes."""
 
     definition: bytes
     is_bpe: bool
@@ -108,7 +108,8 @@ def _merge_costs(scores: dict[str, float]) -> dict[str, list[float]]:
     costs = {}
     for piece in scores:
         # Joining the bytes of a known character comes before every merge.
-        symbols, merges = list(piece), [-_POSITIONS + len(piece[:at].encode()) for at, c in enumerate(piece) if c > "\x7f"]
+        merges = [len(piece[:at].encode()) - _POSITIONS for at, letter in enumerate(piece) if not letter.isascii()]
+        symbols = list(piece)
         while pairs := [(rank_of[scores[a + b]], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
             rank, at = min(pairs)
             merges.append(rank * _POSITIONS + len("".join(symbols[:at]).encode()))

@@ -1,7 +1,7 @@
 """SentencePiece encoding as a relational lattice, and decoding as a column expression.
 
-Each distinct word of the corpus is encoded once: its substrings are joined to the table of pieces, the edges are grouped
-by word, and the Viterbi recursion is folded over them, all in built-in functions.
+Each distinct word of the corpus is encoded once: its substrings are joined to the table of pieces, the edges are
+grouped by word, and the Viterbi recursion is folded over them, all in built-in functions.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ _GRID = np.linspace(0, 1, 51)
 
 @dataclass(frozen=True)
 class SetSketch:
-    """The layout of a sketch: ``bands`` of ``rows`` registers. By default, a pair at 0.8 is missed once in a million."""
+    """A layout of ``bands`` of ``rows`` registers. By default, a pair at 0.8 is missed once in a million."""
 
     bands: int = 60
     rows: int = 7

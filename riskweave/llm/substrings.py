@@ -150,7 +150,8 @@ def _with_words(entries: DataFrame, distinct: DataFrame) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
-            words, wanted = arrays.split_words(batch["text"]), pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+            words = arrays.split_words(batch["text"])
+            wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
             first = np.repeat(words.offsets[:-1], batch["wanted"].value_lengths()) + wanted["start"].to_numpy()
             starts = words.starts[first]
             sizes = words.ends[first + wanted["length"].to_numpy() - 1] - starts

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.arrays import binary_array, offsets_of, ranges, raw_bytes, run_starts
+from riskweave.llm.arrays import binary_array, ranges, raw_bytes, run_starts
 from riskweave.llm.best_fit import Placement, plan_best_fit
 from riskweave.llm.documents import texts
 from riskweave.llm.tokenizing import Encoding, token_pieces

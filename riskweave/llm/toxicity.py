@@ -107,7 +107,7 @@ def _curve_inputs() -> tuple[Column, Column]:
 
 
 def _measure(rows: DataFrame, lexicon: Lexicon, carried: str) -> DataFrame:
-    """Replace ``text`` with its matched ``weight``, the ``density`` of that, and its distinct ``terms``, the heaviest first."""
+    """Replace ``text`` with its matched ``weight``, its ``density`` and its distinct ``terms``, heaviest first."""
     shipped = rows.sparkSession.sparkContext.broadcast((lexicon.weights, lexicon.exceptions))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def _term_counts(examples: DataFrame) -> DataFrame:
         return rows.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("clean", "toxic")])
 
     words = summed(examples.mapInArrow(count, "term string, clean long, toxic long"))
-    stems = [F.when(F.length("term") >= size, F.concat(F.left("term", F.lit(size)), F.lit("*"))) for size in _STEM_LETTERS]
+    stems = [F.expr(f"if(length(term) >= {size}, left(term, {size}) || '*', null)") for size in _STEM_LETTERS]
     return summed(words.withColumn("term", F.explode(F.array("term", *stems))).dropna()).where("clean + toxic > 2")
 
 

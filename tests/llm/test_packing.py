@@ -120,7 +120,8 @@ def test_written_matrices_decode_to_the_corpus(spark, small_dir, tmp_path):
     decoded = {doc_id: tokenizer.decode(sum(map(own.get, sorted(own)), [])[:-1]) for doc_id, own in pieces.items()}
     assert decoded == dict(stored_rows(small_dir))
     batches = [batch for file in Path(tmp_path).rglob("*.parquet") for batch in read_token_matrices(file, "<u2", 10)]
-    assert sorted(row.tobytes() for batch in batches for row in batch.input_ids) == sorted(r["input_ids"] for r in written)
+    loaded = [row.tobytes() for batch in batches for row in batch.input_ids]
+    assert sorted(loaded) == sorted(row["input_ids"] for row in written)
     assert batches[0].position_ids.shape == (10, 2048) and len(batches[0].cu_seqlens) == 10
 
 

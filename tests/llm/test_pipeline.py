@@ -23,7 +23,8 @@ def test_each_stage_removes_its_case_and_leaves_the_rest(spark, tmp_path):
         8: f"{prose(12, 30)} {prose(13, 60)}",
         9: f"{prose(13, 60)} {prose(14, 30)}",
     }
-    docs = table(spark, [*planted.items(), *odd_rows()], clashing=True).withColumn("n_chars", F.length("text").cast("long"))
+    docs = table(spark, [*planted.items(), *odd_rows()], clashing=True)
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     given, expected = docs.dtypes, dict(planted)
     changes = {
         "quality_rules": {2: None, 3: paragraphs(6, 7, 8)},

@@ -23,7 +23,8 @@ def test_counts_match_sql_and_the_verdict_matches_the_labels(spark, sample_dir):
 
 def test_counts_of_odd_rows_and_at_the_limits(spark, tmp_path):
     twice = f"{prose(1, 15)} {prose(2, 1)} {prose(1, 15)} "
-    limits = [prose(3, 19), prose(3, 20), twice + prose(4, 69), twice + prose(4, 68), "a " * 8, "a " * 9, "a\n\n\na\na "]
+    limits = [prose(3, 19), prose(3, 20), twice + prose(4, 69), twice + prose(4, 68)]
+    limits += ["a " * 8, "a " * 9, "a\n\n\na\na "]
     docs = table(spark, odd_rows() + list(enumerate(limits)), clashing=True)
     docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     result, expected = rows_of(clean_lines(docs)), stated("quality_counts", str(tmp_path))

@@ -20,14 +20,15 @@ def test_disguises_fold_to_the_plain_word(disguise):
 def test_terms_match_whole_words_or_stems_outside_exception_phrases():
     matcher = TermMatcher({"scum": 0.9, "moron*": 0.5, "moronic": 1.0, "shut up": 0.4, "*笨蛋*": 1.0}, ["soap scum"])
     text = "Scum, scum! Scumble the soap  SCUM; an oxymoron. Morons are moronic. Shut\nup. 你是笨蛋吗"
-    assert sorted(term for _, term in matcher.hits(fold(text))) == ["*笨蛋*", "moron*", "moronic", "scum", "scum", "shut up"]
+    found = [term for _, term in matcher.hits(fold(text))]
+    assert sorted(found) == ["*笨蛋*", "moron*", "moronic", "scum", "scum", "shut up"]
     assert TermMatcher({}).hits("anything") == []
 
 
 def test_held_out_accuracy_in_four_languages(spark, sample_dir):
     larger = str(Path(sample_dir).with_name("sf0.1"))
-    labels = stored_labels(larger, "toxic")
-    judged = [row for row in rows_of(queries.toxicity_scores(spark, larger)) if row["held_out"] and row["doc_id"] in labels]
+    labels, scores = stored_labels(larger, "toxic"), rows_of(queries.toxicity_scores(spark, larger))
+    judged = [row for row in scores if row["held_out"] and row["doc_id"] in labels]
     caught = sum(row["predicted"] * labels[row["doc_id"]] for row in judged)
     assert caught >= 0.95 * sum(labels[row["doc_id"]] for row in judged) > 50
     assert caught >= 0.95 * sum(row["predicted"] for row in judged)
@@ -53,7 +54,8 @@ def test_fitting_on_odd_labels_and_on_none(spark):
     rows = [(number, prose(number, 30, 200) + " zorblat" * (number % 4 == 0)) for number in range(120)]
     labels = [(number, int(number % 4 == 0)) for number in range(120)] * 2
     labels += [(None, 1), (1, None), (2, 7), (4, 0), (1000, 1), (1001, 0), (1005, 0), (555, 1)]
-    docs, labelled = table(spark, rows + odd_rows(), clashing=True), spark.createDataFrame(labels, "doc_id long, toxic int")
+    docs = table(spark, rows + odd_rows(), clashing=True)
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
     learned = fit_lexicon(docs, labelled).weights.keys() - Lexicon().weights.keys()
     assert learned and all(term.startswith("zorb") for term in learned)
     assert fit_lexicon(docs, labelled.where("toxic = 0")) == fit_lexicon(docs.limit(0), labelled) == Lexicon()
