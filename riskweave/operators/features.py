@@ -85,10 +85,11 @@ class Histories:
         def derive(rows: DataFrame, accounts: Sequences) -> DataFrame:
             for step in steps:
                 rows = step(rows, accounts, limits)
-            return rows.drop("_micros")
+            return rows
 
         timed, order = self.rows.withColumn("_micros", micros("credttm")), ["_micros", self.tie]
-        return over_sequences(timed, self.keys, order, derive, self.known_busy_accounts, present(timed, ["_input"]))
+        derived = over_sequences(timed, self.keys, order, derive, self.known_busy_accounts, present(timed, ["_input"]))
+        return derived.drop("_micros")
 
     def with_user_numbers(self, derived: DataFrame, per_user: DataFrame) -> DataFrame:
         """Add the numbers of each row's user to a table derived from these rows; 0 where there are none."""

@@ -72,7 +72,8 @@ def _contract(edges: DataFrame, max_passes: int | None = None) -> list[_Pass]:
     graph = ScratchTable(edges.select("a", "b").where("a != b"))
     while ((size := graph.rows.count()) or not passes) and len(passes) != max_passes:
         ends = graph.rows.selectExpr("stack(2, a, b, b, a) as (node, other)")
-        merges = ScratchTable(ends.groupBy("node").agg(_choice(len(passes)).alias("into"), F.count("*").alias("degree")))
+        choices = ends.groupBy("node").agg(_choice(len(passes)).alias("into"), F.count("*").alias("degree"))
+        merges = ScratchTable(choices)
         busy = max(min_busy_rows(spark), size // task_count(spark))
         hubs = merges.rows.where(F.col("degree") > busy).select(key_hash(["node"])).collect() if size > busy else []
         passes.append(_Pass(merges, [hub for hub, in hubs]))

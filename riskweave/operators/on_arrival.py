@@ -13,6 +13,8 @@ would be quadratic, so they are found in two stages:
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +32,46 @@ _EVENT = ("account_id", "tblid", "credttm")
 _RUN = ("account_id", "level", "run")
 
 
-def rule_features(new: DataFrame, history: DataFrame | None, limits: Limits = Limits()) -> DataFrame:
-    """Add the features that the rules use to stored new transactions, given all those of earlier batches."""
+class Past(NamedTuple):
+    """What earlier batches tell about the accounts of a new one.
+
+    Attributes:
+        moments: Their ``amount_moments``.
+        repeats: How often each new pair of ``account_id`` and ``colltnamt`` has come ``before``.
+        events: Their transactions from the time ``first_new`` on, and as many before it as the velocity rule looks at.
+    """
+
+    moments: DataFrame
+    repeats: DataFrame
+    events: DataFrame | None
+
+
+def amount_moments(transactions: DataFrame) -> DataFrame:
+    """Per account, the number and mean of its amounts, and the sum of their squared deviations."""
+    amount = F.col("colltnamt")
+    # Rounding in the mean must not make equal amounts look as if they varied.
+    varies = F.min(amount) < F.max(amount)
+    return transactions.groupBy("account_id").agg(
+        F.count("*").alias("past_count"),
+        F.when(varies, F.avg(amount)).otherwise(F.min(amount)).alias("past_mean"),
+        F.when(varies, F.var_pop(amount) * F.count("*")).otherwise(0.0).alias("past_squares"),
+    )
+
+
+def merged_moments(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """For the accounts in ``added``, the ``amount_moments`` of both sets of transactions together."""
+    both = added.toDF("account_id", "count", "mean", "squares").join(earlier, "account_id", "left")
+    total, shift = F.col("count") + or_zero("past_count"), or_zero(F.col("past_mean") - F.col("mean"))
+    share = or_zero("past_count") / total
+    squares = F.col("squares") + or_zero("past_squares") + shift * shift * share * F.col("count")
+    return both.select("account_id", total, F.col("mean") + shift * share, squares).toDF(*added.columns)
+
+
+def rule_features(new: DataFrame, past: Past, limits: Limits = Limits()) -> DataFrame:
+    """Add the features that the rules use to stored new transactions."""
     count = limits.velocity_count + 1
-    past = None if history is None else _past_of_accounts(history, new)
     arrivals = materialize(_amounts_so_far(new, past, limits))
-    nearby = materialize(_latest_among_neighbours(arrivals, past, count))
+    nearby = materialize(_latest_among_neighbours(arrivals, past.events, count))
     rows, left_open = nearby.where("is_new and is_certain"), nearby.where("is_new and not is_certain")
     if not left_open.isEmpty():
         rows = rows.unionByName(left_open.drop("latest").join(_latest_among_all(nearby, count), "tblid", "left"))
@@ -43,42 +79,22 @@ def rule_features(new: DataFrame, history: DataFrame | None, limits: Limits = Li
     return features.with_gap_features(rows, limits)
 
 
-def _past_of_accounts(history: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier transactions of the accounts that have new ones, with the time of the first of those.
-
-    They are not stored: that would copy a busy account's whole history in every batch.
-    """
-    accounts = new.groupBy("account_id").agg(F.min("credttm").alias("first_new"))
-    earlier = history.select("account_id", "tblid", "credttm", "colltnamt")
-    return lookup(earlier, materialize(accounts), ["account_id"], "inner")
-
-
-def _amounts_so_far(new: DataFrame, past: DataFrame | None, limits: Limits) -> DataFrame:
+def _amounts_so_far(new: DataFrame, past: Past, limits: Limits) -> DataFrame:
     """Add z-score and recurrence of the amount among the account's past rows and its new ones up to this one."""
     amount = F.col("colltnamt")
-    if past is None:
-        past = new.limit(0)
-    varies = F.min(amount) < F.max(amount)
-    # Measured from their own mean, the past amounts add up to 0.
-    moments = past.groupBy("account_id").agg(
-        F.when(varies, F.avg(amount)).otherwise(F.min(amount)).alias("past_mean"),
-        F.count("*").alias("past_count"),
-        F.when(varies, F.var_pop(amount) * F.count("*")).alias("past_squares"),
-    )
-    repeats = past.groupBy("account_id", "colltnamt").agg(F.count("*").alias("past_repeats"))
 
     def derive(rows: DataFrame, accounts: Sequences) -> DataFrame:
         rows = accounts.totals(rows, {"first_amount": F.min_by(amount, "tblid")})
         shifted = amount - F.coalesce("past_mean", "first_amount")
-        rows = accounts.running(accounts.attach(rows, moments), sums=moment_terms(shifted)).withColumns(
+        rows = accounts.running(accounts.attach(rows, past.moments), sums=moment_terms(shifted)).withColumns(
             {"_count": F.col("_count") + or_zero("past_count"), "_squares": F.col("_squares") + or_zero("past_squares")}
         )
         rows = rows.withColumn("amount_zscore", zscore(shifted))
         return accounts.running(rows, sums={"repeats": F.lit(1)}, within=["colltnamt"])
 
     pair = ["account_id", "colltnamt"]
-    rows = lookup(over_sequences(new, ["account_id"], ["tblid"], derive), repeats, pair, busy=busy_keys(new, pair))
-    recurring = flag(F.col("repeats") + or_zero("past_repeats") > limits.recurring_count)
+    rows = lookup(over_sequences(new, ["account_id"], ["tblid"], derive), past.repeats, pair, busy=busy_keys(new, pair))
+    recurring = flag(F.col("repeats") + or_zero("before") > limits.recurring_count)
     return rows.select(*new.columns, "amount_zscore", recurring.alias("recurring_amount_flag"))
 
 

@@ -45,7 +45,8 @@ def clean_mandates(records: DataFrame) -> Screened:
 def clean_logins(records: DataFrame) -> DataFrame:
     """The first of each set of equal logins, with its time and with unknown devices and addresses marked."""
     dates = {name: parse_time(name) for name, kind in LOGINS.other_types.items() if kind == TIME}
-    timed = privacy.fill_sentinels(records).withColumns(dates).withColumn("login_timestamp", combine_date_time(*LOGIN_TIME))
+    dated = privacy.fill_sentinels(records).withColumns(dates)
+    timed = dated.withColumn("login_timestamp", combine_date_time(*LOGIN_TIME))
     return sheets.with_declared_types(sheets.first_of_equal_records(timed, ORIGIN), LOGINS)
 
 
@@ -58,8 +59,9 @@ def clean_deposits(records: DataFrame) -> Screened:
 
 def loaded_records(tables: dict[Feed, DataFrame]) -> DataFrame:
     """One list of what the three clean tables hold. A column is null for the datasets that lack it."""
+    payment = ["transactionid", "credttm as event_time", "colltnamt as amount", "mnd_status"]
     columns = {
-        MANDATES: ["account_hash", "usr_id", "transactionid", "credttm as event_time", "colltnamt as amount", "mnd_status"],
+        MANDATES: ["account_hash", "usr_id", *payment],
         DEPOSITS: ["account_hash", "fd_closure_date as event_time", "fd_amount as amount"],
         LOGINS: ["usr_id", "login_timestamp as event_time", *[channel.column for channel in CHANNELS]],
     }

@@ -257,7 +257,7 @@ def _slicing(rows: DataFrame, sample: skew.TaskSample | None, group: Column, ord
 
 
 def _one_per(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Show Spark that a table has one row per key, so that it leaves the join out of plans that don't use its columns."""
+    """Show Spark that a table has one row per key, so that it can drop the join where its columns aren't used."""
     return stored.dropDuplicates(list(keys))
 
 

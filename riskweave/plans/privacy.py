@@ -73,7 +73,8 @@ def alerts_pseudonymized(
 ) -> DataFrame:
     """Score the privacy-cleaned tables, so that the alerts name an account only by its hash."""
     workspace = Workspace(spark, input_dir, output_dir)
-    mandates = privacy.private_mandates(workspace.delivered(MANDATES)).clean.withColumnRenamed("account_hash", "account_id")
+    screened = privacy.private_mandates(workspace.delivered(MANDATES))
+    mandates = screened.clean.withColumnRenamed("account_hash", "account_id")
     transactions, scores = side_by_side(
         spark,
         lambda: materialize(select_present(mandates, TRANSACTION).dropna(subset="account_id")),

@@ -34,7 +34,7 @@ def parse_amount(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def parse_amount_strict(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Parse every raw mandate's amounts, and mark the rows in which one is junk. With ``strict``, junk fails the job."""
+    """Parse every raw mandate's amounts, and mark the rows in which one is junk. With ``strict``, fail on junk."""
     rows = _raw_mandates(Workspace(spark, input_dir, output_dir))
     amounts = columns.present(rows, privacy.MANDATE_AMOUNTS)
     if strict:

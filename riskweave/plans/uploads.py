@@ -12,7 +12,7 @@ from riskweave.operators.skew import spread
 from riskweave.plans.full_run import INPUTS, full_analysis_run
 from riskweave.session import side_by_side
 from riskweave.sources import workbooks
-from riskweave.sources.schemas import WORKBOOKS, Feed
+from riskweave.sources.schemas import BANK_FEEDS, DEPOSITS, LOGINS, MANDATES, WORKBOOKS, Feed
 from riskweave.sources.storage import fingerprint, materialize, scratch_scope
 from riskweave.sources.workspace import Workspace
 
@@ -130,7 +130,10 @@ def load_privately(workspace: Workspace, xlsx_dir: str | None, strict: bool) ->
     with scratch_scope():
         validation = materialize(private_uploads.validate(_sheet_rows(files)))
         logins, mandates, deposits = side_by_side(spark, *[partial(records, validation, feed) for feed in BANK_FEEDS])
-        screened = {MANDATES: private_uploads.clean_mandates(mandates), DEPOSITS: private_uploads.clean_deposits(deposits)}
+        screened = {
+            MANDATES: private_uploads.clean_mandates(mandates),
+            DEPOSITS: private_uploads.clean_deposits(deposits),
+        }
         results = {"rejected_workbooks": _with_file_name(uploads.refusals(validation), files)}
         results[private_table(LOGINS)] = private_uploads.clean_logins(logins)
         for feed, table in screened.items():

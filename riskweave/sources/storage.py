@@ -70,7 +70,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, read_with: SparkSession | None = None, partition_by: Sequence[str] = ()):
         spark = read_with or rows.sparkSession
         self._folder = scratch_folder(spark)
-        # Without dictionaries the write is faster, and equal shares of the bytes hold more nearly equal numbers of rows.
+        # Without dictionaries the write is faster, and equal shares of the bytes hold similar numbers of rows.
         writer = rows.write.option("parquet.enable.dictionary", "false")
         writer.parquet(self._folder, mode="append", partitionBy=list(partition_by) or None)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
@@ -123,10 +123,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folder's completely written subfolders, sorted."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a pattern."""
+    file_system, path = _locate(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(path) or ()]
 
 
 def fingerprint(spark: SparkSession, patterns: Sequence[str], parameters: object = None) -> str:
@@ -140,7 +140,7 @@ def fingerprint(spark: SparkSession, patterns: Sequence[str], parameters: object
         while has_folders:
             file_system, path = _locate(spark, pattern)
             matches = file_system.globStatus(path)
-            listing = spark._jvm.java.util.Arrays.deepToString(matches) if matches else ""
+            listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(matches)
             files += _LISTED_FILE.findall(listing)
             has_folders, pattern = "isDirectory=true" in listing, f"{pattern}/*"
     return hashlib.sha256(repr((sorted(files), parameters)).encode()).hexdigest()[:16]

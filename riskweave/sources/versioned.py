@@ -9,17 +9,22 @@ A table takes one writer at a time. Old versions are never removed here; that is
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskweave.functions.clock import micros, moment
 from riskweave.sources import storage
 
 REMOVED = "_removed"
 _VERSION = "_version"
+_REACH = "_REACH_"
+_EPOCH = datetime(1970, 1, 1)
 
 
 class AppendTable:
@@ -29,10 +34,14 @@ class AppendTable:
         self.spark = spark
         self.folder = folder
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The complete versions in order; with ``before``, only the earlier ones."""
-        numbers = [int(name.removeprefix("v")) for name in storage.complete_subfolders(self.spark, self.folder)]
-        return [number for number in numbers if before is None or number < before]
+    def versions(self, before: int | None = None) -> range:
+        """The complete versions; with ``before``, only the earlier ones. They have no gaps, so none need be listed."""
+        if before is not None and (before == 0 or self._is_complete(before - 1)):
+            return range(before)
+        bound = 1
+        while self._is_complete(bound - 1):
+            bound *= 2
+        return range(bisect_left(range(bound), True, key=lambda version: not self._is_complete(version)))
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table as it is now, or as it was before a version; None if nothing had been written."""
@@ -41,11 +50,13 @@ class AppendTable:
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write a version, by default the next, and return what its folder holds. A complete one stays as it is."""
-        versions = self.versions()
+        earlier = self.versions(version)
         if version is None:
-            version = max(versions, default=-1) + 1
-        if version not in versions:
-            storage.write_table(self._stored_form(rows, version, versions), self._path(version))
+            version = len(earlier)
+        elif version != len(earlier):
+            raise ValueError(f"{self.folder} has {len(earlier)} versions, so version {version} can't come next")
+        if not self._is_complete(version):
+            storage.write_table(self._stored_form(rows, version, earlier), self._path(version))
         return self.spark.read.schema(rows.schema).parquet(self._path(version))
 
     def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
@@ -69,25 +80,66 @@ class AppendTable:
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         return self.spark.read.parquet(*[self._path(version) for version in versions])
 
+    def _is_complete(self, version: int) -> bool:
+        return storage.is_complete(self.spark, self._path(version))
+
     def _path(self, version: int) -> str:
         return f"{self.folder}/v{version:010d}"
 
 
+class EventLog(AppendTable):
+    """An ``AppendTable`` of which the recent stretch of event time can be read without touching the rest.
+
+    Each version is marked with the latest time in it or before it, so a binary search finds where a stretch begins.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, time: str):
+        super().__init__(spark, folder)
+        self.time = time
+
+    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        version = len(self.versions()) if version is None else version
+        written = super().write(rows, version)
+        latest = written.agg(F.greatest(F.max(micros(self.time)), F.lit(self._reach(version - 1)))).first()[0]
+        storage.mark(self.spark, f"{self._path(version)}/{_REACH}{latest}")
+        return written
+
+    def read_since(self, since: int, before: int) -> DataFrame:
+        """The rows from a time on, in microseconds, that came before a version. There must be an earlier version."""
+        first = bisect_left(range(before - 1), since, key=self._reach)
+        # A plain bound on the time lets the scan skip old row groups too.
+        bound = _EPOCH + max(timedelta(microseconds=since), datetime.min - _EPOCH)
+        return self._scan(range(first, before)).where(F.col(self.time) >= moment(bound))
+
+    def _reach(self, version: int) -> int:
+        if version < 0:
+            return -(2**63)
+        return int(storage.matching_names(self.spark, f"{self._path(version)}/{_REACH}*")[0].removeprefix(_REACH))
+
+
 class UpsertTable(AppendTable):
     """A table with one row per key, in which each version inserts, replaces or removes rows.
 
     A written row replaces the stored row of its key, nulls being equal. If its optional ``REMOVED`` column is true,
     it removes that row instead. Every ``snapshot_every``-th version holds the whole table, so a reader never merges
-    more folders than that.
+    more folders than that. A table that ``grows`` with every version doubles that distance after each snapshot, so
+    that on average a version costs no more than its changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], snapshot_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], snapshot_every: int = 32, grows: bool = False
+    ):
         super().__init__(spark, folder)
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self.grows = grows
+
+    def _last_snapshot(self, version: int) -> int:
+        periods = version // self.snapshot_every
+        return self.snapshot_every * ((1 << periods.bit_length()) // 2 if self.grows else periods)
 
     def _assemble(self, versions: Sequence[int]) -> DataFrame:
-        snapshot, *later = versions[(len(versions) - 1) // self.snapshot_every * self.snapshot_every :]
+        snapshot, *later = versions[self._last_snapshot(versions[-1]) :]
         rows = self._scan([snapshot])
         if later:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
@@ -100,7 +152,7 @@ class UpsertTable(AppendTable):
     def _stored_form(self, rows: DataFrame, version: int, earlier: Sequence[int]) -> DataFrame:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        if earlier and len(earlier) % self.snapshot_every == 0:
+        if earlier and self._last_snapshot(version) == version:
             rows = self._apply(self._assemble(earlier).withColumn(REMOVED, F.lit(False)), rows)
         return rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
 

@@ -4,6 +4,6 @@ They take the same folders as the batch jobs, read the files of a raw table as t
 that they maintain. Started again on the same output folder, a job goes on where it stopped.
 
 None of them uses a watermark, because a transaction counts however late it comes. The state store holds small
-entries under fine keys, such as the transaction id. Account histories, which can be any size, are kept in tables and
-worked on by the batch operators, so a busy account is split just as it is there.
+entries under fine keys, such as the transaction id. What is known of each account is kept in tables (see ``memory``)
+and worked on by the batch operators, so a busy account is split just as it is there.
 """

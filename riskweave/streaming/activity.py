@@ -11,11 +11,12 @@ from riskweave.config import Limits
 from riskweave.functions.clock import MINUTE, micros, moment
 from riskweave.operators import features
 from riskweave.operators.sequences import Sequences, over_sequences
-from riskweave.operators.skew import busy_keys, lookup
+from riskweave.operators.skew import lookup
 from riskweave.sources.storage import materialize
 from riskweave.sources.versioned import REMOVED, UpsertTable
 from riskweave.sources.workspace import Workspace
-from riskweave.streaming.runner import Pace, run_stream, transaction_stream
+from riskweave.streaming.memory import Timelines
+from riskweave.streaming.runner import Pace, run_on_transactions
 
 _EVENT = ("tblid", "account_id", "credttm")
 _VELOCITY = """
@@ -33,12 +34,14 @@ def stream_velocity_features(
 ) -> DataFrame:
     """Keep the velocity and gap features of all transactions current. A late row corrects the rows after it."""
     workspace = Workspace(spark, input_dir, output_dir)
-    table = UpsertTable(spark, workspace.path("velocity_features"), ["tblid"])
+    table = UpsertTable(spark, workspace.path("velocity_features"), ["tblid"], grows=True)
+    timelines = Timelines(workspace, "velocity")
 
     def update(new: DataFrame, version: int) -> None:
-        table.write(velocity_changes(new, table.read(before=version), limits), version)
+        context = timelines.advance(new, version, rows=1, span=max(features.VELOCITY_SPANS.values()))
+        table.write(velocity_changes(new, context, limits), version)
 
-    return run_stream(transaction_stream(workspace, pace), table, update, pace)
+    return run_on_transactions(workspace, table, update, pace)
 
 
 def stream_rapid_bursts(
@@ -59,36 +62,21 @@ def stream_rapid_bursts(
     def update(new: DataFrame, version: int) -> None:
         table.write(burst_changes(new, table.read(before=version), limits), version)
 
-    return run_stream(transaction_stream(workspace, pace), table, update, pace).where("txn_count > 1")
+    return run_on_transactions(workspace, table, update, pace).where("txn_count > 1")
 
 
-def velocity_changes(new: DataFrame, stored: DataFrame | None, limits: Limits = Limits()) -> DataFrame:
-    """The feature rows that new transactions add or correct.
+def velocity_changes(new: DataFrame, context: DataFrame | None, limits: Limits = Limits()) -> DataFrame:
+    """The feature rows that new transactions add or may correct.
 
-    Nothing changes before an account's first new row. What follows it depends on the stored row just before, and on
-    the week before that one, so only this stretch of the history is worked through again.
+    Nothing changes before an account's ``first_new`` time. What follows depends on the earlier transaction just before
+    it and on the week before that one, so ``context`` need only hold this stretch of the history.
     """
-
-    def derive(events: DataFrame) -> DataFrame:
-        rows = features.Histories(events).run([features.velocity, features.prior_activity], limits)
-        return rows.withColumns(features.gaps()).withColumns(features.gap_flags(limits))
-
-    if stored is None:
-        return derive(new.select(*_EVENT)).select(*_EVENT, *_VELOCITY)
-
-    accounts = new.groupBy("account_id").agg(F.min("credttm").alias("first_new"))
-    busy, is_settled = busy_keys(stored, ["account_id"]), F.col("credttm") < F.col("first_new")
-    history = lookup(stored.select(*_EVENT), accounts, ["account_id"], "inner", busy)
-    horizon = F.max(F.when(is_settled, micros("credttm"))) - max(features.VELOCITY_SPANS.values())
-    horizons = materialize(history.groupBy("account_id", "first_new").agg(horizon.alias("horizon")))
-    context = (
-        lookup(stored, horizons, ["account_id"], "inner", busy)
-        .where(F.isnull("horizon") | (micros("credttm") > F.col("horizon")))
-        .select(*_EVENT, is_settled.alias("is_settled"), F.struct(*_VELOCITY).alias("before"))
-    )
-    arrived = new.select(*_EVENT, F.lit(False).alias("is_settled"))
-    rows = derive(materialize(context.unionByName(arrived, allowMissingColumns=True)))
-    return rows.where(~F.col("is_settled") & ~F.struct(*_VELOCITY).eqNullSafe(F.col("before"))).select(*stored.columns)
+    events = new.select(*_EVENT, F.lit(True).alias("is_open"))
+    if context is not None:
+        earlier = context.select(*_EVENT, (F.col("credttm") >= F.col("first_new")).alias("is_open"))
+        events = materialize(events.union(earlier))
+    rows = features.Histories(events).run([features.velocity, features.prior_activity], limits).where("is_open")
+    return rows.withColumns(features.gaps()).withColumns(features.gap_flags(limits)).select(*_EVENT, *_VELOCITY)
 
 
 def burst_changes(new: DataFrame, stored: DataFrame | None, limits: Limits = Limits()) -> DataFrame:

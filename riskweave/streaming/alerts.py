@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from riskweave.functions.clock import hour_of
 from riskweave.operators import features, on_arrival, scoring, tuning
 from riskweave.operators.skew import busy_keys, lookup
 from riskweave.plans import tables
+from riskweave.session import side_by_side
 from riskweave.sources.schemas import THRESHOLD_CONFIGS
 from riskweave.sources.threshold_files import usable_configs
 from riskweave.sources.versioned import AppendTable, UpsertTable
 from riskweave.sources.workspace import Workspace
-from riskweave.streaming.runner import Pace, run_stream, transaction_stream
+from riskweave.streaming.memory import Counts, Moments, Timelines
+from riskweave.streaming.runner import Pace, run_on_transactions
 
 
 def stream_alerts_on_arrival(
@@ -30,7 +33,7 @@ def stream_alerts_on_arrival(
     """Decide on each mandate as it arrives, from what has arrived by then, and never revise the decision."""
     workspace = Workspace(spark, input_dir, output_dir)
     alerts = AppendTable(spark, workspace.path("arrival_alerts"))
-    return run_stream(transaction_stream(workspace, pace), alerts, _scorer(workspace, alerts, policy), pace)
+    return run_on_transactions(workspace, alerts, _scorer(workspace, "arrival_alerts", policy), pace)
 
 
 def stream_shadow_monitor(
@@ -43,8 +46,8 @@ def stream_shadow_monitor(
 ) -> DataFrame:
     """Keep count, per hour of event time, of the alerts that each trial configuration would raise on arrival."""
     workspace = Workspace(spark, input_dir, output_dir)
-    score = _scorer(workspace, AppendTable(spark, workspace.path("monitored_alerts")), policy)
-    score_counts = AppendTable(spark, workspace.path("monitored_score_counts"))
+    score = _scorer(workspace, "monitored_alerts", policy)
+    score_counts = Counts(workspace, "monitored_score_counts", ["hour_start", "risk_score"])
     summary = UpsertTable(spark, workspace.path("shadow_monitor"), ["config_id", "hour_start"])
     levels = tuning.levels_by_score(usable_configs(workspace.raw(THRESHOLD_CONFIGS)), policy.weights.top_score)
 
@@ -52,25 +55,30 @@ def stream_shadow_monitor(
         return F.sum(F.when(F.col("shadow_risk_level") == level, F.col("count")).otherwise(0))
 
     def update(new: DataFrame, version: int) -> None:
-        counted = score(new, version).groupBy(hour_of("credttm").alias("hour_start"), "risk_score").count()
-        added = score_counts.write(counted, version)
+        added = score_counts.advance(score(new, version).withColumn("hour_start", hour_of("credttm")), version)
         changed_hours = added.select("hour_start").distinct()
-        counts = score_counts.read(before=version + 1).join(changed_hours, "hour_start", "left_semi")
+        counts = score_counts.table.read(before=version + 1).join(changed_hours, "hour_start", "left_semi")
         leveled = lookup(counts, levels, ["risk_score"], "inner", busy_keys(added, ["risk_score"]))
         hours = leveled.groupBy("config_id", "hour_start").agg(
             F.sum("count").alias("total_txn"), at("HIGH").alias("high_alerts"), at("MEDIUM").alias("medium_alerts")
         )
         summary.write(hours.withColumn("alert_rate", tuning.alert_rate()), version)
 
-    return run_stream(transaction_stream(workspace, pace), summary, update, pace)
+    return run_on_transactions(workspace, summary, update, pace)
 
 
-def _scorer(workspace: Workspace, alerts: AppendTable, policy: Policy) -> Callable[[DataFrame, int], DataFrame]:
-    """A batch handler that appends and returns the batch's alerts. The alert table is also the account history."""
-    scores = tables.table_wide_scores(workspace)
+def _scorer(workspace: Workspace, name: str, policy: Policy) -> Callable[[DataFrame, int], DataFrame]:
+    """A batch handler that appends the batch's alerts to the named table, and returns them."""
+    alerts, scores = AppendTable(workspace.spark, workspace.path(name)), tables.table_wide_scores(workspace)
+    memories = (
+        Moments(workspace, f"{name}_moments").advance,
+        Counts(workspace, f"{name}_amounts", ["account_id", "colltnamt"]).advance,
+        partial(Timelines(workspace, name).advance, rows=policy.limits.velocity_count + 1),
+    )
 
     def score(new: DataFrame, version: int) -> DataFrame:
-        rows = on_arrival.rule_features(new, alerts.read(before=version), policy.limits)
+        past = side_by_side(workspace.spark, *[partial(advance, new, version) for advance in memories])
+        rows = on_arrival.rule_features(new, on_arrival.Past(*past), policy.limits)
         scored = scoring.score(features.with_consistency(rows, scores, policy.limits), policy)
         return alerts.write(scoring.alert_columns(scored), version)
 

@@ -21,7 +21,7 @@ def stream_feedback_join(
 ) -> DataFrame:
     """Keep a table of reviewed transactions, with the current label and the hours until the first decision."""
     workspace = Workspace(spark, input_dir, output_dir)
-    table = UpsertTable(spark, workspace.path("reviewed_transactions"), ["transactionid"])
+    table = UpsertTable(spark, workspace.path("reviewed_transactions"), ["transactionid"], grows=True)
     reviews = reviewed_transactions(usable_mandates(workspace, pace), read_stream(workspace, DECISIONS, pace))
     return run_stream(reviews, table, table.write, pace)
 

@@ -15,7 +15,7 @@ from riskweave.sources.storage import materialize
 from riskweave.sources.versioned import AppendTable
 from riskweave.sources.workbooks import sheet_rows
 from riskweave.sources.workspace import Workspace
-from riskweave.streaming.runner import Pace, first_arrivals, read_stream, run_stream
+from riskweave.streaming.runner import Pace, first_arrivals, keyed_rows, read_stream, run_stream, times_seen
 
 
 def stream_ingest_mandates(
@@ -32,13 +32,16 @@ def stream_ingest_mandates(
     columns = raw.drop("_place").columns
     typed = cleaning.type_mandates(raw.withColumn("_text", F.struct(*MANDATES.required)))
     rows = typed.withColumn("reason", cleaning.defect())
-    # Only the place of each first row goes into the state store. The wide rows travel beside it.
-    firsts = first_arrivals(rows.where(F.isnull("reason")), "transactionid", ["tblid", "_place"])
+    # Only a count per transaction goes into the state store. The wide rows travel beside it.
+    key = F.col("transactionid")
+    seen = times_seen(rows.where(F.isnull("reason")), key)
 
     def append(batch: DataFrame, version: int) -> None:
-        usable, first_places = batch.where("_first is null and reason is null"), batch.selectExpr("_first as _place")
+        usable, counts = batch.where("_seen is null and reason is null"), batch.select(*seen.columns).where("_seen > 0")
+        places = keyed_rows(usable, key, ["tblid", "_place"])
+        firsts = first_arrivals(places.unionByName(counts, allowMissingColumns=True))
         # There are usually few repeats, so removing those spares the wide rows a shuffle.
-        repeats = materialize(usable.select("_place").join(first_places.dropna(), "_place", "left_anti"))
+        repeats = materialize(usable.select("_place").join(firsts, "_place", "left_anti"))
         accepted = usable.join(repeats, "_place", "left_anti")
         refused = batch.where(F.isnotnull("reason"))
         refused = refused.withColumns({name: F.col("_text")[name] for name in MANDATES.required})
@@ -48,7 +51,7 @@ def stream_ingest_mandates(
             partial(quarantine.write, refused.select(*columns, "reason"), version),
         )
 
-    stream = rows.unionByName(firsts.selectExpr("_place as _first"), allowMissingColumns=True)
+    stream = rows.unionByName(seen, allowMissingColumns=True)
     return run_stream(stream, clean, append, pace).select(*cleaning.TRANSACTION, "usr_id")
 
 
@@ -63,8 +66,10 @@ def stream_workbook_intake(
     log = AppendTable(spark, workspace.path("intake_log"))
     raw_tables = {feed: AppendTable(spark, workspace.path(f"intake_{feed.table}")) for feed in BANK_FEEDS}
 
-    def take_in(files: DataFrame, version: int) -> None:
-        marked = materialize(_mark_duplicates(files, log.read(before=version)))
+    def take_in(batch: DataFrame, version: int) -> None:
+        files, firsts = batch.where(F.isnull("first_id")).drop("first_id"), batch.select("digest", "first_id").dropna()
+        marked = lookup(files.drop("content"), firsts, ["digest"])
+        marked = materialize(marked.withColumn("duplicate_of", F.nullif("first_id", uploads.KEY)).drop("first_id"))
         originals = files.join(marked.where(F.isnull("duplicate_of")), uploads.KEY, "left_semi")
         rows = materialize(sheet_rows(spread(originals, uploads.KEY)))
         validation = materialize(uploads.validate(rows))
@@ -79,13 +84,8 @@ def stream_workbook_intake(
         log.write(entries, version)
 
     digest = F.concat_ws(":", F.sha2("content", 256), "dataset")
-    stream = read_stream(workspace, WORKBOOKS, pace).withColumn("digest", digest)
+    arriving = read_stream(workspace, WORKBOOKS, pace).withColumn("digest", digest)
+    # The state store knows the first upload of each digest, so the log is never read back.
+    first_uploads = arriving.groupBy("digest").agg(F.min(uploads.KEY).alias("first_id"))
+    stream = arriving.unionByName(first_uploads, allowMissingColumns=True)
     return run_stream(stream, log, take_in, pace).select(uploads.KEY, "dataset", "status", "duplicate_of", "records")
-
-
-def _mark_duplicates(files: DataFrame, log: DataFrame | None) -> DataFrame:
-    """The files without their content, with the first earlier upload of the same digest as ``duplicate_of``."""
-    files = files.drop("content")
-    seen = files if log is None else files.unionByName(log.select(*files.columns))
-    firsts = seen.groupBy("digest").agg(F.min(uploads.KEY).alias("duplicate_of"))
-    return lookup(files, firsts, ["digest"]).withColumn("duplicate_of", F.nullif("duplicate_of", uploads.KEY))

@@ -14,7 +14,7 @@ from riskweave.sources.schemas import LOGINS
 from riskweave.sources.storage import materialize
 from riskweave.sources.versioned import UpsertTable
 from riskweave.sources.workspace import Workspace
-from riskweave.streaming.runner import Pace, first_arrivals, read_stream, run_stream
+from riskweave.streaming.runner import Pace, read_stream, run_on_first_arrivals
 
 _USE = ("usr_id", "kind", "value")
 
@@ -40,8 +40,8 @@ def stream_login_profile(
     logins = normalize_ids(read_stream(workspace, LOGINS, pace), ["usr_id"])
     # The state store keeps a digest of each record in place of all its columns.
     record = F.to_json(F.array(*[F.col(name).cast("string") for name in logins.columns]))
-    stream = first_arrivals(logins, F.unhex(F.sha2(record, 256)), ["usr_id", *[each.column for each in CHANNELS]])
-    return run_stream(stream, table, update, pace)
+    columns = ["usr_id", *[each.column for each in CHANNELS]]
+    return run_on_first_arrivals(logins, F.unhex(F.sha2(record, 256)), columns, table, update, pace)
 
 
 def usage_changes(new_logins: DataFrame, stored_usage: DataFrame | None) -> DataFrame:

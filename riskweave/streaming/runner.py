@@ -15,6 +15,8 @@ from riskweave.sources.storage import materialize, scratch_scope
 from riskweave.sources.versioned import AppendTable
 from riskweave.sources.workspace import Workspace
 
+Handler = Callable[[DataFrame, int], object]
+
 # State grows with the history, so it is kept off the executors' heap unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,21 +48,24 @@ def read_stream(workspace: Workspace, feed: Feed, pace: Pace) -> DataFrame:
     return reader.parquet(f"{workspace.input_dir}/{{{feed.table}.parquet}}")
 
 
-def first_arrivals(stream: DataFrame, key: Column | str, columns: Sequence[str]) -> DataFrame:
-    """Emit the first row of each key, once. Of several in one batch, the smallest by ``columns`` is the first.
+def times_seen(stream: DataFrame, key: Column) -> DataFrame:
+    """For each ``_key`` in a batch, how often the stream has ``_seen`` it so far, this batch included."""
+    return stream.groupBy(key.alias("_key")).agg(F.count("*").alias("_seen"))
 
-    ``dropDuplicates`` would keep an arbitrary one, and would send all copies of a key to one task. This aggregation
-    combines them before the shuffle. It remembers the time of the batch that brought each winner, which Spark replays
-    after a restart, and lets only the current batch's winners pass.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    winners = stamped.groupBy(key).agg(F.min(F.struct("_batch_time", *columns)).alias("_first")).select("_first.*")
-    return winners.where(F.col("_batch_time") == F.current_timestamp()).drop("_batch_time")
+
+def keyed_rows(rows: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
+    """Each ``_row`` with its ``_key``, as ``first_arrivals`` needs them."""
+    return rows.select(key.alias("_key"), F.struct(*columns).alias("_row"))
 
 
-def transaction_stream(workspace: Workspace, pace: Pace) -> DataFrame:
-    """The first usable mandate of each transaction, as it arrives."""
-    return first_arrivals(usable_mandates(workspace, pace), "transactionid", cleaning.TRANSACTION)
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """From a batch's ``keyed_rows`` and ``times_seen`` together, the smallest row of each key that is new.
+
+    A key is new if the batch holds all its rows so far, which the state tells without any clock. ``dropDuplicates``
+    would keep an arbitrary row, and would send all copies of a key to one task.
+    """
+    is_new = (F.count("_row") == F.max("_seen")).alias("is_new")
+    return batch.groupBy("_key").agg(is_new, F.min("_row").alias("first")).where("is_new").select("first.*")
 
 
 def usable_mandates(workspace: Workspace, pace: Pace) -> DataFrame:
@@ -69,10 +74,28 @@ def usable_mandates(workspace: Workspace, pace: Pace) -> DataFrame:
     return cleaning.drop_incomplete(cleaning.type_mandates(raw))
 
 
+def run_on_transactions(workspace: Workspace, result: AppendTable, handle: Handler, pace: Pace) -> DataFrame:
+    """``run_stream`` over the first usable mandate of each transaction, as it arrives."""
+    mandates = usable_mandates(workspace, pace)
+    return run_on_first_arrivals(mandates, F.col("transactionid"), cleaning.TRANSACTION, result, handle, pace)
+
+
+def run_on_first_arrivals(
+    stream: DataFrame, key: Column, columns: Sequence[str], result: AppendTable, handle: Handler, pace: Pace
+) -> DataFrame:
+    """``run_stream`` over the ``first_arrivals`` of each key."""
+    both = keyed_rows(stream, key, columns).unionByName(times_seen(stream, key), allowMissingColumns=True)
+    return run_stream(both, result, handle, pace, first_arrivals)
+
+
 def run_stream(
-    stream: DataFrame, result: AppendTable, handle: Callable[[DataFrame, int], None], pace: Pace
+    stream: DataFrame,
+    result: AppendTable,
+    handle: Handler,
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
-    """Hand each batch, as a stored table, to ``handle`` with its number, and return the ``result`` table at the end.
+    """Hand each prepared batch, as a stored table, to ``handle`` with its number; return the ``result`` at the end.
 
     ``handle`` must write its tables under the batch's number as their version, and read them as they were before
     that version. A batch that is replayed after a stop then has no further effect.
@@ -82,7 +105,7 @@ def run_stream(
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
             # The stream's own session has adaptive execution switched off.
-            handle(materialize(batch, read_with=spark), number)
+            handle(materialize(prepare(batch), read_with=spark), number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)

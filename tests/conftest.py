@@ -10,6 +10,12 @@ from riskweave.operators.skew import MIN_BUSY_ROWS_SETTING
 from tests import awkward
 
 
+def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -31,13 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The bank tables with about 10,000 mandates."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The bank tables with about 1,000 mandates."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")

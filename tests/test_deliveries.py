@@ -18,8 +18,9 @@ def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_upserts_and_removals_match_a_dictionary_across_snapshots(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=3), [{}]
+@pytest.mark.parametrize("snapshot_every, grows", [(3, False), (1, True)])
+def test_upserts_and_removals_match_a_dictionary_across_snapshots(spark, tmp_path, snapshot_every, grows):
+    table, expected = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every, grows), [{}]
     for version in range(8):
         changes = [
             (None, version, version == 4),

@@ -66,7 +66,7 @@ def test_a_busy_account_costs_a_narrow_copy_of_its_own_rows_only(spark, awkward_
     before = set(shared.iterdir())
     table = tables.feature_table(Workspace(spark, awkward_dir))
     scans = re.findall(r"FileScan parquet \[[^\]]*credttm[^\]]*\]", physical_plan(table))
-    assert len([scan for scan in scans if "dbtr_nm" in scan]) == 2
+    assert len([scan for scan in scans if "cardno" in scan]) == 2
     assert len(re.findall(r"FileScan parquet \[[^\]]*(?:credttm|_micros)#", physical_plan(table))) <= 4
     rows = table.collect()
     assert re.search(r"ReusedExchange \[tblid", physical_plan(table))

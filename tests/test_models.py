@@ -221,7 +221,7 @@ def test_nothing_is_learned_from_one_kind_of_label(spark):
 
 def test_detectors_are_compared_at_equal_recall(spark, sample_dir, tmp_path):
     found = models.compare_detectors(spark, sample_dir, str(tmp_path))
-    anomalies = models.score_with_saved_forest(spark, sample_dir, str(tmp_path), model_dir=f"{tmp_path}/calibrated_forest")
+    anomalies = models.score_with_saved_forest(spark, sample_dir, model_dir=f"{tmp_path}/calibrated_forest")
     tested = spark.read.parquet(f"{tmp_path}/fraud_probabilities").where("split = 'test'").join(anomalies, "tblid")
     rows, expected = pd.DataFrame(rows_of(tested)), []
     detectors = {"rules": rows["risk_score"], "forest": -rows["raw_score"], "classifier": rows["fraud_probability"]}
@@ -231,6 +231,7 @@ def test_detectors_are_compared_at_equal_recall(spark, sample_dir, tmp_path):
             cutoff = frauds[(percent * len(frauds) - 1) // 100]
             caught, wrong = int((frauds >= cutoff).sum()), int((genuine >= cutoff).sum())
             area = float(np.sign(frauds[:, None] - genuine).mean() + 1) / 2
-            values = detector, percent, len(rows), len(frauds), float(cutoff), caught, wrong, caught / (caught + wrong), area
+            precision = caught / (caught + wrong)
+            values = detector, percent, len(rows), len(frauds), float(cutoff), caught, wrong, precision, area
             expected.append(dict(zip(found.columns, values)))
     assert_same(found, expected)

@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import datetime
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,7 +40,7 @@ def written(monkeypatch) -> list[str]:
 def upload_dir(tmp_path) -> str:
     noon = datetime(2025, 1, 1, 12)
     sheets = [
-        ("mandate", ["account_id", "Dbtr Accno", "CVV", "credttm", "colltnamt"], [ACCOUNT, ACCOUNT, SECRET, noon, 300_000]),
+        ("mandate", ["account_id", "Dbtr Accno", "CVV", "credttm", "colltnamt"], [ACCOUNT, ACCOUNT, SECRET, noon, 3e5]),
         ("mandate", ["account_hash", "credttm", "colltnamt"], [HASH, noon, 5], [ACCOUNT, noon, 6], [None, noon, 7]),
         ("mandate", ["dbtr_accno", "pin", "credttm", "colltnamt"], [ACCOUNT, SECRET, noon, "junk"]),
         ("mandate", [ACCOUNT, SECRET, noon, 5]),
@@ -68,8 +69,8 @@ def test_from_the_banks_tables(spark, awkward_dir, tmp_path, written):
 
 def test_from_workbooks(spark, upload_dir, written):
     alerts = assert_private_and_resumable(privacy_workbook_alerts, (spark, upload_dir, f"{upload_dir}/out"), written)
-    assert {(row["account_hash"], row["total_fd_amount"], row["transactionid"]) for row in alerts} == {(HASH, 1000, None)}
-    assert sorted((row["workbook_id"], row["row_no"], row["txn_count_24h_prev"], row["trigger_rules"]) for row in alerts) == [
+    assert set(map(itemgetter("account_hash", "total_fd_amount", "transactionid"), alerts)) == {(HASH, 1000, None)}
+    assert sorted(map(itemgetter("workbook_id", "row_no", "txn_count_24h_prev", "trigger_rules"), alerts)) == [
         (0, 1, 0, "rule_high_value"),
         (1, 1, 1, "rule_rapid_repeat"),
         (1, 2, 2, "rule_rapid_repeat"),

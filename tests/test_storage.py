@@ -48,7 +48,8 @@ def test_a_rerun_follows_the_input_and_reuses_what_is_still_current(spark, awkwa
         job(*location)
     awkward.write_tables(tmp_path, awkward.tables())
     for name, job in zip(names, jobs):
-        assert_same(job(*location), job(spark, awkward_dir) if name == "detect_anomalies" else stated(name, awkward_dir))
+        fresh = job(spark, awkward_dir) if name == "detect_anomalies" else stated(name, awkward_dir)
+        assert_same(job(*location), fresh)
     saved = set((tmp_path / "out" / "base_features").iterdir())
     find_jobs()["history_features"](*location)
     assert set((tmp_path / "out" / "base_features").iterdir()) == saved

@@ -1,18 +1,24 @@
 """Streams end with the same table wherever their batches end and however often they are stopped."""
 
 import random
+from collections import Counter
+from datetime import timedelta
+from functools import partialmethod
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskweave.cli import find_jobs
+from riskweave.functions.clock import moment
 from riskweave.operators import cleaning, on_arrival
-from riskweave.sources.schemas import DECISIONS, LOGINS, MANDATES, WORKBOOKS
+from riskweave.sources.schemas import DECISIONS, DEPOSITS, LOGINS, MANDATES, WORKBOOKS
 from riskweave.sources.storage import materialize, shared_folder
-from riskweave.sources.versioned import AppendTable
+from riskweave.sources.versioned import AppendTable, UpsertTable
 from riskweave.streaming.ingestion import stream_ingest_mandates, stream_workbook_intake
-from riskweave.streaming.runner import Pace
+from riskweave.streaming.runner import Pace, first_arrivals
 from tests import awkward
 from tests.support import assert_same, rows_of, stated
 
@@ -115,6 +121,46 @@ def test_predecessors_are_found_in_any_order_of_arrival(spark, time):
     for number in range(40, 300):
         earlier = sorted(other for other in times[:number] if other <= times[number])
         in_day = sum((earlier[-1] - other).days < 1 for other in earlier)
-        expected.append({"tblid": number, "prev_txn_time": max(earlier, default=None), "rule_velocity": int(in_day > 3)})
-    found = on_arrival.rule_features(materialize(rows.where("tblid >= 40")), rows.where("tblid < 40"))
-    assert_same(found.select(*expected[0]), expected)
+        previous = max(earlier, default=None)
+        expected.append({"tblid": number, "prev_txn_time": previous, "rule_velocity": int(in_day > 3)})
+    new, old = materialize(rows.where("tblid >= 40")), rows.where("tblid < 40")
+    repeats = old.groupBy("account_id", "colltnamt").agg(F.count("*").alias("before"))
+    events = old.withColumn("first_new", moment(min(times[40:])))
+    past = on_arrival.Past(on_arrival.amount_moments(old), repeats, events)
+    assert {row["rule_velocity"] for row in expected} == {0, time != "-id"}
+    assert_same(on_arrival.rule_features(new, past).select(*expected[0]), expected)
+
+
+@pytest.mark.parametrize("name", ["stream_alerts_on_arrival", "stream_velocity_features"])
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch, name):
+    """Each batch is another ten days of the same two accounts. One is too active for its latest rows to be enough."""
+    for feed in (LOGINS, DEPOSITS):
+        awkward.write_table(tmp_path / f"{feed.table}.parquet", feed, [])
+    for batch in range(8):
+        # The first row of each batch is five days late.
+        hours = [240 * batch + offset for offset in (-120, *range(0, 240, 2))]
+        times = [awkward.START + timedelta(hours=hour) for hour in hours]
+        rows = [awkward.mandate(1000 * batch + n, "AB"[n % 50 == 1], time, n % 7) for n, time in enumerate(times)]
+        awkward.deliver(tmp_path, MANDATES, rows)
+
+    folders, rows_read, scan = Counter(), Counter(), AppendTable._scan
+
+    def counting_scan(table, versions):
+        batch = len(list(tmp_path.glob("out/*_checkpoint/commits/[0-9]*")))
+        size = sum(pq.read_table(table._path(version)).num_rows for version in versions)
+        folders[batch] += len(versions)
+        rows_read[batch] += size
+        return scan(table, versions)
+
+    monkeypatch.setattr(AppendTable, "_scan", counting_scan)
+    monkeypatch.setattr(UpsertTable, "__init__", partialmethod(UpsertTable.__init__, snapshot_every=2))
+    result = find_jobs()[name](spark, str(tmp_path), f"{tmp_path}/out", pace=FILE_BY_FILE)
+    assert_same(result, stated(name, str(tmp_path)))
+    for cost in (folders, rows_read):
+        assert 0 < cost[6] + cost[7] <= cost[2] + cost[3]
+
+
+def test_repeats_are_told_by_the_state_alone(spark):
+    rows = [("old", (1,), None), ("old", None, 2), ("new", (3,), None), ("new", (2,), None), ("new", None, 2)]
+    batch = spark.createDataFrame(rows, "_key string, _row struct<tblid: int>, _seen long")
+    assert first_arrivals(batch).collect() == [(2,)]
