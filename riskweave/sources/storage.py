@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -12,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_DIR_VARIABLE = "RISKWEAVE_LOCAL_DIR"
 SUCCESS_MARKER = "_SUCCESS"
 # The path, size and time in Hadoop's description of a file.
 _LISTED_FILE = re.compile(r"path=([^{]*?); isDirectory=false; length=(\d+);[^{]*? modification_time=(\d+)")
@@ -22,8 +24,8 @@ _made_in_scope: ContextVar[list | None] = ContextVar("scratch tables", default=N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
 
-    Only a local session may do without the setting. It gets a folder of its own in Spark's warehouse, which is removed
-    when the application ends.
+    Only a local session may do without the setting. It gets a folder of its own below ``RISKWEAVE_LOCAL_DIR``, or
+    else in Spark's warehouse, which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -32,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.master.split("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     # Spark makes a new, uniquely named folder below the one that it is given.
-    context.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir"))
+    context.setCheckpointDir(os.environ.get(LOCAL_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir"))
     file_system, path = _locate(spark, context.getCheckpointDir())
     file_system.deleteOnExit(path)
     return context.getCheckpointDir()
