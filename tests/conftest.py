@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # On tiny tables, most time goes into planning; these two make that cheaper.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, to catch any arithmetic that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
