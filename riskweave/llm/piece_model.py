@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from riskweave.llm.arrays import binary_array, ranges, raw_bytes
+from riskweave.llm.arrays import binary_array, raw_bytes
 
 SPACE_MARK = "▁"
-# A longer stretch without a certain boundary between pieces is cut, since a word's path costs its length squared.
+# The longest word that gets a lattice, whose paths cost the square of its length.
 MAX_WORD_BYTES = 512
 _POSITIONS = 2 * MAX_WORD_BYTES
 # How much worse than the worst piece SentencePiece scores an unknown character.
@@ -85,15 +85,18 @@ class WordSplitter:
         is_cut[1:-1] = self.separable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        extra = (np.diff(cuts) - 1) // MAX_WORD_BYTES
-        if extra.any():
-            forced = np.repeat(cuts[:-1], extra) + ranges(1, extra) * MAX_WORD_BYTES
-            for _ in range(3):
-                forced -= data[forced] >> 6 == 2
-            cuts = np.union1d(cuts, forced)
         return binary_array(data, cuts), np.diff(np.searchsorted(cuts, bounds))
 
 
+def encode_overlong(definition: bytes, words: pa.Array) -> pa.ListArray:
+    """The ids of normalised words that are too long for a lattice, from SentencePiece's own encoder."""
+    model = SentencePieceProcessor(model_proto=definition)
+    # Behind a character that is in no piece, a word is encoded as in the middle of a text.
+    lead = "\U0010fffd"
+    encoded = [model.encode(lead + word.decode())[len(model.encode(lead)) :] for word in words.to_pylist()]
+    return pa.array(encoded, pa.list_(pa.int32()))
+
+
 def _has_nbest(model: SentencePieceProcessor) -> bool:
     """Only unigram models can list several segmentations, which tells the two kinds apart."""
     try:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskweave.llm.arrays import offsets_of, run_starts
 from riskweave.llm.coded_corpus import Block, CodedCorpus
 from riskweave.llm.documents import let, texts
-from riskweave.llm.piece_model import PieceModel, WordSplitter
+from riskweave.llm.piece_model import MAX_WORD_BYTES, PieceModel, WordSplitter, encode_overlong
 from riskweave.llm.scratch import store, store_result
 from riskweave.operators.skew import task_count
 
@@ -26,9 +26,9 @@ from riskweave.operators.skew import task_count
 def encode_documents(docs: DataFrame, model: PieceModel, block_words: int = 6_000_000) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` of its whole text, the same that SentencePiece gives.
 
-    The one exception is a stretch of over 512 bytes in which pieces could span every gap. It is cut, so its ids can
-    differ next to the cuts, but they decode to the same text. A null or empty text has no ids. Every row is encoded,
-    also a repeated one or one with a null id. Other columns are ignored. An empty table gives an empty table.
+    A word ends wherever no piece can span a gap. The rare one of over 512 bytes gets no lattice, and is handed whole to
+    SentencePiece. A null or empty text has no ids. Every row is encoded, also a repeated one or one with a null id.
+    Other columns are ignored. An empty table gives an empty table.
     """
     spark = docs.sparkSession
     shipped = spark.sparkContext.broadcast((model.definition, model.joinable_bytes()))
@@ -37,10 +37,14 @@ def encode_documents(docs: DataFrame, model: PieceModel, block_words: int = 6_00
 
     def answers() -> DataFrame:
         # A word has dozens of edges, so Spark must not size these tasks by their input.
-        words = uses.select("word").repartition(max(task_count(spark), 3 * corpus.block_count), "word").distinct()
+        words = uses.select("word").where(F.length("word") <= MAX_WORD_BYTES)
+        words = words.repartition(max(task_count(spark), 3 * corpus.block_count), "word").distinct()
         return uses.join(store(encode_words(words, model)), "word").drop("word")
 
-    return corpus.map_with(store_result(spark, answers), _assemble, "doc_id long, ids array<int>")
+    def assemble(block: Block, found: pa.Table) -> pa.Table:
+        return _spell_out(block, _ids_by_code(block, found, shipped.value[0]))
+
+    return corpus.map_with(store_result(spark, answers), assemble, "doc_id long, ids array<int>")
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -97,9 +101,16 @@ def _viterbi(edges: Column, is_bpe: bool) -> Column:
     return F.aggregate(edges, typed, relax, lambda best: best[0]["ids"])
 
 
-def _assemble(block: Block, answers: pa.Table) -> pa.Table:
-    """Spell out a block's documents in the ids of their words, a slice at a time."""
-    ids_of = answers["ids"].combine_chunks().take(np.argsort(answers["code"].to_numpy()))
+def _ids_by_code(block: Block, answers: pa.Table, definition: bytes) -> pa.ListArray:
+    words, ids = block.words(), answers["ids"].combine_chunks()
+    overlong = np.flatnonzero(pc.binary_length(words).to_numpy() > MAX_WORD_BYTES)
+    if len(overlong):
+        ids = pa.concat_arrays([ids, encode_overlong(definition, words.take(overlong)).cast(ids.type)])
+    return ids.take(np.argsort(np.append(answers["code"].to_numpy(), overlong)))
+
+
+def _spell_out(block: Block, ids_of: pa.ListArray) -> pa.Table:
+    """Write a block's documents in the ids of their words, a slice at a time."""
     documents, codes, parts = block.documents(), block.codes(), []
     bounds = offsets_of(documents["n_words"].to_numpy())
     firsts = run_starts(bounds[:-1] >> 18).tolist()

@@ -54,8 +54,8 @@ def test_odd_rows_ties_between_merges_and_runs_of_spaces(spark, model):
     rng, pieces = random.Random(1), [piece.decode(errors="ignore") for piece in model.surfaces]
     glued = ["".join(rng.choices(pieces[: rng.choice([600, 32_000])], k=12)) for _ in range(1000)]
     runs = [f"x{letter * size}{end}" for letter in " a-=.0" for size in range(1, 70) for end in ("", "the")]
-    short = [row for row in odd_rows() if len(row[1] or "") < 10_000]
-    assert_same_ids(spark, short + list(enumerate(glued + runs)), model)
+    near_the_limit = ["a" * size for size in range(510, 514)] + ["\n" + "ab" * 400]
+    assert_same_ids(spark, odd_rows() + list(enumerate(glued + runs + near_the_limit)), model)
 
 
 def test_very_long_texts_and_words_survive_the_round_trip(spark, model):
