@@ -71,15 +71,17 @@ def _contract(edges: DataFrame, max_passes: int | None = None) -> list[_Pass]:
     spark, passes = edges.sparkSession, []
     graph = ScratchTable(edges.select("a", "b").where("a != b"))
     while ((size := graph.rows.count()) or not passes) and len(passes) != max_passes:
+        # The graph shrinks fast, and the number of its files should too.
+        files = max(spark.sparkContext.defaultParallelism, size // MAX_CLUSTER_EDGES)
         ends = graph.rows.selectExpr("stack(2, a, b, b, a) as (node, other)")
         choices = ends.groupBy("node").agg(_choice(len(passes)).alias("into"), F.count("*").alias("degree"))
-        merges = ScratchTable(choices)
+        merges = ScratchTable(choices.coalesce(files))
         busy = max(min_busy_rows(spark), size // task_count(spark))
         hubs = merges.rows.where(F.col("degree") > busy).select(key_hash(["node"])).collect() if size > busy else []
         passes.append(_Pass(merges, [hub for hub, in hubs]))
         merged = _tag_ends(graph.rows, merges.rows, "into", passes[-1].hubs).where("a_into != b_into")
         pair = F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b")
-        before, graph = graph, ScratchTable(merged.select(*pair).distinct())
+        before, graph = graph, ScratchTable(merged.select(*pair).distinct().coalesce(files))
         _free(before)
     _free(graph)
     return passes
