@@ -18,10 +18,10 @@ from riskweave.llm.arrays import binary_array, is_space, offsets_of, ranges, raw
 from riskweave.llm.documents import texts
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_PROBE = "It's 10  o'clock,\n\n and\tthe café   isn't  open .\r\nOr is it? "
+_PROBE = "It's 10  o'clock,\n\n and\tthe café   isn't  open .\r\nOr is it? See example.com,or www.example.org... "
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_MAX_KNOWN_WORDS = 1_000_000
+_MAX_KNOWN_WORDS = 1_500_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -56,13 +56,14 @@ def token_pieces(docs: DataFrame, encoding: Encoding, window: int) -> DataFrame:
         raise ValueError("A window must hold at least one token")
     definition = Path(encoding.path).read_text(encoding="utf-8")
     _WordEncoder(definition, encoding).check()
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches, 4 << 20):
-            encoder = encoder or _WordEncoder(shipped.value, encoding)
-            ids, bounds = encoder.encode(batch["text"])
+            # A worker keeps its copy of a broadcast from task to task, and with it the words that it already knows.
+            if "encoder" not in shipped.value:
+                shipped.value["encoder"] = _WordEncoder(shipped.value["definition"], encoding)
+            ids, bounds = shipped.value["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], encoding.end_id), np.diff(bounds) + 1
             counts = -(-sizes // window)
             owner, start = np.repeat(np.arange(len(batch)), counts), ranges(0, counts) * window
@@ -89,8 +90,9 @@ class _WordEncoder:
         """Refuse ids that don't fit their type, and tokenizers whose tokens depend on the neighbouring words."""
         if max(self.tokenizer.get_vocab_size() - 1, self.encoding.end_id) > np.iinfo(self.encoding.dtype).max:
             raise ValueError(f"The ids of {self.encoding.path} don't fit the type {self.encoding.dtype}")
-        if self.encode(pa.array([_PROBE]))[0].tolist() != self.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            raise ValueError(f"{self.encoding.path} doesn't split texts at white space")
+        probe = _PROBE + " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        if self.encode(pa.array([probe]))[0].tolist() != self.tokenizer.encode(probe, add_special_tokens=False).ids:
+            raise ValueError(f"{self.encoding.path} doesn't split texts at white space and punctuation")
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the offsets of the texts in them."""
@@ -122,12 +124,18 @@ class _WordEncoder:
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Offsets that no token crosses: between texts, where white space begins, and before the space that leads a word."""
+    """Offsets that no token crosses.
+
+    They lie between texts, where white space begins, before the space that leads a word, and between a letter and a
+    comma or full stop.
+    """
     is_visible = np.arange(256) > 32
     is_visible[list(_WIDE_SPACE_LEADS)] = False
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = is_space(data[1:]) & (data[:-1] - np.uint8(33) < 94)
     others = np.flatnonzero((data[:-1] == 32) & ~cuts[:-2])
     cuts[others[is_visible[data[others + 1]]]] = True
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    cuts[stops[(data[stops] | 32) - np.uint8(ord("a")) < 26] + 1] = True
     cuts[bounds] = True
     return np.flatnonzero(cuts)
