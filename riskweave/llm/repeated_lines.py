@@ -49,7 +49,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
         "n_lines": F.when(F.col("text") != "", newlines + 1).otherwise(0).cast("long"),
         "n_removed_lines": F.coalesce(F.array_size("doomed"), F.lit(0)).cast("long"),
     }
-    return unshield(rows.join(doomed, _DOCUMENT, "left").withColumns(results), docs, ["n_lines", "n_removed_lines"])
+    # Lists of line numbers compress so well that their size on disk would mislead Spark into broadcasting them.
+    joined = rows.join(doomed.hint("shuffle_hash"), _DOCUMENT, "left")
+    return unshield(joined.withColumns(results), docs, ["n_lines", "n_removed_lines"])
 
 
 def _fingerprints(rows: DataFrame, min_run: int, gram: int) -> DataFrame:
@@ -68,7 +70,8 @@ def _fingerprints(rows: DataFrame, min_run: int, gram: int) -> DataFrame:
         def with_surroundings(chosen: Column) -> Column:
             first = F.greatest(-chosen["back"] - reach, F.lit(1))
             near = F.slice(lines, first, -chosen["back"] + min_run - first)
-            return F.struct(chosen["hash"].alias("print"), near["hash"].alias("hashes"), near["number"].alias("numbers"))
+            surroundings = near["hash"].alias("hashes"), near["number"].alias("numbers")
+            return F.struct(chosen["hash"].alias("print"), *surroundings)
 
         grams = F.transform(F.sequence(F.lit(1), F.size(lines) - gram + 1), hashed_gram)
         windows = F.sequence(F.lit(1), F.size(lines) - min_run + 1)
