@@ -12,7 +12,6 @@ sweeps, and pairs are dealt to tasks by their own hash, so a frequent word is sp
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -50,10 +49,20 @@ class PitmanYor:
 
 
 class _Totals(NamedTuple):
-    """The numbers of training tokens, and of distinct ones."""
+    """The numbers of training tokens, of distinct ones, and of those that occur once."""
 
     tokens: int
     words: int
+    single_words: int
+
+
+class _State(NamedTuple):
+    """The repeated ``words`` after a sweep, two expressions over their counts, and the parent's table count."""
+
+    words: DataFrame
+    opening: Column
+    parent: Column
+    parent_tables: int
 
 
 def score_documents(
@@ -76,7 +85,7 @@ def score_documents(
     corpus = CodedCorpus(rows, lambda: _tokens, block_words)
     uses = corpus.map(_word_counts, "block long, code int, word long, count long")
     words = store(uses.groupBy("word").agg(F.sum("count").alias("count")))
-    totals = _Totals(*words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first())
+    totals = _Totals(*words.selectExpr("nvl(sum(count), 0)", "count_if(count > 0)", "count_if(count = 1)").first())
     pair_counts = store(_count_pairs(corpus, max(task_count(spark), corpus.block_count)))
 
     def answers() -> DataFrame:
@@ -89,7 +98,9 @@ def score_documents(
     def score(block: Block, found: pa.Table) -> pa.Table:
         return _score_block(block, found, totals, model)
 
-    both = store_result(spark, answers).unionByName(pair_counts.drop("owned"), allowMissingColumns=True)
+    # The lists are empty rather than null, because Spark takes quadratic time to hand a run of null lists to Arrow.
+    per_word = store_result(spark, answers).withColumn("customers", F.array().cast("array<long>"))
+    both = per_word.unionByName(pair_counts.drop("owned"), allowMissingColumns=True)
     scores = corpus.map_with(both, score, _SCORES)
     return scores.select(
         *scores.columns[:4],
@@ -186,47 +197,46 @@ def _repeated_pairs(block: Block, replies: pa.Table) -> pa.Table:
 def _sample(words: DataFrame, dishes: DataFrame, totals: _Totals, model: PitmanYor) -> DataFrame:
     """Per ``word``: its ``count``, and its state after each averaged sweep and after the one before them.
 
-    A state is the weight of new tables in the word's restaurant (``openings``), and its probability in the parent
-    (``parents``). That is enough to repeat the draw of any dish, so the dishes' tables need not be kept.
+    A state is the weight of new tables in the word's restaurant (``opening``), and its probability in the ``parent``.
+    That is enough to repeat the draw of any dish, so the dishes' tables need not be kept.
     """
     busy = {side: busy_keys(dishes, [side]) for side in ("context", "word")}
-    # At first every customer sits alone. A word is followed as often as it occurs, so its count serves twice.
+    # At first every customer sits alone. A word is followed as often as it occurs, so its count serves throughout.
     alone = words.selectExpr("word", "count", "count as tables", "count as customers")
-    state, parent_tables = _seat_parent(alone, totals.words, totals, model, 0)
-    states = [state]
+    moving, fixed = alone.where("count > 1"), alone.where("count <= 1").withColumn("parent_tables", F.col("count"))
+    states = [_seat_parent(moving, totals.words, totals, model, 0)]
     for sweep in range(1, model.burn_in + model.samples + 1):
-        offered = dishes
-        for side, value in (("context", "opening"), ("word", "parent")):
-            values = state.where("count > 1").select(F.col("word").alias(side), value).hint("shuffle_hash")
+        offered, last = dishes, states[-1]
+        for side, value in (("context", last.opening.alias("opening")), ("word", last.parent.alias("parent"))):
+            values = last.words.select(F.col("word").alias(side), value).hint("shuffle_hash")
             offered = lookup(offered, values, [side], "inner", busy[side])
         tables = _drawn_tables(model, sweep, F.col("context"), F.col("opening") * F.col("parent"))
         seated = offered.select("context", "word", (tables - F.col("customers")).alias("change")).selectExpr(
             "stack(2, context, 0L, change, 0L, word, 0L, 0L, change) as (word, count, tables, customers)"
         )
-        summed = seated.union(alone).groupBy("word").agg(*[F.sum(name).alias(name) for name in alone.columns[1:]])
-        state, parent_tables = _seat_parent(summed, parent_tables, totals, model, sweep)
-        states.append(state)
+        summed = seated.union(moving).groupBy("word").agg(*[F.sum(name).alias(name) for name in moving.columns[1:]])
+        states.append(_seat_parent(summed, last.parent_tables, totals, model, sweep))
 
-    kept = [state.select("word", F.struct("opening", "parent").alias(f"s{n}")) for n, state in enumerate(states)]
-    joined = reduce(lambda left, right: left.join(right, "word"), kept[model.burn_in :], words)
-    history = F.array(*joined.columns[2:])
-    return joined.select("word", "count", history["opening"].alias("openings"), history["parent"].alias("parents"))
+    joined, all_columns = moving.select("word", "count"), []
+    for number, state in enumerate(states[model.burn_in :]):
+        columns = [state.opening.alias(f"opening{number}"), state.parent.alias(f"parent{number}")]
+        joined, all_columns = joined.join(state.words.select("word", *columns), "word"), all_columns + columns
+    return joined.union(fixed.select("word", "count", *all_columns))
 
 
-def _seat_parent(
-    words: DataFrame, parent_tables: int, totals: _Totals, model: PitmanYor, sweep: int
-) -> tuple[DataFrame, int]:
-    """Reseat the ``customers`` that each word has in the parent. Returns the words' state, and the parent's tables."""
+def _seat_parent(words: DataFrame, parent_tables: int, totals: _Totals, model: PitmanYor, sweep: int) -> _State:
+    """Reseat the ``customers`` that each repeated word has in the parent, given how many tables that had before."""
 
     def pull(tables: int) -> float:
         return (model.strength + model.discount * tables) / (totals.words + 1)
 
     drawn = _drawn_tables(model, sweep, F.lit(0).cast("long"), F.lit(pull(parent_tables)))
     seated = store(words.withColumn("parent_tables", drawn))
-    customers, tables = (total or 0 for total in seated.agg(F.sum("customers"), F.sum("parent_tables")).first())
+    sums = seated.agg(F.sum("customers"), F.sum("parent_tables")).first()
+    customers, tables = (totals.single_words + (total or 0) for total in sums)
     weight = F.col("customers") - model.discount * F.col("parent_tables") + pull(tables)
-    opening, parent = model.strength + model.discount * F.col("tables"), weight / (model.strength + customers)
-    return seated.select("word", "count", opening.alias("opening"), parent.alias("parent")), tables
+    opening = model.strength + model.discount * F.col("tables")
+    return _State(seated, opening, weight / (model.strength + customers), tables)
 
 
 def _drawn_tables(model: PitmanYor, sweep: int, context: Column, pull: Column) -> Column:
@@ -241,9 +251,9 @@ def _drawn_tables(model: PitmanYor, sweep: int, context: Column, pull: Column) -
 def _score_block(block: Block, answers: pa.Table, totals: _Totals, model: PitmanYor) -> pa.Table:
     pairs, documents = _Pairs(block), block.documents()
     customers = _flat(answers.select(["shard", "customers"]).drop_null().sort_by("shard")["customers"])
-    words = answers.select(["code", "count", "openings", "parents"]).drop_null().sort_by("code")
-    counts = words["count"].to_numpy()
-    openings, parents = (_flat(words[name]).reshape(len(words), -1) for name in ("openings", "parents"))
+    words = answers.drop_columns(["shard", "customers"]).drop_null().sort_by("code")
+    counts, states = words["count"].to_numpy(), range(model.samples + 1)
+    openings, parents = (np.column_stack([words[f"{name}{n}"] for n in states]) for name in ("opening", "parent"))
 
     log_chances = np.zeros(len(customers))
     for start in range(0, len(customers), 1 << 17):

@@ -34,8 +34,11 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, seeds:
         dishes = np.flatnonzero((customers > width // 2) & (customers <= width))
         counts = np.arange(1, width + 1)[:, None]
         for part in np.array_split(dishes, len(dishes) * width // _CELLS_AT_ONCE + 1):
-            weights = stirling[customers[part], counts] + counts * np.log(pull[part])
-            totals = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
+            weights = stirling.T[1 : width + 1].take(customers[part], axis=1) + counts * np.log(pull[part])
+            # Vanishing weights are raised to a negligible one, since exp is slow where it underflows.
+            totals = np.exp(np.maximum(weights - weights.max(axis=0), -100))
+            for row in range(1, width):
+                totals[row] += totals[row - 1]
             tables[part] += (totals < chances[part] * totals[-1]).sum(axis=0)
     large = np.flatnonzero(customers > TABULATED)
     mean, variance = _moments(customers[large], pull[large], discount)
