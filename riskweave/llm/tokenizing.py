@@ -5,14 +5,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.models import BPE
 
 from riskweave.llm.arrays import binary_array, is_space, offsets_of, ranges, raw_bytes, text_slices
 from riskweave.llm.documents import texts
@@ -21,6 +21,8 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PROBE = "It's 10  o'clock,\n\n and\tthe café   isn't  open .\r\nOr is it? See example.com,or www.example.org... "
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Stands between the words of one call to the tokenizer. It has a safe cut inside, so no word can contain it.
+_SEPARATOR = "\x01 !"
 _MAX_KNOWN_WORDS = 1_500_000
 
 
@@ -55,7 +57,7 @@ def token_pieces(docs: DataFrame, encoding: Encoding, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window must hold at least one token")
     definition = Path(encoding.path).read_text(encoding="utf-8")
-    _WordEncoder(definition, encoding).check()
+    _check(definition, encoding)
     shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,26 +76,39 @@ def token_pieces(docs: DataFrame, encoding: Encoding, window: int) -> DataFrame:
     return texts(docs).mapInArrow(cut, PIECES)
 
 
+def _load(definition: str, encoding: Encoding) -> Tokenizer:
+    # Spark already runs a task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    tokenizer.encode_special_tokens = encoding.literal_specials
+    return tokenizer
+
+
+def _check(definition: str, encoding: Encoding) -> None:
+    """Refuse ids that don't fit their type, and tokenizers whose tokens depend on the neighbouring words."""
+    tokenizer = _load(definition, encoding)
+    if max(tokenizer.get_vocab_size() - 1, encoding.end_id) > np.iinfo(encoding.dtype).max:
+        raise ValueError(f"The ids of {encoding.path} don't fit the type {encoding.dtype}")
+    probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    by_words, _ = _WordEncoder(definition, encoding).encode(pa.array([probe]))
+    if by_words.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+        raise ValueError(f"{encoding.path} doesn't split texts at white space and punctuation")
+
+
 class _WordEncoder:
     """Gives the tokenizer's ids, but asks it about each distinct word only once, which is several times faster."""
 
     def __init__(self, definition: str, encoding: Encoding):
-        # Spark already runs a task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.encoding = Tokenizer.from_str(definition), encoding
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.tokenizer.encode_special_tokens = encoding.literal_specials
+        self.tokenizer, self.dtype = _load(definition, encoding), encoding.dtype
+        self.tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self.separator_id = self.tokenizer.token_to_id(_SEPARATOR)
+        if isinstance(self.tokenizer.model, BPE):
+            # No word comes twice, so the model's own cache would only cost time.
+            self.tokenizer.model._resize_cache(0)
         self._forget()
 
-    def check(self) -> None:
-        """Refuse ids that don't fit their type, and tokenizers whose tokens depend on the neighbouring words."""
-        if max(self.tokenizer.get_vocab_size() - 1, self.encoding.end_id) > np.iinfo(self.encoding.dtype).max:
-            raise ValueError(f"The ids of {self.encoding.path} don't fit the type {self.encoding.dtype}")
-        probe = _PROBE + " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        if self.encode(pa.array([probe]))[0].tolist() != self.tokenizer.encode(probe, add_special_tokens=False).ids:
-            raise ValueError(f"{self.encoding.path} doesn't split texts at white space and punctuation")
-
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the offsets of the texts in them."""
         data, bounds = raw_bytes(strings)
@@ -105,22 +120,26 @@ class _WordEncoder:
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if len(self.words) > _MAX_KNOWN_WORDS:
             self._forget()
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        # Hashing the few words of the slice and probing with the many known ones is the faster way round.
+        matches = pc.index_in(self.words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        learned = [self._tokenize(new[start : start + 2048]) for start in range(0, len(new), 2048)]
+        learned = [self._tokenize(new[start : start + 1024]) for start in range(0, len(new), 1024)]
         self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *learned])
         return self.ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        found = [word.ids for word in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(found), self.encoding.dtype)
-        return pa.ListArray.from_arrays(offsets_of(list(map(len, found))), ids)
+        joined = _SEPARATOR.join(words.cast(pa.string()).to_numpy(zero_copy_only=False))
+        ids = np.array(self.tokenizer.encode_batch_fast([joined + _SEPARATOR], add_special_tokens=False)[0].ids)
+        ends = np.flatnonzero(ids == self.separator_id)
+        offsets = np.append(0, ends - np.arange(len(words)))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends).astype(self.dtype))
 
     def _forget(self) -> None:
         self.words = pa.array([], pa.binary())
-        self.ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.encoding.dtype)))
+        self.ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -62,6 +62,7 @@ def assert_best_fit(pieces: list[dict], window: int) -> None:
 def scrambled_rows() -> list[tuple]:
     """Deliberately garbled text, dense in the places where words are cut apart."""
     rng, parts = random.Random(1), [*" \t\n.,'sAb1é門!", "  ", " ", "　", "́", "\x85", "\x1f", "'ll"]
+    parts += ["\x01", "\x01 !", " !"]
     return [(number, "".join(rng.choices(parts, k=30))) for number in range(400)]
 
 
