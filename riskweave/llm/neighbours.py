@@ -30,7 +30,7 @@ class ForestSearch:
     neighbours: int = 20
     trees: int = 128
     target_recall: float = 0.96
-    probe_queries: int = 48
+    probe_queries: int = 128
     shard_rows: int = 16_384
     block_queries: int = 1_024
     seed: int = 1
@@ -49,31 +49,49 @@ class HashForest:
             self.planes = np.linalg.qr(self.planes).Q
         # The tree's number leads each string, so that one binary search serves all trees.
         self.tree_bits = np.arange(trees, dtype=np.int64) << _BITS
-        strings = self._strings(padded).T
-        order = np.argsort(strings, axis=1)
-        self.size, self.rows = len(vectors), order.astype(np.int32).reshape(-1)
-        self.sorted = np.take_along_axis(strings, order, axis=1).reshape(-1)
+        self.strings = self._strings(padded)
+        by_tree = np.ascontiguousarray(self.strings.T)
+        order = np.argsort(by_tree, axis=1)
+        self.rows, self.sorted = order.reshape(-1), np.take_along_axis(by_tree, order, axis=1).reshape(-1)
 
     def query_strings(self, queries: np.ndarray) -> np.ndarray:
         """Each query's hash string in every tree."""
         return self._strings(np.pad(queries / np.abs(queries).max(axis=1, keepdims=True), ((0, 0), (0, 1))))
 
-    def candidates(self, strings: np.ndarray, wanted: int) -> np.ndarray:
-        """Descend to the longest prefix that any tree matches, then ascend all trees in step for enough rows."""
-        low = high = np.searchsorted(self.sorted, strings)
-        beside = self.sorted.take([low - 1, low], mode="clip")
-        dropped, met = min(int((beside ^ strings).min()).bit_length(), _BITS), np.zeros(self.size, bool)
-        while np.count_nonzero(met) < min(wanted, self.size):
-            prefixes = strings >> dropped << dropped
-            lower, higher = np.searchsorted(self.sorted, [prefixes, prefixes + (1 << dropped)])
-            met[self.rows[ranges(np.append(lower, high), np.append(low - lower, higher - high))]] = True
-            low, high, dropped = lower, higher, dropped + 1
+    def candidates(self, strings: np.ndarray, effort: int) -> np.ndarray:
+        """The rows met as all trees ascend in step from the longest matched prefix, up to ``effort`` leaves."""
+        _, lows, highs, seen = self._ascent(strings)
+        level, tree = divmod(min(np.searchsorted(seen.reshape(-1), effort), seen.size - 1), len(strings))
+        trees = np.arange(len(strings))
+        reached = level - (trees > tree)
+        met = np.zeros(len(self.strings), bool)
+        met[self.rows[ranges(lows[reached, trees], highs[reached, trees] - lows[reached, trees])]] = True
         return np.flatnonzero(met)
 
+    def effort_to_meet(self, strings: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each of the rows, the least effort with which it is among a query's ``candidates``."""
+        deepest, _, _, seen = self._ascent(strings)
+        unmatched = _bit_lengths(self.strings[rows] ^ strings)
+        return seen[unmatched.min(axis=1) - deepest + 1, unmatched.argmin(axis=1)]
+
+    def _ascent(self, strings: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """The bits left unmatched by the longest prefix in any tree; then, by step and tree, the range of leaves under
+        the prefix and the number seen so far. Step 0 has no leaves yet, and the last one has them all."""
+        places = np.searchsorted(self.sorted, strings)
+        deepest = min(_bit_lengths((self.sorted.take([places - 1, places], mode="clip") ^ strings).min()), _BITS)
+        dropped = np.arange(deepest, _BITS + 1)
+        prefixes = strings[:, None] >> dropped << dropped
+        lows, highs = (np.vstack([places, self.sorted.searchsorted(prefixes + (end << dropped)).T]) for end in (0, 1))
+        return deepest, lows, highs, np.diff(highs - lows, axis=0, prepend=0).cumsum().reshape(lows.shape)
+
     def _strings(self, vectors: np.ndarray) -> np.ndarray:
         single = vectors.astype(np.float32)
-        signs = [np.packbits(single @ planes > 0, axis=1).view(">u4") for planes in self.planes]
-        return np.hstack(signs).astype(np.int64) + self.tree_bits
+        signs = [np.packbits(single @ planes > 0).view(">u4") for planes in self.planes]
+        return np.column_stack(signs).astype(np.int64) + self.tree_bits
+
+
+def _bit_lengths(values: np.ndarray) -> np.ndarray:
+    return np.frexp(values)[1].astype(np.int64)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, search: ForestSearch = ForestSearch()) -> DataFrame:
@@ -99,7 +117,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, search: ForestSearc
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def answer(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, search)
+        return _search_tile(tile, search, shards)
 
     indexed = rows.withColumns({"is_query": F.lit(False), "shard": one_of(shards), "block": each_of(blocks)})
     queries = rows.where("is_query").withColumns({"shard": each_of(shards), "block": one_of(blocks)})
@@ -113,7 +131,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, search: ForestSearc
     return ranked.where(F.col("rank") <= search.neighbours)
 
 
-def _search_tile(tile: pa.Table, search: ForestSearch) -> pa.Table:
+def _search_tile(tile: pa.Table, search: ForestSearch, shards: int) -> pa.Table:
     tile = tile.sort_by("vec_id")
     is_query, all_ids = tile["is_query"].to_numpy(), tile["vec_id"].to_numpy()
     matrix = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
@@ -126,22 +144,23 @@ def _search_tile(tile: pa.Table, search: ForestSearch) -> pa.Table:
     def best(query: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = rows[ids[rows] != query_ids[query]]
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        scores = np.einsum("ij,j->i", vectors[rows], queries[query])
+        scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), queries[query])
         if len(rows) > search.neighbours:
             good = scores >= np.partition(scores, -search.neighbours)[-search.neighbours]
             rows, scores = rows[good], scores[good]
         order = np.argsort(-scores, kind="stable")[: search.neighbours]
         return rows[order], scores[order]
 
+    # Only the shard's share of the nearest rows will survive the merge, and those are the easiest to find.
+    share = -(-search.neighbours // shards)
     probes = np.random.default_rng(search.seed).permutation(len(queries))[: search.probe_queries]
-    truth = {probe: best(probe, np.arange(len(ids)))[0] for probe in probes}
-    wanted, needed = 8 * (search.neighbours + 1), search.target_recall * sum(map(len, truth.values()))
-    while wanted < len(ids):
-        hits = (np.isin(rows, forest.candidates(strings[probe], wanted)).sum() for probe, rows in truth.items())
-        if sum(hits) >= needed:
-            break
-        wanted += wanted // 2
-
-    rows, scores = zip(*[best(query, forest.candidates(strings[query], wanted)) for query in range(len(queries))])
+    efforts = []
+    for probe, scores in zip(probes, queries[probes] @ vectors.T):
+        scores[ids == query_ids[probe]] = -np.inf
+        efforts.append(forest.effort_to_meet(strings[probe], np.argsort(-scores)[:share]))
+    # A row is a leaf in every tree, so the least effort is certain to meet enough different ones.
+    effort = max(np.quantile(np.concatenate(efforts), search.target_recall), (search.neighbours + 1) * search.trees)
+
+    rows, scores = zip(*[best(query, forest.candidates(strings[query], effort)) for query in range(len(queries))])
     asked = np.repeat(query_ids, list(map(len, rows)))
     return pa.table({"query_id": asked, "vec_id": ids[np.concatenate(rows)], "score": np.concatenate(scores)})

@@ -44,8 +44,10 @@ def test_the_longest_prefixes_lead_to_a_querys_own_cluster():
     vectors = np.repeat(rng.standard_normal((100, 64)), 30, axis=0) + 0.3 * rng.standard_normal((3000, 64))
     forest = HashForest(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), trees=32, seed=1)
     strings = forest.query_strings(vectors[:1])[0]
-    few, more, every = (set(forest.candidates(strings, wanted)) for wanted in (5, 60, 10**6))
+    few, more, every = (set(forest.candidates(strings, effort)) for effort in (40, 400, 10**6))
     assert few <= set(range(30)) <= more and len(more) < 300 and len(every) == 3000
+    efforts = forest.effort_to_meet(strings, np.arange(3000))
+    assert set(forest.candidates(strings, efforts[77])) == set(np.flatnonzero(efforts <= efforts[77]))
 
 
 def test_odd_vectors_ties_and_an_empty_table(spark):
