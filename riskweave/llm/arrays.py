@@ -18,9 +18,12 @@ _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
-    values = (values ^ (values >> 30)) * _MIX_FIRST
-    values = (values ^ (values >> 27)) * _MIX_SECOND
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= _MIX_FIRST
+    mixed ^= mixed >> 27
+    mixed *= _MIX_SECOND
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def uniform(hashes: np.ndarray) -> np.ndarray:

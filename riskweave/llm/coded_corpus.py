@@ -65,7 +65,6 @@ class CodedCorpus:
                 words.append(found.dictionary_encode())
                 if sum(map(len, words)) + sum(map(len, documents)) >= block_words:
                     yield _block_row(next(numbers), documents, words)
-                    documents, words = [], []
             if documents:
                 yield _block_row(next(numbers), documents, words)
 
@@ -88,19 +87,29 @@ class CodedCorpus:
         """The rows that a function makes of each block, given the answers that carry its number as ``block``."""
 
         def each(row: pa.Table, found: pa.Table) -> pa.Table:
+            _release_memory()
             return function(Block(row), found)
 
         answers = answers.withColumnRenamed("block", "answered").groupBy("answered")
         return self._blocks.groupBy("block").cogroup(answers).applyInArrow(each, schema)
 
 
+def _release_memory() -> None:
+    """Arrow keeps freed memory for itself, where NumPy can't use it."""
+    pa.default_memory_pool().release_unused()
+
+
 def _block_row(number: int, documents: list[pa.StructArray], words: list[pa.DictionaryArray]) -> pa.RecordBatch:
-    coded = pa.chunked_array(words).unify_dictionaries().combine_chunks()
+    """Make a block of the gathered slices, and empty both lists."""
+    coded, merged = pa.chunked_array(words).unify_dictionaries(), pa.concat_arrays(documents)
+    documents.clear()
+    words.clear()
+    coded = coded.combine_chunks()
+    _release_memory()
     codes = coded.indices.to_numpy()
     # Frequent words get small numbers, which compress well.
     order = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
     data, offsets = raw_bytes(coded.dictionary.take(order))
-    merged = pa.concat_arrays(documents)
     return pa.record_batch(
         {
             "block": [number],

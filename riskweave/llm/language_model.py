@@ -11,7 +11,9 @@ sweeps, and pairs are dealt to tasks by their own hash, so a frequent word is sp
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -134,8 +136,15 @@ def _pair_hash(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct hash, in the order of the hashes; and for each position, which one it has."""
-    order = np.argsort(hashes)
-    starts, which = arrays.run_starts(hashes[order]), np.empty(len(hashes), np.int32)
+    # Sorting values is many times faster than sorting positions, so the positions ride in the hashes' low bits.
+    bits = len(hashes).bit_length()
+    order = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=hashes.dtype)).view(np.int64)
+    order &= (1 << bits) - 1
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        repair = np.argsort(ordered, kind="stable")
+        order, ordered = order[repair], ordered[repair]
+    starts, which = arrays.run_starts(ordered), np.empty(len(hashes), np.int32)
     which[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(hashes)))
     return order[starts], which
 
@@ -210,10 +219,7 @@ def _sample(words: DataFrame, dishes: DataFrame, totals: _Totals, model: PitmanY
         for side, value in (("context", last.opening.alias("opening")), ("word", last.parent.alias("parent"))):
             values = last.words.select(F.col("word").alias(side), value).hint("shuffle_hash")
             offered = lookup(offered, values, [side], "inner", busy[side])
-        tables = _drawn_tables(model, sweep, F.col("context"), F.col("opening") * F.col("parent"))
-        seated = offered.select("context", "word", (tables - F.col("customers")).alias("change")).selectExpr(
-            "stack(2, context, 0L, change, 0L, word, 0L, 0L, change) as (word, count, tables, customers)"
-        )
+        seated = _seat_contexts(offered, model, sweep)
         summed = seated.union(moving).groupBy("word").agg(*[F.sum(name).alias(name) for name in moving.columns[1:]])
         states.append(_seat_parent(summed, last.parent_tables, totals, model, sweep))
 
@@ -224,14 +230,35 @@ def _sample(words: DataFrame, dishes: DataFrame, totals: _Totals, model: PitmanY
     return joined.union(fixed.select("word", "count", *all_columns))
 
 
+def _seat_contexts(dishes: DataFrame, model: PitmanYor, sweep: int) -> DataFrame:
+    """Reseat the dishes. The rows add up, by word, to the change in its counts from everyone sitting alone."""
+
+    def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while several := list(islice(batches, 32)):
+            contexts, words, customers, pulls = (one.to_numpy() for one in pa.Table.from_batches(several).columns)
+            changes = model.tables(_pair_hash(contexts, words), customers, pulls, sweep) - customers
+            for keys, name in ((contexts, "tables"), (words, "customers")):
+                firsts, which = _distinct(keys)
+                columns = dict.fromkeys(["count", "tables", "customers"], np.zeros(len(firsts), np.int64))
+                columns[name] = np.bincount(which, changes).astype(np.int64)
+                yield pa.record_batch({"word": keys[firsts], **columns})
+
+    pulled = dishes.selectExpr("context", "word", "customers", "opening * parent as pull")
+    return pulled.mapInArrow(reseat, "word long, count long, tables long, customers long")
+
+
 def _seat_parent(words: DataFrame, parent_tables: int, totals: _Totals, model: PitmanYor, sweep: int) -> _State:
     """Reseat the ``customers`` that each repeated word has in the parent, given how many tables that had before."""
 
     def pull(tables: int) -> float:
         return (model.strength + model.discount * tables) / (totals.words + 1)
 
-    drawn = _drawn_tables(model, sweep, F.lit(0).cast("long"), F.lit(pull(parent_tables)))
-    seated = store(words.withColumn("parent_tables", drawn))
+    @F.arrow_udf("long")
+    def draw(dishes: pa.Array, guests: pa.Array) -> pa.Array:
+        hashes, pulls = arrays.mix(dishes.to_numpy().view(np.uint64)), np.full(len(dishes), pull(parent_tables))
+        return pa.array(model.tables(hashes, guests.to_numpy(), pulls, sweep))
+
+    seated = store(words.withColumn("parent_tables", draw("word", "customers")))
     sums = seated.agg(F.sum("customers"), F.sum("parent_tables")).first()
     customers, tables = (totals.single_words + (total or 0) for total in sums)
     weight = F.col("customers") - model.discount * F.col("parent_tables") + pull(tables)
@@ -239,15 +266,6 @@ def _seat_parent(words: DataFrame, parent_tables: int, totals: _Totals, model: P
     return _State(seated, opening, weight / (model.strength + customers), tables)
 
 
-def _drawn_tables(model: PitmanYor, sweep: int, context: Column, pull: Column) -> Column:
-    @F.arrow_udf("long")
-    def draw(contexts: pa.Array, words: pa.Array, customers: pa.Array, pulls: pa.Array) -> pa.Array:
-        dishes = _pair_hash(contexts.to_numpy(), words.to_numpy())
-        return pa.array(model.tables(dishes, customers.to_numpy(), pulls.to_numpy(), sweep))
-
-    return draw(context, "word", "customers", pull)
-
-
 def _score_block(block: Block, answers: pa.Table, totals: _Totals, model: PitmanYor) -> pa.Table:
     pairs, documents = _Pairs(block), block.documents()
     customers = _flat(answers.select(["shard", "customers"]).drop_null().sort_by("shard")["customers"])
@@ -258,7 +276,7 @@ def _score_block(block: Block, answers: pa.Table, totals: _Totals, model: Pitman
     log_chances = np.zeros(len(customers))
     for start in range(0, len(customers), 1 << 17):
         part = slice(start, start + (1 << 17))
-        pulls = openings[pairs.contexts[part]] * parents[pairs.words[part]]
+        pulls = openings.take(pairs.contexts[part], axis=0) * parents.take(pairs.words[part], axis=0)
         dishes, seated = pairs.hashes(part), customers[part]
         weight = np.zeros(len(seated))
         for sample in range(model.samples):
