@@ -19,7 +19,7 @@ from riskweave.llm.arrays import offsets_of, run_starts
 from riskweave.llm.coded_corpus import Block, CodedCorpus
 from riskweave.llm.documents import let, texts
 from riskweave.llm.piece_model import MAX_WORD_BYTES, PieceModel, WordSplitter, encode_overlong
-from riskweave.llm.scratch import store, store_result
+from riskweave.llm.scratch import store_bucketed, store_result
 from riskweave.operators.skew import task_count
 
 
@@ -37,9 +37,11 @@ def encode_documents(docs: DataFrame, model: PieceModel, block_words: int = 6_00
 
     def answers() -> DataFrame:
         # A word has dozens of edges, so Spark must not size these tasks by their input.
-        words = uses.select("word").where(F.length("word") <= MAX_WORD_BYTES)
-        words = words.repartition(max(task_count(spark), 3 * corpus.block_count), "word").distinct()
-        return uses.join(store(encode_words(words, model)), "word").drop("word")
+        buckets = task_count(spark)
+        tasks = buckets * (3 * corpus.block_count // buckets + 1)
+        words = uses.select("word").where(F.length("word") <= MAX_WORD_BYTES).repartition(tasks, "word").distinct()
+        vocabulary = store_bucketed(encode_words(words, model), "word", buckets)
+        return uses.join(vocabulary, "word").drop("word")
 
     def assemble(block: Block, found: pa.Table) -> pa.Table:
         return _spell_out(block, _ids_by_code(block, found, shipped.value[0]))
