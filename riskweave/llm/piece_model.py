@@ -1,8 +1,9 @@
 """A SentencePiece model as a table of pieces with costs, such that the cheapest path is the model's own encoding.
 
-A unigram piece costs its negative score, and costs add up. A BPE piece costs the list of the merges that build it, each
-as its rank and then its position, and a path costs the sorted list of all its merges. BPE always makes the best merge
-that is open, so no other path has a list that sorts before its own.
+A unigram piece costs its negative score, and costs add up. A BPE piece costs one rank per byte: that of the merge which
+closes the gap behind the byte. A path's cost is those of its pieces, laid end to end. Of two paths to one position, the
+better is the one that is first to close the gap before the other's last piece. Up to that merge BPE builds both alike,
+and it always makes the best merge that is open, so its own path beats every other.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from riskweave.llm.arrays import binary_array, raw_bytes
 SPACE_MARK = "▁"
 # The longest word that gets a lattice, whose paths cost the square of its length.
 MAX_WORD_BYTES = 512
-_POSITIONS = 2 * MAX_WORD_BYTES
+# Ranks are big-endian, so they compare as bytes. The gap behind a piece stays open, which is later than any merge.
+RANK_BYTES = 3
+OPEN_GAP = b"\xff" * RANK_BYTES
 # How much worse than the worst piece SentencePiece scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 
@@ -48,16 +51,16 @@ class PieceModel:
         normal = [number for number in numbers if not any(is_kind(number) for is_kind in kinds)]
         ids = {model.id_to_piece(number).replace(SPACE_MARK, " "): number for number in normal}
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
-        costs = _merge_costs(scores) if is_bpe else {piece: [-score] for piece, score in scores.items()}
+        costs = _merge_costs(scores) if is_bpe else {piece: -score for piece, score in scores.items()}
 
         unknown = _UNKNOWN_PENALTY - min(scores.values())
-        rows = {byte: (number, [] if is_bpe else [unknown * (byte[0] >> 6 != 2)]) for byte, number in spare.items()}
+        rows = {byte: (number, OPEN_GAP if is_bpe else unknown * (byte[0] >> 6 != 2)) for byte, number in spare.items()}
         rows |= {piece.encode(): (ids[piece], cost) for piece, cost in costs.items()}
         surfaces = {number: piece.encode() for piece, number in ids.items()} | {n: byte for byte, n in spare.items()}
         columns = {
             "piece": list(rows),
             "id": pa.array([number for number, _ in rows.values()], pa.int32()),
-            "cost": pa.array([cost for _, cost in rows.values()], pa.list_(pa.float64())),
+            "cost": pa.array([cost for _, cost in rows.values()], pa.binary() if is_bpe else pa.float64()),
         }
         adds_space = model.normalize("a").startswith(SPACE_MARK)
         return cls(definition, is_bpe, adds_space, pa.table(columns), [surfaces.get(number, b"") for number in numbers])
@@ -105,18 +108,21 @@ def _has_nbest(model: SentencePieceProcessor) -> bool:
         return False
 
 
-def _merge_costs(scores: dict[str, float]) -> dict[str, list[float]]:
-    """The merges that BPE makes in each piece on its own. A piece that they don't complete never occurs."""
-    rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+def _merge_costs(scores: dict[str, float]) -> dict[str, bytes]:
+    """The ranks at which BPE closes the gaps of each piece on its own. One that it doesn't complete never occurs."""
+    rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True), 1)}
     costs = {}
     for piece in scores:
-        # Joining the bytes of a known character comes before every merge.
-        merges = [len(piece[:at].encode()) - _POSITIONS for at, letter in enumerate(piece) if not letter.isascii()]
-        symbols = list(piece)
+        symbols, closed = list(piece), {}
         while pairs := [(rank_of[scores[a + b]], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
             rank, at = min(pairs)
-            merges.append(rank * _POSITIONS + len("".join(symbols[:at]).encode()))
+            closed[len("".join(symbols[: at + 1]).encode())] = rank
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        if len(symbols) == 1:
-            costs[piece] = merges
+        if len(symbols) > 1:
+            continue
+        if any(later < earlier for earlier, later in pairwise(closed.values())):
+            raise ValueError(f"The piece {piece!r} ranks before one of its parts, which BPE training never leads to")
+        # The gaps inside a character are closed before every merge.
+        ranks = (closed.get(gap, 0).to_bytes(RANK_BYTES) for gap in range(1, len(piece.encode())))
+        costs[piece] = b"".join(ranks) + OPEN_GAP
     return costs

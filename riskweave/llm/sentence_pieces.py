@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskweave.llm.arrays import offsets_of, run_starts
 from riskweave.llm.coded_corpus import Block, CodedCorpus
 from riskweave.llm.documents import let, texts
-from riskweave.llm.piece_model import MAX_WORD_BYTES, PieceModel, WordSplitter, encode_overlong
+from riskweave.llm.piece_model import MAX_WORD_BYTES, OPEN_GAP, RANK_BYTES, PieceModel, WordSplitter, encode_overlong
 from riskweave.llm.scratch import store_bucketed, store_result
 from riskweave.operators.skew import task_count
 
@@ -73,34 +73,33 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
 
 def _viterbi(edges: Column, is_bpe: bool) -> Column:
-    """Fold edges, sorted by their end, into the best path to each position. The newest position comes first."""
+    """Fold edges, sorted by end and start, into the best path to each position. The newest position comes first."""
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.array(F.struct(cost.alias("cost"), ids.alias("ids")))
+    def path(last_start: Column, cost: Column, ids: Column) -> Column:
+        return F.array(F.struct(last_start.alias("start"), cost.alias("cost"), ids.alias("ids")))
 
-    def extended(cost: Column, edge: Column) -> Column:
-        if not is_bpe:
-            return F.array(cost[0] + edge["cost"][0])
-        merges = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-        return F.when(F.size(edge["cost"]) == 0, cost).otherwise(F.sort_array(F.concat(cost, merges)))
+    def closing_rank(route: Column, gap: Column) -> Column:
+        return F.substring(route["cost"], gap * RANK_BYTES + 1, F.lit(RANK_BYTES))
 
     def relax(best: Column, edge: Column) -> Column:
-        before = F.element_at(best, -1 - edge["start"])
-
-        def keep_better(cost: Column) -> Column:
-            offer = path(cost, F.concat(before["ids"], F.array(edge["id"])))
-            return (
-                F.when(F.size(best) == edge["end"], F.concat(offer, best))
-                .when(cost < best[0]["cost"], F.concat(offer, F.slice(best, 2, edge["end"])))
-                .otherwise(best)
-            )
-
-        return let(extended(before["cost"], edge), keep_better)
-
-    # Ending a list of merges with infinity makes a path with one more merge sort first.
-    start = path(F.array(F.lit(float("inf") if is_bpe else 0.0)), F.array())
-    typed = start.cast("array<struct<cost: array<double>, ids: array<int>>>")
-    return F.aggregate(edges, typed, relax, lambda best: best[0]["ids"])
+        before, leader = F.element_at(best, -1 - edge["start"]), best[0]
+        if is_bpe:
+            cost = F.concat(before["cost"], edge["cost"])
+            # The leader's last piece starts further left, and the leftmost of two equal merges is made first.
+            is_better = closing_rank(before, leader["start"]) <= closing_rank(leader, edge["start"])
+        else:
+            cost = before["cost"] + edge["cost"]
+            is_better = cost < leader["cost"]
+        offer = path(edge["start"], cost, F.concat(before["ids"], F.array(edge["id"])))
+        return (
+            F.when(F.size(best) == edge["end"], F.concat(offer, best))
+            .when(is_better, F.concat(offer, F.slice(best, 2, edge["end"])))
+            .otherwise(best)
+        )
+
+    nothing, kind = (OPEN_GAP, "binary") if is_bpe else (0.0, "double")
+    start = path(F.lit(0), F.lit(nothing), F.array()).cast(f"array<struct<start: int, cost: {kind}, ids: array<int>>>")
+    return F.aggregate(edges, start, relax, lambda best: best[0]["ids"])
 
 
 def _ids_by_code(block: Block, answers: pa.Table, definition: bytes) -> pa.ListArray:

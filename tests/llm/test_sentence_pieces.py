@@ -3,6 +3,7 @@
 import random
 import struct
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ def model() -> PieceModel:
     return PieceModel.load(tokenizer_path("piece_bpe_32k.model"))
 
 
-def unigram_file(scores: dict[str, float], byte_fallback: bool = True) -> bytes:
-    """A made-up unigram model in SentencePiece's file format."""
+def model_file(scores: dict[str, float], byte_fallback: bool = True, is_bpe: bool = False) -> bytes:
+    """A made-up unigram or BPE model in SentencePiece's file format."""
 
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
@@ -32,7 +33,7 @@ def unigram_file(scores: dict[str, float], byte_fallback: bool = True) -> bytes:
 
     spare = [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)]
     pieces = [piece("<unk>", 0, 2), *spare, *(piece(text, score, 1) for text, score in scores.items())]
-    return b"".join(pieces) + field(2, b"\x18\x01\x98\x02" + bytes([byte_fallback]))
+    return b"".join(pieces) + field(2, bytes([0x18, 1 + is_bpe, 0x98, 0x02, byte_fallback]))
 
 
 def assert_same_ids(spark, rows, model: PieceModel) -> None:
@@ -69,15 +70,26 @@ def test_a_unigram_model_takes_the_likeliest_path(spark, tmp_path):
     # No piece has a letter twice, which rules out two paths with the same pieces in another order.
     pieces = sorted({"".join(sorted(rng.sample("abcdeé", rng.randint(1, 4)))) for _ in range(60)} | {"▁", "▁a", "▁bc"})
     path = tmp_path / "unigram.model"
-    path.write_bytes(unigram_file({piece: -rng.uniform(1, 9) for piece in pieces}))
+    path.write_bytes(model_file({piece: -rng.uniform(1, 9) for piece in pieces}))
     unigram = PieceModel.load(path)
     assert not unigram.is_bpe
     assert_same_ids(spark, [(number, "".join(rng.choices("abcdeé 門", k=40))) for number in range(200)], unigram)
-    path.write_bytes(unigram_file({"a": -1}, byte_fallback=False))
+    path.write_bytes(model_file({"a": -1}, byte_fallback=False))
     with pytest.raises(ValueError, match="byte fallback"):
         PieceModel.load(path)
 
 
+def test_every_short_word_under_a_bpe_model_whose_merges_overlap(spark, tmp_path):
+    merged = ["aa", "ba", "ab", "bb", "baa", "aab", "aaa", "bab", "abab", "baba", "aaaa", "bbb", "▁a", "▁baa", "aabb"]
+    path = tmp_path / "bpe.model"
+    path.write_bytes(model_file({piece: -rank for rank, piece in enumerate([*merged, *"ab▁"])}, is_bpe=True))
+    words = ["".join(letters) for size in range(1, 12) for letters in product("ab", repeat=size)]
+    assert_same_ids(spark, list(enumerate(words)), PieceModel.load(path))
+    path.write_bytes(model_file({"aab": 0, "aa": -1, "a": -2, "b": -3}, is_bpe=True))
+    with pytest.raises(ValueError, match="ranks before one of its parts"):
+        PieceModel.load(path)
+
+
 def test_decoding_odd_ids_and_encoding_an_empty_table(spark, model):
     hello = SentencePieceProcessor(model_proto=model.definition).encode("Hello")
     ids = spark.createDataFrame([(None,), ([],), ([1, *hello, None, 2, -5, 10**6],), ([3 + 0xC3],)], "ids array<int>")
