@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,16 +60,23 @@ def cells(rows: DataFrame) -> DataFrame:
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for workbook_id, dataset, content in zip(*batch.columns):
-            file = workbook_id.as_py(), dataset.as_py()
-            rows, parts = first_sheet_rows(content.as_py() or b""), []
-            try:
-                while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-                    parts.append(_record_batch([(*file, True, *row) for row in chunk]))
-            except UNREADABLE:
-                yield _record_batch([(*file, False, None, None, None)])
-            else:
-                yield from (_record_batch([(*file, True, None, None, None)]), *parts)
+        rows = (row for file in zip(*batch.columns) for row in _file_rows(*[value.as_py() for value in file]))
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield _record_batch(chunk)
+
+
+def _file_rows(workbook_id: int, dataset: str | None, content: bytes | None) -> Iterator[tuple]:
+    """Only its end shows that a file is whole. One batch of rows is held until then, and any others are read again."""
+    try:
+        rows = first_sheet_rows(content or b"")
+        held = list(islice(rows, _ROWS_PER_BATCH))
+        passed_over = sum(1 for _ in rows)
+    except UNREADABLE:
+        yield workbook_id, dataset, False, None, None, None
+        return
+    others = islice(first_sheet_rows(content), len(held), None) if passed_over else ()
+    for row in chain([(None, None, None)], held, others):
+        yield workbook_id, dataset, True, *row
 
 
 def _record_batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -62,6 +62,13 @@ def test_unreadable_files_give_no_cells_and_are_listed(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/unreadable_workbooks").count() == len(broken)
 
 
+def test_a_sheet_of_several_batches_is_read_whole_or_not_at_all(spark, tmp_path):
+    rows = "".join(f"<row><c><v>{number}</v></c></row>" for number in range(12_000))
+    files = [("fd", package(rows)), ("fd", package(rows + "<row><c>")), ("fd", workbook([[7]]))]
+    cells = uploads.read_workbooks(spark, input_of(tmp_path, files)).select("workbook_id", "row_no", "value")
+    assert sorted(cells.collect()) == [*[(0, number, str(number)) for number in range(12_000)], (2, 0, "7")]
+
+
 def test_damaged_files_raise_only_what_counts_as_unreadable():
     rng, intact = random.Random(6), workbook([["name", 1.5, NOON], ["other"]])
     with zipfile.ZipFile(io.BytesIO(intact)) as archive:
