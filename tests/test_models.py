@@ -141,7 +141,9 @@ def test_anomalies_agree_with_an_independent_forest_and_across_jobs(spark, sampl
 
 def test_contributions_add_up_to_the_shortening_of_the_path(spark, small_dir, tmp_path):
     models.detect_anomalies(spark, small_dir, str(tmp_path))
-    flagged = rows_of(spark.read.parquet(f"{tmp_path}/anomaly_scores").where("anomaly_flag = 1"))
+    saved, features = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("anomaly_scores", "history_features"))
+    assert saved.columns == [*features.columns, "anomaly_score", "anomaly_flag"]
+    flagged = rows_of(forest.with_raw_score(saved.where("anomaly_flag = 1"), forest.fit(features)))
     typical = forest.expected_path_length(256)
     shortening = {row["tblid"]: typical * (1 + np.log2(-row["raw_score"])) for row in flagged}
     reasons = pd.DataFrame(rows_of(models.explain_anomalies(spark, small_dir, str(tmp_path))))
