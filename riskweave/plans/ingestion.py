@@ -23,7 +23,7 @@ FRAGILE_TEXT = ("maxamt", "dbtr_nm", "catdesc", "schm_nm", "mnd_status")
 def ingest_mandates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate, type and de-duplicate the debit mandates, and save them ordered by account and time."""
     workspace = Workspace(spark, input_dir, output_dir)
-    clean = cleaning.clean_mandates(workspace.raw(MANDATES))
+    clean = cleaning.clean_mandates(workspace.raw(MANDATES), whole=True)
     return workspace.save(tables.CLEAN_MANDATES, sort_table(clean, ["account_id", "credttm"]))
 
 

@@ -30,3 +30,7 @@ def wide_shuffles(spark, awkward_dir, tmp_path, monkeypatch):
 
 def test_a_private_run_shuffles_whole_mandates_only_to_sort_them(wide_shuffles):
     assert wide_shuffles("privacy_analysis_run") == [tables.CLEAN_MANDATES]
+
+
+def test_a_full_run_shuffles_whole_mandates_only_to_sort_them(wide_shuffles):
+    assert wide_shuffles("full_analysis_run") == [tables.CLEAN_MANDATES]
