@@ -137,11 +137,20 @@ def feature_table(workspace: Workspace, limits: Limits | None = None, only: Sequ
     return rows if only is None else select_present(rows, [*TRANSACTION, *only])
 
 
+def whole_feature_table(workspace: Workspace, limits: Limits | None = None) -> DataFrame:
+    """The rows of ``feature_table``, with much less shuffling for a job that uses every column."""
+    if has_features(workspace, HISTORY_FEATURES, limits):
+        return workspace.load(HISTORY_FEATURES)
+    sources = partial(whole_histories, workspace), partial(table_wide_scores, workspace)
+    accounts, scores = side_by_side(workspace.spark, *sources)
+    return features.all_features(accounts, logins(workspace), deposits(workspace), scores, limits or Limits())
+
+
 def saved_features(workspace: Workspace, limits: Limits | None = None) -> DataFrame:
-    """The ``feature_table`` with all mandate columns, which is saved first if it hasn't been."""
+    """The ``whole_feature_table``, which is saved first if it hasn't been."""
     if has_features(workspace, HISTORY_FEATURES, limits):
         return workspace.load(HISTORY_FEATURES)
-    make = partial(feature_table, workspace, limits)
+    make = partial(whole_feature_table, workspace, limits)
     return save_features(workspace, HISTORY_FEATURES, limits or Limits(), make)
 
 

@@ -34,3 +34,7 @@ def test_a_private_run_shuffles_whole_mandates_only_to_sort_them(wide_shuffles):
 
 def test_a_full_run_shuffles_whole_mandates_only_to_sort_them(wide_shuffles):
     assert wide_shuffles("full_analysis_run") == [tables.CLEAN_MANDATES]
+
+
+def test_anomaly_scores_shuffle_no_whole_mandates(wide_shuffles):
+    assert wide_shuffles("detect_anomalies") == []
