@@ -7,6 +7,8 @@ import pytest
 from riskweave.cli import find_jobs
 from riskweave.plans import tables
 from riskweave.sources import storage
+from riskweave.sources.workspace import Workspace
+from tests.support import assert_same
 
 
 @pytest.fixture
@@ -38,3 +40,13 @@ def test_a_full_run_shuffles_whole_mandates_only_to_sort_them(wide_shuffles):
 
 def test_anomaly_scores_shuffle_no_whole_mandates(wide_shuffles):
     assert wide_shuffles("detect_anomalies") == []
+
+
+def test_history_features_keep_all_columns_without_shuffling_them(
+    spark, awkward_dir, tmp_path, split_small_groups, wide_shuffles
+):
+    assert wide_shuffles("history_features") == []
+    saved = spark.read.parquet(f"{tmp_path}/out/{tables.HISTORY_FEATURES}")
+    expected = tables.feature_table(Workspace(spark, awkward_dir))
+    assert saved.dtypes == expected.dtypes
+    assert_same(saved, expected)
