@@ -92,10 +92,13 @@ def production_alerts(
     if config_path is None:
         config_path = _tuned_config(workspace, policy)
     thresholds = threshold_files.read_thresholds(spark, config_path)
-    rows = tables.feature_table(workspace, policy.limits)
-    scored = scoring.score(rows, replace(policy, thresholds=thresholds))
     applied = {"high_threshold": F.lit(thresholds.high), "medium_threshold": F.lit(thresholds.medium)}
-    saved = workspace.save(tables.PRODUCTION_ALERTS, scored.withColumns(applied))
+
+    def decide() -> DataFrame:
+        rows = tables.whole_feature_table(workspace, policy.limits)
+        return scoring.score(rows, replace(policy, thresholds=thresholds)).withColumns(applied)
+
+    saved = workspace.build(tables.PRODUCTION_ALERTS, decide)
     evidence = [*features.BASE_FEATURES, *features.HISTORY_FEATURES, *scoring.RULES, *scoring.SUPPRESSORS]
     return select_present(saved, [*TRANSACTION, *evidence, *scoring.DECISION, *applied])
 

@@ -50,3 +50,9 @@ def test_history_features_keep_all_columns_without_shuffling_them(
     expected = tables.feature_table(Workspace(spark, awkward_dir))
     assert saved.dtypes == expected.dtypes
     assert_same(saved, expected)
+
+
+def test_production_alerts_under_a_given_configuration_shuffle_no_whole_mandates(tmp_path, wide_shuffles):
+    config = tmp_path / "thresholds.json"
+    config.write_text('{"high_threshold": 5, "medium_threshold": 3}')
+    assert wide_shuffles("production_alerts", config_path=str(config)) == []
