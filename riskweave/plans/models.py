@@ -144,7 +144,7 @@ def compare_detectors(
     runs = [partial(job, spark, input_dir, workspace.output_dir, training_end=training_end) for job in jobs]
     _, anomalies = side_by_side(spark, *runs)
     tested = workspace.load(_PROBABILITIES).where("split = 'test' and fraud_probability is not null")
-    scores = tested.join(anomalies, "tblid").selectExpr(
+    scores = tested.join(anomalies.where("period = 'new'"), "tblid").selectExpr(
         "label", "risk_score as rules", "-raw_score as forest", "fraud_probability as classifier"
     )
     return learning.recall_costs(scores, scores.columns[1:])

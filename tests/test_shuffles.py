@@ -56,3 +56,7 @@ def test_production_alerts_under_a_given_configuration_shuffle_no_whole_mandates
     config = tmp_path / "thresholds.json"
     config.write_text('{"high_threshold": 5, "medium_threshold": 3}')
     assert wide_shuffles("production_alerts", config_path=str(config)) == []
+
+
+def test_comparing_detectors_shuffles_no_whole_mandates(wide_shuffles):
+    assert wide_shuffles("compare_detectors") == []
