@@ -60,3 +60,7 @@ def test_production_alerts_under_a_given_configuration_shuffle_no_whole_mandates
 
 def test_comparing_detectors_shuffles_no_whole_mandates(wide_shuffles):
     assert wide_shuffles("compare_detectors") == []
+
+
+def test_base_features_shuffle_no_whole_mandates(wide_shuffles):
+    assert wide_shuffles("base_features") == []
