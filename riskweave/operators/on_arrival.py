@@ -5,7 +5,7 @@ time among those that arrived before it, which involves two orders at once. Pair
 would be quadratic, so they are found in two stages:
 
 1. A row looks at the few rows just before it in time, and skips those that arrived later. As most rows come in order,
-   that nearly always finds enough.
+   that nearly always finds enough. Where only few rows don't, those look further back in the same way.
 2. The other rows search all earlier arrivals. Those are the union of a few runs of 1, 2, 4... arrivals, one for each
    set bit of the row's arrival number. A run has arrived completely before any row that looks into it, so inside a run
    time alone decides. In the worst case, this costs a factor of log n.
@@ -13,23 +13,30 @@ would be quadratic, so they are found in two stages:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.config import Limits
 from riskweave.functions.numeric import flag, or_zero
 from riskweave.operators import features
 from riskweave.operators.point_in_time import moment_terms, zscore
-from riskweave.operators.sequences import Sequences, over_sequences, with_position_in_group
-from riskweave.operators.skew import busy_keys, lookup
+from riskweave.operators.sequences import Sequences, over_busy_sequences, over_sequences, with_position_in_group
+from riskweave.operators.skew import busy_keys, key_hash, lookup
+from riskweave.session import side_by_side
 from riskweave.sources.storage import materialize
 
 # How many later arrivals a row can skip in the first stage.
 SPARE_NEIGHBOURS = 6
+# How many rows back it looks at most, if that wasn't enough.
+FAR_NEIGHBOURS = 4_096
 _EVENT = ("account_id", "tblid", "credttm")
 _RUN = ("account_id", "level", "run")
+_PAIR = ("account_id", "colltnamt")
+_IS_OPEN = "is_new and not is_certain"
 
 
 class Past(NamedTuple):
@@ -68,65 +75,104 @@ def merged_moments(earlier: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def rule_features(new: DataFrame, past: Past, limits: Limits = Limits()) -> DataFrame:
-    """Add the features that the rules use to stored new transactions."""
-    count = limits.velocity_count + 1
-    arrivals = materialize(_amounts_so_far(new, past, limits))
-    nearby = materialize(_latest_among_neighbours(arrivals, past.events, count))
-    rows, left_open = nearby.where("is_new and is_certain"), nearby.where("is_new and not is_certain")
-    if not left_open.isEmpty():
-        rows = rows.unionByName(left_open.drop("latest").join(_latest_among_all(nearby, count), "tblid", "left"))
-    rows = rows.withColumns(features.from_latest_times("latest", limits)).drop("latest", "is_new", "is_certain")
-    return features.with_gap_features(rows, limits)
-
+    """Add the features that the rules use to stored new transactions.
 
-def _amounts_so_far(new: DataFrame, past: Past, limits: Limits) -> DataFrame:
-    """Add z-score and recurrence of the amount among the account's past rows and its new ones up to this one."""
+    Ordinary accounts take one shuffle for the amounts and the first stage together. Busy ones are cut anew for each
+    of the two orders, which takes many small jobs, so they run beside the others.
+    """
+    count = limits.velocity_count + 1
+    from_latest = features.from_latest_times("latest", limits)
+    earlier = new.select(*_EVENT).limit(0) if past.events is None else materialize(_in_reach(past.events, count))
+    busy = busy_keys(new.select(*_EVENT).union(earlier), ["account_id"])
+    busy_pairs = busy_keys(new, _PAIR) if busy else []
+    is_busy = key_hash(["account_id"]).isin(busy)
+
+    def first_stage(is_chosen: Column, over: Callable[..., DataFrame], pairs: list[int]) -> DataFrame:
+        rows = lookup(new.where(is_chosen), past.repeats.where("before > 0"), _PAIR, busy=pairs)
+        rows = _amounts_so_far(rows, past.moments, limits, over)
+        rows = _latest_among_neighbours(rows, earlier.where(is_chosen), count, over)
+        return materialize(rows.withColumns(from_latest).drop("latest"))
+
+    parts = [partial(first_stage, ~is_busy, partial(over_sequences, busy=[]), [])]
+    if busy:
+        parts.append(partial(first_stage, is_busy, partial(over_busy_sequences, is_busy=is_busy), busy_pairs))
+    nearby = reduce(DataFrame.unionByName, side_by_side(new.sparkSession, *parts))
+    left_open = nearby.where(_IS_OPEN).count()
+    # Together, the open rows look at no more neighbours than there are rows.
+    if left_open and (reach := min(FAR_NEIGHBOURS, nearby.count() // left_open)) > count + SPARE_NEIGHBOURS:
+        retried = materialize(_latest_further_back(nearby, count, reach).withColumns(from_latest).drop("latest"))
+        nearby, left_open = nearby.where(~F.expr(_IS_OPEN)).unionByName(retried), retried.where(_IS_OPEN).count()
+    rows = nearby.where("is_new and is_certain")
+    if left_open:
+        searched = nearby.where(_IS_OPEN).join(_latest_among_all(nearby, count), "tblid", "left")
+        rows = rows.unionByName(searched.withColumns(from_latest).drop("latest"))
+    return features.with_gap_features(rows.drop("is_new", "is_certain", "place"), limits)
+
+
+def _amounts_so_far(new: DataFrame, moments: DataFrame, limits: Limits, over: Callable[..., DataFrame]) -> DataFrame:
+    """Add z-score and recurrence of the amount among the account's past rows and its new ones up to this one.
+
+    The new rows bring along how often their amount has come ``before``.
+    """
     amount = F.col("colltnamt")
 
     def derive(rows: DataFrame, accounts: Sequences) -> DataFrame:
         rows = accounts.totals(rows, {"first_amount": F.min_by(amount, "tblid")})
         shifted = amount - F.coalesce("past_mean", "first_amount")
-        rows = accounts.running(accounts.attach(rows, past.moments), sums=moment_terms(shifted)).withColumns(
+        rows = accounts.running(accounts.attach(rows, moments), sums=moment_terms(shifted)).withColumns(
             {"_count": F.col("_count") + or_zero("past_count"), "_squares": F.col("_squares") + or_zero("past_squares")}
         )
         rows = rows.withColumn("amount_zscore", zscore(shifted))
         return accounts.running(rows, sums={"repeats": F.lit(1)}, within=["colltnamt"])
 
-    pair = ["account_id", "colltnamt"]
-    rows = lookup(over_sequences(new, ["account_id"], ["tblid"], derive), past.repeats, pair, busy=busy_keys(new, pair))
+    rows = over(new, ["account_id"], ["tblid"], derive)
     recurring = flag(F.col("repeats") + or_zero("before") > limits.recurring_count)
-    return rows.select(*new.columns, "amount_zscore", recurring.alias("recurring_amount_flag"))
+    return rows.select(*new.drop("before").columns, "amount_zscore", recurring.alias("recurring_amount_flag"))
+
 
+def _in_reach(past: DataFrame, count: int) -> DataFrame:
+    """The past transactions that could be among the ``count`` before a new one."""
+    newest_first = Window.partitionBy("account_id").orderBy(F.desc("credttm"), F.desc("tblid"))
+    older = past.where("credttm < first_new").withColumn("age", F.row_number().over(newest_first))
+    return past.where("credttm >= first_new").union(older.where(F.col("age") <= count).drop("age")).select(*_EVENT)
 
-def _latest_among_neighbours(new: DataFrame, past: DataFrame | None, count: int) -> DataFrame:
+
+def _latest_among_neighbours(new: DataFrame, past: DataFrame, count: int, over: Callable[..., DataFrame]) -> DataFrame:
     """The new rows, and the past ones that could precede them, with the ``latest`` times that the first stage finds.
 
     The result ``is_certain`` if there are enough times, or if the neighbours reach back to the account's first row.
+    ``place`` numbers the account's rows in time order, from 1.
     """
-    events = new.withColumn("is_new", F.lit(True))
-    if past is not None:
-        newest_first = Window.partitionBy("account_id").orderBy(F.desc("credttm"), F.desc("tblid"))
-        older = past.where("credttm < first_new").withColumn("age", F.row_number().over(newest_first))
-        in_reach = past.where("credttm >= first_new").union(older.where(F.col("age") <= count).drop("age"))
-        earlier = in_reach.select(*_EVENT, F.lit(False).alias("is_new"))
-        events = events.unionByName(materialize(earlier), allowMissingColumns=True)
+    earlier = past.withColumn("is_new", F.lit(False))
+    events = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
     reach = count + SPARE_NEIGHBOURS
     arrival = F.struct("is_new", "tblid", "credttm")
-    rows = over_sequences(
-        events,
-        ["account_id"],
-        ["credttm", "is_new", "tblid"],
-        lambda part, accounts: accounts.preceding(part, arrival, reach, "neighbours"),
-    )
+
+    def derive(rows: DataFrame, accounts: Sequences) -> DataFrame:
+        return accounts.preceding(accounts.running(rows, sums={"place": F.lit(1)}), arrival, reach, "neighbours")
+
+    rows = over(events, ["account_id"], ["credttm", "is_new", "tblid"], derive)
     came_earlier = F.filter("neighbours", lambda other: other < arrival)
     rows = rows.withColumn("latest", F.slice(came_earlier["credttm"], 1, count))
     is_certain = (F.size("latest") == count) | F.isnull(F.get("neighbours", reach - 1))
-    return rows.select(*events.columns, "latest", is_certain.alias("is_certain"))
+    return rows.select(*events.columns, "place", "latest", is_certain.alias("is_certain"))
+
+
+def _latest_further_back(nearby: DataFrame, count: int, reach: int) -> DataFrame:
+    """The first stage again, for the open rows alone and with ``reach`` neighbours each."""
+    left_open = nearby.where(_IS_OPEN)
+    wanted = left_open.selectExpr(
+        "account_id", "tblid as seeker", f"explode(sequence(greatest(place - {reach}, 1), place - 1)) as place"
+    )
+    found = wanted.join(nearby, ["account_id", "place"]).where("not is_new or tblid < seeker")
+    times = found.groupBy(F.col("seeker").alias("tblid")).agg(_latest_times(count))
+    is_certain = F.size("latest").eqNullSafe(count) | (F.col("place") <= reach + 1)
+    return left_open.join(times, "tblid", "left").withColumn("is_certain", is_certain)
 
 
 def _latest_among_all(nearby: DataFrame, count: int) -> DataFrame:
     """The second stage: the ``latest`` times of the rows that the first one left open, if they have any."""
-    events = nearby.select(*_EVENT, "is_new", F.expr("is_new and not is_certain").alias("is_open"))
+    events = nearby.select(*_EVENT, "is_new", F.expr(_IS_OPEN).alias("is_open"))
     events = lookup(events, events.where("is_open").select("account_id").distinct(), ["account_id"], "left_semi")
     numbered = materialize(with_position_in_group(materialize(events), ["account_id"], ["is_new", "tblid"], "arrival"))
     levels = numbered.agg(F.max("arrival")).first()[0].bit_length()
@@ -148,5 +194,8 @@ def _latest_among_all(nearby: DataFrame, count: int) -> DataFrame:
     )
     found = lookup(wanted, ranked.where("not seeks").select(*_RUN, "rank", "credttm"), [*_RUN, "rank"], "inner")
     # A row finds at most ``count`` times on each level, which bounds this list.
-    latest = F.slice(F.sort_array(F.collect_list("credttm"), asc=False), 1, count)
-    return found.groupBy("tblid").agg(latest.alias("latest"))
+    return found.groupBy("tblid").agg(_latest_times(count))
+
+
+def _latest_times(count: int) -> Column:
+    return F.slice(F.sort_array(F.collect_list("credttm"), asc=False), 1, count).alias("latest")

@@ -208,10 +208,7 @@ def over_sequences(
     if not busy:
         return derive(rows, Sequences(keys, order))
     is_busy = skew.key_hash(keys).isin(list(busy))
-    narrow = materialize(rows.where(is_busy).drop(*unread))
-    sample = skew.task_sample(narrow.select(*keys, *order), min_rows=2)
-    slicing = _slicing(narrow, sample, skew.key_hash(keys), order)
-    sliced = derive(slicing.assign(narrow), SlicedSequences(keys, order, slicing, is_busy))
+    sliced = over_busy_sequences(rows.drop(*unread), keys, order, derive, is_busy)
     if unread:
         sliced = sliced.join(rows.where(is_busy).select(*keys, *order, *unread), [*keys, *order])
     ordinary = derive(rows.where(~is_busy), Sequences(keys, order))
@@ -219,6 +216,20 @@ def over_sequences(
     return sliced.select(*ordinary.columns).union(ordinary)
 
 
+def over_busy_sequences(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    derive: Callable[[DataFrame, Sequences], DataFrame],
+    is_busy: Column,
+) -> DataFrame:
+    """The part of ``over_sequences`` for the groups whose key ``is_busy``. It computes the given rows only once."""
+    stored = materialize(rows.where(is_busy))
+    sample = skew.task_sample(stored.select(*keys, *order), min_rows=2)
+    slicing = _slicing(stored, sample, skew.key_hash(keys), order)
+    return derive(slicing.assign(stored), SlicedSequences(keys, order, slicing, is_busy))
+
+
 def with_position(rows: DataFrame, order: Sequence[str], name: str, weight: str | None = None) -> DataFrame:
     """Add the number of rows that sort before each row in the whole table, or the sum of their ``weight``.
 

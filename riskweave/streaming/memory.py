@@ -48,7 +48,9 @@ class Timelines:
         stored = self.accounts.read(before=version)
         if stored is None:
             stored = latest.selectExpr("account_id", "0L as total", "latest as recent").limit(0)
-        accounts = materialize(added.join(latest, "account_id").join(stored, "account_id", "left"))
+        accounts = added.join(latest, "account_id").join(stored, "account_id", "left")
+        if version:
+            accounts = materialize(accounts)
 
         merged = F.sort_array(F.coalesce(F.concat("recent", "latest"), "latest"), asc=False)
         total = (or_zero("total") + F.col("added")).alias("total")
@@ -85,8 +87,9 @@ class Counts:
     def advance(self, new: DataFrame, version: int) -> DataFrame:
         """Count a batch's rows in. Returns the keys that it has, each with its count ``before``."""
         added, stored = new.groupBy(*self.table.key).count(), self.table.read(before=version)
-        earlier = (added.limit(0) if stored is None else stored).withColumnRenamed("count", "before")
-        both = materialize(added.join(earlier, self.table.key, "left"))
+        if stored is None:
+            return self.table.write(added, version).select(*self.table.key, F.lit(None).cast("bigint").alias("before"))
+        both = materialize(added.join(stored.withColumnRenamed("count", "before"), self.table.key, "left"))
         self.table.write(both.withColumn("count", F.col("count") + or_zero("before")).drop("before"), version)
         return both.drop("count")
 

@@ -23,6 +23,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -65,13 +67,17 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
     would keep an arbitrary row, and would send all copies of a key to one task.
     """
     is_new = (F.count("_row") == F.max("_seen")).alias("is_new")
-    return batch.groupBy("_key").agg(is_new, F.min("_row").alias("first")).where("is_new").select("first.*")
+    # The groups are sorted, which is slow for keys that all begin alike unless a hash leads them.
+    groups = batch.groupBy(F.hash("_key"), "_key")
+    return groups.agg(is_new, F.min("_row").alias("first")).where("is_new").select("first.*")
 
 
 def usable_mandates(workspace: Workspace, pace: Pace) -> DataFrame:
     """The stream of typed mandates that have an account, a time and an amount, repeats included."""
-    raw = cleaning.bind_mandates(read_stream(workspace, MANDATES, pace))
-    return cleaning.drop_incomplete(cleaning.type_mandates(raw))
+    typed = cleaning.type_mandates(cleaning.bind_mandates(read_stream(workspace, MANDATES, pace)))
+    # Spark can't push the filter below a generator, where it would parse every value a second time.
+    parsed = typed.select(*typed.drop(*MANDATES.required).columns, F.inline(F.array(F.struct(*MANDATES.required))))
+    return cleaning.drop_incomplete(parsed).select(*typed.columns)
 
 
 def run_on_transactions(workspace: Workspace, result: AppendTable, handle: Handler, pace: Pace) -> DataFrame:

@@ -131,6 +131,16 @@ def test_predecessors_are_found_in_any_order_of_arrival(spark, time):
     assert_same(on_arrival.rule_features(new, past).select(*expected[0]), expected)
 
 
+def test_a_burst_of_late_rows_needs_no_search_of_the_whole_account(spark, tmp_path, monkeypatch, any_group_size):
+    """Twelve late rows fall between two early ones, and hide the predecessors of the rows that follow them."""
+    minutes = [*range(0, 60_000, 300), *range(30_001, 30_013)]
+    rows = [awkward.mandate(n, "A", awkward.START + timedelta(minutes=at), n % 7) for n, at in enumerate(minutes)]
+    folder = awkward.write_tables(tmp_path, {"mandates": rows})
+    monkeypatch.delattr(on_arrival, "_latest_among_all")
+    name = "stream_alerts_on_arrival"
+    assert_same(find_jobs()[name](spark, folder), stated(name, folder))
+
+
 @pytest.mark.parametrize("name", ["stream_alerts_on_arrival", "stream_velocity_features"])
 def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch, name):
     """Each batch is another ten days of the same two accounts. One is too active for its latest rows to be enough."""
