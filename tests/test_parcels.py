@@ -37,10 +37,8 @@ def test_rows_that_share_a_place_are_refused(spark):
 
 
 def test_results_are_compressed_with_zstandard_unless_the_session_names_a_codec(spark, tmp_path):
-    write_table(spark.range(1), f"{tmp_path}/default")
-    spark.conf.set(CODEC_SETTING, "snappy")
-    try:
-        write_table(spark.range(1), f"{tmp_path}/named")
-    finally:
-        spark.conf.unset(CODEC_SETTING)
+    session = spark.newSession()
+    write_table(session.range(1), f"{tmp_path}/default")
+    session.conf.set(CODEC_SETTING, "snappy")
+    write_table(session.range(1), f"{tmp_path}/named")
     assert list(tmp_path.glob("default/*.zstd.parquet")) and list(tmp_path.glob("named/*.snappy.parquet"))
