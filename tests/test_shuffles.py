@@ -5,10 +5,11 @@ import re
 import pytest
 
 from riskweave.cli import find_jobs
+from riskweave.operators import features, skew
 from riskweave.plans import tables
 from riskweave.sources import storage
 from riskweave.sources.workspace import Workspace
-from tests.support import assert_same
+from tests.support import assert_same, stated
 
 
 @pytest.fixture
@@ -64,3 +65,55 @@ def test_comparing_detectors_shuffles_no_whole_mandates(wide_shuffles):
 
 def test_base_features_shuffle_no_whole_mandates(wide_shuffles):
     assert wide_shuffles("base_features") == []
+
+
+def plan_of(rows) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@pytest.fixture
+def saved_plans(monkeypatch):
+    """The plan of each table that gets saved, by the table's name."""
+    plans, write = {}, storage.write_table
+
+    def note_and_write(rows, folder, *arguments, **options):
+        plans[folder.rpartition("/")[2]] = plan_of(rows)
+        write(rows, folder, *arguments, **options)
+
+    monkeypatch.setattr(storage, "write_table", note_and_write)
+    return plans
+
+
+def test_feature_tables_get_more_partitions_as_the_mandates_outgrow_them(spark, awkward_dir, saved_plans, monkeypatch):
+    expected = stated("history_features", awkward_dir)
+    monkeypatch.setattr(skew, "SORT_ROWS", len(expected) // 20, raising=False)
+    assert_same(find_jobs()["history_features"](spark, awkward_dir), expected)
+    for name in (tables.BASE_FEATURES, tables.HISTORY_FEATURES):
+        assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", saved_plans[name]))) >= 20
+    assert spark.conf.get(skew.PARTITIONS_SETTING) == "8"
+
+
+@pytest.mark.parametrize(
+    ("given", "changed"),
+    [
+        ({}, {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}),
+        ({"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}, {}),
+    ],
+)
+def test_sizing_respects_the_session_and_puts_it_back_after_a_failure(spark, monkeypatch, given, changed):
+    monkeypatch.setattr(skew, "SORT_ROWS", 10)
+    session = spark.newSession()
+    for name, value in given.items():
+        session.conf.set(name, value)
+    before = session.conf.getAll
+    with pytest.raises(InterruptedError), skew.shuffles_sized_for(session.range(295)):
+        assert session.conf.getAll == before | changed
+        raise InterruptedError
+    assert session.conf.getAll == before
+
+
+def test_history_features_clean_the_logins_once_for_both_readers(spark, awkward_dir, saved_plans, monkeypatch):
+    scored, score = [], features.table_wide_scores
+    monkeypatch.setattr(features, "table_wide_scores", lambda logins: scored.append(plan_of(logins)) or score(logins))
+    find_jobs()["history_features"](spark, awkward_dir)
+    assert ["lst_lgout_tme" in plan for plan in (*scored, saved_plans[tables.BASE_FEATURES])] == [False, False]
