@@ -60,7 +60,7 @@ def stored_logins(workspace: Workspace) -> DataFrame:
     if workspace.has(CLEAN_LOGINS):
         return rows
     with shuffles_sized_for(workspace.raw(LOGINS)):
-        return materialize(rows)
+        return materialize(rows, compact=True)
 
 
 def mandates(workspace: Workspace) -> DataFrame:
@@ -103,7 +103,7 @@ def whole_histories(workspace: Workspace) -> Histories:
         return Histories.of_stored(mandates(workspace)).whole()
     typed = with_place(cleaning.type_mandates(cleaning.bind_mandates(workspace.raw(MANDATES))))
     firsts = cleaning.first_of_each_transaction(select_present(typed, [*TRANSACTION_AND_USER, *PLACE]))
-    return Histories(materialize(firsts.drop("transactionid")), wide=typed)
+    return Histories(materialize(firsts.drop("transactionid"), compact=True), wide=typed)
 
 
 def table_wide_scores(workspace: Workspace) -> dict[str, int]:

@@ -58,23 +58,32 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, read_with: SparkSession | None = None, compact: bool = False) -> DataFrame:
     """Compute a table once, for several readers.
 
     The rows go to Parquet in a ``scratch_folder``, so they outlive any executor, each reader scans only the columns
-    that it needs, and Spark knows their true size when it plans joins.
+    that it needs, and Spark knows their true size when it plans joins. A ``compact`` table is compressed like a result,
+    which pays where it has as many rows as the input.
     """
-    return ScratchTable(rows, read_with).rows
+    return ScratchTable(rows, read_with, compact=compact).rows
 
 
 class ScratchTable:
     """A materialized table that can be freed early, as the passes of an iteration should be."""
 
-    def __init__(self, rows: DataFrame, read_with: SparkSession | None = None, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        rows: DataFrame,
+        read_with: SparkSession | None = None,
+        partition_by: Sequence[str] = (),
+        compact: bool = False,
+    ):
         spark = read_with or rows.sparkSession
         self._folder = scratch_folder(spark)
         # Without dictionaries the write is faster, and equal shares of the bytes hold similar numbers of rows.
         writer = rows.write.option("parquet.enable.dictionary", "false")
+        if compact:
+            writer = writer.option("compression", _compact_codec(rows.sparkSession))
         writer.parquet(self._folder, mode="append", partitionBy=list(partition_by) or None)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
@@ -110,7 +119,7 @@ def write_table(rows: DataFrame, folder: str, file_format: str = "parquet", **op
     # The marker is needed even where the cluster has it switched off.
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if file_format == "parquet":
-        writer = writer.option("compression", rows.sparkSession.conf.get(CODEC_SETTING, None) or "zstd")
+        writer = writer.option("compression", _compact_codec(rows.sparkSession))
     writer.save(folder, file_format, "overwrite", **options)
 
 
@@ -154,6 +163,10 @@ def fingerprint(spark: SparkSession, patterns: Sequence[str], parameters: object
     return hashlib.sha256(repr((sorted(files), parameters)).encode()).hexdigest()[:16]
 
 
+def _compact_codec(spark: SparkSession) -> str:
+    return spark.conf.get(CODEC_SETTING, None) or "zstd"
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -117,3 +117,10 @@ def test_history_features_clean_the_logins_once_for_both_readers(spark, awkward_
     monkeypatch.setattr(features, "table_wide_scores", lambda logins: scored.append(plan_of(logins)) or score(logins))
     find_jobs()["history_features"](spark, awkward_dir)
     assert ["lst_lgout_tme" in plan for plan in (*scored, saved_plans[tables.BASE_FEATURES])] == [False, False]
+
+
+def test_the_narrow_copies_behind_the_base_features_are_compressed_like_results(spark, awkward_dir):
+    workspace = Workspace(spark.newSession(), awkward_dir)
+    with storage.scratch_scope():
+        assert {file.split(".")[-2] for file in tables.whole_histories(workspace).rows.inputFiles()} == {"zstd"}
+        assert {file.split(".")[-2] for file in tables.stored_logins(workspace).inputFiles()} == {"zstd"}
